@@ -101,6 +101,11 @@ def _credit_balances(warehouse: Warehouse) -> DataFrame:
     return credit_balance(warehouse.fct_attribution, warehouse.deals)
 
 
+NO_TEST_RECORDS = (
+    Check("test_opportunities", _deals_with_raw_flag, "is_test"),
+    Check("internal_leads", _leads_with_raw_flag, "is_internal"),
+)
+
 BUSINESS_RULES = (
     Check(
         "net_new_definition",
@@ -110,8 +115,7 @@ BUSINESS_RULES = (
     ),
     Check("cohort_monotonic", _cohort_steps, "reached_opportunity < reached_before"),
     Check("mql_threshold", _mqls_with_scores, "hs_lead_score < mql_score"),
-    Check("test_opportunities", _deals_with_raw_flag, "is_test"),
-    Check("internal_leads", _leads_with_raw_flag, "is_internal"),
+    *NO_TEST_RECORDS,
     Check(
         "gaps_explained",
         "metric_reconciliation",
