@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.operators.frames import sizes
+from funnelmill.plans.warehouse import stored_marts
 from funnelmill.reports.datasets import page_datasets
 from funnelmill.storage.releases import Releases
-from funnelmill.storage.tables import Table
 
 DASHBOARD_MARTS = (
     "fct_funnel_conversion",
@@ -20,27 +20,17 @@ DASHBOARD_MARTS = (
 )
 
 
-class MixedBuilds(RuntimeError):
-    """The stored marts stem from different inputs, as while a build is running or after it died."""
-
-
 def refresh_dashboard(spark: SparkSession, marts: str, destination: str) -> DataFrame:
     """Publish copies of eight stored marts, and the page datasets made from them, as one release.
 
-    Raises `FileNotFoundError` if a mart is missing and `MixedBuilds` if they don't belong together.
+    It fails, and leaves the last refresh live, if a mart is missing or from another build.
 
     Returns:
         One row per dataset, with its kind and its size as written.
     """
-    tables = {mart: Table(spark, f"{marts}/{mart}") for mart in DASHBOARD_MARTS}
-    versions = {mart: table.version() for mart, table in tables.items()}
-    sources = {mart: table.read(versions[mart]) for mart, table in tables.items()}
-    labels = [table.label(versions[mart]) for mart, table in tables.items()]
-    if any(label != labels[0] for label in labels):
-        raise MixedBuilds(f"the marts in {marts} are from different builds")
-
+    sources = stored_marts(spark, marts, DASHBOARD_MARTS)
     releases = Releases(spark, destination)
-    release = releases.draft(labels[0])
+    release = releases.draft()
     release.write(sources)
     release.write(page_datasets(release.read_all()))
     releases.publish(release)

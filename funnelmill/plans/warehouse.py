@@ -68,6 +68,28 @@ REPORTING_MARTS = (
 MARTS = CORE_MARTS + REPORTING_MARTS
 
 
+class MixedBuilds(RuntimeError):
+    """Stored marts stem from different inputs, as while a build is running or after it died."""
+
+
+def stored_marts(
+    spark: SparkSession, folder: str, names: Iterable[str] = MARTS
+) -> dict[str, DataFrame]:
+    """The marts that a build stored in `folder`.
+
+    Raises `FileNotFoundError` if one is missing and `MixedBuilds` if they don't belong together.
+    """
+    marts, labels = {}, []
+    for name in names:
+        table = Table(spark, f"{folder}/{name}")
+        version = table.version()
+        marts[name] = table.read(version)
+        labels.append(table.label(version))
+    if any(label != labels[0] for label in labels):
+        raise MixedBuilds(f"the marts in {folder} are from different builds")
+    return marts
+
+
 def relation(define: Callable[["Warehouse"], DataFrame]) -> property:
     """Declare a relation: planned on first use, unless a stored copy stands in for it."""
 
@@ -107,8 +129,7 @@ class Warehouse:
         settings: Settings = DEFAULTS,
     ) -> "Warehouse":
         """A warehouse whose marts are those that a build stored in the folder `marts`."""
-        stored = {name: Table(spark, f"{marts}/{name}").read() for name in MARTS}
-        return cls(spark, source, settings, stored)
+        return cls(spark, source, settings, stored_marts(spark, marts))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in schemas.SCHEMAS:

@@ -1,7 +1,8 @@
 """Comparing results as bags of rows, and running plain SQL over a source folder."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -61,3 +62,9 @@ def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
         wanted = list(zip(expected.columns, types, strict=True))
         assert result.dtypes == wanted, f"found {result.dtypes}, wanted {wanted}"
         assert_same_rows(result, expected.fetchall())
+
+
+def outcomes_of(check: Callable[[str], None], names: Iterable[str]) -> dict[str, Future]:
+    """Run `check` for all names side by side. A future's `result()` raises what its check raised."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, name) for name in names}
