@@ -6,11 +6,13 @@ moves times that fall in a daylight-saving gap. Nothing here depends on that zon
 
 from datetime import date, datetime
 from functools import cache
-from zoneinfo import available_timezones
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# IANA names that Spark understands although Java doesn't list them as regions.
+_FIXED_OFFSET_ZONES = ("EST", "MST", "HST", "GMT+0", "GMT-0")
+
 
 def moment(value: date | datetime) -> Column:
     """A zoneless timestamp literal; a date stands for the midnight that starts it."""
@@ -71,20 +73,19 @@ def micros_between(start: Column, end: Column) -> Column:
 
 @cache
 def _iana_names() -> str:
-    names = available_timezones()
-    if not names:
-        raise RuntimeError("no time zone database was found; install the tzdata package")
-    return ",".join(sorted(names))
+    """The IANA names that this JVM can convert, separated by commas."""
+    java_zones = getattr(SparkSession.active()._jvm, "java.time.ZoneId").getAvailableZoneIds()
+    known = java_zones.toString().strip("[]").split(", ")
+    regions = (name for name in known if not name.startswith("SystemV/"))
+    return ",".join(sorted({*regions, *_FIXED_OFFSET_ZONES}))
 
 
 def valid_zone(zone: Column) -> Column:
-    """`zone` if it is an IANA name that Spark knows, otherwise null.
+    """`zone` if it is an IANA name, otherwise null.
 
-    Spark alone would also take offsets and ambiguous abbreviations such as 'IST'.
+    Spark alone fails on an unknown zone, and takes offsets and ambiguous abbreviations like 'IST'.
     """
-    is_iana = F.array_contains(F.split(F.lit(_iana_names()), ","), zone)
-    probe = F.try_make_timestamp(*(F.lit(part) for part in (2000, 1, 1, 0, 0, 0)), zone)
-    return F.when(is_iana & probe.isNotNull(), zone)
+    return F.when(F.array_contains(F.split(F.lit(_iana_names()), ","), zone), zone)
 
 
 def to_utc(local: Column, zone: Column) -> Column:
