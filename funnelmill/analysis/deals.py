@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import day_of
 from funnelmill.functions.numbers import money
+from funnelmill.marts.stages import stage_spells
 from funnelmill.operators.chains import goal_probabilities
 from funnelmill.operators.frames import with_all_segment
 from funnelmill.operators.joins import skew_join
@@ -55,25 +56,19 @@ def _next_midnight(column: str) -> Column:
     return F.date_add(day_of(column), (~is_midnight).cast("int"))
 
 
-def daily_open_deals(spells: DataFrame, deals: DataFrame, settings: Settings) -> DataFrame:
+def daily_open_deals(deals: DataFrame, history: DataFrame, settings: Settings) -> DataFrame:
     """The net-new deals, and their amount, in each stage at the start of each day of the period.
 
     A spell counts as one arrival and one departure, whose running sum is the stock. So a spell of
     a year costs no more than one of a day.
     """
-    day_after = F.lit(settings.period_end + timedelta(days=1))
-    amounts = deals.filter("is_net_new").select("opp_id", money("opp_amount").alias("amount"))
+    first_day, day_after = settings.period_start, settings.period_end + timedelta(days=1)
+    net_new = deals.filter("is_net_new").withColumn("amount", money("opp_amount"))
     stays = (
-        spells.withColumns(
-            {
-                "arrives": F.greatest(
-                    _next_midnight("stage_entered_at"), F.lit(settings.period_start)
-                ),
-                "departs": F.least(_next_midnight("stage_exited_at"), day_after),
-            }
-        )
+        stage_spells(history, net_new, settings.anchor, ["segment", "amount"])
+        .withColumn("arrives", F.greatest(_next_midnight("stage_entered_at"), F.lit(first_day)))
+        .withColumn("departs", F.least(_next_midnight("stage_exited_at"), F.lit(day_after)))
         .filter("arrives < departs")
-        .join(amounts, "opp_id")
     )
     flows = (
         stays.selectExpr(

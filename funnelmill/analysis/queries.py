@@ -68,7 +68,7 @@ def open_deals_daily(spark: SparkSession, source: str) -> DataFrame:
     """How many net-new deals, and how much money, stood in each stage on each day."""
     warehouse = Warehouse(spark, source)
     stock = deals.daily_open_deals(
-        warehouse.fct_opportunity_stage, warehouse.deals, warehouse.settings
+        warehouse.segmented_deals, warehouse[STAGE_HISTORY], warehouse.settings
     )
     return decimals_to_doubles(stock)
 

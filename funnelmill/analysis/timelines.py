@@ -7,6 +7,7 @@ from funnelmill.functions.text import is_filled, or_false
 from funnelmill.operators.frames import stack
 from funnelmill.operators.joins import skew_join
 from funnelmill.operators.ordered import OrderedGroups, latest, position, running_max
+from funnelmill.storage.scratch import pin
 
 _CONTACT = "hs_contact_id"
 
@@ -41,7 +42,7 @@ def contact_timelines(
             _events(touches, _CONTACT, "touch", "event_id", "event_at_utc", "campaign"),
             _events(scores, _CONTACT, "score", "score_event_id", "changed_at", "new_score"),
             _events(lifecycle, _CONTACT, "lifecycle", "lifecycle_stage", "entered_at", "NULL"),
-            skew_join(activities, links, "lead_id").drop("lead_id"),
+            pin(skew_join(activities, links, "lead_id").drop("lead_id")),
         ]
     )
     numbered = OrderedGroups(events, _CONTACT).scan(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from funnelmill.functions.dates import day_of, micros_between
 from funnelmill.operators.joins import skew_join
 from funnelmill.operators.ordered import OrderedGroups, position
+from funnelmill.storage.scratch import pin
 
 CONTACT = "hs_contact_id"
 JOURNEY = [CONTACT, "created_date"]
@@ -46,9 +47,9 @@ def ranked_touches(deals: DataFrame, touches: DataFrame) -> DataFrame:
     """
     sourced = attributable_deals(deals)
     journeys = sourced.select(*JOURNEY).distinct()
-    relevant = _touches_in(journeys, touches)
+    relevant = pin(_touches_in(journeys, touches))
     ranked = (
-        OrderedGroups(touches.filter(F.col(CONTACT).isNotNull()), CONTACT)
+        OrderedGroups(relevant, CONTACT)
         .scan(relevant.drop("day"), ["event_at_utc", "event_id"], {"touch_rank": position()})
         .withColumn("_block", _block_of("touch_rank"))
     )

@@ -1,5 +1,6 @@
 """How long deals stay in each selling stage."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,31 +15,34 @@ from funnelmill.operators.percentiles import FREQUENCY, histogram, histogram_per
 from funnelmill.vocabulary import DEAL_STAGES, SELLING_STAGES
 
 
-def stage_spells(history: DataFrame, deals: DataFrame, anchor: date) -> DataFrame:
-    """One row per stay of one of `deals` in a selling stage.
+def stage_spells(
+    history: DataFrame,
+    deals: DataFrame,
+    anchor: date,
+    deal_columns: Sequence[str] = ("segment", "opp_type"),
+) -> DataFrame:
+    """One row per stay of one of `deals` in a selling stage, with that deal's `deal_columns`.
 
     A spell ends with the deal's next change, whatever its stage. The last one ends on the close
     date if there is one, otherwise on `anchor`. Re-entering a stage makes another spell, and a
     change that the source repeats makes one of no length.
     """
+    # A plain join on purpose: ordinary deals share its shuffle with the window, and the filter that
+    # takes out the hot ones reaches both sides, which leaves those a join with a few rows.
+    changes = history.select("opp_id", "history_id", "changed_at", "to_stage_num").join(
+        deals.select("opp_id", "close_date", *deal_columns), "opp_id"
+    )
     trails = OrderedGroups(history, "opp_id").scan(
-        history.select("opp_id", "history_id", "changed_at", "to_stage_num"),
-        order=["changed_at", "history_id"],
-        scans={"following": next_row("changed_at")},
+        changes, ["changed_at", "history_id"], {"following": next_row("changed_at")}
     )
     closed_at = F.col("close_date").cast("timestamp_ntz")
-    spells = (
-        trails.filter(F.col("to_stage_num").isin(*SELLING_STAGES))
-        .join(deals.select("opp_id", "segment", "opp_type", "close_date"), "opp_id")
-        .select(
-            "opp_id",
-            "segment",
-            "opp_type",
-            F.col("to_stage_num").alias("stage_num"),
-            translate(F.col("to_stage_num"), dict(enumerate(DEAL_STAGES))).alias("stage_name"),
-            F.col("changed_at").alias("stage_entered_at"),
-            F.coalesce("following.changed_at", closed_at, moment(anchor)).alias("stage_exited_at"),
-        )
+    spells = trails.filter(F.col("to_stage_num").isin(*SELLING_STAGES)).select(
+        "opp_id",
+        *deal_columns,
+        F.col("to_stage_num").alias("stage_num"),
+        translate(F.col("to_stage_num"), dict(enumerate(DEAL_STAGES))).alias("stage_name"),
+        F.col("changed_at").alias("stage_entered_at"),
+        F.coalesce("following.changed_at", closed_at, moment(anchor)).alias("stage_exited_at"),
     )
     days = F.datediff(day_of("stage_exited_at"), day_of("stage_entered_at"))
     return spells.withColumn("days_in_stage", F.greatest(days, F.lit(0)).cast("long"))
