@@ -28,11 +28,12 @@ def attributable_deals(deals: DataFrame) -> DataFrame:
 
 def _touches_in(journeys: DataFrame, touches: DataFrame) -> DataFrame:
     """The touches that belong to at least one journey, with their `day`."""
-    cutoffs = journeys.groupBy(CONTACT).agg(F.max("created_date").alias("_cutoff"))
-    dated = touches.select(
-        CONTACT, "event_id", "campaign", "event_at_utc", day_of("event_at_utc").alias("day")
+    last_cutoff = F.max("created_date").cast("timestamp_ntz").alias("_cutoff")
+    return (
+        skew_join(touches, journeys.groupBy(CONTACT).agg(last_cutoff), CONTACT)
+        .filter("event_at_utc < _cutoff")
+        .select(CONTACT, "event_id", "campaign", "event_at_utc", day_of("event_at_utc").alias("day"))
     )
-    return skew_join(dated, cutoffs, CONTACT).filter("day < _cutoff").drop("_cutoff")
 
 
 def _block_of(rank: str) -> Column:

@@ -95,9 +95,6 @@ def to_utc(local: Column, zone: Column) -> Column:
     A time that clocks skip takes the offset from before the change.
     """
     utc, one_day = F.lit("UTC"), F.expr("INTERVAL 24 HOURS")
-    earlier = F.convert_timezone(zone, utc, local)
-    by_next_offset = F.convert_timezone(zone, utc, local + one_day) - one_day
-    is_shown_twice = (by_next_offset > earlier) & (
-        F.convert_timezone(utc, zone, by_next_offset) == local
-    )
-    return F.when(is_shown_twice, by_next_offset).otherwise(earlier)
+    by_next_days_offset = F.convert_timezone(zone, utc, local + one_day) - one_day
+    is_shown_then = F.convert_timezone(utc, zone, by_next_days_offset) == local
+    return F.when(is_shown_then, by_next_days_offset).otherwise(F.convert_timezone(zone, utc, local))

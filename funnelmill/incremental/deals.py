@@ -34,8 +34,8 @@ class CurrentDeals:
         if self.table.has_applied(batch):
             return
         recency = F.struct("_synced_at", "line_id")
-        offered = keep_first(versions, ["opp_id"], [recency.desc()])
-        stored = self.table.read(matching=versions).select("opp_id", recency.alias("stored"))
+        offered = pin(keep_first(versions, ["opp_id"], [recency.desc()]))
+        stored = self.table.lookup(offered).select("opp_id", recency.alias("stored"))
         is_newer = F.col("stored").isNull() | (recency > F.col("stored"))
         newer = offered.join(stored, "opp_id", "left").filter(is_newer).drop("stored")
         self.table.upsert(newer, batch)
@@ -71,7 +71,7 @@ class OpportunityFact:
             return
 
         changed = backlog.rows()
-        replaced = deals.table.read(backlog.since, matching=changed)
+        replaced = deals.table.lookup(changed, backlog.since)
         identities = pin(changed.unionByName(replaced).select(*DEAL_IDENTITY).distinct())
         # Only the lowest id of a group can have been in the fact, however many duplicates it has.
         former_survivors = (

@@ -1,16 +1,15 @@
 """How likely a lead is to become an opportunity, judged from its first week alone."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import moment, month_start
 from funnelmill.functions.text import or_false
 from funnelmill.learning.store import ModelSpec, StoredModel
-from funnelmill.operators.frames import stack
 from funnelmill.operators.joins import skew_join
 from funnelmill.settings import Settings
 from funnelmill.storage.scratch import pin
@@ -23,35 +22,53 @@ _TEST_MONTHS = 4
 _NAMED_EVENT_TYPES = 16
 
 
-@dataclass(frozen=True)
-class FirstWeeks:
-    """What was known of each lead a week after its creation, and what became of it.
+class Recipe(NamedTuple):
+    """What the features depend on. It is stored with the model, so that scoring builds them alike."""
 
-    Attributes:
-        leads: One row per lead with its `split` and whether it `converted` in time.
-        activity: Per lead and kind of event, their number and the highest score among them.
-    """
+    event_types: Sequence[str]
+    mql_score: int
+
+
+def _training_end(anchor: date) -> Column:
+    return moment(month_start(anchor, -_TEST_MONTHS))
+
+
+def choose_recipe(touches: DataFrame, settings: Settings) -> Recipe:
+    """Name the most common kinds of touch of the training period."""
+    common = (
+        touches.filter(F.col("event_at_utc") < _training_end(settings.anchor))
+        .filter(F.col("event_type").isNotNull())
+        .groupBy("event_type")
+        .count()
+        .orderBy(F.desc("count"), "event_type")
+        .limit(_NAMED_EVENT_TYPES)
+    )
+    return Recipe(sorted(row.event_type for row in common.collect()), settings.mql_score)
 
-    leads: DataFrame
-    activity: DataFrame
 
+def stored_recipe(model: StoredModel) -> Recipe:
+    """The recipe that a stored model was trained with."""
+    return Recipe(**model.notes()["recipe"])
 
-def first_weeks(leads: DataFrame, touches: DataFrame, scores: DataFrame, anchor: date) -> FirstWeeks:
-    """Gather each lead's first week. Repeated events count once.
+
+def first_weeks(
+    leads: DataFrame, touches: DataFrame, scores: DataFrame, recipe: Recipe, anchor: date
+) -> DataFrame:
+    """Each lead's features a week after its creation, whether it `converted`, and its `split`.
 
     Leads are split by age: 'train' until four months before `anchor`, then 'test' as long as their
-    outcome is known, then 'recent'.
+    outcome is known, then 'recent'. Repeated events count once.
     """
     created = F.col("created_at")
     split = (
-        F.when(created < moment(month_start(anchor, -_TEST_MONTHS)), "train")
+        F.when(created < _training_end(anchor), "train")
         .when(created < moment(anchor - timedelta(days=OUTCOME_DAYS)), "test")
         .otherwise("recent")
     )
     deadline = created + F.expr(f"INTERVAL {OUTCOME_DAYS} DAYS")
     labelled = pin(
         leads.filter(created.isNotNull()).select(
-            "lead_id",
+            "hs_contact_id",
             "segment",
             "lead_source",
             split.alias("split"),
@@ -59,62 +76,39 @@ def first_weeks(leads: DataFrame, touches: DataFrame, scores: DataFrame, anchor:
             (created + F.expr(f"INTERVAL {OBSERVED_DAYS} DAYS")).alias("cutoff"),
         )
     )
-    events = stack(
-        [
-            touches.selectExpr(
-                "hs_contact_id", "event_id", "event_at_utc AS at", "true AS is_touch", "event_type"
-            ),
-            scores.selectExpr(
-                "hs_contact_id",
-                "score_event_id AS event_id",
-                "changed_at AS at",
-                "false AS is_touch",
-                "new_score",
-            ),
-        ]
-    ).withColumnRenamed("hs_contact_id", "lead_id")
-    activity = (
-        skew_join(events, labelled.select("lead_id", "cutoff", "split"), "lead_id")
-        .filter("at <= cutoff")
-        .groupBy("lead_id", "split", "is_touch", "event_type")
-        .agg(F.count_distinct("event_id").alias("events"), F.max("new_score").alias("peak"))
-    )
-    return FirstWeeks(labelled, pin(activity))
 
+    def early(log: DataFrame, time: str, *columns: str) -> GroupedData:
+        dated = skew_join(log, labelled.select("hs_contact_id", "cutoff"), "hs_contact_id")
+        observed = dated.filter(F.col(time) <= F.col("cutoff")).select("hs_contact_id", *columns)
+        return observed.distinct().groupBy("hs_contact_id")
 
-def _features(weeks: FirstWeeks, event_types: Sequence[str], mql_score: int) -> DataFrame:
-    is_touch = F.col("is_touch")
-    counted = {"touches": is_touch, "score_changes": ~is_touch} | {
-        f"touches_{number}": F.col("event_type") == kind for number, kind in enumerate(event_types)
-    }
-    numbers = weeks.activity.groupBy("lead_id").agg(
-        (F.max("peak") / 20).alias("peak_score"),
-        (F.max("peak") >= mql_score).cast("double").alias("has_qualified"),
+    engagement = early(touches, "event_at_utc", "event_id", "event_type").agg(
+        F.log1p(F.count("*")).alias("touches"),
         *(
-            F.log1p(F.sum(F.when(applies, F.col("events")))).alias(name)
-            for name, applies in counted.items()
+            F.log1p(F.count_if(F.col("event_type") == kind)).alias(f"touches_{number}")
+            for number, kind in enumerate(recipe.event_types)
         ),
     )
-    return weeks.leads.drop("cutoff").join(numbers, "lead_id", "left").fillna(0.0)
+    scoring = early(scores, "changed_at", "score_event_id", "new_score").agg(
+        F.log1p(F.count("*")).alias("score_changes"),
+        (F.max("new_score") / 20).alias("peak_score"),
+        (F.max("new_score") >= recipe.mql_score).cast("double").alias("has_qualified"),
+    )
+    return (
+        labelled.drop("cutoff")
+        .join(engagement, "hs_contact_id", "left")
+        .join(scoring, "hs_contact_id", "left")
+        .withColumnRenamed("hs_contact_id", "lead_id")
+    )
 
 
-def train_conversion(model: StoredModel, weeks: FirstWeeks, settings: Settings) -> None:
-    """Fit a logistic regression on the 'train' leads, and store it."""
-    common = (
-        weeks.activity.filter("split = 'train' AND event_type IS NOT NULL")
-        .groupBy("event_type")
-        .count()
-        .orderBy(F.desc("count"), "event_type")
-        .limit(_NAMED_EVENT_TYPES)
-    )
-    recipe = {"event_types": [row[0] for row in common.collect()], "mql_score": settings.mql_score}
-    examples = _features(weeks, **recipe).filter("split = 'train'")
-    spec = ModelSpec(tuple(examples.drop("lead_id", "split", "converted").columns), is_classifier=True)
-    labelled = pin(examples.withColumn("label", F.col("converted").cast("double")))
-    model.train(labelled, spec, {"recipe": recipe})
+def train_conversion(model: StoredModel, weeks: DataFrame, recipe: Recipe) -> None:
+    """Fit a logistic regression on the first weeks of the 'train' leads, and store it."""
+    features = weeks.drop("lead_id", "split", "converted").columns
+    examples = weeks.filter("split = 'train'").withColumn("label", F.col("converted").cast("double"))
+    model.train(examples, ModelSpec(tuple(features), is_classifier=True), {"recipe": recipe._asdict()})
 
 
-def score_conversion(model: StoredModel, weeks: FirstWeeks) -> DataFrame:
+def score_conversion(model: StoredModel, weeks: DataFrame) -> DataFrame:
     """Every lead's `probability` of converting, by the stored model."""
-    scored = model.score(_features(weeks, **model.notes()["recipe"]))
-    return scored.selectExpr("lead_id", "split", "converted", "score AS probability")
+    return model.score(weeks).selectExpr("lead_id", "split", "converted", "score AS probability")

@@ -20,10 +20,10 @@ def lead_conversion_model(
 ) -> DataFrame:
     """Each lead's chance of becoming an opportunity in 60 days, learned from first weeks."""
     warehouse, model = Warehouse(spark, source), _model(spark, destination)
-    weeks = leads.first_weeks(
-        warehouse.lead_stages, warehouse[TOUCHES], warehouse[SCORES], warehouse.settings.anchor
-    )
-    leads.train_conversion(model, weeks, warehouse.settings)
+    touches, anchor = warehouse[TOUCHES], warehouse.settings.anchor
+    recipe = leads.choose_recipe(touches, warehouse.settings)
+    weeks = pin(leads.first_weeks(warehouse.lead_stages, touches, warehouse[SCORES], recipe, anchor))
+    leads.train_conversion(model, weeks, recipe)
     return leads.score_conversion(model, weeks)
 
 

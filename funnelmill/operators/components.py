@@ -25,20 +25,37 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _finish(edges: DataFrame) -> DataFrame:
+    """The leaders of a graph that is known to be small, by union-find."""
+    parents = {}
+
+    def root(node):
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for a, b in edges.collect():
+        parents[root(a)] = root(b)
+    schema = edges.toDF("node", "leader").schema
+    return literal_rows(edges.sparkSession, [(node, root(node)) for node in parents], schema)
+
+
+def connected_components(edges: DataFrame, finish_below: int = 20_000) -> DataFrame:
     """For each `node` of the undirected edges (`a`, `b`), a `component` label that is one of them.
 
     Each pass merges every node into a neighbour, which shrinks any graph by a constant factor. So
     a chain of any length takes logarithmically many passes, on ever smaller tables, and a hub's
-    edges are only ever combined by partial aggregation.
+    edges are only ever combined by partial aggregation. Once fewer than `finish_below` edges are
+    left, further passes would be all overhead, and those edges are settled in memory.
     """
     remaining = pin(edges.select("a", "b"))
     merges: list[DataFrame] = []
-    while not merges or not remaining.isEmpty():
+    while not merges or remaining.count() >= max(finish_below, 1):
         merges.append(pin(_leaders(remaining, seed=len(merges))))
         remaining = pin(_contract(remaining, merges[-1]))
 
-    labels = merges.pop()
+    labels = _finish(remaining)
     for earlier in reversed(merges):
         later = labels.selectExpr("node AS leader", "leader AS final")
         labels = skew_join(earlier, later, "leader", "left").select(

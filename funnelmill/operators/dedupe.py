@@ -2,15 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def group_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, WindowSpec]:
+    """`rows` with a `_key_hash` column, and a window over its groups that sorts by that first.
+
+    Spark's sort is fast while the first eight bytes tell rows apart. Ids tend to share theirs.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    return hashed, Window.partitionBy("_key_hash", *keys).orderBy(*order)
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group under `order`. Null keys equal each other.
 
     Spark plans this shape as a group limit on both sides of the shuffle: each task sends on one row
     per key, so a key that holds most of the table never gathers in one place.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).filter("_place = 1").drop("_place")
+    hashed, group = group_window(rows, keys, order)
+    placed = hashed.withColumn("_place", F.row_number().over(group))
+    return placed.filter("_place = 1").drop("_place", "_key_hash")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from funnelmill.operators.dedupe import group_window
 from funnelmill.operators.joins import skew_join
 from funnelmill.storage.scratch import pin
 
@@ -141,7 +142,7 @@ class OrderedGroups:
             rows: Rows of the log. Null is a key like any other.
             order: Columns that order a group, ascending with nulls first. Ties fall in any order.
             scans: The new columns by name.
-            distinct: Whether rows that are equal in all columns count once.
+            distinct: Whether the copies of a row count once. Only copies may then tie in `order`.
         """
         if not self._hot_sizes:
             return self._scan_whole(rows, order, scans, distinct)
@@ -157,11 +158,13 @@ class OrderedGroups:
     def _scan_whole(
         self, rows: DataFrame, order: Sequence[str], scans: Mapping[str, Scan], distinct: bool
     ) -> DataFrame:
+        hashed, group = group_window(rows, [self._key], order)
         if distinct:
-            # Partitioned by the key first, the window needs no second shuffle.
-            rows = rows.repartition(self._key).distinct()
-        group = Window.partitionBy(self._key).orderBy(*order)
-        return rows.withColumns({name: scan.within(group) for name, scan in scans.items()})
+            is_copy = F.row_number().over(group) > F.rank().over(group)
+            hashed = hashed.withColumn(_COPY, is_copy).filter(~F.col(_COPY))
+        return hashed.select(
+            *rows.columns, *(scan.within(group).alias(name) for name, scan in scans.items())
+        )
 
     def _scan_sliced(
         self, rows: DataFrame, order: Sequence[str], scans: Mapping[str, Scan]
@@ -181,7 +184,7 @@ class OrderedGroups:
             *(scan.across(F.col(name), slices).alias(f"_{name}") for name, scan in scans.items()),
         )
 
-        one_slice = Window.partitionBy(self._key, _SLICE).orderBy(*order, _COPY)
+        one_slice = Window.partitionBy(_SLICE, self._key).orderBy(*order, _COPY)
         local = sliced.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
         # One row per slice, and there are at most 2 * _MAX_SLICES of those.
         joined = skew_join(local, F.broadcast(carried), [self._key, _SLICE], nulls_match=True)

@@ -1,6 +1,6 @@
 """A Parquet table that is replaced, appended to or upserted atomically, once per batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -46,8 +46,8 @@ class Table:
     Args:
         spark: The session to read with.
         path: The table's folder.
-        key: For writers, the columns by which `upsert` replaces rows. Nulls equal each other, and
-            a key may have several rows.
+        key: The columns by which `upsert` replaces rows and `lookup` finds them. Nulls equal each
+            other, and a key may have several rows.
         partition_by: For writers, the columns by which files are laid out.
     """
 
@@ -83,12 +83,18 @@ class Table:
         """Whether the table already reflects `batch`."""
         return batch is not None and self.progress(batch.feed) >= batch.number
 
-    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows now or at an earlier `version`, optionally only of the keys in `matching`."""
+    def read(
+        self, version: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows now or at an earlier `version`.
+
+        `narrow` drops unwanted rows, each on its own merits. It runs before superseded rows are
+        weeded out, which is the costly part of reading.
+        """
         state = _State(**self._log.record(version))
         rows = self._rows(state, state.folders)
-        if matching is not None:
-            rows = skew_join(rows, matching.select(*state.key), state.key, "left_semi", True)
+        if narrow is not None:
+            rows = narrow(rows)
         if state.upserts:
             newest = (
                 self._scan(state, state.upserts)
@@ -99,6 +105,13 @@ class Table:
             rows = rows.filter(f"_newest IS NULL OR _newest = {_VERSION}")
         return rows.select(*StructType.fromJson(state.schema).names)
 
+    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of the keys that occur in `keys`, now or at an earlier `version`."""
+        wanted = keys.select(*self.key)
+        return self.read(
+            version, lambda rows: skew_join(rows, wanted, self.key, "left_semi", nulls_match=True)
+        )
+
     def written_since(self, version: int) -> DataFrame:
         """Every row written by the commits after `version`, for tables derived from this one."""
         state = self._state()

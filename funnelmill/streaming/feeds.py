@@ -133,8 +133,11 @@ def accumulate(table: Table, rows: DataFrame, measures: Sequence[Column], batch:
     if not table.exists():
         table.replace(arrived, batch)
         return
+    # Pinned, the batch is read once and has a known size, so a small one is looked up in the table
+    # without shuffling that.
+    arrived = pin(arrived)
     values = F.struct(*arrived.columns[len(table.key) :])
-    stored = table.read(matching=arrived).withColumn("_stored", values)
+    stored = table.lookup(arrived).withColumn("_stored", values)
     combined = (
         stored.unionByName(arrived, allowMissingColumns=True)
         .groupBy(*table.key)

@@ -67,25 +67,17 @@ class SpeedToLead(FeedJob):
         worked = stage_activities(feeds[ACTIVITIES]).filter(is_filled("lead_id"))
         crossings = qualifying.selectExpr("hs_contact_id AS lead_id", "changed_at AS mql_at")
         activities = activities_in_utc(worked, self._users).selectExpr(
-            "lead_id AS sf_lead_id", "activity_at_utc"
+            "lead_id AS sf_lead_id", "activity_at_utc AS first_activity_at_utc"
         )
         return crossings.unionByName(activities, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        answers = (
-            rows.filter(F.col("activity_at_utc").isNotNull())
-            .groupBy("sf_lead_id")
-            .agg(F.min("activity_at_utc").alias("first_activity_at_utc"))
-        )
-        sides = (
-            skew_join(self._leads, answers, "sf_lead_id")
-            .select("lead_id", "first_activity_at_utc")
-            .unionByName(
-                rows.filter(F.col("mql_at").isNotNull()).select("lead_id", "mql_at"),
-                allowMissingColumns=True,
-            )
-        )
         earliest = [F.min(time).alias(time) for time in ("mql_at", "first_activity_at_utc")]
+        arrived = pin(rows.groupBy("lead_id", "sf_lead_id").agg(*earliest))
+        answers = arrived.filter(F.col("first_activity_at_utc").isNotNull()).drop("lead_id")
+        sides = arrived.filter(F.col("mql_at").isNotNull()).unionByName(
+            skew_join(self._leads.drop("segment"), answers, "sf_lead_id")
+        )
         accumulate(self._firsts, sides, earliest, batch)
 
         if backlog := Backlog(self._firsts, self._statuses):

@@ -167,11 +167,12 @@ class TouchSessions(FeedJob):
             (F.min("session_start") - gap).alias("earliest"),
             (F.max("session_end") + gap).alias("latest"),
         )
-        return (
-            skew_join(self._sessions.read(), reach, _CONTACT)
-            .filter("session_end >= earliest AND session_start <= latest")
-            .drop("earliest", "latest")
-        )
+
+        def nearby(sessions: DataFrame) -> DataFrame:
+            reached = skew_join(sessions, reach, _CONTACT)
+            return reached.filter("session_end >= earliest AND session_start <= latest")
+
+        return pin(self._sessions.read(narrow=nearby))
 
     def result(self) -> DataFrame:
         sessions = self._sessions.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from funnelmill import Warehouse
 from funnelmill.learning import deals, queries
 from funnelmill.learning.forecast import COMPONENTS, forecast_bookings
+from funnelmill.learning.leads import stored_recipe
 from funnelmill.learning.store import StoredModel
 from funnelmill.plans.plain_sql import plain_sql
 from funnelmill.sources.schemas import STAGE_HISTORY
@@ -37,9 +38,9 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].mean() - (positives + 1) / 2) / (len(outcomes) - positives)
 
 
-def test_the_conversion_model_outranks_the_score_and_is_calibrated(spark, sample):
+def test_the_conversion_model_outranks_the_score_and_is_calibrated(spark, sample, tmp_path):
     leads = beside(
-        queries.lead_conversion_model(spark, sample),
+        queries.lead_conversion_model(spark, sample, str(tmp_path)),
         sample,
         "lead_id",
         """-- uses: fct_leads
@@ -55,6 +56,7 @@ def test_the_conversion_model_outranks_the_score_and_is_calibrated(spark, sample
     test = leads[leads.split == "test"]
     assert area_under_roc(test.probability, test.outcome) > area_under_roc(test.peak, test.outcome)
     assert test.probability.mean() == pytest.approx(test.outcome.mean(), abs=0.04)
+    assert "trial_request" in stored_recipe(StoredModel(spark, str(tmp_path))).event_types
 
 
 def test_the_win_model_beats_the_base_rate(spark, large):

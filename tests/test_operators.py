@@ -92,13 +92,15 @@ def test_banded_median_is_exact_wherever_the_middle_falls(spark):
     assert_same_rows(medians, [(key, len(v), statistics.median(v) * 1.0) for key, v in groups.items()])
 
 
-def test_components_follow_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("finish_below", [0, 1000])
+def test_components_follow_long_chains_and_large_stars(spark, finish_below):
     names = [f"n{n}" for n in range(400)]
     random.Random(7).shuffle(names)
     chain, star, pair = names[:150], names[150:397], names[397:399]
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
     found = defaultdict(set)
-    for row in connected_components(literal_rows(spark, edges, "a string, b string")).collect():
+    graph = literal_rows(spark, edges, "a string, b string")
+    for row in connected_components(graph, finish_below).collect():
         found[row.component].add(row.node)
     assert sorted(found.values(), key=len) == [set(pair), set(chain), set(star)]
 

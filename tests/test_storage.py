@@ -31,7 +31,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_retires_others(table, rows)
     table.upsert(rows(("b", 9), ("b", 9)), retire=rows(("d", 0)))
     assert_same_rows(table.read(), [("a", 6), ("b", 9), ("b", 9), ("c", 5), (None, 7)])
     assert_same_rows(table.read(version=2), [("a", 6), ("c", 5), ("d", 8), (None, 7)])
-    assert_same_rows(table.read(matching=rows((None, 0), ("d", 0))), [(None, 7)])
+    assert_same_rows(table.lookup(rows((None, 0), ("d", 0))), [(None, 7)])
     assert_same_rows(table.written_since(2), [("b", 9), ("b", 9)])
 
 
