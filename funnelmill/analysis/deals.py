@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmill.functions.dates import day_of
+from funnelmill.functions.dates import day_of, month_of, month_start
 from funnelmill.functions.numbers import money
 from funnelmill.marts.stages import stage_spells
 from funnelmill.operators.chains import goal_probabilities
@@ -20,7 +20,7 @@ from funnelmill.vocabulary import ALL, DEAL_STAGES, REPORTING_CURRENCY, SELLING_
 def trail_coverage(deals: DataFrame, history: DataFrame) -> DataFrame:
     """Per deal, whether its stage trail is missing, broken, out of date or complete."""
     following = F.col("following")
-    is_break = following.isNotNull() & ~following["from_stage_num"].eqNullSafe(F.col("to_stage_num"))
+    connects = following["from_stage_num"].eqNullSafe(F.col("to_stage_num"))
     trails = (
         OrderedGroups(history, "opp_id")
         .scan(
@@ -32,7 +32,7 @@ def trail_coverage(deals: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy("opp_id")
         .agg(
             F.count("*").alias("changes"),
-            F.count_if(is_break).alias("chain_breaks"),
+            F.count_if(following.isNotNull() & ~connects).alias("chain_breaks"),
             F.max(F.when(following.isNull(), F.col("to_stage_num"))).alias("last_stage_num"),
         )
     )
@@ -142,9 +142,10 @@ def survival_curve(deals: DataFrame, anchor: date) -> DataFrame:
         .agg(F.count("*").alias("deals"), F.count_if("is_closed").alias("closed_deals"))
     )
     segment = Window.partitionBy("segment")
+    lasting = F.sum("deals").over(segment.orderBy(F.desc("duration_days")))
     stays_open = 1 - F.col("closed_deals") / F.col("at_risk")
     return (
-        by_duration.withColumn("at_risk", F.sum("deals").over(segment.orderBy(F.desc("duration_days"))))
+        by_duration.withColumn("at_risk", lasting)
         .filter("closed_deals > 0")
         .select(
             "segment",
@@ -157,7 +158,7 @@ def survival_curve(deals: DataFrame, anchor: date) -> DataFrame:
 
 
 def stage_odds(deals: DataFrame, history: DataFrame) -> DataFrame:
-    """Per segment and open stage: the chance of a win by the observed moves, and what it is worth."""
+    """Per segment and open stage: the chance of a win by the observed moves, and its worth."""
     source, target = F.col("from_stage_num"), F.col("to_stage_num")
     changes = history.filter(
         source.between(0, WON_STAGE - 1) & target.between(0, len(DEAL_STAGES) - 1)
@@ -208,3 +209,44 @@ def rep_scores(users: DataFrame, responses: DataFrame, deals: DataFrame) -> Data
         .fillna(0, ["leads_answered", "opps_owned", "opps_won", "net_new_amount"])
         .withColumn("rank_in_role", F.rank().over(peers))
     )
+
+
+def amount_waterfall(deals: DataFrame, anchor: date) -> DataFrame:
+    """Per month and segment, how the open net-new amount moved from its start to its end.
+
+    The opening amount plus what was created, less what was won and lost, is the closing amount. A
+    closed deal with no close date, or one before its creation, leaves in the month that it came.
+    Only what happened before `anchor` counts.
+    """
+    counted = deals.filter(F.col("is_net_new") & F.col("created_date").isNotNull())
+    outcome = F.when(F.col("is_won"), "won").when(F.col("is_closed"), "lost")
+    moves = F.array(
+        F.struct(F.lit("created").alias("move"), F.col("created_date").alias("day")),
+        F.struct(outcome.alias("move"), F.greatest("close_date", "created_date").alias("day")),
+    )
+    monthly = (
+        with_all_segment(counted.select("segment", "opp_amount", F.inline(moves)))
+        .filter(F.col("move").isNotNull() & (F.col("day") < anchor))
+        .groupBy("segment", "move", month_of("day").alias("moved_in"))
+        .agg(F.sum(money("opp_amount")).alias("amount"))
+    )
+
+    move, amount = F.col("move"), F.col("amount")
+    is_earlier = F.col("moved_in") < F.col("month")
+    change = F.when(move == "created", amount).otherwise(-amount)
+    last_month = F.lit(month_start(anchor - timedelta(days=1)))
+    from_then_on = F.sequence("moved_in", last_month, F.expr("INTERVAL 1 MONTH"))
+    return (
+        monthly.withColumn("month", F.explode(from_then_on))
+        .groupBy("month", "segment")
+        .agg(
+            F.sum(F.when(is_earlier, change).otherwise(0)).alias("opening_amount"),
+            *(
+                F.sum(F.when(~is_earlier & (move == kind), amount).otherwise(0)).alias(
+                    f"{kind}_amount"
+                )
+                for kind in ("created", "won", "lost")
+            ),
+            F.sum(change).alias("closing_amount"),
+        )
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import micros_between, moment, month_label, month_of, month_start
@@ -39,16 +39,18 @@ def threshold_sweep(
         )
     )
 
-    def qualifying(count: str, threshold=F.col("threshold")):
-        return F.sum(F.when(F.col("peak_score") >= threshold, F.col(count)).otherwise(0))
+    def qualifying(count: str, at_score: Column | int) -> Column:
+        return F.sum(F.when(F.col("peak_score") >= at_score, F.col(count)).otherwise(0))
 
+    threshold = F.col("threshold")
+    growth = F.try_divide(qualifying("mqls", threshold), qualifying("mqls", mql_score))
     return (
         with_all_segment(by_peak, even_if_empty=True)
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .groupBy("threshold", "segment")
         .agg(
-            *(qualifying(count).alias(count) for count in ("mqls", "with_opportunity", "won")),
-            (F.try_divide(qualifying("mqls"), qualifying("mqls", mql_score)) - 1).alias("uplift"),
+            *(qualifying(n, threshold).alias(n) for n in ("mqls", "with_opportunity", "won")),
+            (growth - 1).alias("uplift"),
         )
     )
 
@@ -115,12 +117,12 @@ def funnel_slices(outcomes: DataFrame) -> DataFrame:
 
 
 def strict_funnel(mqls: DataFrame, lifecycle: DataFrame) -> DataFrame:
-    """Leads that passed each stage after the one before, and the median hours that the step took."""
+    """Leads that passed each stage after the one before, and the median hours of that step."""
     stages = [milestone.stage for milestone in MILESTONES]
     entries = lifecycle.withColumnRenamed("hs_contact_id", "lead_id")
     passed = pin(mqls.selectExpr("lead_id", "segment", "mql_at AS since", "mql_at AS passed_at"))
     steps = [passed.withColumn("stage_order", F.lit(1))]
-    for order, stage in enumerate(stages[1:], start=2):
+    for number, stage in enumerate(stages[1:], start=2):
         waiting = passed.selectExpr("lead_id", "segment", "passed_at AS since")
         passed = (
             skew_join(entries.filter(F.col("lifecycle_stage") == stage), waiting, "lead_id")
@@ -128,21 +130,20 @@ def strict_funnel(mqls: DataFrame, lifecycle: DataFrame) -> DataFrame:
             .groupBy("lead_id", "segment", "since")
             .agg(F.min("entered_at").alias("passed_at"))
         )
-        steps.append(passed.withColumn("stage_order", F.lit(order)))
+        steps.append(passed.withColumn("stage_order", F.lit(number)))
 
     wait = micros_between(F.col("since"), F.col("passed_at")).alias("wait")
     waits = with_all_segment(pin(stack(steps).select("segment", "stage_order", wait)))
     medians = banded_median(waits, ["segment", "stage_order"], "wait", _MICROS_PER_BAND)
 
     order = F.col("stage_order")
+    hours = F.when(order > 1, F.col("median") / _MICROS_PER_HOUR)
     rows = (
         F.struct(
             F.lit(stage).alias("stage"),
             F.lit(number).alias("stage_order"),
             F.max(F.when(order == number, F.col("size")).otherwise(0)).alias("leads"),
-            F.max(F.when((order == number) & (order > 1), F.col("median") / _MICROS_PER_HOUR)).alias(
-                "median_hours"
-            ),
+            F.max(F.when(order == number, hours)).alias("median_hours"),
         )
         for number, stage in enumerate(stages, start=1)
     )

@@ -102,3 +102,10 @@ def rep_scorecard(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     scores = deals.rep_scores(warehouse.dim_users, warehouse.mql_responses, warehouse.deals)
     return decimals_to_doubles(scores)
+
+
+def open_amount_waterfall(spark: SparkSession, source: str) -> DataFrame:
+    """Month by month, the open net-new amount at the start, created, won, lost and at the end."""
+    warehouse = Warehouse(spark, source)
+    waterfall = deals.amount_waterfall(warehouse.segmented_deals, warehouse.settings.anchor)
+    return decimals_to_doubles(waterfall)

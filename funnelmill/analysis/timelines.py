@@ -12,7 +12,9 @@ from funnelmill.storage.scratch import pin
 _CONTACT = "hs_contact_id"
 
 
-def _events(log: DataFrame, owner: str, kind: str, row_id: str, time: str, detail: str) -> DataFrame:
+def _events(
+    log: DataFrame, owner: str, kind: str, row_id: str, time: str, detail: str
+) -> DataFrame:
     return log.filter(is_filled(owner) & F.col(time).isNotNull()).selectExpr(
         owner,
         f"'{kind}' AS kind",

@@ -32,7 +32,9 @@ def _touches_in(journeys: DataFrame, touches: DataFrame) -> DataFrame:
     return (
         skew_join(touches, journeys.groupBy(CONTACT).agg(last_cutoff), CONTACT)
         .filter("event_at_utc < _cutoff")
-        .select(CONTACT, "event_id", "campaign", "event_at_utc", day_of("event_at_utc").alias("day"))
+        .select(
+            CONTACT, "event_id", "campaign", "event_at_utc", day_of("event_at_utc").alias("day")
+        )
     )
 
 
@@ -112,7 +114,8 @@ def deal_campaigns(deals: DataFrame, touches: DataFrame, half_life_days: float =
     journey = Window.partitionBy(*JOURNEY)
     days_back = F.datediff(F.max("day").over(journey), "day")
     by_campaign = (
-        daily.join(journeys, CONTACT)
+        daily.repartition(CONTACT)
+        .join(journeys, CONTACT)
         .filter("day < created_date")
         .withColumn("weight", F.col("weight") * F.pow(0.5, days_back / half_life_days))
         .groupBy(*JOURNEY, "campaign")

@@ -95,6 +95,6 @@ def to_utc(local: Column, zone: Column) -> Column:
     A time that clocks skip takes the offset from before the change.
     """
     utc, one_day = F.lit("UTC"), F.expr("INTERVAL 24 HOURS")
-    by_next_days_offset = F.convert_timezone(zone, utc, local + one_day) - one_day
-    is_shown_then = F.convert_timezone(utc, zone, by_next_days_offset) == local
-    return F.when(is_shown_then, by_next_days_offset).otherwise(F.convert_timezone(zone, utc, local))
+    by_later_offset = F.convert_timezone(zone, utc, local + one_day) - one_day
+    is_shown_then = F.convert_timezone(utc, zone, by_later_offset) == local
+    return F.when(is_shown_then, by_later_offset).otherwise(F.convert_timezone(zone, utc, local))

@@ -66,9 +66,47 @@ def match_employers(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
     The match is exact for every contact: the closest account wins, then the lowest id.
     """
     typed = pin(contacts.select(_CONTACT, company_key("account_name_freetext").alias("name")))
-    known = accounts.select(company_key("account_name").alias("name"), F.col("account_id").alias("id"))
+    known = accounts.select(
+        company_key("account_name").alias("name"), F.col("account_id").alias("id")
+    )
     is_usable = F.length("name") >= MIN_NAME_LENGTH
     matches = closest_within_one_edit(typed.filter(is_usable), known.filter(is_usable))
     return skew_join(typed, matches, "name", "left").selectExpr(
         _CONTACT, "id AS account_id", "distance AS edit_distance"
     )
+
+
+def _sole_lead(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Per `key`, the `sf_lead_id` on which all of its rows that have one agree."""
+    return (
+        rows.filter(is_filled(key) & is_filled("sf_lead_id"))
+        .groupBy(key)
+        .agg(F.min("sf_lead_id").alias(name), F.max("sf_lead_id").alias("highest"))
+        .filter(F.col(name) == F.col("highest"))
+        .drop("highest")
+    )
+
+
+def suggest_crm_leads(contacts: DataFrame, crosswalk: DataFrame, raw_deals: DataFrame) -> DataFrame:
+    """Each raw contact without a CRM lead, with the one that other records point to, if any.
+
+    Such a contact has no response time and drops out of the data team's amount. Its deals may name
+    the lead that they came from; failing that, records with its email may be linked to one.
+    Evidence that points to several leads is not used.
+    """
+    records = contacts.select(_CONTACT, F.lower(F.trim("email")).alias("email")).join(
+        crosswalk.select(_CONTACT, "sf_lead_id"), _CONTACT, "left"
+    )
+    lineage = raw_deals.selectExpr(
+        f"source_hs_contact_id AS {_CONTACT}", "source_sf_lead_id AS sf_lead_id"
+    )
+    unlinked = records.filter(~is_filled("sf_lead_id")).join(
+        _sole_lead(lineage, _CONTACT, "by_deal"), _CONTACT, "left"
+    )
+    return skew_join(unlinked, _sole_lead(records, "email", "by_email"), "email", "left").select(
+        _CONTACT,
+        F.coalesce("by_deal", "by_email").alias("suggested_sf_lead_id"),
+        F.when(F.col("by_deal").isNotNull(), "deal")
+        .when(F.col("by_email").isNotNull(), "email")
+        .alias("evidence"),
+    )

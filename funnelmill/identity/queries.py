@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelmill.identity.matching import match_employers, resolve_persons
+from funnelmill.identity.matching import match_employers, resolve_persons, suggest_crm_leads
 from funnelmill.sources.raw import read_raw
-from funnelmill.sources.schemas import ACCOUNTS, CONTACTS, CROSSWALK
+from funnelmill.sources.schemas import ACCOUNTS, CONTACTS, CROSSWALK, OPPORTUNITIES
 
 
 def identity_resolution(spark: SparkSession, source: str) -> DataFrame:
@@ -15,3 +15,9 @@ def identity_resolution(spark: SparkSession, source: str) -> DataFrame:
 def lead_account_match(spark: SparkSession, source: str) -> DataFrame:
     """Each contact's account, found by its typed employer name, allowing for one typing slip."""
     return match_employers(read_raw(spark, source, CONTACTS), read_raw(spark, source, ACCOUNTS))
+
+
+def crosswalk_repair(spark: SparkSession, source: str) -> DataFrame:
+    """The contacts without a CRM lead, each with the lead that its deals or its email point to."""
+    tables = (read_raw(spark, source, table) for table in (CONTACTS, CROSSWALK, OPPORTUNITIES))
+    return suggest_crm_leads(*tables)

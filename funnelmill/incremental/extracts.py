@@ -20,7 +20,9 @@ def extract_batches(lines: DataFrame, days_per_batch: int = 1) -> dict[Batch, Da
     """
     window = F.floor(F.unix_date(day_of("landed_at")) / days_per_batch)
     spans = lines.groupBy(window.alias("window")).agg(
-        F.min("landed_at").alias("first"), F.max("landed_at").alias("last"), F.count("*").alias("size")
+        F.min("landed_at").alias("first"),
+        F.max("landed_at").alias("last"),
+        F.count("*").alias("size"),
     )
     accepted = accepted_rows(classify_lines(lines), "landed_at")
     return {

@@ -1,8 +1,8 @@
 """A forecast of the won amount of a coming period, by where that amount will come from.
 
 Whatever is won after a given day stems from exactly one of four components: a deal that was open
-then, a new deal of a lead that existed then, a deal of a lead that came later, or a new deal without
-a lead, such as a renewal. Each has an exposure that is known on that day: the open amount, the
+then, a new deal of a lead that existed then, a deal of a later lead, or a new deal without a lead,
+such as a renewal. Each of these has an exposure that is known on that day: the open amount, the
 stock of leads, and the recent inflow of leads and of deals without one. The same is measured on a
 few earlier days whose period has since run out, which gives the yield per unit of exposure in cells
 of like deals or leads. The forecast is today's exposure times that yield.
@@ -44,7 +44,9 @@ def _age_band(since: str) -> Column:
 
 def _lead_cell() -> Column:
     """A lead's segment, furthest stage and age on the day of the snapshot."""
-    reached = (F.when(F.col(step.time) < F.col("snapshot"), step.stage) for step in MILESTONES[::-1])
+    reached = (
+        F.when(F.col(step.time) < F.col("snapshot"), step.stage) for step in MILESTONES[::-1]
+    )
     return _cell("lead_segment", F.coalesce(*reached), _age_band("lead_created"))
 
 
@@ -52,7 +54,8 @@ def _open_deals(deals: DataFrame, history: DataFrame, snapshots: Sequence[date])
     """Each deal once per snapshot on which it was open, in the cell of its stage and age then."""
     change = F.struct("changed_at", "history_id", "to_stage_num")
     stages = (
-        F.max(F.when(F.col("changed_at") < moment(day), change))["to_stage_num"] for day in snapshots
+        F.max(F.when(F.col("changed_at") < moment(day), change))["to_stage_num"]
+        for day in snapshots
     )
     trails = history.groupBy("opp_id").agg(F.array(*stages).alias("stages"))
     return (
@@ -136,7 +139,8 @@ def forecast_bookings(
     """
     days = (end - start).days
     snapshots = [start] + [
-        start - timedelta(days=days + back * _DAYS_BETWEEN_SNAPSHOTS) for back in range(past_snapshots)
+        start - timedelta(days=days + back * _DAYS_BETWEEN_SNAPSHOTS)
+        for back in range(past_snapshots)
     ]
     each_snapshot = F.explode(F.lit(snapshots))
     dated_leads = leads.select(
@@ -148,10 +152,13 @@ def forecast_bookings(
     bookable = _bookable(deals).withColumn("amount", F.col("opp_amount").cast("double"))
     open_deals = _open_deals(bookable, history, snapshots)
     sourced = skew_join(bookable, dated_leads, "source_hs_contact_id", "left")
-    all_deals, all_leads = (rows.withColumn("snapshot", each_snapshot) for rows in (sourced, dated_leads))
+    all_deals = sourced.withColumn("snapshot", each_snapshot)
+    all_leads = dated_leads.withColumn("snapshot", each_snapshot)
 
     is_past, exposure, amount = F.col("snapshot") < start, F.col("exposure"), F.col("amount")
-    now_over_past = F.try_divide(F.sum(F.when(~is_past, exposure)), F.sum(F.when(is_past, exposure)))
+    now_over_past = F.try_divide(
+        F.sum(F.when(~is_past, exposure)), F.sum(F.when(is_past, exposure))
+    )
     scales = (
         _exposures(open_deals, all_deals, all_leads, days)
         .groupBy("component", "cell")

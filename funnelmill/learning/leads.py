@@ -23,7 +23,7 @@ _NAMED_EVENT_TYPES = 16
 
 
 class Recipe(NamedTuple):
-    """What the features depend on. It is stored with the model, so that scoring builds them alike."""
+    """What the features depend on. It is stored with the model, for scoring to build them alike."""
 
     event_types: Sequence[str]
     mql_score: int
@@ -105,8 +105,9 @@ def first_weeks(
 def train_conversion(model: StoredModel, weeks: DataFrame, recipe: Recipe) -> None:
     """Fit a logistic regression on the first weeks of the 'train' leads, and store it."""
     features = weeks.drop("lead_id", "split", "converted").columns
-    examples = weeks.filter("split = 'train'").withColumn("label", F.col("converted").cast("double"))
-    model.train(examples, ModelSpec(tuple(features), is_classifier=True), {"recipe": recipe._asdict()})
+    examples = weeks.withColumn("label", F.col("converted").cast("double"))
+    spec = ModelSpec(tuple(features), is_classifier=True)
+    model.train(examples.filter("split = 'train'"), spec, {"recipe": recipe._asdict()})
 
 
 def score_conversion(model: StoredModel, weeks: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ def lead_conversion_model(
     warehouse, model = Warehouse(spark, source), _model(spark, destination)
     touches, anchor = warehouse[TOUCHES], warehouse.settings.anchor
     recipe = leads.choose_recipe(touches, warehouse.settings)
-    weeks = pin(leads.first_weeks(warehouse.lead_stages, touches, warehouse[SCORES], recipe, anchor))
+    weeks = pin(
+        leads.first_weeks(warehouse.lead_stages, touches, warehouse[SCORES], recipe, anchor)
+    )
     leads.train_conversion(model, weeks, recipe)
     return leads.score_conversion(model, weeks)
 
@@ -42,7 +44,9 @@ def deal_amount_imputation(
     """Estimated amounts, above all for the deals that lack one and so drop out of every KPI."""
     warehouse, model = Warehouse(spark, source), _model(spark, destination)
     anchor = warehouse.settings.anchor
-    examples = pin(deals.amount_examples(warehouse.stg_opportunities, warehouse.dim_accounts, anchor))
+    examples = pin(
+        deals.amount_examples(warehouse.stg_opportunities, warehouse.dim_accounts, anchor)
+    )
     model.train(examples.filter("split = 'train'"), deals.AMOUNT_MODEL)
     return deals.score_amounts(model, examples)
 

@@ -25,7 +25,7 @@ class ModelSpec:
     """What a model may look at.
 
     Attributes:
-        features: Text and boolean columns count as categories, others as numbers of about unit size.
+        features: Text and boolean columns are categories, others numbers of about unit size.
         is_classifier: Whether `label` is 0 or 1 and the score a probability, or any number.
         shrinkage: The ridge penalty on the summed loss. It is fixed, so it holds back the effect of
             a category with few examples and fades as examples accumulate.
@@ -73,4 +73,5 @@ class StoredModel:
         if live.label["is_classifier"]:
             at_least = F.greatest(vector_to_array("probability")[1], F.lit(_MIN_PROBABILITY))
             score = F.least(at_least, F.lit(1 - _MIN_PROBABILITY))
-        return PipelineModel.load(live.path).transform(rows).select(*rows.columns, score.alias("score"))
+        scored = PipelineModel.load(live.path).transform(rows)
+        return scored.select(*rows.columns, score.alias("score"))

@@ -30,7 +30,9 @@ def dim_metric_catalog(spark: SparkSession, source: str) -> DataFrame:
     return Warehouse(spark, source).result("dim_metric_catalog")
 
 
-def metric_lock_check(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def metric_lock_check(
+    spark: SparkSession, source: str, destination: str | None = None
+) -> DataFrame:
     """Lock the KPIs, then compare a governed run and one at the naive MQL score with the lock."""
     steps = ("fct_opportunities", "stg_contacts", "first_activity")
     governed = Warehouse(spark, source).pinned(*steps)

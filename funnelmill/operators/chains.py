@@ -43,7 +43,7 @@ def goal_probabilities(
             rows.withColumn("exits", F.max(leaving).over(Window.partitionBy(*keys)))
             .withColumn("exits", F.when(F.array_max("exits") > 0, F.col("exits")).otherwise(stuck))
             .withColumn("scale", F.expr(f"flow[{state}] / reduce(exits, 0D, (a, b) -> a + b)"))
-            .withColumn("flow", F.expr(f"zip_with({onward}, exits, (own, via) -> own + via * scale)"))
+            .withColumn("flow", F.expr(f"zip_with({onward}, exits, (a, b) -> a + b * scale)"))
         )
     return rows.select(*keys, "source", "moves", F.col("flow")[goal].alias("probability"))
 
@@ -87,7 +87,8 @@ def _solve_by_walking(moves: DataFrame, start: str, goal: str, tolerance: float)
                 )
             )
         walks = pin(walks)
-        if walks.groupBy("origin").agg(F.sum(mass).alias("mass")).filter(mass > tolerance).isEmpty():
+        unfinished = walks.groupBy("origin").agg(F.sum(mass).alias("mass"))
+        if unfinished.filter(mass > tolerance).isEmpty():
             break
 
     origin, state = F.col("origin"), F.col("state")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.operators.frames import stack
 from funnelmill.operators.joins import skew_join
 from funnelmill.storage.scratch import pin
 
@@ -67,7 +68,7 @@ def _by_spelling(queries: DataFrame, targets: DataFrame) -> DataFrame:
 def closest_within_one_edit(
     queries: DataFrame, targets: DataFrame, crowded_from: int = 16
 ) -> DataFrame:
-    """For each query `name` with a match: the lowest `id` among the closest targets, and `distance`.
+    """For each query `name` with a match: the lowest `id` at the smallest `distance`.
 
     Args:
         queries: A `name` column; names have at least three characters.
@@ -77,8 +78,7 @@ def closest_within_one_edit(
     """
     # Equal names meet in one aggregation, which also reduces each side to its distinct names.
     names = pin(
-        targets.select("name", "id")
-        .unionByName(queries.select("name", F.lit(True).alias("is_query")), allowMissingColumns=True)
+        stack([targets.select("name", "id"), queries.selectExpr("name", "true AS is_query")])
         .groupBy("name")
         .agg(F.min("id").alias("id"), F.max("is_query").alias("is_query"))
     )
@@ -86,7 +86,8 @@ def closest_within_one_edit(
     offered = _halves(names.filter("id IS NOT NULL").select("name", "id"), [0])
     wanted = _halves(names.filter("id IS NULL").select("name"), [-1, 0, 1])
 
-    crowded = offered.groupBy("_bucket").count().filter(F.col("count") >= crowded_from).drop("count")
+    buckets = offered.groupBy("_bucket").count()
+    crowded = buckets.filter(F.col("count") >= crowded_from).drop("count")
     few = skew_join(offered, crowded, "_bucket", "left_anti")
     compared = (
         skew_join(wanted, few.selectExpr("_bucket", "name AS target", "id"), "_bucket")

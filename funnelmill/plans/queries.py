@@ -1,5 +1,7 @@
 """Whole runs from a source folder, each storing at `destination` or in a new scratch folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.plans.build import build_and_check, build_marts
@@ -8,17 +10,33 @@ from funnelmill.plans.warehouse import Warehouse
 from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.storage.scratch import scratch_path
 
+_log = logging.getLogger(__name__)
+
 
 def warehouse_build(
-    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
 ) -> DataFrame:
-    """Build and check all eighteen marts, and list their sizes."""
+    """Build and check all eighteen marts, and list their sizes.
+
+    Failed checks are logged as a warning; with `strict` they raise `ChecksFailed`. The marts and
+    the checks' results are stored either way.
+    """
     folder = destination or scratch_path(spark, "marts")
-    build, _ = build_and_check(Warehouse(spark, source, settings), folder)
+    build, checks = build_and_check(Warehouse(spark, source, settings), folder)
+    if strict:
+        checks.raise_on_failure()
+    elif failures := checks.failures():
+        _log.warning("%d checks failed on the marts in %s: %s", len(failures), folder, failures)
     return build.inventory().select("mart_name", "row_count", "column_count")
 
 
-def dashboard_refresh(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, source: str, destination: str | None = None
+) -> DataFrame:
     """Build the marts that the dashboard needs, hand it its data, and list what it received."""
     folder = destination or scratch_path(spark, "dashboard")
     needed = ("fct_opportunities", "fct_leads", *DASHBOARD_MARTS)

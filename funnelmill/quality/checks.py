@@ -105,7 +105,7 @@ def has_parent(child: str, column: str, parent: str, parent_key: str) -> Check:
 
 
 def _verdict(number: int, check: Check) -> Column:
-    """What one row means for one check. All passing rows look alike, so they fold before a shuffle."""
+    """What one row means for one check. Passing rows look alike, so they fold before a shuffle."""
     kept = ", ".join(f"`{column}`" for column in check.grouped_by) or "*"
     value = f"`{check.column}`" if check.column else "NULL"
     return F.expr(

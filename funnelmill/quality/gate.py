@@ -31,7 +31,7 @@ class CheckRun:
         return self.stored.read(_RESULTS)
 
     def violations(self, family: str) -> DataFrame:
-        """Each violating row, key or value of a family as JSON, with the rows that it stands for."""
+        """Each violating row, key or value of a family as JSON, with its number of rows."""
         failed = self.stored.read(family).filter("violations > 0")
         return failed.select("check_name", "violation", "row_count")
 
@@ -62,7 +62,7 @@ class CheckRun:
 def run_checks(
     warehouse: Warehouse, destination: str, families: Mapping[str, Sequence[Check]] = GATE
 ) -> CheckRun:
-    """Run every check, whatever the others find, and store findings and results at `destination`."""
+    """Run every check, whatever the others find, and store the outcome at `destination`."""
     runs = Releases(warehouse.spark, destination)
     run = runs.draft()
 

@@ -27,7 +27,9 @@ def _run(
     return results.selectExpr("check_name", "rows_checked", "violations", *counts)
 
 
-def check_unique_keys(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def check_unique_keys(
+    spark: SparkSession, source: str, destination: str | None = None
+) -> DataFrame:
     """Repeated single and composite keys in raw tables, staged tables and facts."""
     surplus = "bad_rows - violations AS surplus_rows"
     return _run(Warehouse(spark, source), suite.UNIQUE_KEYS, destination, surplus)

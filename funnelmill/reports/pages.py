@@ -75,7 +75,9 @@ def velocity(stage_velocity: DataFrame) -> Listing:
 def variants(reconciliation: DataFrame, metric: str) -> Listing:
     """Every team's number for a metric, largest first."""
     rows = reconciliation.filter(F.col("metric_name") == metric)
-    return Listing(rows, [F.desc_nulls_last("variant_value")], F.col("variant_key"), "variant_value")
+    return Listing(
+        rows, [F.desc_nulls_last("variant_value")], F.col("variant_key"), "variant_value"
+    )
 
 
 def governed_value(reconciliation: DataFrame, metric: str = AMOUNT_METRIC) -> Listing:

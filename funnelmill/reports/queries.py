@@ -25,7 +25,9 @@ def report_campaign_ranking(
     return pages.campaign_ranking(by_campaign, model, segment)
 
 
-def report_page_listings(spark: SparkSession, source: str, segment: str = "Enterprise") -> DataFrame:
+def report_page_listings(
+    spark: SparkSession, source: str, segment: str = "Enterprise"
+) -> DataFrame:
     """The ordered listings of the funnel, velocity, reconciliation, catalog and freshness pages."""
     facts = Warehouse(spark, source).pinned("fct_leads", "fct_opportunities")
     marts = facts.pinned(*datasets.LISTED_MARTS).several(datasets.LISTED_MARTS)

@@ -31,7 +31,9 @@ def opportunity_extract_audit(
     return _load(spark, source, destination).read(AUDIT)
 
 
-def raw_extract_export(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def raw_extract_export(
+    spark: SparkSession, source: str, destination: str | None = None
+) -> DataFrame:
     """Export the raw tables as sorted CSV extracts, and report what the files hold."""
     tables = {table: read_raw(spark, source, table) for table in WAREHOUSE_TABLES}
     return export_extracts(spark, tables, destination or scratch_path(spark, "export"))

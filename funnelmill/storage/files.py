@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that the session can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,26 @@ class Folder:
         modified = self._system.getFileStatus(self._at(name)).getModificationTime()
         return [content.getFileCount(), content.getLength(), modified]
 
+    def _make_new(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._at(name))
+        return name
+
+    def make_temporary(self, prefix: str) -> str:
+        """The path of a newly made subfolder, which is removed when the JVM exits."""
+        name = self._make_new(prefix)
+        self._system.deleteOnExit(self._at(name))
+        return f"{self.path}/{name}"
+
+    @contextmanager
+    def borrowed(self, prefix: str) -> Iterator[str]:
+        """The path of a newly made subfolder, which is removed after the block."""
+        name = self._make_new(prefix)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._at(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._at(name))

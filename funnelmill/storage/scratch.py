@@ -1,35 +1,48 @@
-"""Working space that outlives executors: the folder named by `spark.checkpoint.dir`."""
+"""Working space that outlives executors, in the folder named by `spark.checkpoint.dir`."""
 
-import atexit
-import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmill.storage.files import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_choosing_folder = threading.Lock()
+# The subfolder that each application has made for itself in each shared folder.
+_workspaces: dict[tuple[str, str], str] = {}
+_making_workspace = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    with _choosing_folder:
-        folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        own_folder = tempfile.mkdtemp(prefix="funnelmill-")
-        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-        context.setCheckpointDir(own_folder)
-        return context.getCheckpointDir()
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def _workspace(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    with _making_workspace:
+        if owner not in _workspaces:
+            _workspaces[owner] = Folder(spark, shared).make_temporary("funnelmill")
+        return _workspaces[owner]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{_shared_folder(spark)}/funnelmill/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. What is written there lasts until the application ends."""
+    return f"{_workspace(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -38,6 +51,11 @@ def pin(frame: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives lost executors. Being Parquet, it also lets later steps read
     only the columns they need, and tells the planner its true size.
     """
-    path = scratch_path(frame.sparkSession, "pinned")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_path(frame.sparkSession, "pinned"))
+
+
+@contextmanager
+def pinned_briefly(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `pin`, but the copy is removed after the block, as a job that never ends requires."""
+    with Folder(frame.sparkSession, _workspace(frame.sparkSession)).borrowed("pinned") as path:
+        yield _written(frame, f"{path}/rows")

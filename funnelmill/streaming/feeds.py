@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.functions.dates import day_of, month_of
+from funnelmill.operators.frames import stack
 from funnelmill.sources.schemas import SCHEMAS
+from funnelmill.storage.scratch import pinned_briefly
 from funnelmill.storage.tables import Batch, Table
 
 
@@ -133,14 +135,13 @@ def accumulate(table: Table, rows: DataFrame, measures: Sequence[Column], batch:
     if not table.exists():
         table.replace(arrived, batch)
         return
+    values = F.struct(*arrived.columns[len(table.key) :])
     # Pinned, the batch is read once and has a known size, so a small one is looked up in the table
     # without shuffling that.
-    arrived = pin(arrived)
-    values = F.struct(*arrived.columns[len(table.key) :])
-    stored = table.lookup(arrived).withColumn("_stored", values)
-    combined = (
-        stored.unionByName(arrived, allowMissingColumns=True)
-        .groupBy(*table.key)
-        .agg(*measures, F.max("_stored").alias("_stored"))
-    )
-    table.upsert(combined.filter(~values.eqNullSafe(F.col("_stored"))).drop("_stored"), batch)
+    with pinned_briefly(arrived) as news:
+        combined = (
+            stack([table.lookup(news).withColumn("_stored", values), news])
+            .groupBy(*table.key)
+            .agg(*measures, F.max("_stored").alias("_stored"))
+        )
+        table.upsert(combined.filter(~values.eqNullSafe(F.col("_stored"))).drop("_stored"), batch)

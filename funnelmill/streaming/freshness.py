@@ -23,7 +23,9 @@ class FeedFreshness(FeedJob):
 
     def prepare(self, feeds: dict[str, DataFrame]) -> DataFrame:
         return stack(
-            feed.select(F.lit(name).alias("source_name"), F.col("_synced_at").alias("last_synced_at"))
+            feed.select(
+                F.lit(name).alias("source_name"), F.col("_synced_at").alias("last_synced_at")
+            )
             for name, feed in feeds.items()
         )
 
@@ -42,7 +44,9 @@ class FeedFreshness(FeedJob):
             )
         )
         judged = judge_freshness(totals, self._settings)
-        self._statuses.replace(judged.select(*totals.columns, "age_hours", "freshness_status"), batch)
+        self._statuses.replace(
+            judged.select(*totals.columns, "age_hours", "freshness_status"), batch
+        )
 
     def result(self) -> DataFrame:
         return self._statuses.read()

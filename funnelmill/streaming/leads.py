@@ -15,7 +15,7 @@ from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.sources.schemas import ACTIVITIES, SCORES, USERS
 from funnelmill.staging.crm import stage_activities
 from funnelmill.storage.derived import Backlog
-from funnelmill.storage.scratch import pin
+from funnelmill.storage.scratch import pin, pinned_briefly
 from funnelmill.storage.tables import Batch
 from funnelmill.streaming.feeds import FeedJob, accumulate
 
@@ -73,12 +73,11 @@ class SpeedToLead(FeedJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         earliest = [F.min(time).alias(time) for time in ("mql_at", "first_activity_at_utc")]
-        arrived = pin(rows.groupBy("lead_id", "sf_lead_id").agg(*earliest))
-        answers = arrived.filter(F.col("first_activity_at_utc").isNotNull()).drop("lead_id")
-        sides = arrived.filter(F.col("mql_at").isNotNull()).unionByName(
-            skew_join(self._leads.drop("segment"), answers, "sf_lead_id")
-        )
-        accumulate(self._firsts, sides, earliest, batch)
+        with pinned_briefly(rows.groupBy("lead_id", "sf_lead_id").agg(*earliest)) as arrived:
+            crossings = arrived.filter(F.col("mql_at").isNotNull())
+            answers = arrived.filter(F.col("first_activity_at_utc").isNotNull()).drop("lead_id")
+            answered = skew_join(self._leads.drop("segment"), answers, "sf_lead_id")
+            accumulate(self._firsts, crossings.unionByName(answered), earliest, batch)
 
         if backlog := Backlog(self._firsts, self._statuses):
             # Both times only ever fall, so the lowest ones in the backlog are the current ones.

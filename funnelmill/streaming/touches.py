@@ -11,6 +11,7 @@ from funnelmill.session import run_each
 from funnelmill.sources.schemas import TOUCHES
 from funnelmill.staging.common import conform_log
 from funnelmill.storage.derived import Backlog
+from funnelmill.storage.scratch import pinned_briefly
 from funnelmill.storage.tables import Batch
 from funnelmill.streaming.feeds import EventLedger, FeedJob, accumulate
 
@@ -156,9 +157,12 @@ class TouchSessions(FeedJob):
                 "1L AS touches",
                 "struct(event_at_utc, event_id, campaign) AS entry",
             )
-            reopened = self._stored_near(parts) if self._sessions.exists() else parts.limit(0)
-            merged = merge_sessions(parts.unionByName(reopened), self._gap_minutes)
-            self._sessions.upsert(merged, backlog.batch, retire=reopened)
+            if not self._sessions.exists():
+                self._sessions.replace(merge_sessions(parts, self._gap_minutes), backlog.batch)
+                return
+            with pinned_briefly(self._stored_near(parts)) as reopened:
+                merged = merge_sessions(parts.unionByName(reopened), self._gap_minutes)
+                self._sessions.upsert(merged, backlog.batch, retire=reopened)
 
     def _stored_near(self, parts: DataFrame) -> DataFrame:
         """The stored sessions within a gap of the time that each contact's new touches span."""
@@ -172,7 +176,7 @@ class TouchSessions(FeedJob):
             reached = skew_join(sessions, reach, _CONTACT)
             return reached.filter("session_end >= earliest AND session_start <= latest")
 
-        return pin(self._sessions.read(narrow=nearby))
+        return self._sessions.read(narrow=nearby)
 
     def result(self) -> DataFrame:
         sessions = self._sessions.read()

@@ -65,6 +65,6 @@ def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
 
 
 def outcomes_of(check: Callable[[str], None], names: Iterable[str]) -> dict[str, Future]:
-    """Run `check` for all names side by side. A future's `result()` raises what its check raised."""
+    """Run `check` for all names side by side. Each `result()` raises what its check raised."""
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(check, name) for name in names}

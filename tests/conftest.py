@@ -12,6 +12,12 @@ from funnelmill.session import start_session
 from funnelmill.storage.scratch import CHECKPOINT_DIR
 from tests.deliveries import hostile_tables, write_delivery
 
+# The tests run thousands of tiny jobs, which never repay the optimising compiler's work.
+QUICK_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -21,7 +27,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -33,6 +33,7 @@ AWKWARD_TEXTS = (
     "two\nlines",
     "carriage\r\nreturn\r",
     "#hash",
+    "nul\x00 and\u2028separator",
     '""',
     "Grüße 🙂",
     "～",
@@ -221,7 +222,9 @@ def _marketing_tables(mess: _Mess) -> dict[str, list[dict]]:
             "hs_contact_id": mess.mostly(mess.key("C", 125), "") if n else "C0",
             "event_type": mess.mostly("page_view", "trial_request"),
             "event_at_utc": mess.time(),
-            "campaign": mess.mostly(mess.one_of("ads", "fair", "mail"), "", " ads", "start", "loss"),
+            "campaign": mess.mostly(
+                mess.one_of("ads", "fair", "mail"), "", " ads", "start", "loss"
+            ),
         }
         for n in range(900)
     ]
@@ -246,10 +249,14 @@ def _marketing_tables(mess: _Mess) -> dict[str, list[dict]]:
         schemas.CONTACTS: [
             {
                 "hs_contact_id": f"C{n}",
-                "email": mess.mostly(f"{mess.one_of('p', 'P', ' p')}{mess.randrange(150)}@x.test", ""),
+                "email": mess.mostly(
+                    f"{mess.one_of('p', 'P', ' p')}{mess.randrange(150)}@x.test", ""
+                ),
                 "account_name_freetext": mess.mostly(mess.choice(employers), *AWKWARD_TEXTS),
                 "hs_lead_score": mess.mostly(mess.one_of(39, 40, 50)),
-                "lead_source_hs": mess.mostly(mess.one_of(" PPC ", "Trade Show", "podcast"), "\tppc"),
+                "lead_source_hs": mess.mostly(
+                    mess.one_of(" PPC ", "Trade Show", "podcast"), "\tppc"
+                ),
                 "segment_raw_hs": mess.label(),
                 "created_at": mess.mostly(mess.time()),
                 "is_internal": mess.mostly(False, True),
@@ -266,7 +273,9 @@ def _marketing_tables(mess: _Mess) -> dict[str, list[dict]]:
         ],
         schemas.SEGMENT_MAP: [
             {"segment_raw": label, "segment_canonical": segment}
-            for label, segment in (("S", "SMB"), ("M", "Mid-Market"), ("L", "Enterprise"), ("", "SMB"))
+            for label, segment in (
+                ("S", "SMB"), ("M", "Mid-Market"), ("L", "Enterprise"), ("", "SMB")
+            )
         ],
     }
 

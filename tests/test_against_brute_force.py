@@ -106,7 +106,9 @@ def test_stage_odds_equal_a_long_walk(spark, source):
 def test_employer_matches_equal_comparing_all_pairs(spark, source):
     def key(name):
         words = re.findall(r"[^\W_]+", (name or "").lower())
-        return "".join(words[:-1] if words and words[-1] in "ltd inc llc gmbh co".split() else words)
+        return "".join(
+            words[:-1] if words and words[-1] in "ltd inc llc gmbh co".split() else words
+        )
 
     by_length = defaultdict(list)
     for account, name in fetch(source, "SELECT account_id, account_name FROM raw_sf_accounts"):
@@ -126,7 +128,9 @@ def test_employer_matches_equal_comparing_all_pairs(spark, source):
     )
 
 
-def test_campaign_reach_is_within_five_percent_and_needs_only_the_summaries(spark, source, tmp_path):
+def test_campaign_reach_is_within_five_percent_and_needs_only_the_summaries(
+    spark, source, tmp_path
+):
     exact = fetch(
         source,
         """SELECT campaign, period, count(*), count(DISTINCT hs_contact_id)
@@ -140,7 +144,9 @@ def test_campaign_reach_is_within_five_percent_and_needs_only_the_summaries(spar
     assert len(reach) == len(exact)
     for campaign, period, rows, contacts in exact:
         assert estimates[campaign, period].touch_rows == rows
-        assert estimates[campaign, period].contacts_reached == pytest.approx(contacts, rel=0.05, abs=2)
+        assert estimates[campaign, period].contacts_reached == pytest.approx(
+            contacts, rel=0.05, abs=2
+        )
     assert_same_rows(campaign_reach(Table(spark, str(tmp_path)).read()), reach)
 
 

@@ -15,7 +15,9 @@ def comparisons(request, spark, slicing_spark):
     source = request.getfixturevalue(request.param)
     session = slicing_spark if request.param == "hostile" else spark
     selected = {
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
     }
 
     def compare(name: str) -> None:

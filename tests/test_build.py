@@ -32,7 +32,9 @@ def marts(tmp_path_factory) -> str:
 def resumed(spark, hostile, marts):
     """A build that died while writing one mart and was started again, with its checks."""
     warehouse = Warehouse(spark, hostile)
-    dying = warehouse.fct_funnel_conversion.filter(F.assert_true(F.col("stage_order") < 5, "lost").isNull())
+    dying = warehouse.fct_funnel_conversion.filter(
+        F.assert_true(F.col("stage_order") < 5, "lost").isNull()
+    )
     with pytest.raises(Exception, match="lost"):
         build_marts(warehouse.using({"fct_funnel_conversion": dying}), marts)
     with pytest.raises(FileNotFoundError):
@@ -64,7 +66,9 @@ def test_other_settings_reuse_nothing_and_mixed_marts_are_refused(spark, hostile
     folder, dimensions = str(tmp_path), ["dim_date", "dim_users"]
     build_marts(Warehouse(spark, hostile), folder, only=dimensions)
     other = Warehouse(spark, hostile, Settings(mql_score=60))
-    assert build_marts(other, folder, resume=True, only=["dim_date"]).actions == {"dim_date": "built"}
+    assert build_marts(
+        other, folder, resume=True, only=["dim_date"]
+    ).actions == {"dim_date": "built"}
     assert Table(spark, f"{folder}/dim_date").read().count() == 730
     with pytest.raises(MixedBuilds):
         stored_marts(spark, folder, dimensions)
@@ -85,8 +89,12 @@ def test_rules_that_correct_marts_always_pass_do_fail_on_tampered_ones(stored, t
     def first_raw(table: str, flag: str) -> str:
         return repr(stored[table].filter(flag).first()[0])
 
-    test_deal, staff = first_raw("raw_sf_opportunities", "is_test"), first_raw("raw_hs_contacts", "is_internal")
-    deals = stored.fct_opportunities.withColumns({"is_net_new": F.lit(True), "opp_id": F.expr(test_deal)})
+    test_deal, staff = first_raw("raw_sf_opportunities", "is_test"), first_raw(
+        "raw_hs_contacts", "is_internal"
+    )
+    deals = stored.fct_opportunities.withColumns(
+        {"is_net_new": F.lit(True), "opp_id": F.expr(test_deal)}
+    )
     faulty = stored.using(
         {"fct_opportunities": deals.union(stored.fct_opportunities)}
         | tampered("fct_leads", "hs_contact_id", staff)
@@ -97,7 +105,9 @@ def test_rules_that_correct_marts_always_pass_do_fail_on_tampered_ones(stored, t
     )
     checks = [*suite.BUSINESS_RULES, *suite.CREDIT_CONSERVED, suite.RANGES[0]]
     failures = run_checks(faulty, str(tmp_path), {"rules": checks}).failures()
-    assert failures == {f"rules: {check.name}": check.violations(faulty).count() for check in checks}
+    assert failures == {
+        f"rules: {check.name}": check.violations(faulty).count() for check in checks
+    }
 
 
 def test_every_mart_has_its_declared_structure(spark, hostile, marts, resumed):
@@ -114,7 +124,11 @@ def test_a_release_that_fails_or_dies_leaves_the_last_good_one_live(spark, store
     assert offer(1, suite.NO_TEST_RECORDS).published
     assert not offer(2, suite.RELATIONSHIPS, fct_leads=stored.fct_leads.limit(1)).published
     with pytest.raises(Exception, match="lost"):
-        offer(3, suite.NO_TEST_RECORDS, fct_leads=stored.fct_leads.filter(F.raise_error("lost").isNull()))
+        offer(
+            3,
+            suite.NO_TEST_RECORDS,
+            fct_leads=stored.fct_leads.filter(F.raise_error("lost").isNull()),
+        )
     live = Releases(spark, str(tmp_path)).live()
     assert live.label == {"number": 1}
     assert_same_rows(live.read("fct_leads"), stored.fct_leads)
@@ -150,7 +164,9 @@ def test_the_command_line_exits_with_one_on_failed_checks(spark, hostile, marts,
 
 def test_a_lock_tolerates_exactly_one_hundredth(spark, tmp_path):
     def values(rate, column="value"):
-        return literal_rows(spark, [("rate", rate), ("unknown", None)], f"metric_name string, {column} double")
+        return literal_rows(
+            spark, [("rate", rate), ("unknown", None)], f"metric_name string, {column} double"
+        )
 
     lock = MetricLock(spark, str(tmp_path))
     lock.lock(values(0.33, "expected_window_value"))

@@ -18,11 +18,21 @@ def contact(contact_id: str, **changes) -> dict:
 
 def score(contact_id: str, value: int, time: str) -> dict:
     row_id = f"{contact_id} {time}"
-    return {"score_event_id": row_id, "hs_contact_id": contact_id, "new_score": value, "changed_at": at(time)}
+    return {
+        "score_event_id": row_id,
+        "hs_contact_id": contact_id,
+        "new_score": value,
+        "changed_at": at(time),
+    }
 
 
 def change(opp_id: str, stage: int, time: str) -> dict:
-    return {"history_id": f"{opp_id} {time}", "opp_id": opp_id, "to_stage_num": stage, "changed_at": at(time)}
+    return {
+        "history_id": f"{opp_id} {time}",
+        "opp_id": opp_id,
+        "to_stage_num": stage,
+        "changed_at": at(time),
+    }
 
 
 def test_a_segment_comes_from_the_exact_label_or_else_the_head_count(deliver):
@@ -39,25 +49,39 @@ def test_a_segment_comes_from_the_exact_label_or_else_the_head_count(deliver):
     ]
     labels = [{"segment_raw": "MM", "segment_canonical": "Mid-Market"}]
     found = deliver({schemas.ACCOUNTS: accounts, schemas.SEGMENT_MAP: labels}).dim_accounts
-    assert [row.segment for row in found.orderBy("account_id").collect()] == [case[2] for case in cases]
+    assert [
+        row.segment for row in found.orderBy("account_id").collect()
+    ] == [case[2] for case in cases]
 
 
 def test_duplicates_are_removed_before_tests_so_a_test_can_hide_its_copy(deliver):
-    deals = [deal("D1", is_test=True), deal("D1x", opp_name="D1"), deal("D2"), deal("D2x", opp_name="D2")]
-    assert_same_rows(deliver({schemas.OPPORTUNITIES: deals}).fct_opportunities.select("opp_id"), [("D2",)])
+    deals = [
+        deal("D1", is_test=True), deal("D1x", opp_name="D1"), deal("D2"), deal("D2x", opp_name="D2")
+    ]
+    assert_same_rows(
+        deliver({schemas.OPPORTUNITIES: deals}).fct_opportunities.select("opp_id"), [("D2",)]
+    )
 
 
 def test_unknown_eligibility_is_null_when_enriched_and_false_in_the_fact(deliver):
-    deals = [deal("lost", opp_stage_num=6), deal("renewal", opp_type="Renewal"), deal("open", currency=None)]
+    deals = [
+        deal("lost", opp_stage_num=6),
+        deal("renewal", opp_type="Renewal"),
+        deal("open", currency=None),
+    ]
     warehouse = deliver({schemas.OPPORTUNITIES: deals})
     known = [("lost", True), ("renewal", False)]
-    assert_same_rows(warehouse.opportunities_enriched["opp_id", "is_net_new"], [*known, ("open", None)])
+    assert_same_rows(
+        warehouse.opportunities_enriched["opp_id", "is_net_new"], [*known, ("open", None)]
+    )
     assert_same_rows(warehouse.fct_opportunities["opp_id", "is_net_new"], [*known, ("open", False)])
 
 
 def test_the_sla_counts_minute_boundaries_from_the_first_crossing_in_utc(deliver):
     leads = ("late", "early", "unqualified", "unworked")
-    worked = {"late": "2026-01-05 05:06", "early": "2026-01-05 04:00", "unqualified": "2026-01-05 05:01"}
+    worked = {
+        "late": "2026-01-05 05:06", "early": "2026-01-05 04:00", "unqualified": "2026-01-05 05:01"
+    }
     history = [(45, "09:00"), (50, "10:00:59"), (30, "10:02"), (70, "10:05")]
     tables = {
         schemas.USERS: [{"user_id": "U", "timezone": "America/New_York"}],
@@ -75,7 +99,12 @@ def test_the_sla_counts_minute_boundaries_from_the_first_crossing_in_utc(deliver
     }
     assert_same_rows(
         deliver(tables).fct_leads["lead_id", "response_minutes", "met_sla"],
-        [("late", 6, False), ("early", -60, True), ("unqualified", None, False), ("unworked", None, None)],
+        [
+            ("late", 6, False),
+            ("early", -60, True),
+            ("unqualified", None, False),
+            ("unworked", None, None),
+        ],
     )
 
 
@@ -123,7 +152,9 @@ def test_a_cohort_shows_the_months_that_have_started_by_the_anchor(deliver):
 
 
 def test_credit_goes_to_touches_before_the_day_of_creation(deliver):
-    journey = [("X", "2026-01-01"), ("X", "2026-01-15"), ("Y", "2026-01-31 23:59"), ("Z", "2026-02-01")]
+    journey = [
+        ("X", "2026-01-01"), ("X", "2026-01-15"), ("Y", "2026-01-31 23:59"), ("Z", "2026-02-01")
+    ]
     tables = {
         schemas.OPPORTUNITIES: [deal("D", opp_amount=Decimal(100), source_hs_contact_id="C")],
         schemas.TOUCHES: [
@@ -134,29 +165,52 @@ def test_credit_goes_to_touches_before_the_day_of_creation(deliver):
     credits = {"first_touch": (100.0, 0.0), "last_touch": (0.0, 100.0), "linear": (66.67, 33.33)}
     assert_same_rows(
         deliver(tables).result("fct_attribution").drop("opp_id", "segment"),
-        [(model, *entry) for model, split in credits.items() for entry in zip("XY", split, strict=True)],
+        [
+            (model, *entry)
+            for model, split in credits.items()
+            for entry in zip("XY", split, strict=True)
+        ],
     )
 
 
 def test_the_win_rate_leaves_out_small_and_quick_deals(deliver):
     def closed(opp_id, amount, days, is_won):
         close = date(2026, 2, 1 + days)
-        return deal(opp_id, opp_amount=Decimal(amount), close_date=close, is_closed=True, is_won=is_won)
-
-    deals = [closed("small", "999.99", 20, False), closed("quick", 1000, 6, False), closed("D", 1000, 7, True)]
-    assert_same_rows(deliver({schemas.OPPORTUNITIES: deals}).overall_metrics(["win_rate"]), [("win_rate", 1.0)])
+        return deal(
+            opp_id, opp_amount=Decimal(amount), close_date=close, is_closed=True, is_won=is_won
+        )
+
+    deals = [
+        closed("small", "999.99", 20, False),
+        closed("quick", 1000, 6, False),
+        closed("D", 1000, 7, True),
+    ]
+    assert_same_rows(
+        deliver({schemas.OPPORTUNITIES: deals}).overall_metrics(["win_rate"]), [("win_rate", 1.0)]
+    )
 
 
 def test_a_gap_is_signed_and_has_no_percentage_on_a_base_of_zero(deliver):
-    deals = [deal("D1", opp_amount=Decimal(80), close_date=date(2026, 3, 1)), deal("D2", opp_amount=Decimal(20))]
-    warehouse = deliver({schemas.OPPORTUNITIES: deals, schemas.CONTACTS: [contact("C", hs_lead_score=40)]})
-    gaps = {row.variant_key: row[7:9] for row in warehouse.result("metric_reconciliation").collect()}
-    assert (gaps["finance"], gaps["hubspot_40"], gaps["marketing"]) == ((-20, -0.2), (1, None), (None, None))
+    deals = [
+        deal("D1", opp_amount=Decimal(80), close_date=date(2026, 3, 1)),
+        deal("D2", opp_amount=Decimal(20)),
+    ]
+    warehouse = deliver(
+        {schemas.OPPORTUNITIES: deals, schemas.CONTACTS: [contact("C", hs_lead_score=40)]}
+    )
+    gaps = {
+        row.variant_key: row[7:9] for row in warehouse.result("metric_reconciliation").collect()
+    }
+    assert (gaps["finance"], gaps["hubspot_40"], gaps["marketing"]) == (
+        (-20, -0.2), (1, None), (None, None)
+    )
 
 
 def test_a_source_is_flagged_only_above_each_limit(spark):
     loads = ["2026-04-01 00:59", "2026-03-31 23:59", "2026-03-31 12:00", "2026-03-31 11:59"]
-    rows = literal_rows(spark, [*((at(load),) for load in loads), (None,)], "last_synced_at timestamp_ntz")
+    rows = literal_rows(
+        spark, [*((at(load),) for load in loads), (None,)], "last_synced_at timestamp_ntz"
+    )
     assert_same_rows(
         judge_freshness(rows, Settings())["age_hours", "freshness_status"],
         [(12, "Fresh"), (13, "Warn"), (24, "Warn"), (25, "Stale"), (None, "Fresh")],

@@ -36,9 +36,13 @@ def export(spark, hostile, tmp_path_factory):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     destination = str(tmp_path_factory.mktemp("export"))
     csv_extracts.export_extracts(
-        session, {schemas.USERS: spark.read.parquet(f"{hostile}/{schemas.USERS}.parquet")}, destination
+        session,
+        {schemas.USERS: spark.read.parquet(f"{hostile}/{schemas.USERS}.parquet")},
+        destination,
     )
-    manifest = {row.table_name: row for row in raw_extract_export(session, hostile, destination).collect()}
+    manifest = {
+        row.table_name: row for row in raw_extract_export(session, hostile, destination).collect()
+    }
     return manifest, Path(Releases(spark, destination).live().path)
 
 
@@ -54,7 +58,9 @@ def test_another_csv_reader_finds_the_export_complete_and_sorted(export, table):
     keys = [row[: 2 if table == schemas.LIFECYCLE else 1] for row in rows]
     assert keys == sorted(keys)
     assert len(rows) == len(TABLES[table])
-    assert manifest[table] == (table, ",".join(header), len(rows), rows[0][0] or None, rows[-1][0], 0)
+    assert manifest[table] == (
+        table, ",".join(header), len(rows), rows[0][0] or None, rows[-1][0], 0
+    )
 
 
 def test_loading_an_export_gives_back_every_value(spark, export, tmp_path):
@@ -63,11 +69,15 @@ def test_loading_an_export_gives_back_every_value(spark, export, tmp_path):
     profile = []
     for table in schemas.WAREHOUSE_TABLES:
         assert_same_rows(load.read(table), as_loaded(table))
-        columns = zip(schemas.column_types(table).items(), zip(*as_loaded(table), strict=True), strict=True)
+        columns = zip(
+            schemas.column_types(table).items(), zip(*as_loaded(table), strict=True), strict=True
+        )
         for (name, kind), values in columns:
             filled = [value for value in values if value is not None]
             chars = sum(map(len, filled)) if kind == "string" else None
-            profile.append((table, name, len(values), len(values) - len(filled), len(set(filled)), chars))
+            profile.append(
+                (table, name, len(values), len(values) - len(filled), len(set(filled)), chars)
+            )
     assert_same_rows(csv_extracts.column_profile(load.read_all()), profile)
 
 
@@ -140,7 +150,11 @@ def test_each_landed_line_is_accepted_or_quarantined_for_its_first_fault(deliver
         load.read(landed_lines.QUARANTINE).select("csv_line", "reason"),
         [entry for entry in outcomes.items() if entry[1] in landed_lines.REJECTIONS],
     )
-    assert sorted(load.read(landed_lines.ACCEPTED)["line_id", "account_id", "opp_name", "opp_amount"].collect()) == [
+    assert sorted(
+        load.read(landed_lines.ACCEPTED)[
+            "line_id", "account_id", "opp_name", "opp_amount"
+        ].collect()
+    ) == [
         (0, None, "Pilot", 1000),
         (1, None, long_name, Decimal("-7.5")),
         (2, None, "Pilot", 1000),

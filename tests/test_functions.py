@@ -26,7 +26,9 @@ def test_differences_count_boundaries_even_in_the_sessions_skipped_hour(spark):
         (at("2026-03-08 01:59"), at("2026-03-08 02:30")),
         (at("1970-01-01 00:00"), at("1969-12-31 23:59:59.5")),
     ]
-    measures = (dates.minutes_crossed, dates.hours_crossed, dates.months_crossed, dates.micros_between)
+    measures = (
+        dates.minutes_crossed, dates.hours_crossed, dates.months_crossed, dates.micros_between
+    )
     columns = (measure(F.col("a"), F.col("b")) for measure in measures)
     assert evaluate(spark, "a timestamp_ntz, b timestamp_ntz", spans, *columns) == [
         (1, 0, 0, 10**6),
@@ -44,14 +46,22 @@ def test_utc_conversion_agrees_with_python_around_clock_changes(spark):
         (at("2025-10-26 02:00"), "Europe/Berlin"),
         (at("2026-04-05 01:45"), "Australia/Lord_Howe"),
     ]
-    skipped = [(at("2026-03-08 02:30"), "America/New_York"), (at("2025-10-05 02:10"), "Australia/Sydney")]
+    skipped = [
+        (at("2026-03-08 02:30"), "America/New_York"), (at("2025-10-05 02:10"), "Australia/Sydney")
+    ]
     expected = [
-        (local.replace(tzinfo=ZoneInfo(zone), fold=fold).astimezone(timezone.utc).replace(tzinfo=None),)
+        (
+            local.replace(tzinfo=ZoneInfo(zone), fold=fold).astimezone(timezone.utc).replace(
+                tzinfo=None
+            ),
+        )
         for cases, fold in ((repeated, 1), (skipped, 0))
         for local, zone in cases
     ]
     converted = dates.to_utc(F.col("local"), F.col("zone"))
-    assert evaluate(spark, "local timestamp_ntz, zone string", repeated + skipped, converted) == expected
+    assert evaluate(
+        spark, "local timestamp_ntz, zone string", repeated + skipped, converted
+    ) == expected
 
 
 def test_only_iana_names_are_zones(spark):

@@ -22,7 +22,9 @@ def test_batches_give_the_same_tables_in_reverse_order_and_when_replayed(spark,
     warehouse = Warehouse(spark, hostile)
     batches = extract_batches(warehouse[OPPORTUNITY_EXTRACTS])
     assert len(batches) == 3
-    deals, snapshots = CurrentDeals(spark, f"{tmp_path}/deals"), DealSnapshots(spark, f"{tmp_path}/history")
+    deals, snapshots = CurrentDeals(spark, f"{tmp_path}/deals"), DealSnapshots(
+        spark, f"{tmp_path}/history"
+    )
     for job in (deals, snapshots):
         job.start_from(warehouse[OPPORTUNITIES])
         for batch in reversed(batches):
@@ -34,11 +36,15 @@ def test_batches_give_the_same_tables_in_reverse_order_and_when_replayed(spark,
         job.merge(batches[batch], batch._replace(feed="the same lines under another name"))
     current = decimals_to_doubles(conform_log(deals.table.read()))
     assert_matches_sql(current, plain_sql("opportunity_upsert"), hostile)
-    assert_matches_sql(decimals_to_doubles(snapshots.table.read()), plain_sql("opportunity_snapshots"), hostile)
+    assert_matches_sql(
+        decimals_to_doubles(snapshots.table.read()), plain_sql("opportunity_snapshots"), hostile
+    )
 
 
 @pytest.mark.parametrize("delivery", ["sample", "hostile", "empty"])
-def test_the_updated_fact_equals_one_built_from_the_newest_versions(spark, request, delivery, tmp_path):
+def test_the_updated_fact_equals_one_built_from_the_newest_versions(
+    spark, request, delivery, tmp_path
+):
     source = request.getfixturevalue(delivery)
     for table in SCHEMAS.keys() - {OPPORTUNITIES}:
         shutil.copyfile(f"{source}/{table}.parquet", tmp_path / f"{table}.parquet")
@@ -50,19 +56,25 @@ def test_the_updated_fact_equals_one_built_from_the_newest_versions(spark, reque
 
 
 def test_an_edit_rewrites_only_the_duplicate_groups_that_it_leaves_and_joins(deliver, tmp_path):
-    start = [deal("D1", opp_name="a"), deal("D2", opp_name="a"), deal("D3", opp_name="b"), deal("D4")]
+    start = [
+        deal("D1", opp_name="a"), deal("D2", opp_name="a"), deal("D3", opp_name="b"), deal("D4")
+    ]
     landed = at("2026-04-02 06:00")
     renamed = extract_line(deal("D1", opp_name="b", _synced_at=landed))
     line = {"line_id": 1, "file_name": "deals.csv", "landed_at": landed, "csv_line": renamed}
     warehouse = deliver({OPPORTUNITIES: start, OPPORTUNITY_EXTRACTS: [line]})
-    updated = queries.fct_opportunities_incremental(warehouse.spark, warehouse.source, str(tmp_path))
+    updated = queries.fct_opportunities_incremental(
+        warehouse.spark, warehouse.source, str(tmp_path)
+    )
     assert_same_rows(updated.select("opp_id"), [("D1",), ("D2",), ("D4",)])
     rewritten = OpportunityFact(warehouse.spark, f"{tmp_path}/fact").table.written_since(1)
     assert_same_rows(rewritten.select("opp_id"), [("D1",), ("D2",)])
 
 
 @pytest.mark.parametrize("delivery", ["sample", "hostile", "empty"])
-def test_spells_are_right_after_a_stop_between_history_and_spells(spark, request, delivery, tmp_path):
+def test_spells_are_right_after_a_stop_between_history_and_spells(
+    spark, request, delivery, tmp_path
+):
     source = request.getfixturevalue(delivery)
     with dies_at_commit(4):
         queries.stage_spells_incremental(spark, source, str(tmp_path))

@@ -99,12 +99,15 @@ def test_amounts_beat_the_segment_median_and_the_stored_model_scores_alike(spark
     train, test = (scored[scored.split == split] for split in ("train", "test"))
     baseline = test.segment.map(train.groupby("segment").opp_amount.median())
     model_error, baseline_error = (
-        np.abs(np.log(guess / test.opp_amount)).mean() for guess in (test.predicted_amount, baseline)
+        np.abs(np.log(guess / test.opp_amount)).mean()
+        for guess in (test.predicted_amount, baseline)
     )
     assert model_error < 0.9 * baseline_error
 
     warehouse = Warehouse(spark, sample)
-    examples = deals.amount_examples(warehouse.stg_opportunities, warehouse.dim_accounts, warehouse.settings.anchor)
+    examples = deals.amount_examples(
+        warehouse.stg_opportunities, warehouse.dim_accounts, warehouse.settings.anchor
+    )
     assert_same_rows(deals.score_amounts(StoredModel(spark, str(tmp_path)), examples), result)
 
 
@@ -127,7 +130,9 @@ def test_last_quarters_bookings_fall_within_the_forecast_range(spark, large):
 def test_a_forecast_adds_up_and_uses_nothing_from_its_own_period(spark, sample):
     start, end = date(2026, 1, 1), date(2026, 4, 1)
     warehouse = Warehouse(spark, sample).pinned("segmented_deals", "lead_stages")
-    governed, history, leads = warehouse.segmented_deals, warehouse[STAGE_HISTORY], warehouse.lead_stages
+    governed, history, leads = warehouse.segmented_deals, warehouse[
+        STAGE_HISTORY
+    ], warehouse.lead_stages
     forecast = forecast_bookings(governed, history, leads, start, end).collect()
 
     def before(column: str):
@@ -138,7 +143,10 @@ def test_a_forecast_adds_up_and_uses_nothing_from_its_own_period(spark, sample):
         {flag: F.col(flag) & was_closed for flag in ("is_won", "is_closed")}
     )
     leads_then = leads.filter(before("created_at")).withColumns(
-        {time: F.when(before(time), F.col(time)) for time in ("mql_at", "sal_at", "sql_at", "opp_at")}
+        {
+            time: F.when(before(time), F.col(time))
+            for time in ("mql_at", "sal_at", "sql_at", "opp_at")
+        }
     )
     history_then = history.filter(before("changed_at"))
     assert_same_rows(forecast_bookings(deals_then, history_then, leads_then, start, end), forecast)
@@ -152,4 +160,6 @@ def test_a_forecast_adds_up_and_uses_nothing_from_its_own_period(spark, sample):
 
 def test_the_forecast_of_an_empty_delivery_is_zero(spark, empty):
     forecast = queries.bookings_forecast(spark, empty)
-    assert_same_rows(forecast["segment", "period_end", "forecast_amount"], [("All", date(2026, 6, 30), 0.0)])
+    assert_same_rows(
+        forecast["segment", "period_end", "forecast_amount"], [("All", date(2026, 6, 30), 0.0)]
+    )

@@ -38,7 +38,9 @@ def test_sliced_scans_equal_a_sequential_pass(slicing_spark, distinct):
     scanned = ordered.OrderedGroups(frame, "key").scan(frame, ["time"], scans, distinct)
 
     groups, expected = defaultdict(list), []
-    for row in sorted(set(rows) if distinct else rows, key=lambda row: -1 if row[1] is None else row[1]):
+    for row in sorted(
+        set(rows) if distinct else rows, key=lambda row: -1 if row[1] is None else row[1]
+    ):
         groups[row[0]].append(row)
     for group in groups.values():
         for index, row in enumerate(group):
@@ -89,7 +91,9 @@ def test_banded_median_is_exact_wherever_the_middle_falls(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     medians = banded_median(literal_rows(spark, rows, "key string, v bigint"), ["key"], "v", 10)
-    assert_same_rows(medians, [(key, len(v), statistics.median(v) * 1.0) for key, v in groups.items()])
+    assert_same_rows(
+        medians, [(key, len(v), statistics.median(v) * 1.0) for key, v in groups.items()]
+    )
 
 
 @pytest.mark.parametrize("finish_below", [0, 1000])

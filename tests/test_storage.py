@@ -10,7 +10,7 @@ from funnelmill.operators.frames import literal_rows
 from funnelmill.storage import tables
 from funnelmill.storage.commits import CommitLog
 from funnelmill.storage.releases import Releases
-from funnelmill.storage.scratch import CHECKPOINT_DIR, pin, scratch_path
+from funnelmill.storage.scratch import CHECKPOINT_DIR, pin, pinned_briefly, scratch_path
 from funnelmill.storage.tables import Batch, Table
 from tests.comparing import assert_same_rows
 
@@ -102,6 +102,15 @@ def test_pinned_rows_go_to_the_shared_folder_of_the_session(spark, rows):
     assert all(file.startswith(shared) for file in pin(rows(("a", 1))).inputFiles())
 
 
+def test_a_brief_pin_removes_its_own_copy_and_no_other(rows):
+    lasting = pin(rows(("a", 1)))
+    with pinned_briefly(lasting) as brief:
+        files = [Path(file.removeprefix("file://")) for file in brief.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert_same_rows(lasting, [("a", 1)])
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

@@ -30,7 +30,7 @@ def grouped(table: str, time: str, key) -> dict[object, list[dict]]:
 
 @pytest.fixture
 def run_with_a_stop(tmp_path):
-    """Runs a job on three deliveries. It dies at the last commit of the second, and is restarted."""
+    """Runs a job on three deliveries. It dies at the second's last commit, and is restarted."""
 
     def run(make_job, commits_per_batch: int):
         landing, destination = tmp_path / "landing", str(tmp_path / "job")
@@ -60,7 +60,9 @@ def test_each_touch_lands_once(spark, run_with_a_stop):
 
 
 def test_daily_counts_include_late_touches_once(spark, run_with_a_stop):
-    days = grouped(schemas.TOUCHES, "event_at_utc", lambda row: (row["event_at_utc"].date(), row["campaign"]))
+    days = grouped(
+        schemas.TOUCHES, "event_at_utc", lambda row: (row["event_at_utc"].date(), row["campaign"])
+    )
     expected = [
         (
             *key,
@@ -76,7 +78,9 @@ def test_daily_counts_include_late_touches_once(spark, run_with_a_stop):
 
 def test_sessions_equal_those_of_the_ordered_log(spark, run_with_a_stop):
     expected = []
-    for contact, rows in grouped(schemas.TOUCHES, "event_at_utc", lambda row: row["hs_contact_id"]).items():
+    for contact, rows in grouped(
+        schemas.TOUCHES, "event_at_utc", lambda row: row["hs_contact_id"]
+    ).items():
         session = None
         for row in rows if contact else ():
             time = row["event_at_utc"]
@@ -92,21 +96,32 @@ def test_a_late_touch_exactly_one_gap_from_two_sessions_joins_them(spark, tmp_pa
 
     def land(*times: str):
         rows = [
-            {"event_id": t, "hs_contact_id": "C", "campaign": t, "event_at_utc": at(f"2026-01-05 {t}")}
+            {
+                "event_id": t,
+                "hs_contact_id": "C",
+                "campaign": t,
+                "event_at_utc": at(f"2026-01-05 {t}"),
+            }
             for t in times
         ]
         write_table(tmp_path / schemas.TOUCHES / f"{len(times)}.parquet", schemas.TOUCHES, rows)
         return job.catch_up(str(tmp_path))["entry_campaign", "touches"]
 
-    assert_same_rows(land("10:00", "11:00", "11:30:01"), [("10:00", 1), ("11:00", 1), ("11:30:01", 1)])
+    assert_same_rows(
+        land("10:00", "11:00", "11:30:01"), [("10:00", 1), ("11:00", 1), ("11:30:01", 1)]
+    )
     assert_same_rows(land("10:30", "09:45"), [("09:45", 4), ("11:30:01", 1)])
 
 
 def test_a_crossing_is_the_earliest_whenever_it_arrives(spark, run_with_a_stop):
     expected = []
-    for contact, rows in grouped(schemas.SCORES, "changed_at", lambda row: row["hs_contact_id"]).items():
+    for contact, rows in grouped(
+        schemas.SCORES, "changed_at", lambda row: row["hs_contact_id"]
+    ).items():
         if first := next((row for row in rows if (row["new_score"] or 0) >= 50), None):
-            expected.append((contact, first["changed_at"], first["score_event_id"], first["new_score"]))
+            expected.append(
+                (contact, first["changed_at"], first["score_event_id"], first["new_score"])
+            )
     assert_same_rows(run_with_a_stop(lambda folder: MqlDetection(spark, folder), 1), expected)
 
 
@@ -115,7 +130,10 @@ def test_live_response_times_equal_those_of_the_lead_fact(spark, hostile, run_wi
     statuses = run_with_a_stop(lambda folder: SpeedToLead(warehouse, folder), 2)
     by_sla = {None: "waiting", True: "met", False: "missed"}
     expected = [
-        (*(lead[name] for name in statuses.columns[:-1]), by_sla[lead.met_sla] if lead.sf_lead_id else "unmatched")
+        (
+            *(lead[name] for name in statuses.columns[:-1]),
+            by_sla[lead.met_sla] if lead.sf_lead_id else "unmatched",
+        )
         for lead in warehouse.fct_leads.filter("is_mql").collect()
     ]
     assert_same_rows(statuses, expected)
@@ -123,15 +141,27 @@ def test_live_response_times_equal_those_of_the_lead_fact(spark, hostile, run_wi
 
 def test_a_late_change_counts_without_displacing_the_current_stage(spark, run_with_a_stop):
     expected = []
-    for opp_id, rows in grouped(schemas.STAGE_HISTORY, "changed_at", lambda row: row["opp_id"]).items():
-        if moves := [(row["to_stage_num"], row["changed_at"]) for row in rows if row["to_stage_num"] is not None]:
+    for opp_id, rows in grouped(
+        schemas.STAGE_HISTORY, "changed_at", lambda row: row["opp_id"]
+    ).items():
+        if moves := [
+            (row["to_stage_num"], row["changed_at"])
+            for row in rows
+            if row["to_stage_num"] is not None
+        ]:
             expected.append((opp_id, *moves[-1], moves[0][1], len(moves)))
     assert_same_rows(run_with_a_stop(lambda folder: CurrentStage(spark, folder), 2), expected)
 
 
 def test_live_freshness_equals_that_of_a_full_scan(spark, hostile, run_with_a_stop):
     expected = [
-        (row.source_name, len(TABLES[row.source_name]), row.last_synced_at, row.age_hours, row.freshness_status)
+        (
+            row.source_name,
+            len(TABLES[row.source_name]),
+            row.last_synced_at,
+            row.age_hours,
+            row.freshness_status,
+        )
         for row in Warehouse(spark, hostile).source_freshness.collect()
         if row.source_name in schemas.EVENT_LOGS
     ]
