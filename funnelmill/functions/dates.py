@@ -16,12 +16,12 @@ _FIXED_OFFSET_ZONES = ("EST", "MST", "HST", "GMT+0", "GMT-0")
 
 def moment(value: date | datetime) -> Column:
     """A zoneless timestamp literal; a date stands for the midnight that starts it."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def day_of(column: str) -> Column:
     """The calendar date of a timestamp."""
-    return F.col(column).cast("date")
+    return F.expr(f"date(`{column}`)")
 
 
 def period_of(column: str, grain: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 def money(column: str) -> Column:
     """An amount as an exact decimal, whether it comes from a raw table or a stored mart."""
-    return F.col(column).cast("decimal(24,2)")
+    return F.expr(f"CAST(`{column}` AS decimal(24,2))")
 
 
 def cents(column: str) -> Column:

@@ -1,6 +1,7 @@
 """Cleaning of labels, ids and flags."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,12 +12,12 @@ LEGAL_FORMS = ("ltd", "inc", "llc", "gmbh", "co")
 
 def is_filled(column: str) -> Column:
     """True when the text is neither null nor empty; never null itself."""
-    return F.col(column).isNotNull() & (F.col(column) != "")
+    return F.expr(f"`{column}` IS NOT NULL AND `{column}` != ''")
 
 
 def blank_to_null(column: str) -> Column:
     """The text, or null if it is empty. Nothing is trimmed."""
-    return F.when(F.col(column) != "", F.col(column))
+    return F.expr(f"if(`{column}` != '', `{column}`, NULL)")
 
 
 def or_false(flag: Column | str) -> Column:
@@ -24,10 +25,26 @@ def or_false(flag: Column | str) -> Column:
     return F.coalesce(flag, F.lit(False))
 
 
+def sql_list(values: Iterable[str | int | date]) -> str:
+    """Values as SQL literals between commas. Spark takes a long list much faster in this form."""
+
+    def literal(value: str | int | date) -> str:
+        if isinstance(value, str):
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"DATE '{value}'" if isinstance(value, date) else str(value)
+
+    return ", ".join(map(literal, values))
+
+
+def is_one_of(column: str, values: Collection[str | int | date]) -> Column:
+    """Whether the column holds one of `values`, of which there may be many or none."""
+    return F.expr(f"`{column}` IN ({sql_list(values)})" if values else "false")
+
+
 def translate(value: Column, table: Mapping) -> Column:
     """The entry of a small fixed `table` for `value`, or null if it has none."""
-    entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
-    return F.try_element_at(entries, value)
+    entries = sql_list(part for entry in table.items() for part in entry)
+    return F.try_element_at(F.expr(f"map({entries})"), value)
 
 
 def company_key(column: str) -> Column:

@@ -67,7 +67,7 @@ def classify_deals(staged: DataFrame) -> DataFrame:
 
 def governed_deals(staged: DataFrame) -> DataFrame:
     """The deals that metrics count: no tests, none without an amount. Nothing is converted."""
-    counted = classify_deals(staged).filter(~F.col("is_test") & ~F.col("has_null_amount"))
+    counted = classify_deals(staged).filter("NOT is_test AND NOT has_null_amount")
     days_open = F.datediff("close_date", "created_date").cast("long")
     return counted.withColumns(
         {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import month_of, period_of
 from funnelmill.functions.numbers import rounded_ratio
+from funnelmill.functions.text import translate
 from funnelmill.metrics.definitions import METRICS, Measure, Metric
 from funnelmill.operators.frames import literal_rows, stack, with_all_segment
 from funnelmill.operators.percentiles import FREQUENCY, histogram_percentile
@@ -75,7 +76,7 @@ def _evaluate(
     )
 
     def of_series(values: list[str]) -> Column:
-        return F.get(F.lit(values), "series")
+        return translate(F.col("series"), dict(enumerate(values)))
 
     kind = of_series([one.measure.kind for one in series])
     total = F.col("total").cast("double")

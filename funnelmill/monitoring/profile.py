@@ -13,7 +13,7 @@ from funnelmill.sources import schemas
 from funnelmill.staging.common import with_segment
 from funnelmill.staging.crm import DEAL_IDENTITY, clean_opportunities
 
-# The types of deal that continue an existing contract.
+# The types of deal that continue business with a customer.
 _FOLLOW_ON_TYPES = ("Renewal", "Expansion")
 
 

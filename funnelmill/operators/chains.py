@@ -10,7 +10,7 @@ from funnelmill.operators.frames import literal_rows, stack
 from funnelmill.operators.joins import skew_join
 from funnelmill.storage.scratch import pin
 
-_MAX_DENSE_MOVES = 1_000_000
+_MAX_DENSE_MOVES = 250_000
 _STEPS_PER_PASS = 8
 
 

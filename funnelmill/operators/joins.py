@@ -34,5 +34,5 @@ def skew_join(
         if how in ("inner", "left_semi"):
             left = left.filter(has_key)
     aliases = {name: f"_right_{name}" for name in names}
-    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

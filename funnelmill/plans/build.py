@@ -97,7 +97,10 @@ def build_marts(
         warehouse = warehouse.pinned(*_SHARED_STEPS)
 
     def store(mart: str) -> DataFrame:
-        tables[mart].replace(warehouse.result(mart), label=label)
+        rows = warehouse.result(mart)
+        if mart in _PARTITIONS:
+            rows = rows.hint("rebalance", *_PARTITIONS[mart])
+        tables[mart].replace(rows, label=label)
         return tables[mart].read()
 
     for wave in _WAVES:

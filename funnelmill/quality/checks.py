@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.functions.text import is_one_of, sql_list, translate
 from funnelmill.operators.frames import literal_rows, stack
 from funnelmill.operators.joins import skew_join
 from funnelmill.plans.warehouse import Warehouse
@@ -49,12 +50,6 @@ class Check:
         return self.checked_rows(warehouse).filter(self.fails)
 
 
-def _sql_literal(value: str | float) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
-
-
 def not_null(relation: str, column: str) -> Check:
     """The column is never null. An empty string passes."""
     return Check(f"{relation}.{column}", relation, f"`{column}` IS NULL")
@@ -64,7 +59,7 @@ def accepted_values(
     relation: str, column: str, allowed: Iterable[str | int], where: str = "true"
 ) -> Check:
     """In the rows that meet `where`, the column holds only `allowed` values or null."""
-    fails = f"({where}) AND `{column}` NOT IN ({', '.join(map(_sql_literal, allowed))})"
+    fails = f"({where}) AND `{column}` NOT IN ({sql_list(allowed)})"
     return Check(f"{relation}.{column}", relation, fails, column, grouped_by=(column,))
 
 
@@ -149,14 +144,15 @@ def evaluate(checks: Sequence[Check], warehouse: Warehouse) -> DataFrame:
             F.max("measured").alias("max_value"),
         )
     )
+    names = {number: check.name for number, check in enumerate(checks)}
     grouped = [number for number, check in enumerate(checks) if check.grouped_by]
     violations = (
         F.when(F.col("violation").isNull(), 0)
-        .when(F.col("check_number").isin(grouped), 1)
+        .when(is_one_of("check_number", grouped), 1)
         .otherwise(F.col("row_count"))
     )
     return findings.select(
-        F.get(F.lit([check.name for check in checks]), "check_number").alias("check_name"),
+        translate(F.col("check_number"), names).alias("check_name"),
         "violation",
         "value",
         "row_count",

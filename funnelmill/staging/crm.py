@@ -41,21 +41,19 @@ def dedupe_opportunities(raw: DataFrame) -> DataFrame:
 
 def clean_opportunities(deals: DataFrame) -> DataFrame:
     """Raw opportunities with blanks as nulls, unset flags as false, and a flag per defect."""
-    amount = F.col("opp_amount")
     cleaned = deals.withColumns(
         {name: blank_to_null(name) for name in _OPTIONAL_TEXTS}
         | {name: or_false(name) for name in _FLAGS}
     )
-    return cleaned.withColumns(
-        {
-            "is_renewal_or_expansion": F.col("opp_type") != NEW_BUSINESS,
-            "is_orphaned": F.col("owner_id").isNull(),
-            "has_null_amount": amount.isNull(),
-            "has_zero_or_null_amount": amount.isNull() | (amount == 0),
-            "is_non_usd": F.col("currency") != REPORTING_CURRENCY,
-            "synced_at": F.col("_synced_at"),
-        }
-    ).drop("_synced_at")
+    return cleaned.selectExpr(
+        "* EXCEPT (_synced_at)",
+        f"opp_type != '{NEW_BUSINESS}' AS is_renewal_or_expansion",
+        "owner_id IS NULL AS is_orphaned",
+        "opp_amount IS NULL AS has_null_amount",
+        "opp_amount IS NULL OR opp_amount = 0 AS has_zero_or_null_amount",
+        f"currency != '{REPORTING_CURRENCY}' AS is_non_usd",
+        "_synced_at AS synced_at",
+    )
 
 
 def stage_opportunities(raw: DataFrame) -> DataFrame:
@@ -65,12 +63,11 @@ def stage_opportunities(raw: DataFrame) -> DataFrame:
 
 def stage_history(raw: DataFrame) -> DataFrame:
     """Every stage change, flagged if it is stamped after the load that delivered it."""
-    return raw.withColumns(
-        {
-            "is_late_arriving": or_false(F.col("changed_at") > F.col("_synced_at")),
-            "synced_at": F.col("_synced_at"),
-        }
-    ).drop("_synced_at")
+    return raw.selectExpr(
+        "* EXCEPT (_synced_at)",
+        "changed_at > _synced_at AS is_late_arriving",
+        "_synced_at AS synced_at",
+    )
 
 
 def stage_activities(raw: DataFrame) -> DataFrame:

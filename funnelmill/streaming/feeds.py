@@ -1,8 +1,7 @@
 """What all streaming jobs share: reading feeds, resuming, and counting each row once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.functions.dates import day_of, month_of
+from funnelmill.functions.text import is_one_of
 from funnelmill.operators.frames import stack
 from funnelmill.sources.schemas import SCHEMAS
 from funnelmill.storage.scratch import pinned_briefly
@@ -104,8 +104,8 @@ class EventLedger:
         if self.table.exists():
             days = [row.event_date for row in dated.select("event_date").distinct().collect()]
             stored = self.table.read().filter(
-                _is_one_of("event_month", {day.replace(day=1) for day in days})
-                & _is_one_of("event_date", days)
+                is_one_of("event_month", {day.replace(day=1) for day in days})
+                & is_one_of("event_date", days)
             )
             # An anti join would be pushed below the distinct, and meet all copies in one task.
             seen = stored.select(self._event_id, F.lit(True).alias("_is_seen"))
@@ -114,11 +114,6 @@ class EventLedger:
         self.table.append(in_order, batch)
 
 
-def _is_one_of(column: str, days: Iterable[date]) -> Column:
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"{column} IN ({listed})" if listed else "false")
-
-
 def accumulate(table: Table, rows: DataFrame, measures: Sequence[Column], batch: Batch) -> None:
     """Fold `rows` into a table of aggregates, writing only the keys whose values change.
 
