@@ -68,7 +68,10 @@ def stage_spells_incremental(
     destination: str | None = None,
     cutoffs: Sequence[date] = (date(2026, 1, 1), date(2026, 3, 1)),
 ) -> DataFrame:
-    """Backfill the stored stage spells load by load, splitting the history's loads at `cutoffs`."""
+    """Backfill the stored stage spells load by load, splitting the history's loads at `cutoffs`.
+
+    History that arrives after the backfill goes through `StageSpells.apply_load`.
+    """
     warehouse = Warehouse(spark, source).pinned("segmented_deals")
     spells = StageSpells(spark, destination or scratch_path(spark, "spells"))
     synced_at = F.col("_synced_at")

@@ -31,6 +31,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
         },

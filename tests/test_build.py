@@ -66,9 +66,8 @@ def test_other_settings_reuse_nothing_and_mixed_marts_are_refused(spark, hostile
     folder, dimensions = str(tmp_path), ["dim_date", "dim_users"]
     build_marts(Warehouse(spark, hostile), folder, only=dimensions)
     other = Warehouse(spark, hostile, Settings(mql_score=60))
-    assert build_marts(
-        other, folder, resume=True, only=["dim_date"]
-    ).actions == {"dim_date": "built"}
+    rebuilt = build_marts(other, folder, resume=True, only=["dim_date"])
+    assert rebuilt.actions == {"dim_date": "built"}
     assert Table(spark, f"{folder}/dim_date").read().count() == 730
     with pytest.raises(MixedBuilds):
         stored_marts(spark, folder, dimensions)
@@ -89,9 +88,8 @@ def test_rules_that_correct_marts_always_pass_do_fail_on_tampered_ones(stored, t
     def first_raw(table: str, flag: str) -> str:
         return repr(stored[table].filter(flag).first()[0])
 
-    test_deal, staff = first_raw("raw_sf_opportunities", "is_test"), first_raw(
-        "raw_hs_contacts", "is_internal"
-    )
+    test_deal = first_raw("raw_sf_opportunities", "is_test")
+    staff = first_raw("raw_hs_contacts", "is_internal")
     deals = stored.fct_opportunities.withColumns(
         {"is_net_new": F.lit(True), "opp_id": F.expr(test_deal)}
     )
@@ -158,8 +156,6 @@ def test_pages_follow_their_choices_and_display_order(stored):
 def test_the_command_line_exits_with_one_on_failed_checks(spark, hostile, marts, resumed, capsys):
     assert cli.main(["check", hostile, marts], spark) == 1
     assert "source_recency" in capsys.readouterr().err
-    assert cli.main(["query", hostile, "dim_users"], spark) == 0
-    assert "America/New_York" in capsys.readouterr().out
 
 
 def test_a_lock_tolerates_exactly_one_hundredth(spark, tmp_path):

@@ -49,9 +49,8 @@ def test_a_segment_comes_from_the_exact_label_or_else_the_head_count(deliver):
     ]
     labels = [{"segment_raw": "MM", "segment_canonical": "Mid-Market"}]
     found = deliver({schemas.ACCOUNTS: accounts, schemas.SEGMENT_MAP: labels}).dim_accounts
-    assert [
-        row.segment for row in found.orderBy("account_id").collect()
-    ] == [case[2] for case in cases]
+    segments = [row.segment for row in found.orderBy("account_id").collect()]
+    assert segments == [segment for _, _, segment in cases]
 
 
 def test_duplicates_are_removed_before_tests_so_a_test_can_hide_its_copy(deliver):

@@ -150,11 +150,8 @@ def test_each_landed_line_is_accepted_or_quarantined_for_its_first_fault(deliver
         load.read(landed_lines.QUARANTINE).select("csv_line", "reason"),
         [entry for entry in outcomes.items() if entry[1] in landed_lines.REJECTIONS],
     )
-    assert sorted(
-        load.read(landed_lines.ACCEPTED)[
-            "line_id", "account_id", "opp_name", "opp_amount"
-        ].collect()
-    ) == [
+    accepted = load.read(landed_lines.ACCEPTED)["line_id", "account_id", "opp_name", "opp_amount"]
+    assert sorted(accepted.collect()) == [
         (0, None, "Pilot", 1000),
         (1, None, long_name, Decimal("-7.5")),
         (2, None, "Pilot", 1000),

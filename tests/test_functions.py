@@ -1,6 +1,6 @@
 """Column expressions, at the edges where Spark's own functions give other answers."""
 
-from datetime import date, timezone
+from datetime import date
 from fractions import Fraction
 from zoneinfo import ZoneInfo
 
@@ -50,18 +50,13 @@ def test_utc_conversion_agrees_with_python_around_clock_changes(spark):
         (at("2026-03-08 02:30"), "America/New_York"), (at("2025-10-05 02:10"), "Australia/Sydney")
     ]
     expected = [
-        (
-            local.replace(tzinfo=ZoneInfo(zone), fold=fold).astimezone(timezone.utc).replace(
-                tzinfo=None
-            ),
-        )
+        (local - ZoneInfo(zone).utcoffset(local.replace(fold=fold)),)
         for cases, fold in ((repeated, 1), (skipped, 0))
         for local, zone in cases
     ]
     converted = dates.to_utc(F.col("local"), F.col("zone"))
-    assert evaluate(
-        spark, "local timestamp_ntz, zone string", repeated + skipped, converted
-    ) == expected
+    found = evaluate(spark, "local timestamp_ntz, zone string", repeated + skipped, converted)
+    assert found == expected
 
 
 def test_only_iana_names_are_zones(spark):

@@ -38,9 +38,8 @@ def test_sliced_scans_equal_a_sequential_pass(slicing_spark, distinct):
     scanned = ordered.OrderedGroups(frame, "key").scan(frame, ["time"], scans, distinct)
 
     groups, expected = defaultdict(list), []
-    for row in sorted(
-        set(rows) if distinct else rows, key=lambda row: -1 if row[1] is None else row[1]
-    ):
+    counted = set(rows) if distinct else rows
+    for row in sorted(counted, key=lambda row: -1 if row[1] is None else row[1]):
         groups[row[0]].append(row)
     for group in groups.values():
         for index, row in enumerate(group):

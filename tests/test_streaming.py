@@ -78,9 +78,8 @@ def test_daily_counts_include_late_touches_once(spark, run_with_a_stop):
 
 def test_sessions_equal_those_of_the_ordered_log(spark, run_with_a_stop):
     expected = []
-    for contact, rows in grouped(
-        schemas.TOUCHES, "event_at_utc", lambda row: row["hs_contact_id"]
-    ).items():
+    logs = grouped(schemas.TOUCHES, "event_at_utc", lambda row: row["hs_contact_id"])
+    for contact, rows in logs.items():
         session = None
         for row in rows if contact else ():
             time = row["event_at_utc"]
@@ -115,9 +114,8 @@ def test_a_late_touch_exactly_one_gap_from_two_sessions_joins_them(spark, tmp_pa
 
 def test_a_crossing_is_the_earliest_whenever_it_arrives(spark, run_with_a_stop):
     expected = []
-    for contact, rows in grouped(
-        schemas.SCORES, "changed_at", lambda row: row["hs_contact_id"]
-    ).items():
+    logs = grouped(schemas.SCORES, "changed_at", lambda row: row["hs_contact_id"])
+    for contact, rows in logs.items():
         if first := next((row for row in rows if (row["new_score"] or 0) >= 50), None):
             expected.append(
                 (contact, first["changed_at"], first["score_event_id"], first["new_score"])
@@ -141,15 +139,11 @@ def test_live_response_times_equal_those_of_the_lead_fact(spark, hostile, run_wi
 
 def test_a_late_change_counts_without_displacing_the_current_stage(spark, run_with_a_stop):
     expected = []
-    for opp_id, rows in grouped(
-        schemas.STAGE_HISTORY, "changed_at", lambda row: row["opp_id"]
-    ).items():
-        if moves := [
-            (row["to_stage_num"], row["changed_at"])
-            for row in rows
-            if row["to_stage_num"] is not None
-        ]:
-            expected.append((opp_id, *moves[-1], moves[0][1], len(moves)))
+    logs = grouped(schemas.STAGE_HISTORY, "changed_at", lambda row: row["opp_id"])
+    for opp_id, rows in logs.items():
+        if moves := [row for row in rows if row["to_stage_num"] is not None]:
+            stage, since = moves[-1]["to_stage_num"], moves[-1]["changed_at"]
+            expected.append((opp_id, stage, since, moves[0]["changed_at"], len(moves)))
     assert_same_rows(run_with_a_stop(lambda folder: CurrentStage(spark, folder), 2), expected)
 
 
