@@ -12,11 +12,9 @@ from funnelmill.storage.scratch import pin
 _CONTACT = "hs_contact_id"
 
 
-def _events(
-    log: DataFrame, owner: str, kind: str, row_id: str, time: str, detail: str
-) -> DataFrame:
-    return log.filter(is_filled(owner) & F.col(time).isNotNull()).selectExpr(
-        owner,
+def _events(log: DataFrame, kind: str, row_id: str, time: str, detail: str) -> DataFrame:
+    return log.filter(is_filled(_CONTACT) & F.col(time).isNotNull()).selectExpr(
+        _CONTACT,
         f"'{kind}' AS kind",
         f"{row_id} AS source_id",
         f"{time} AS occurred_at",
@@ -35,16 +33,15 @@ def contact_timelines(
 
     An activity belongs to a CRM lead, so it appears for every contact that is linked to that lead.
     """
-    activities = _events(
-        activities_utc, "lead_id", "activity", "activity_id", "activity_at_utc", "activity_type"
-    )
-    links = crosswalk.selectExpr("sf_lead_id AS lead_id", _CONTACT).filter(is_filled(_CONTACT))
+    links = crosswalk.selectExpr("sf_lead_id AS lead_id", _CONTACT)
+    linked = skew_join(activities_utc, links, "lead_id")
+    activities = pin(linked.select(_CONTACT, "activity_id", "activity_at_utc", "activity_type"))
     events = stack(
         [
-            _events(touches, _CONTACT, "touch", "event_id", "event_at_utc", "campaign"),
-            _events(scores, _CONTACT, "score", "score_event_id", "changed_at", "new_score"),
-            _events(lifecycle, _CONTACT, "lifecycle", "lifecycle_stage", "entered_at", "NULL"),
-            pin(skew_join(activities, links, "lead_id").drop("lead_id")),
+            _events(touches, "touch", "event_id", "event_at_utc", "campaign"),
+            _events(scores, "score", "score_event_id", "changed_at", "new_score"),
+            _events(lifecycle, "lifecycle", "lifecycle_stage", "entered_at", "NULL"),
+            _events(activities, "activity", "activity_id", "activity_at_utc", "activity_type"),
         ]
     )
     numbered = OrderedGroups(events, _CONTACT).scan(

@@ -21,6 +21,7 @@ from funnelmill.sources.csv_extracts import column_profile, export_extracts, loa
 from funnelmill.sources.raw import SchemaMismatch
 from funnelmill.sources.schemas import WAREHOUSE_TABLES
 from funnelmill.storage.commits import CommitLog
+from funnelmill.storage.tables import Table
 from funnelmill.streaming.deals import CurrentStage
 from funnelmill.streaming.feeds import FeedJob
 from funnelmill.streaming.freshness import FeedFreshness
@@ -151,6 +152,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(result)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a stored table that has grown from many small batches as one folder."""
+    Table(spark, args.table).compact()
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the data folders of a stored table or release that readers no longer see."""
     for path in CommitLog(spark, args.output).unused_paths():
@@ -187,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "source")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--output", help="a new folder for the result, as Parquet")
+    command("compact", _compact, "table")
     command("unused", _unused, "output")
     return parser
 

@@ -25,11 +25,11 @@ def _links(contacts: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
     identifiers = emails.unionByName(crm_leads).filter(is_filled("value"))
     shared = (
-        identifiers.groupBy("kind", "value")
+        identifiers.groupBy("value", "kind")
         .agg(F.min(_CONTACT).alias("hub"), F.count("*").alias("holders"))
         .filter("holders > 1")
     )
-    spokes = skew_join(identifiers, shared, ["kind", "value"])
+    spokes = skew_join(identifiers, shared, ["value", "kind"])
     return spokes.selectExpr(f"{_CONTACT} AS a", "hub AS b").filter("a != b")
 
 

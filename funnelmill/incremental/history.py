@@ -16,10 +16,18 @@ from funnelmill.operators.dedupe import keep_first
 from funnelmill.operators.ordered import OrderedGroups, next_row, previous_row
 from funnelmill.storage.derived import recompute_keys
 from funnelmill.storage.tables import Batch, Table
+from funnelmill.vocabulary import WON_STAGE
 
 TRACKED = ("opp_stage_num", "opp_amount", "owner_id", "close_date")
 
 
+def tracked_versions(raw_versions: DataFrame) -> DataFrame:
+    """Versions of raw deals, reduced to their tracked columns and to when they became valid."""
+    return raw_versions.withColumn("owner_id", blank_to_null("owner_id")).selectExpr(
+        "opp_id", "_synced_at AS valid_from", "line_id", *TRACKED
+    )
+
+
 def validity_intervals(versions: DataFrame) -> DataFrame:
     """One row per stretch of time in which none of a deal's tracked columns changed.
 
@@ -54,10 +62,7 @@ class DealSnapshots:
 
     def merge(self, versions: DataFrame, batch: Batch) -> None:
         """Fit each version into its deal's history, at the time at which it was loaded."""
-        tracked = versions.withColumn("owner_id", blank_to_null("owner_id")).selectExpr(
-            "opp_id", "_synced_at AS valid_from", "line_id", *TRACKED
-        )
-        self._versions.append(tracked, batch)
+        self._versions.append(tracked_versions(versions), batch)
         recompute_keys(self._versions, self.table, validity_intervals)
 
 
@@ -81,3 +86,28 @@ class StageSpells:
             changes.select("opp_id", "history_id", "changed_at", "to_stage_num"), load
         )
         recompute_keys(self._history, self.table, lambda rows: stage_spells(rows, deals, anchor))
+
+
+def slippage(intervals: DataFrame) -> DataFrame:
+    """Per deal whose close date or amount was revised while it was open, how it has moved.
+
+    Only revisions that leave the deal in a stage before closing count, since closing replaces the
+    hoped-for date with the real one. Setting or clearing a value is not a revision.
+    """
+    before = {"before": previous_row("close_date", "opp_amount")}
+    days = F.datediff("close_date", "before.close_date")
+    change = F.col("opp_amount") - F.col("before.opp_amount")
+    return (
+        OrderedGroups(intervals, "opp_id")
+        .scan(intervals, ["valid_from"], before)
+        .filter((F.col("opp_stage_num") < WON_STAGE) & ((days != 0) | (change != 0)))
+        .groupBy("opp_id")
+        .agg(
+            F.count_if(days > 0).alias("times_pushed"),
+            F.count_if(days < 0).alias("times_pulled"),
+            F.sum(days).alias("days_slipped"),
+            F.sum(change).alias("amount_change"),
+            F.max("valid_from").alias("last_revised_at"),
+        )
+        .fillna(0)
+    )

@@ -1,6 +1,6 @@
 """Incremental jobs on a source folder.
 
-Each keeps its tables at `destination`, by default in a new scratch folder. Run again on the same
+A job keeps its tables at `destination`, by default in a new scratch folder. Run again on the same
 destination, it applies only what it hasn't applied before.
 """
 
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import moment
 from funnelmill.functions.numbers import decimals_to_doubles
+from funnelmill.incremental import history
 from funnelmill.incremental.deals import CurrentDeals, OpportunityFact
-from funnelmill.incremental.extracts import extract_batches
-from funnelmill.incremental.history import DealSnapshots, StageSpells
+from funnelmill.incremental.extracts import as_starting_versions, extract_batches
 from funnelmill.plans.warehouse import Warehouse
+from funnelmill.sources.landed_lines import accepted_rows, classify_lines
 from funnelmill.sources.schemas import OPPORTUNITIES, OPPORTUNITY_EXTRACTS, STAGE_HISTORY
 from funnelmill.staging.common import conform_log
-from funnelmill.storage.scratch import scratch_path
+from funnelmill.storage.scratch import pin, scratch_path
 from funnelmill.storage.tables import Batch
 
 
@@ -40,13 +41,22 @@ def opportunity_snapshots(
 ) -> DataFrame:
     """The history of each deal's stage, amount, owner and close date, as validity intervals."""
     warehouse = Warehouse(spark, source)
-    snapshots = DealSnapshots(spark, destination or scratch_path(spark, "snapshots"))
+    snapshots = history.DealSnapshots(spark, destination or scratch_path(spark, "snapshots"))
     snapshots.start_from(warehouse[OPPORTUNITIES])
     for batch, versions in extract_batches(warehouse[OPPORTUNITY_EXTRACTS], days_per_batch).items():
         snapshots.merge(versions, batch)
     return decimals_to_doubles(snapshots.table.read())
 
 
+def deal_slippage(spark: SparkSession, source: str) -> DataFrame:
+    """Open deals whose close date or amount the extracts revised: how often, and by how much."""
+    warehouse = Warehouse(spark, source)
+    extracted = accepted_rows(classify_lines(warehouse[OPPORTUNITY_EXTRACTS]))
+    versions = as_starting_versions(warehouse[OPPORTUNITIES]).unionByName(extracted)
+    intervals = history.validity_intervals(pin(history.tracked_versions(versions)))
+    return decimals_to_doubles(history.slippage(pin(intervals)))
+
+
 def fct_opportunities_incremental(
     spark: SparkSession, source: str, destination: str | None = None, days_per_batch: int = 7
 ) -> DataFrame:
@@ -73,7 +83,7 @@ def stage_spells_incremental(
     History that arrives after the backfill goes through `StageSpells.apply_load`.
     """
     warehouse = Warehouse(spark, source).pinned("segmented_deals")
-    spells = StageSpells(spark, destination or scratch_path(spark, "spells"))
+    spells = history.StageSpells(spark, destination or scratch_path(spark, "spells"))
     synced_at = F.col("_synced_at")
     for start, end in pairwise([None, *cutoffs, None]):
         load = warehouse[STAGE_HISTORY]

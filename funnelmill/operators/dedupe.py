@@ -13,7 +13,7 @@ def group_window(
 
     Spark's sort is fast while the first eight bytes tell rows apart. Ids tend to share theirs.
     """
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    hashed = rows.withColumn("_key_hash", F.hash(*keys))
     return hashed, Window.partitionBy("_key_hash", *keys).orderBy(*order)
 
 

@@ -158,7 +158,7 @@ class OrderedGroups:
     def _scan_whole(
         self, rows: DataFrame, order: Sequence[str], scans: Mapping[str, Scan], distinct: bool
     ) -> DataFrame:
-        hashed, group = group_window(rows, [self._key], order)
+        hashed, group = group_window(rows.repartition(self._key), [self._key], order)
         if distinct:
             is_copy = F.row_number().over(group) > F.rank().over(group)
             hashed = hashed.withColumn(_COPY, is_copy).filter(~F.col(_COPY))

@@ -98,6 +98,15 @@ def source_ages(freshness: DataFrame) -> Listing:
     return Listing(freshness, [F.desc_nulls_last("age_hours")], F.col("source_name"), "age_hours")
 
 
+def model_comparison(by_campaign: DataFrame, segment: str = ALL) -> DataFrame:
+    """One segment's credit under each governed model, by campaign."""
+    return (
+        by_campaign.filter(F.col("segment") == segment)
+        .select("campaign", "attribution_model", "attributed_amount")
+        .orderBy(F.asc_nulls_last("campaign"), "attribution_model")
+    )
+
+
 def cohort_sizes(progression: DataFrame) -> DataFrame:
     """The number of MQLs in each monthly cohort, oldest first."""
     return (

@@ -28,11 +28,19 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _State:
-    """What a commit record says about a table."""
+    """What a commit record says about a table.
+
+    Attributes:
+        folders: The data folders that make up the table.
+        upserts: Those of them whose rows supersede older ones.
+        written: The folder with the rows that this commit brought; none if it only compacted.
+        applied: Per feed, the number of the last batch that the table reflects.
+    """
 
     version: int = 0
     schema: dict | None = None
     key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
     written: str | None = None
@@ -48,7 +56,7 @@ class Table:
         path: The table's folder.
         key: The columns by which `upsert` replaces rows and `lookup` finds them. Nulls equal each
             other, and a key may have several rows.
-        partition_by: For writers, the columns by which files are laid out.
+        partition_by: The columns by which `replace`, or the first write, lays out the files.
     """
 
     def __init__(
@@ -116,7 +124,8 @@ class Table:
         """Every row written by the commits after `version`, for tables derived from this one."""
         state = self._state()
         later = (self._state(number) for number in range(version + 1, state.version + 1))
-        rows = self._rows(state, [commit.written for commit in later if commit.written])
+        folders = [commit.written for commit in later if commit.written]
+        rows = self._rows(state, folders) if folders else self._rows(state, state.folders).limit(0)
         return rows.select(*StructType.fromJson(state.schema).names)
 
     def replace(
@@ -125,8 +134,9 @@ class Table:
         """Make `rows` the whole content of the table."""
         if self.has_applied(batch):
             return
-        before, folder = self._state(), self._write(rows)
-        fresh = _State(before.version, rows.schema.jsonValue(), self.key, applied=before.applied)
+        before, schema = self._state(), rows.schema.jsonValue()
+        fresh = _State(before.version, schema, self.key, self._partition_by, applied=before.applied)
+        folder = self._write(fresh, rows)
         self._commit(fresh, batch, folders=[folder], written=folder, label=label)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -135,7 +145,9 @@ class Table:
             self.replace(rows, batch)
         elif not self.has_applied(batch):
             state = self._state_fitting(rows)
-            folder = self._write(rows)
+            if state.upserts:
+                raise ValueError(f"{self._log.path} has upserts that would hide appended rows")
+            folder = self._write(state, rows)
             self._commit(state, batch, folders=[*state.folders, folder], written=folder)
 
     def upsert(
@@ -150,7 +162,8 @@ class Table:
             state = self._state_fitting(rows)
             if retire is not None:
                 rows = stack([rows, retire.select(*self.key, F.lit(True).alias(_RETIRED))])
-            folder = self._write(rows.withColumn(_VERSION, F.lit(state.version + 1).cast("long")))
+            version = F.lit(state.version + 1).cast("long")
+            folder = self._write(state, rows.withColumn(_VERSION, version))
             folders, upserts = [*state.folders, folder], [*state.upserts, folder]
             self._commit(state, batch, folders=folders, upserts=upserts, written=folder)
             if len(upserts) >= MAX_PENDING_UPSERTS:
@@ -159,7 +172,7 @@ class Table:
     def compact(self) -> None:
         """Write the current rows out as one folder. Readers see no difference."""
         state = self._state()
-        folder = self._write(self.read(state.version))
+        folder = self._write(state, self.read(state.version))
         self._commit(state, None, folders=[folder], upserts=[], written=None)
 
     def _state(self, version: int | None = None) -> _State:
@@ -183,10 +196,10 @@ class Table:
         stored = self._scan(state, folders)
         return stored.filter(f"{_RETIRED} IS NULL") if state.key else stored
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, state: _State, rows: DataFrame) -> str:
         folder = self._log.new_folder()
         path = f"{self._log.data_path}/{folder}"
-        rows.write.parquet(path, partitionBy=self._partition_by or None)
+        rows.write.parquet(path, partitionBy=list(state.partition_by) or None)
         return folder
 
     def _commit(self, before: _State, batch: Batch | None, **changes) -> None:

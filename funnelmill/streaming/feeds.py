@@ -1,5 +1,6 @@
 """What all streaming jobs share: reading feeds, resuming, and counting each row once."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
@@ -12,6 +13,7 @@ from funnelmill.functions.dates import day_of, month_of
 from funnelmill.functions.text import is_one_of
 from funnelmill.operators.frames import stack
 from funnelmill.sources.schemas import SCHEMAS
+from funnelmill.storage.files import Folder
 from funnelmill.storage.scratch import pinned_briefly
 from funnelmill.storage.tables import Batch, Table
 
@@ -78,7 +80,10 @@ class FeedJob(ABC):
         return reader.parquet(f"{landing}/{feed}")
 
     def _apply_micro_batch(self, rows: DataFrame, number: int) -> None:
-        self.apply(rows, Batch("stream", number + 1))
+        # Batches are numbered anew if the saved progress is lost. Naming the feed after the id in
+        # that progress keeps the tables from taking such batches for ones that they have seen.
+        identity = Folder(self._spark, self._destination).read_text("progress/metadata")
+        self.apply(rows, Batch(f"stream {json.loads(identity)['id']}", number + 1))
 
 
 class EventLedger:

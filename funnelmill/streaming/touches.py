@@ -118,7 +118,7 @@ def merge_sessions(parts: DataFrame, gap_minutes: int) -> DataFrame:
         F.min("entry").alias("entry"),
     )
     slot = time_bucket(F.col("session_start"), gap_minutes * 60)
-    slots = parts.groupBy(_CONTACT, slot.alias("slot")).agg(*measures)
+    slots = parts.groupBy(slot.alias("slot"), _CONTACT).agg(*measures)
 
     so_far = Window.partitionBy(_CONTACT).orderBy("slot")
     last_seen = F.max("session_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))

@@ -12,29 +12,16 @@ from funnelmill.attribution import queries as attribution
 from funnelmill.attribution.reach import campaign_reach
 from funnelmill.identity.queries import lead_account_match
 from funnelmill.plans.plain_sql import plain_sql
+from funnelmill.sources.raw import read_raw
+from funnelmill.sources.schemas import ACCOUNTS, CONTACTS
 from funnelmill.storage.tables import Table
 from tests.brute_force import edit_distance_up_to_one, reach_probability
 from tests.comparing import assert_same_rows, database
 
 
-def fetch(source: str, sql: str) -> list[tuple]:
+def fetch(source: str, statement: str) -> list[tuple]:
     with database(source) as connection:
-        return connection.sql(plain_sql("wanted", {"wanted": sql})).fetchall()
-
-
-def journeys_in(source: str) -> list[tuple[list, bool]]:
-    return fetch(
-        source,
-        """-- uses: fct_opportunities
-        SELECT list(campaign ORDER BY event_at_utc, event_id), day IS NOT NULL
-        FROM (SELECT DISTINCT * FROM raw_hs_marketing_events WHERE hs_contact_id != '')
-        LEFT JOIN (
-            SELECT source_hs_contact_id AS hs_contact_id, min(created_date) AS day
-            FROM fct_opportunities WHERE is_net_new GROUP BY ALL
-        ) USING (hs_contact_id)
-        WHERE day IS NULL OR event_at_utc < day
-        GROUP BY hs_contact_id, day""",
-    )
+        return connection.sql(plain_sql(statement)).fetchall()
 
 
 @pytest.fixture(params=["sample", "hostile", "empty"])
@@ -44,7 +31,7 @@ def source(request) -> str:
 
 def test_markov_credit_equals_removing_each_campaign_in_turn(slicing_spark, source):
     counts, campaigns = Counter(), set()
-    for path, converts in journeys_in(source):
+    for path, converts in fetch(source, "contact_journeys"):
         counts.update(itertools.pairwise([0, *path, 1 if converts else 2]))
         campaigns.update(path)
     base = reach_probability(counts, 0, 1) if counts else None
@@ -57,7 +44,7 @@ def test_markov_credit_equals_removing_each_campaign_in_turn(slicing_spark, sour
 
 
 def test_shapley_credit_equals_averaging_over_all_coalitions(spark, hostile):
-    journeys = [(set(path), converts) for path, converts in journeys_in(hostile)]
+    journeys = [(set(path), converts) for path, converts in fetch(hostile, "contact_journeys")]
     campaigns = set().union(*(used for used, _ in journeys))
     rate = sum(converts for _, converts in journeys) / len(journeys)
 
@@ -82,18 +69,9 @@ def test_shapley_credit_equals_averaging_over_all_coalitions(spark, hostile):
 
 def test_stage_odds_equal_a_long_walk(spark, source):
     chains = defaultdict(dict)
-    for segment, start, end, count in fetch(
-        source,
-        """-- uses: fct_opportunities
-        SELECT segment, from_stage_num, to_stage_num, count(DISTINCT history_id)
-        FROM raw_sf_opportunity_stage_history JOIN fct_opportunities USING (opp_id)
-        WHERE from_stage_num BETWEEN 0 AND 4 AND to_stage_num BETWEEN 0 AND 6 GROUP BY ALL""",
-    ):
+    for segment, start, end, count in fetch(source, "stage_move_counts"):
         chains[segment][start, end] = count
-    open_deals = """-- uses: fct_opportunities
-        SELECT segment, opp_stage_num, sum(opp_amount) FROM fct_opportunities
-        WHERE currency = 'USD' AND NOT is_closed GROUP BY ALL"""
-    amounts = {row[:2]: row[2] for row in fetch(source, open_deals)}
+    amounts = {row[:2]: row[2] for row in fetch(source, "open_usd_amounts")}
     expected = []
     for segment, counts in chains.items():
         for stage in {start for start, _ in counts}:
@@ -111,9 +89,9 @@ def test_employer_matches_equal_comparing_all_pairs(spark, source):
         )
 
     by_length = defaultdict(list)
-    for account, name in fetch(source, "SELECT account_id, account_name FROM raw_sf_accounts"):
+    for account, name in read_raw(spark, source, ACCOUNTS)["account_id", "account_name"].collect():
         by_length[len(key(name))].append((key(name), account))
-    contacts = fetch(source, "SELECT hs_contact_id, account_name_freetext FROM raw_hs_contacts")
+    contacts = read_raw(spark, source, CONTACTS)["hs_contact_id", "account_name_freetext"].collect()
     best = {}
     for typed in {key(name) for _, name in contacts if len(key(name)) >= 5}:
         lengths = range(max(len(typed) - 1, 5), len(typed) + 2)
@@ -131,14 +109,7 @@ def test_employer_matches_equal_comparing_all_pairs(spark, source):
 def test_campaign_reach_is_within_five_percent_and_needs_only_the_summaries(
     spark, source, tmp_path
 ):
-    exact = fetch(
-        source,
-        """SELECT campaign, period, count(*), count(DISTINCT hs_contact_id)
-        FROM (
-            SELECT *, unnest([strftime(event_at_utc, '%Y-%m'), 'All']) AS period
-            FROM raw_hs_marketing_events WHERE hs_contact_id != ''
-        ) GROUP BY ALL""",
-    )
+    exact = fetch(source, "exact_campaign_reach")
     reach = attribution.approx_campaign_reach(spark, source, str(tmp_path)).collect()
     estimates = {row[:2]: row for row in reach}
     assert len(reach) == len(exact)
@@ -151,13 +122,7 @@ def test_campaign_reach_is_within_five_percent_and_needs_only_the_summaries(
 
 
 def test_response_percentiles_are_within_their_rank_error(spark, source):
-    groups = fetch(
-        source,
-        """-- uses: fct_leads
-        SELECT date_trunc('month', mql_at)::DATE, segment, list(response_minutes)
-        FROM (SELECT * REPLACE (unnest([segment, 'All']) AS segment) FROM fct_leads)
-        WHERE response_minutes IS NOT NULL GROUP BY ALL""",
-    )
+    groups = fetch(source, "response_minutes_by_cohort")
     estimates = {row[:2]: row for row in approx_response_percentiles(spark, source).collect()}
     assert len(estimates) == len(groups)
     for month, segment, values in groups:

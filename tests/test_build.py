@@ -148,6 +148,9 @@ def test_pages_follow_their_choices_and_display_order(stored):
     amounts = [row.last_touch_amount for row in ranking.orderBy("campaign_rank").collect()]
     assert len(amounts) > 3 and amounts == sorted(amounts, reverse=True)
 
+    compared = pages.model_comparison(stored.attribution_by_campaign).collect()
+    assert len(compared) == 3 * len(amounts) and compared[-1][:2] == (None, "linear")
+
     sizes = pages.cohort_sizes(stored.fct_cohort_progression).collect()
     assert sizes == sorted(sizes)
     assert sum(size for _, size in sizes) == stored.fct_mqls.count()

@@ -81,6 +81,13 @@ def test_loading_an_export_gives_back_every_value(spark, export, tmp_path):
     assert_same_rows(csv_extracts.column_profile(load.read_all()), profile)
 
 
+def test_an_extract_saved_by_a_spreadsheet_loads(spark, tmp_path):
+    content = '\ufeffsegment_raw,segment_canonical\r\n"S, small",SMB\r\n"",Enterprise\r\n'
+    (tmp_path / f"{schemas.SEGMENT_MAP}.csv").write_bytes(content.encode())
+    loaded = csv_extracts.read_csv(spark, str(tmp_path), schemas.SEGMENT_MAP)
+    assert_same_rows(loaded, [("S, small", "SMB"), (None, "Enterprise")])
+
+
 def test_empty_tables_export_as_headers(spark, empty):
     assert {row[2:] for row in raw_extract_export(spark, empty).collect()} == {(0, None, None, 0)}
 

@@ -22,10 +22,10 @@ def large(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
-def beside(result, source: str, key: str, sql: str) -> pd.DataFrame:
-    """A result joined to the rows that `sql` expects, which must be the same ones."""
+def beside(result, source: str, key: str, statement: str) -> pd.DataFrame:
+    """A result joined to the rows of a plain SQL statement, which must have the same keys."""
     with database(source) as connection:
-        expected = connection.sql(plain_sql("wanted", {"wanted": sql})).df()
+        expected = connection.sql(plain_sql(statement)).df()
     found = result.toPandas()
     assert sorted(found[key]) == sorted(expected[key])
     joined = found.merge(expected, on=key)
@@ -43,14 +43,7 @@ def test_the_conversion_model_outranks_the_score_and_is_calibrated(spark, sample
         queries.lead_conversion_model(spark, sample, str(tmp_path)),
         sample,
         "lead_id",
-        """-- uses: fct_leads
-        SELECT
-            lead_id, (opp_at <= created_at + INTERVAL 60 DAYS) IS TRUE AS outcome,
-            if(created_at < '2025-12-01', 'train', if(created_at < '2026-01-31', 'test', 'recent'))
-                AS wanted_split,
-            coalesce(max(new_score) FILTER (changed_at <= created_at + INTERVAL 7 DAYS), 0) AS peak
-        FROM fct_leads LEFT JOIN raw_hs_lead_score_history USING (hs_contact_id)
-        WHERE created_at IS NOT NULL GROUP BY ALL""",
+        "lead_splits",
     )
     assert (leads.converted == leads.outcome).all()
     test = leads[leads.split == "test"]
@@ -60,20 +53,7 @@ def test_the_conversion_model_outranks_the_score_and_is_calibrated(spark, sample
 
 
 def test_the_win_model_beats_the_base_rate(spark, large):
-    scored = beside(
-        queries.deal_win_model(spark, large),
-        large,
-        "opp_id",
-        """-- uses: fct_opportunities
-        SELECT
-            opp_id,
-            CASE
-                WHEN is_closed AND close_date < '2026-01-01' THEN 'train'
-                WHEN is_closed AND close_date IS NOT NULL THEN 'test'
-                ELSE 'unlabelled'
-            END AS wanted_split
-        FROM fct_opportunities""",
-    )
+    scored = beside(queries.deal_win_model(spark, large), large, "opp_id", "deal_outcome_splits")
     train, test = (scored[scored.split == split] for split in ("train", "test"))
 
     def log_loss(probability):
@@ -84,18 +64,7 @@ def test_the_win_model_beats_the_base_rate(spark, large):
 
 def test_amounts_beat_the_segment_median_and_the_stored_model_scores_alike(spark, sample, tmp_path):
     result = queries.deal_amount_imputation(spark, sample, str(tmp_path))
-    scored = beside(
-        result,
-        sample,
-        "opp_id",
-        """-- uses: stg_opportunities, dim_accounts
-        SELECT
-            opp_id, coalesce(segment, 'none') AS segment,
-            if(has_null_amount, 'missing', if(o.created_date >= '2026-01-01', 'test', 'train'))
-                AS wanted_split
-        FROM stg_opportunities o LEFT JOIN dim_accounts USING (account_id)
-        WHERE NOT o.is_test AND currency = 'USD' AND coalesce(opp_amount, 1) > 0""",
-    )
+    scored = beside(result, sample, "opp_id", "deal_amount_splits")
     train, test = (scored[scored.split == split] for split in ("train", "test"))
     baseline = test.segment.map(train.groupby("segment").opp_amount.median())
     model_error, baseline_error = (

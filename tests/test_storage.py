@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from funnelmill import cli
 from funnelmill.operators.frames import literal_rows
 from funnelmill.storage import tables
 from funnelmill.storage.commits import CommitLog
@@ -75,6 +76,11 @@ def test_a_partitioned_table_keeps_its_columns_and_null_partition(spark, tmp_pat
         table.append(part)
     assert_same_rows(table.read(), [("a", 1), (None, 2), ("a", 3)])
 
+    assert cli.main(["compact", str(tmp_path)], spark) == 0
+    assert_same_rows(table.read(), [("a", 1), (None, 2), ("a", 3)])
+    assert all("/key=" in file for file in table.read().inputFiles())
+    assert table.written_since(3).count() == 0
+
 
 def test_two_writers_cannot_take_the_same_version(spark, tmp_path):
     first, second = (CommitLog(spark, str(tmp_path)) for _ in range(2))

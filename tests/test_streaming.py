@@ -1,5 +1,6 @@
 """Streaming jobs equal a plain pass over all rows, though rows come shuffled and the job dies."""
 
+import shutil
 from collections import defaultdict
 from datetime import timedelta
 
@@ -112,6 +113,17 @@ def test_a_late_touch_exactly_one_gap_from_two_sessions_joins_them(spark, tmp_pa
     assert_same_rows(land("10:30", "09:45"), [("09:45", 4), ("11:30:01", 1)])
 
 
+def test_a_job_that_lost_its_progress_reads_all_again_and_counts_each_touch_once(spark, tmp_path):
+    first, moved = tmp_path / "first", tmp_path / "moved"
+    touches = TABLES[schemas.TOUCHES]
+    write_table(tmp_path / schemas.TOUCHES / "1.parquet", schemas.TOUCHES, touches[:500])
+    CampaignDaily(spark, str(first)).catch_up(str(tmp_path))
+    shutil.copytree(first, moved, ignore=shutil.ignore_patterns("progress"))
+    write_table(tmp_path / schemas.TOUCHES / "2.parquet", schemas.TOUCHES, touches[500:])
+    days = CampaignDaily(spark, str(moved)).catch_up(str(tmp_path)).collect()
+    assert sum(day.touches for day in days) == len({row["event_id"] for row in touches})
+
+
 def test_a_crossing_is_the_earliest_whenever_it_arrives(spark, run_with_a_stop):
     expected = []
     logs = grouped(schemas.SCORES, "changed_at", lambda row: row["hs_contact_id"])
