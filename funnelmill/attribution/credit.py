@@ -91,6 +91,7 @@ def credit_coverage(deals: DataFrame, touches: DataFrame) -> DataFrame:
     """Net-new deals and their amount by whether attribution reaches them and, if not, why."""
     first_touches = touches.groupBy(CONTACT).agg(F.min(day_of("event_at_utc")).alias("first_day"))
     net_new = deals.filter("is_net_new").withColumnRenamed("source_hs_contact_id", CONTACT)
+    touched = skew_join(net_new, first_touches, CONTACT, "left", spread_nulls_by="opp_id")
     status = (
         F.when(F.col("first_day") < F.col("created_date"), "attributed")
         .when(F.col(CONTACT).isNull(), "no_contact")
@@ -99,7 +100,7 @@ def credit_coverage(deals: DataFrame, touches: DataFrame) -> DataFrame:
         .otherwise("only_later_touches")
     )
     totals = (
-        with_all_segment(skew_join(net_new, first_touches, CONTACT, "left"))
+        with_all_segment(touched)
         .groupBy("segment", status.alias("status"))
         .agg(F.count("*").alias("opps"), F.sum(money("opp_amount")).alias("amount"))
     )

@@ -151,7 +151,9 @@ def forecast_bookings(
     )
     bookable = _bookable(deals).withColumn("amount", F.col("opp_amount").cast("double"))
     open_deals = _open_deals(bookable, history, snapshots)
-    sourced = skew_join(bookable, dated_leads, "source_hs_contact_id", "left")
+    sourced = skew_join(
+        bookable, dated_leads, "source_hs_contact_id", "left", spread_nulls_by="opp_id"
+    )
     all_deals = sourced.withColumn("snapshot", each_snapshot)
     all_leads = dated_leads.withColumn("snapshot", each_snapshot)
 

@@ -91,7 +91,7 @@ def with_outcome(leads: DataFrame, deals: DataFrame) -> DataFrame:
 def with_win_date(lead_fact: DataFrame, deals: DataFrame) -> DataFrame:
     """Add `won_on`, which the stored lead fact doesn't carry."""
     wins = deals.filter("is_won").selectExpr("opp_id", "close_date AS won_on")
-    return skew_join(lead_fact, wins, "opp_id", "left")
+    return skew_join(lead_fact, wins, "opp_id", "left", spread_nulls_by="lead_id")
 
 
 def judge_response(leads: DataFrame, settings: Settings) -> DataFrame:
@@ -110,7 +110,8 @@ def judge_response(leads: DataFrame, settings: Settings) -> DataFrame:
 def with_response(leads: DataFrame, first_activities: DataFrame, settings: Settings) -> DataFrame:
     """Add each lead's first rep activity, and judge it against the SLA."""
     responses = first_activities.withColumnRenamed("lead_id", "sf_lead_id")
-    return judge_response(skew_join(leads, responses, "sf_lead_id", "left"), settings)
+    answered = skew_join(leads, responses, "sf_lead_id", "left", spread_nulls_by="lead_id")
+    return judge_response(answered, settings)
 
 
 def furthest_stage() -> Column:

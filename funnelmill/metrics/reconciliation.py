@@ -115,7 +115,9 @@ def variant_membership(
     )
     created, net_new = _in_period("created_date", settings), F.col("is_net_new")
     from_marketing = F.col("lead_source").isin(*MARKETING_SOURCES) & F.col("is_scored")
-    others = skew_join(governed_deals(staged_deals), traits, "source_hs_contact_id", "left").select(
+    deals = governed_deals(staged_deals)
+    sourced = skew_join(deals, traits, "source_hs_contact_id", "left", spread_nulls_by="opp_id")
+    others = sourced.select(
         "opp_id",
         "opp_amount",
         (created & from_marketing).alias("marketing"),

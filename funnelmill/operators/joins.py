@@ -12,6 +12,7 @@ def skew_join(
     keys: str | Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    spread_nulls_by: str | None = None,
 ) -> DataFrame:
     """Join on equal `keys`, in the one shape whose hot partitions adaptive execution can split.
 
@@ -26,6 +27,8 @@ def skew_join(
         keys: Columns of both sides; the result has those of `left`.
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
         nulls_match: Whether null keys equal each other. By default they match nothing.
+        spread_nulls_by: For a left join on one key that is often null, a column of `left` whose
+            hash salts those rows, so that they don't form a hot partition in the first place.
     """
     names = [keys] if isinstance(keys, str) else list(keys)
     if not nulls_match:
@@ -34,5 +37,10 @@ def skew_join(
         if how in ("inner", "left_semi"):
             left = left.filter(has_key)
     aliases = {name: f"_right_{name}" for name in names}
-    same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    conditions = [f"`{name}` <=> `{alias}`" for name, alias in aliases.items()]
+    if spread_nulls_by and not nulls_match:
+        ((name, alias),) = aliases.items()
+        salt = f"if(`{name}` IS NULL, hash(`{spread_nulls_by}`), 0)"
+        conditions.append(f"{salt} = int(`{alias}` IS NULL)")
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*aliases.values())

@@ -10,18 +10,18 @@ cuts fall, so results are exact whatever it holds.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelmill.operators.dedupe import group_window
 from funnelmill.operators.joins import skew_join
 from funnelmill.storage.scratch import pin
 
-# Session setting: the number of rows from which a group is sliced.
+# Session setting: smaller groups are never sliced, whatever share of their log they hold.
 HOT_GROUP_ROWS = "spark.funnelmill.hotGroupRows"
 
-_DEFAULT_HOT_GROUP_ROWS = 500_000
-_SAMPLES_PER_HOT_GROUP = 100
+_DEFAULT_HOT_GROUP_ROWS = 100_000
+_SAMPLES_PER_HOT_GROUP = 50
 _SAMPLES_PER_SLICE = 16
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 65_536
@@ -103,6 +103,29 @@ def running_max(column: str) -> Scan:
     )
 
 
+def _task_count(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle can be spread."""
+    planned = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(planned or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_groups(log: DataFrame, key: str, tasks: int) -> dict[object, float]:
+    """The estimated size of each large group that exceeds a task's fair share of `log`."""
+    min_rows = int(log.sparkSession.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
+    fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / min_rows)
+    largest = (
+        log.select(key)
+        .sample(fraction, seed=0)
+        .rollup(key)
+        .agg((F.count("*") / fraction).alias("size"), F.grouping(key).alias("is_total"))
+        .filter(F.col("size") >= min_rows)
+        .orderBy(F.desc("is_total"), F.desc("size"))
+        .limit(min(tasks, _MAX_SLICES) + 1)
+        .collect()
+    )
+    return {group[key]: group.size for group in largest[1:] if group.size > largest[0].size / tasks}
+
+
 class OrderedGroups:
     """The groups of a log under one key, and which of them are too large for one task.
 
@@ -111,23 +134,10 @@ class OrderedGroups:
     """
 
     def __init__(self, log: DataFrame, key: str):
-        conf = log.sparkSession.conf
-        tasks = int(conf.get("spark.sql.shuffle.partitions"))
-        hot_rows = int(conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
-        fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / hot_rows)
+        tasks = _task_count(log.sparkSession)
         self._key = key
         self._slices = min(tasks * _SLICES_PER_TASK, _MAX_SLICES)
-        # A group beyond the limit is smaller than all those before it, hence than a task's share.
-        largest = (
-            log.select(key)
-            .sample(fraction, seed=0)
-            .groupBy(key)
-            .count()
-            .filter(F.col("count") >= hot_rows * fraction)
-            .orderBy(F.desc("count"))
-            .limit(self._slices)
-        )
-        self._hot_sizes = {value: count / fraction for value, count in largest.collect()}
+        self._hot_sizes = _hot_groups(log, key, tasks)
 
     def scan(
         self,

@@ -45,6 +45,7 @@ def slicing_spark(spark) -> SparkSession:
     """A session that treats tiny data as large: it slices groups and broadcasts nothing by size."""
     session = spark.newSession()
     session.conf.set(HOT_GROUP_ROWS, "40")
+    session.conf.set("spark.sql.shuffle.partitions", "10")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

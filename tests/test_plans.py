@@ -6,6 +6,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelmill import Warehouse
 from funnelmill.operators.joins import skew_join
@@ -61,3 +62,14 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark):
         result = joined.groupBy("key").sum("id", "count").groupBy().max()
         result.collect()
         assert ("skew=true" in plan_of(result, "simple")) == is_split
+
+
+def test_rows_without_a_key_are_spread_over_all_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(4000).selectExpr("id", "if(id = 7, id, NULL) AS key")
+    joined = skew_join(rows, rows.toDF("found", "key"), "key", "left", spread_nulls_by="id")
+    parts = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
+    assert max(size for _, size, _ in parts) < 1200
+    assert sum(found for _, _, found in parts) == 1
