@@ -29,7 +29,7 @@ def attribution_by_campaign(spark: SparkSession, source: str) -> DataFrame:
 def attribution_weighted(spark: SparkSession, source: str) -> DataFrame:
     """Campaign credit under position-based and time-decay weights."""
     warehouse = Warehouse(spark, source)
-    return credit.weighted_credit(deal_campaigns(warehouse.deals, warehouse[TOUCHES]))
+    return credit.weighted_credit(deal_campaigns(warehouse.deals, warehouse.journey_touches))
 
 
 def attribution_coverage(spark: SparkSession, source: str) -> DataFrame:

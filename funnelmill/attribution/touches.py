@@ -1,8 +1,9 @@
 """The marketing touches behind each net-new deal.
 
 A deal's journey is all of its contact's touches before the day on which the deal was created. It is
-therefore a prefix of that contact's time line, and deals of one contact and day share it. Both
-jobs here use that to order and count a contact's touches once, however many deals it has.
+therefore a prefix of that contact's time line, and deals of one contact and day share it. The
+jobs here use that to order and count a contact's touches once, however many deals it has. Their
+`relevant` touches are those that `journey_touches` picks from the log.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from funnelmill.functions.dates import day_of, micros_between
 from funnelmill.operators.joins import skew_join
 from funnelmill.operators.ordered import OrderedGroups, position
-from funnelmill.storage.scratch import pin
 
 CONTACT = "hs_contact_id"
 JOURNEY = [CONTACT, "created_date"]
@@ -26,15 +26,15 @@ def attributable_deals(deals: DataFrame) -> DataFrame:
     return net_new.filter(F.col(CONTACT).isNotNull() & F.col("created_date").isNotNull())
 
 
-def _touches_in(journeys: DataFrame, touches: DataFrame) -> DataFrame:
-    """The touches that belong to at least one journey, with their `day`."""
+def journey_touches(deals: DataFrame, touches: DataFrame) -> DataFrame:
+    """The raw touches that belong to at least one journey, with their `day`."""
     last_cutoff = F.max("created_date").cast("timestamp_ntz").alias("_cutoff")
+    cutoffs = attributable_deals(deals).groupBy(CONTACT).agg(last_cutoff)
     return (
-        skew_join(touches, journeys.groupBy(CONTACT).agg(last_cutoff), CONTACT)
+        skew_join(touches, cutoffs, CONTACT)
         .filter("event_at_utc < _cutoff")
-        .select(
-            CONTACT, "event_id", "campaign", "event_at_utc", day_of("event_at_utc").alias("day")
-        )
+        .select(CONTACT, "event_id", "campaign", "event_at_utc")
+        .withColumn("day", day_of("event_at_utc"))
     )
 
 
@@ -42,7 +42,7 @@ def _block_of(rank: str) -> Column:
     return F.expr(f"({rank} - 1) div {_RANKS_PER_BLOCK}")
 
 
-def ranked_touches(deals: DataFrame, touches: DataFrame) -> DataFrame:
+def ranked_touches(deals: DataFrame, relevant: DataFrame) -> DataFrame:
     """One row per net-new deal and touch in its journey, with the touch's rank and their count.
 
     There is no look-back limit, and a touch that the source repeats counts each time. Deals meet
@@ -50,7 +50,6 @@ def ranked_touches(deals: DataFrame, touches: DataFrame) -> DataFrame:
     """
     sourced = attributable_deals(deals)
     journeys = sourced.select(*JOURNEY).distinct()
-    relevant = pin(_touches_in(journeys, touches))
     ranked = (
         OrderedGroups(relevant, CONTACT)
         .scan(relevant.drop("day"), ["event_at_utc", "event_id"], {"touch_rank": position()})
@@ -83,7 +82,7 @@ def ranked_touches(deals: DataFrame, touches: DataFrame) -> DataFrame:
     )
 
 
-def deal_campaigns(deals: DataFrame, touches: DataFrame, half_life_days: float = 7) -> DataFrame:
+def deal_campaigns(deals: DataFrame, relevant: DataFrame, half_life_days: float = 7) -> DataFrame:
     """One row per net-new deal and campaign in its journey, with all that a credit rule needs.
 
     Touches are first reduced to one row per contact, campaign and day, so the work for a contact
@@ -100,8 +99,7 @@ def deal_campaigns(deals: DataFrame, touches: DataFrame, half_life_days: float =
     midnight = F.col("day").cast("timestamp_ntz")
     time_of_day = micros_between(midnight, F.col("event_at_utc")) / _MICROS_PER_DAY
     daily = (
-        _touches_in(journeys, touches)
-        .groupBy(CONTACT, "campaign", "day")
+        relevant.groupBy(CONTACT, "campaign", "day")
         .agg(
             F.count("*").alias("touches"),
             F.min(place).alias("first"),

@@ -76,6 +76,7 @@ def _solve_by_walking(moves: DataFrame, start: str, goal: str, tolerance: float)
     ).distinct()
     while True:
         for _ in range(_STEPS_PER_PASS):
+            # One copy of each row moves its mass on; the other stays to keep the visits so far.
             both = walks.withColumn("is_under_way", F.explode(F.lit([True, False])))
             moved = F.when(is_under_way, mass * F.col("share")).otherwise(0.0)
             walks = (
@@ -117,7 +118,8 @@ def removal_effects(
     so all states are settled by one solution of the chain. Every walk must be able to end. A chain
     within the size limits is inverted as a dense matrix; a larger one is walked with joins.
     """
-    counted = pin(moves)
+    # Staying in a state changes nothing about where a walk ends; it only makes the walk longer.
+    counted = pin(moves.filter("source != target"))
     totals = counted.groupBy("source").agg(F.sum("count").alias("total"))
     shares = skew_join(counted, totals, "source").selectExpr(
         "source", "target", "count / total AS share"

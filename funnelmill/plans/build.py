@@ -36,6 +36,9 @@ _WAVES = (
 # Deduplicating these takes a shuffle each, and several marts and checks read them.
 _SHARED_STEPS = ("stg_opportunities", "stg_contacts")
 
+# Both need the same small part of the touch log, by far the largest table.
+_TOUCH_MARTS = {"attribution_touches", "fct_attribution"}
+
 # Reports read these facts a few months at a time.
 _PARTITIONS = {"fct_opportunities": ["created_month"], "fct_mqls": ["cohort_month"]}
 
@@ -105,6 +108,8 @@ def build_marts(
 
     for wave in _WAVES:
         missing = [mart for mart in wave if mart in tables and mart not in complete]
+        if _TOUCH_MARTS <= set(missing):
+            warehouse = warehouse.pinned("journey_touches")
         warehouse = warehouse.using(run_each(spark, store, missing))
     return Build(warehouse, {mart: "reused" if mart in complete else "built" for mart in tables})
 

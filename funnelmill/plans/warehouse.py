@@ -103,8 +103,9 @@ def relation(define: Callable[["Warehouse"], DataFrame]) -> property:
 class Warehouse:
     """The relations over the raw tables in `source`, as attributes or by name.
 
-    Each is one Spark plan down to the raw files. Pass `stored` copies, or use `pinned`, to cut
-    the plans of everything downstream at a relation that is used more than once.
+    Each is a Spark plan down to the raw files; those that order a log look for its hot keys when
+    they are first used. Pass `stored` copies, or use `pinned`, to cut the plans of everything
+    downstream at a relation that is used more than once.
     """
 
     def __init__(
@@ -349,13 +350,18 @@ class Warehouse:
 
     # Attribution
 
+    @relation
+    def journey_touches(self) -> DataFrame:
+        return touches.journey_touches(self.deals, self[schemas.TOUCHES])
+
     @relation
     def attribution_touches(self) -> DataFrame:
-        return touches.ranked_touches(self.segmented_deals, self[schemas.TOUCHES])
+        relevant = self.pinned("journey_touches").journey_touches
+        return touches.ranked_touches(self.segmented_deals, relevant)
 
     @relation
     def fct_attribution(self) -> DataFrame:
-        campaigns = touches.deal_campaigns(self.segmented_deals, self[schemas.TOUCHES])
+        campaigns = touches.deal_campaigns(self.segmented_deals, self.journey_touches)
         return credit.attribution_fact(campaigns)
 
     @relation

@@ -15,7 +15,6 @@ from funnelmill.plans.warehouse import Warehouse
 from funnelmill.quality import suite
 from funnelmill.quality.checks import Check
 from funnelmill.quality.gate import run_checks
-from funnelmill.sources.schemas import TOUCHES
 from funnelmill.storage.scratch import scratch_path
 
 
@@ -72,7 +71,7 @@ def check_business_rules(
 def check_credit_conserved(spark: SparkSession, source: str) -> DataFrame:
     """Per deal and model, whether attribution handed out exactly the deal's amount."""
     warehouse = Warehouse(spark, source)
-    credited = governed_credit(deal_campaigns(warehouse.deals, warehouse[TOUCHES]))
+    credited = governed_credit(deal_campaigns(warehouse.deals, warehouse.journey_touches))
     return decimals_to_doubles(credit_balance(credited, warehouse.deals))
 
 
