@@ -41,10 +41,6 @@ class CurrentDeals:
         self.table.upsert(newer, batch)
 
 
-def _with_identity(deals: DataFrame, identities: DataFrame) -> DataFrame:
-    return skew_join(deals, identities, DEAL_IDENTITY, "left_semi", nulls_match=True)
-
-
 class OpportunityFact:
     """The stored opportunity fact, kept equal to one built afresh from the current deals."""
 
@@ -65,19 +61,22 @@ class OpportunityFact:
         backlog = Backlog(deals.table, self.table)
         if not backlog:
             return
-        now = deals.table.read()
         if not self.table.exists():
-            self.table.replace(fact_of(now), backlog.batch)
+            self.table.replace(fact_of(deals.table.read()), backlog.batch)
             return
 
         changed = backlog.rows()
         replaced = deals.table.lookup(changed, backlog.since)
-        identities = pin(changed.unionByName(replaced).select(*DEAL_IDENTITY).distinct())
+        groups = pin(changed.unionByName(replaced).select(*DEAL_IDENTITY).distinct())
+
+        def affected(rows: DataFrame) -> DataFrame:
+            return skew_join(rows, groups, DEAL_IDENTITY, "left_semi", nulls_match=True)
+
         # Only the lowest id of a group can have been in the fact, however many duplicates it has.
         former_survivors = (
-            _with_identity(deals.table.read(backlog.since), identities)
+            deals.table.read(backlog.since, narrow=affected)
             .groupBy(*DEAL_IDENTITY)
             .agg(F.min("opp_id").alias("opp_id"))
         )
-        fresh = fact_of(_with_identity(now, identities))
+        fresh = fact_of(deals.table.read(narrow=affected))
         self.table.upsert(fresh, backlog.batch, retire=former_survivors)

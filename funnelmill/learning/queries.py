@@ -20,11 +20,9 @@ def lead_conversion_model(
 ) -> DataFrame:
     """Each lead's chance of becoming an opportunity in 60 days, learned from first weeks."""
     warehouse, model = Warehouse(spark, source), _model(spark, destination)
-    touches, anchor = warehouse[TOUCHES], warehouse.settings.anchor
+    touches, scores, anchor = warehouse[TOUCHES], warehouse[SCORES], warehouse.settings.anchor
     recipe = leads.choose_recipe(touches, warehouse.settings)
-    weeks = pin(
-        leads.first_weeks(warehouse.lead_stages, touches, warehouse[SCORES], recipe, anchor)
-    )
+    weeks = pin(leads.first_weeks(warehouse.lead_stages, touches, scores, recipe, anchor))
     leads.train_conversion(model, weeks, recipe)
     return leads.score_conversion(model, weeks)
 
@@ -43,10 +41,8 @@ def deal_amount_imputation(
 ) -> DataFrame:
     """Estimated amounts, above all for the deals that lack one and so drop out of every KPI."""
     warehouse, model = Warehouse(spark, source), _model(spark, destination)
-    anchor = warehouse.settings.anchor
-    examples = pin(
-        deals.amount_examples(warehouse.stg_opportunities, warehouse.dim_accounts, anchor)
-    )
+    staged, anchor = warehouse.stg_opportunities, warehouse.settings.anchor
+    examples = pin(deals.amount_examples(staged, warehouse.dim_accounts, anchor))
     model.train(examples.filter("split = 'train'"), deals.AMOUNT_MODEL)
     return deals.score_amounts(model, examples)
 

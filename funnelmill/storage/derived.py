@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from funnelmill.operators.joins import skew_join
+from funnelmill.storage.scratch import pin
 from funnelmill.storage.tables import Batch, Table
 
 _FEED = "upstream"
@@ -39,5 +40,5 @@ def recompute_keys(log: Table, derived: Table, derive: Callable[[DataFrame], Dat
         derived.replace(derive(log.read()), backlog.batch)
         return
     affected = backlog.rows().select(*derived.key).distinct()
-    their_rows = skew_join(log.read(), affected, derived.key, "left_semi")
+    their_rows = pin(skew_join(log.read(), affected, derived.key, "left_semi"))
     derived.upsert(derive(their_rows), backlog.batch, retire=affected)

@@ -23,9 +23,7 @@ class FeedFreshness(FeedJob):
 
     def prepare(self, feeds: dict[str, DataFrame]) -> DataFrame:
         return stack(
-            feed.select(
-                F.lit(name).alias("source_name"), F.col("_synced_at").alias("last_synced_at")
-            )
+            feed.selectExpr(f"'{name}' AS source_name", "_synced_at AS last_synced_at")
             for name, feed in feeds.items()
         )
 
@@ -43,10 +41,8 @@ class FeedFreshness(FeedJob):
                 F.max("last_synced_at").alias("last_synced_at"),
             )
         )
-        judged = judge_freshness(totals, self._settings)
-        self._statuses.replace(
-            judged.select(*totals.columns, "age_hours", "freshness_status"), batch
-        )
+        columns = (*totals.columns, "age_hours", "freshness_status")
+        self._statuses.replace(judge_freshness(totals, self._settings).select(*columns), batch)
 
     def result(self) -> DataFrame:
         return self._statuses.read()
