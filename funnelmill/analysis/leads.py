@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from funnelmill.functions.dates import micros_between, moment, month_label, month_of, month_start
 from funnelmill.marts.lifecycle import MILESTONES
 from funnelmill.operators.frames import literal_rows, stack, with_all_segment
-from funnelmill.operators.joins import skew_join
+from funnelmill.operators.hot_keys import HotKeys
 from funnelmill.operators.percentiles import banded_median
 from funnelmill.settings import Settings
 from funnelmill.storage.scratch import pin
@@ -120,12 +120,13 @@ def strict_funnel(mqls: DataFrame, lifecycle: DataFrame) -> DataFrame:
     """Leads that passed each stage after the one before, and the median hours of that step."""
     stages = [milestone.stage for milestone in MILESTONES]
     entries = lifecycle.withColumnRenamed("hs_contact_id", "lead_id")
+    busy_leads = HotKeys(entries, "lead_id")
     passed = pin(mqls.selectExpr("lead_id", "segment", "mql_at AS since", "mql_at AS passed_at"))
     steps = [passed.withColumn("stage_order", F.lit(1))]
     for number, stage in enumerate(stages[1:], start=2):
         waiting = passed.selectExpr("lead_id", "segment", "passed_at AS since")
         passed = (
-            skew_join(entries.filter(F.col("lifecycle_stage") == stage), waiting, "lead_id")
+            busy_leads.join(entries.filter(F.col("lifecycle_stage") == stage), waiting)
             .filter("entered_at >= since")
             .groupBy("lead_id", "segment", "since")
             .agg(F.min("entered_at").alias("passed_at"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.text import is_filled, or_false
 from funnelmill.operators.frames import stack
-from funnelmill.operators.joins import skew_join
+from funnelmill.operators.hot_keys import salted_join
 from funnelmill.operators.ordered import OrderedGroups, latest, position, running_max
 from funnelmill.storage.scratch import pin
 
@@ -34,7 +34,7 @@ def contact_timelines(
     An activity belongs to a CRM lead, so it appears for every contact that is linked to that lead.
     """
     links = crosswalk.selectExpr("sf_lead_id AS lead_id", _CONTACT)
-    linked = skew_join(activities_utc, links, "lead_id")
+    linked = salted_join(activities_utc, links, "lead_id")
     activities = pin(linked.select(_CONTACT, "activity_id", "activity_at_utc", "activity_type"))
     events = stack(
         [

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import day_of, micros_between
+from funnelmill.operators.hot_keys import salted_join
 from funnelmill.operators.joins import skew_join
 from funnelmill.operators.ordered import OrderedGroups, position
 
 CONTACT = "hs_contact_id"
 JOURNEY = [CONTACT, "created_date"]
 
+_TOUCH = ("event_id", "campaign", "event_at_utc")
 _RANKS_PER_BLOCK = 16_384
 _MICROS_PER_DAY = 86_400 * 10**6
 
@@ -31,9 +33,9 @@ def journey_touches(deals: DataFrame, touches: DataFrame) -> DataFrame:
     last_cutoff = F.max("created_date").cast("timestamp_ntz").alias("_cutoff")
     cutoffs = attributable_deals(deals).groupBy(CONTACT).agg(last_cutoff)
     return (
-        skew_join(touches, cutoffs, CONTACT)
+        salted_join(touches.select(CONTACT, *_TOUCH), cutoffs, CONTACT)
         .filter("event_at_utc < _cutoff")
-        .select(CONTACT, "event_id", "campaign", "event_at_utc")
+        .drop("_cutoff")
         .withColumn("day", day_of("event_at_utc"))
     )
 
@@ -69,16 +71,7 @@ def ranked_touches(deals: DataFrame, relevant: DataFrame) -> DataFrame:
     return (
         skew_join(ranked, deal_blocks, [CONTACT, "_block"])
         .filter("touch_rank <= touch_count")
-        .select(
-            "opp_id",
-            "segment",
-            "opp_amount",
-            "event_id",
-            "campaign",
-            "event_at_utc",
-            "touch_rank",
-            "touch_count",
-        )
+        .select("opp_id", "segment", "opp_amount", *_TOUCH, "touch_rank", "touch_count")
     )
 
 

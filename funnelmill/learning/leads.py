@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelmill.functions.dates import moment, month_start
 from funnelmill.functions.text import or_false
 from funnelmill.learning.store import ModelSpec, StoredModel
-from funnelmill.operators.joins import skew_join
+from funnelmill.operators.hot_keys import salted_join
 from funnelmill.settings import Settings
 from funnelmill.storage.scratch import pin
 
@@ -78,7 +78,8 @@ def first_weeks(
     )
 
     def early(log: DataFrame, time: str, *columns: str) -> GroupedData:
-        dated = skew_join(log, labelled.select("hs_contact_id", "cutoff"), "hs_contact_id")
+        cutoffs = labelled.select("hs_contact_id", "cutoff")
+        dated = salted_join(log.select("hs_contact_id", time, *columns), cutoffs, "hs_contact_id")
         observed = dated.filter(F.col(time) <= F.col("cutoff")).select("hs_contact_id", *columns)
         return observed.distinct().groupBy("hs_contact_id")
 

@@ -10,21 +10,15 @@ cuts fall, so results are exact whatever it holds.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelmill.operators.dedupe import group_window
+from funnelmill.operators.hot_keys import HotKeys
 from funnelmill.operators.joins import skew_join
 from funnelmill.storage.scratch import pin
 
-# Session setting: smaller groups are never sliced, whatever share of their log they hold.
-HOT_GROUP_ROWS = "spark.funnelmill.hotGroupRows"
-
-_DEFAULT_HOT_GROUP_ROWS = 100_000
-_SAMPLES_PER_HOT_GROUP = 50
 _SAMPLES_PER_SLICE = 16
-_SLICES_PER_TASK = 4
-_MAX_SLICES = 65_536
 
 _PLACE, _SLICE, _COPY, _CUTS = "_place", "_slice", "_copy", "_cuts"
 
@@ -103,29 +97,6 @@ def running_max(column: str) -> Scan:
     )
 
 
-def _task_count(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle can be spread."""
-    planned = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(planned or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _hot_groups(log: DataFrame, key: str, tasks: int) -> dict[object, float]:
-    """The estimated size of each large group that exceeds a task's fair share of `log`."""
-    min_rows = int(log.sparkSession.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / min_rows)
-    largest = (
-        log.select(key)
-        .sample(fraction, seed=0)
-        .rollup(key)
-        .agg((F.count("*") / fraction).alias("size"), F.grouping(key).alias("is_total"))
-        .filter(F.col("size") >= min_rows)
-        .orderBy(F.desc("is_total"), F.desc("size"))
-        .limit(min(tasks, _MAX_SLICES) + 1)
-        .collect()
-    )
-    return {group[key]: group.size for group in largest[1:] if group.size > largest[0].size / tasks}
-
-
 class OrderedGroups:
     """The groups of a log under one key, and which of them are too large for one task.
 
@@ -134,10 +105,8 @@ class OrderedGroups:
     """
 
     def __init__(self, log: DataFrame, key: str):
-        tasks = _task_count(log.sparkSession)
         self._key = key
-        self._slices = min(tasks * _SLICES_PER_TASK, _MAX_SLICES)
-        self._hot_sizes = _hot_groups(log, key, tasks)
+        self._hot = HotKeys(log, key)
 
     def scan(
         self,
@@ -154,13 +123,9 @@ class OrderedGroups:
             scans: The new columns by name.
             distinct: Whether the copies of a row count once. Only copies may then tie in `order`.
         """
-        if not self._hot_sizes:
+        if not self._hot.sizes:
             return self._scan_whole(rows, order, scans, distinct)
-        named = [value for value in self._hot_sizes if value is not None]
-        key = F.col(self._key)
-        is_hot = key.isNotNull() & key.isin(named)
-        if None in self._hot_sizes:
-            is_hot |= key.isNull()
+        is_hot = self._hot.is_hot()
         hot = rows.filter(is_hot).distinct() if distinct else rows.filter(is_hot)
         ordinary = self._scan_whole(rows.filter(~is_hot), order, scans, distinct)
         return ordinary.unionByName(self._scan_sliced(hot, order, scans))
@@ -196,7 +161,7 @@ class OrderedGroups:
 
         one_slice = Window.partitionBy(_SLICE, self._key).orderBy(*order, _COPY)
         local = sliced.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
-        # One row per slice, and there are at most 2 * _MAX_SLICES of those.
+        # One row per slice, and there are at most 2 * MAX_PARTS of those.
         joined = skew_join(local, F.broadcast(carried), [self._key, _SLICE], nulls_match=True)
         return joined.select(
             *rows.columns,
@@ -211,15 +176,15 @@ class OrderedGroups:
         cuts = F.broadcast(self._cut_points(placed))
         sliced = skew_join(placed, cuts, self._key, "left", nulls_match=True)
         sliced = sliced.withColumn(_SLICE, F.lit(0))
-        for bit in reversed(range(self._slices.bit_length())):
+        for bit in reversed(range(self._hot.parts.bit_length())):
             further = F.col(_SLICE) + 2**bit
             is_past = F.get(_CUTS, further - 1) <= F.col(_PLACE)
             sliced = sliced.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
         return sliced.drop(_CUTS)
 
     def _cut_points(self, placed: DataFrame) -> DataFrame:
-        """Per hot group, the sorted places at which a slice starts; at most `_slices` in all."""
-        fraction = min(1.0, self._slices * _SAMPLES_PER_SLICE / sum(self._hot_sizes.values()))
+        """Per hot group, the sorted places at which a slice starts; at most `MAX_PARTS` in all."""
+        fraction = min(1.0, self._hot.parts * _SAMPLES_PER_SLICE / sum(self._hot.sizes.values()))
         rank = F.row_number().over(Window.partitionBy(self._key).orderBy(_PLACE))
         return pin(
             placed.select(self._key, _PLACE)
@@ -227,7 +192,7 @@ class OrderedGroups:
             .withColumn("_rank", rank)
             .filter(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
             .orderBy(F.xxhash64(_PLACE))
-            .limit(self._slices)
+            .limit(self._hot.parts)
             .groupBy(self._key)
             .agg(F.sort_array(F.collect_list(_PLACE)).alias(_CUTS))
         )

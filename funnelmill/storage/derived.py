@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from funnelmill.operators.joins import skew_join
+from funnelmill.operators.hot_keys import salted_join
 from funnelmill.storage.scratch import pin
 from funnelmill.storage.tables import Batch, Table
 
@@ -39,6 +39,7 @@ def recompute_keys(log: Table, derived: Table, derive: Callable[[DataFrame], Dat
     if not derived.exists():
         derived.replace(derive(log.read()), backlog.batch)
         return
-    affected = backlog.rows().select(*derived.key).distinct()
-    their_rows = pin(skew_join(log.read(), affected, derived.key, "left_semi"))
+    (key,) = derived.key
+    affected = backlog.rows().select(key).distinct()
+    their_rows = pin(salted_join(log.read(), affected, key))
     derived.upsert(derive(their_rows), backlog.batch, retire=affected)

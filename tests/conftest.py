@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from funnelmill import Warehouse
-from funnelmill.operators.ordered import HOT_GROUP_ROWS
+from funnelmill.operators.hot_keys import HOT_GROUP_ROWS
 from funnelmill.session import start_session
 from funnelmill.storage.scratch import CHECKPOINT_DIR
 from tests.deliveries import hostile_tables, write_delivery

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill import Warehouse
+from funnelmill.operators.hot_keys import HOT_GROUP_ROWS, salted_join
 from funnelmill.operators.joins import skew_join
 from funnelmill.plans.warehouse import MARTS
 
@@ -73,3 +74,17 @@ def test_rows_without_a_key_are_spread_over_all_partitions(spark):
     parts = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
     assert max(size for _, size, _ in parts) < 1200
     assert sum(found for _, _, found in parts) == 1
+
+
+def test_the_copies_of_one_row_are_salted_without_any_help_from_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set(HOT_GROUP_ROWS, "1000")
+    log = session.range(0, 30_000, numPartitions=40).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    table = session.range(30_000).selectExpr("id AS key", "id + 1 AS value")
+    joined = salted_join(log, table, "key")
+    parts = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("value")).collect()
+    assert max(size for _, size, _ in parts) < 30_000 / 5
+    assert sum(total for _, _, total in parts) == 30_000 + sum(range(1, 30_000, 2))
