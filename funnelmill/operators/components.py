@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.operators.frames import literal_rows
 from funnelmill.operators.joins import skew_join
-from funnelmill.storage.scratch import pin
+from funnelmill.storage.scratch import pin, pinning_steps
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -18,6 +18,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return neighbours.groupBy("node").agg(F.min(F.least(own, other))["id"].alias("leader"))
 
 
+def _hubs(edges: DataFrame) -> DataFrame:
+    """For each node, the first of the nodes that it points to, or else itself."""
+    pointing = edges.selectExpr("a AS node", "b").union(edges.selectExpr("b", "NULL"))
+    return pointing.groupBy("node").agg(F.coalesce(F.min("b"), "node").alias("leader"))
+
+
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that are left between different leaders."""
     for end in ("a", "b"):
@@ -42,21 +48,31 @@ def _finish(edges: DataFrame) -> DataFrame:
     return literal_rows(edges.sparkSession, [(node, root(node)) for node in parents], schema)
 
 
-def connected_components(edges: DataFrame, finish_below: int = 20_000) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish_below: int = 20_000, stars: bool = False
+) -> DataFrame:
     """For each `node` of the undirected edges (`a`, `b`), a `component` label that is one of them.
 
     Each pass merges every node into a neighbour, which shrinks any graph by a constant factor. So
     a chain of any length takes logarithmically many passes, on ever smaller tables, and a hub's
-    edges are only ever combined by partial aggregation. Once fewer than `finish_below` edges are
-    left, further passes would be all overhead, and those edges are settled in memory.
+    edges are only ever combined by partial aggregation.
+
+    Args:
+        edges: The graph.
+        finish_below: Once fewer edges are left, further passes would be all overhead, and those
+            edges are settled in memory. With 0, no edge ever leaves the executors.
+        stars: Whether the edges mostly point from a leaf `a` to a hub `b`. The first pass then
+            follows them, which saves passes and changes no component.
     """
-    remaining = pin(edges.select("a", "b"))
     merges: list[DataFrame] = []
-    while not merges or remaining.count() >= max(finish_below, 1):
-        merges.append(pin(_leaders(remaining, seed=len(merges))))
-        remaining = pin(_contract(remaining, merges[-1]))
+    with pinning_steps() as step:
+        remaining = step(edges.select("a", "b"))
+        while not merges or remaining.count() >= max(finish_below, 1):
+            follows = stars and not merges
+            merges.append(pin(_hubs(remaining) if follows else _leaders(remaining, len(merges))))
+            remaining = step(_contract(remaining, merges[-1]))
+        labels = _finish(remaining) if finish_below else merges.pop()
 
-    labels = _finish(remaining)
     for earlier in reversed(merges):
         later = labels.selectExpr("node AS leader", "leader AS final")
         labels = skew_join(earlier, later, "leader", "left").select(

@@ -18,6 +18,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme spelt out, for clients that don't know Spark's default one."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._system.exists(self._at(name))

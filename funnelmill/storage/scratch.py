@@ -3,8 +3,8 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +59,15 @@ def pinned_briefly(frame: DataFrame) -> Iterator[DataFrame]:
     """Like `pin`, but the copy is removed after the block, as a job that never ends requires."""
     with Folder(frame.sparkSession, _workspace(frame.sparkSession)).borrowed("pinned") as path:
         yield _written(frame, f"{path}/rows")
+
+
+@contextmanager
+def pinning_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `pin` for loops: each copy is removed once the next is written, or after the block."""
+    with ExitStack() as held:
+
+        def step(frame: DataFrame) -> DataFrame:
+            with held.pop_all():
+                return held.enter_context(pinned_briefly(frame))
+
+        yield step
