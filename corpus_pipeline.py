@@ -29,7 +29,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials, and count `n_chars` again. Every row stays, and a null text stays null."""
+    """Redact credentials, and count `n_chars` again. Every row stays; a null text stays null."""
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
