@@ -110,7 +110,7 @@ def _hash_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _linked(events: DataFrame) -> DataFrame:
-    """Calls and results with the `anchor` by which they sort, and with the faults of their links."""
+    """Calls and results with the `anchor` by which they sort, and the faults of their links."""
     is_call, is_result = F.col("kind") == CALL, F.col("kind") == RESULT
     identifiers = (
         events.filter("call_id IS NOT NULL")
