@@ -1,18 +1,16 @@
 """Absorbing Markov chains, estimated from counted moves (`source`, `target`, `count`)."""
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.operators.frames import literal_rows, stack
 from funnelmill.operators.joins import skew_join
+from funnelmill.operators.matrices import BlockMatrix
 from funnelmill.storage.scratch import pin
 
-_MAX_DENSE_MOVES = 250_000
-_STEPS_PER_PASS = 8
-
 
 def goal_probabilities(
     moves: DataFrame, keys: Sequence[str], transient: int, states: int, goal: int
@@ -48,95 +46,51 @@ def goal_probabilities(
     return rows.select(*keys, "source", "moves", F.col("flow")[goal].alias("probability"))
 
 
-def _solve_directly(moves: Sequence[Row], states: Sequence[str], start: str, goal: str) -> list:
-    """The rows that `_solve_by_walking` gives, from the chain's fundamental matrix."""
-    index = {state: number for number, state in enumerate(states)}
-    between, into_goal = np.zeros((len(states), len(states))), np.zeros(len(states))
-    for move in moves:
-        if move.target == goal:
-            into_goal[index[move.source]] = move.share
-        elif move.target in index:
-            between[index[move.source], index[move.target]] = move.share
-    visits = np.linalg.inv(np.eye(len(states)) - between)
-    success = visits @ into_goal
-    origin = index.get(start)
-    return [
-        (state, success[origin], visits[origin, number], visits[number, number], success[number])
-        for state, number in index.items()
-        if state != start
-    ]
-
-
-def _solve_by_walking(moves: DataFrame, start: str, goal: str, tolerance: float) -> DataFrame:
-    """Follow a walk from every state, until no more than `tolerance` of any is still under way."""
-    mass, is_under_way = F.col("mass"), F.col("is_under_way")
-    steps = moves.selectExpr("source AS state", "target", "share", "true AS is_under_way")
-    walks = moves.selectExpr(
-        "source AS origin", "source AS state", "1D AS mass", "1D AS visits"
-    ).distinct()
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            # One copy of each row moves its mass on; the other stays to keep the visits so far.
-            both = walks.withColumn("is_under_way", F.explode(F.lit([True, False])))
-            moved = F.when(is_under_way, mass * F.col("share")).otherwise(0.0)
-            walks = (
-                skew_join(both, steps, ["state", "is_under_way"], "left")
-                .groupBy("origin", F.coalesce("target", "state").alias("state"))
-                .agg(
-                    F.sum(moved).alias("mass"),
-                    F.sum(F.when(is_under_way, moved).otherwise(F.col("visits"))).alias("visits"),
-                )
-            )
-        walks = pin(walks)
-        unfinished = walks.groupBy("origin").agg(F.sum(mass).alias("mass"))
-        if unfinished.filter(mass > tolerance).isEmpty():
-            break
-
-    origin, state = F.col("origin"), F.col("state")
-    base = walks.filter((origin == start) & (state == goal)).agg(F.sum("visits")).first()[0]
-    parts = [
-        walks.filter(origin == start).selectExpr("state", "visits AS from_start"),
-        walks.filter(origin == state).selectExpr("state", "visits AS from_itself"),
-        walks.filter(state == goal).selectExpr("origin AS state", "visits AS success"),
-    ]
-    return (
-        stack(parts)
-        .groupBy("state")
-        .agg(*(F.sum(name).alias(name) for name in ("from_start", "from_itself", "success")))
-        .filter(F.col("from_itself").isNotNull() & (state != start))
-        .fillna(0.0)
-        .withColumn("base_probability", F.lit(base or 0.0))
-    )
+def _indexed_states(moves: DataFrame, ends: Sequence[str], block_states: int) -> DataFrame:
+    """Every `state` with its `index` in a block matrix, and the `total` of the moves from it."""
+    named = literal_rows(moves.sparkSession, [(state,) for state in ends], "state string")
+    mentions = [moves.selectExpr("source AS state", "count"), moves.selectExpr("target AS state")]
+    states = pin(stack([*mentions, named]).groupBy("state").agg(F.sum("count").alias("total")))
+    block = F.pmod(F.hash("state"), F.lit(math.ceil(states.count() / block_states)))
+    offset = F.row_number().over(Window.partitionBy(block).orderBy("state")) - 1
+    return pin(states.withColumn("index", F.struct(block.alias("block"), offset.alias("offset"))))
 
 
-def removal_effects(
-    moves: DataFrame, start: str, goal: str, max_dense_states: int = 3000, tolerance: float = 1e-12
-) -> DataFrame:
+def removal_effects(moves: DataFrame, start: str, goal: str, block_states: int = 768) -> DataFrame:
     """Per `state`: the `base_probability` of reaching `goal`, and the `effect` of removing it.
 
     The effect is the chance of passing through the state times the chance of success from there,
-    so all states are settled by one solution of the chain. Every walk must be able to end. A chain
-    within the size limits is inverted as a dense matrix; a larger one is walked with joins.
+    so all states are settled by the expected visits between states. Those are the inverse of the
+    identity less the transition matrix, which is found exactly, in blocks of about `block_states`.
+    The job fails if some walks can never end.
     """
     # Staying in a state changes nothing about where a walk ends; it only makes the walk longer.
     counted = pin(moves.filter("source != target"))
-    totals = counted.groupBy("source").agg(F.sum("count").alias("total"))
-    shares = skew_join(counted, totals, "source").selectExpr(
-        "source", "target", "count / total AS share"
-    )
-    known = shares.limit(_MAX_DENSE_MOVES + 1).collect()
-    states = sorted({move.source for move in known})
-    if len(known) <= _MAX_DENSE_MOVES and len(states) <= max_dense_states:
-        solved = literal_rows(
-            moves.sparkSession,
-            _solve_directly(known, states, start, goal),
-            "state string, base_probability double, from_start double, from_itself double, "
-            "success double",
-        )
-    else:
-        solved = _solve_by_walking(pin(shares), start, goal, tolerance)
-    return solved.selectExpr(
-        "state",
-        "base_probability",
-        "least(greatest(from_start / from_itself * success, 0), base_probability) AS effect",
+    states = _indexed_states(counted, [start, goal], block_states)
+    state = F.col("state")
+    count, width, origin, end = states.agg(
+        F.max("index.block") + 1,
+        F.max("index.offset") + 1,
+        *(F.max(F.when(state == name, F.col("index"))) for name in (start, goal)),
+    ).first()
+
+    sources = states.selectExpr("state AS source", "index AS row", "total")
+    targets = states.selectExpr("state AS target", "index AS column")
+    placed = skew_join(skew_join(counted, sources, "source"), targets, "target")
+    shares = placed.withColumn("value", F.col("count") / F.col("total"))
+    visits = BlockMatrix.identity_minus(shares, count, width).inverse()
+
+    lines = {
+        "from_start": visits.row(origin),
+        "from_itself": visits.diagonal(),
+        "success": visits.column(end),
+    }
+    solved = pin(
+        stack([states, *(line.withColumnRenamed("value", name) for name, line in lines.items())])
+        .groupBy("index")
+        .agg(*(F.max(name).alias(name) for name in ("state", "total", *lines)))
     )
+    base = F.lit(solved.filter(state == start).first().success)
+    effect = F.least(F.greatest(F.expr("from_start / from_itself * success"), F.lit(0.0)), base)
+    passed = solved.filter(F.col("total").isNotNull() & (state != start))
+    return passed.select("state", base.alias("base_probability"), effect.alias("effect"))

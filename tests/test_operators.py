@@ -95,15 +95,16 @@ def test_banded_median_is_exact_wherever_the_middle_falls(spark):
     )
 
 
+@pytest.mark.parametrize("stars", [False, True])
 @pytest.mark.parametrize("finish_below", [0, 1000])
-def test_components_follow_long_chains_and_large_stars(spark, finish_below):
+def test_components_follow_long_chains_and_large_stars(spark, finish_below, stars):
     names = [f"n{n}" for n in range(400)]
     random.Random(7).shuffle(names)
     chain, star, pair = names[:150], names[150:397], names[397:399]
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
     found = defaultdict(set)
     graph = literal_rows(spark, edges, "a string, b string")
-    for row in connected_components(graph, finish_below).collect():
+    for row in connected_components(graph, finish_below, stars).collect():
         found[row.component].add(row.node)
     assert sorted(found.values(), key=len) == [set(pair), set(chain), set(star)]
 
@@ -153,8 +154,8 @@ def test_goal_probabilities_handle_backward_moves_dead_ends_and_closed_loops(spa
         assert row.probability == pytest.approx(reach_probability(chains[row.chain], row.source, 5))
 
 
-@pytest.mark.parametrize("max_dense_states", [100, 0])
-def test_removal_effects_equal_solving_the_chain_without_each_state(spark, max_dense_states):
+@pytest.mark.parametrize("block_states", [2, 768])
+def test_removal_effects_equal_walks_without_each_state(spark, block_states):
     draw = np.random.default_rng(17)
     counts = {(a, b): int(draw.integers(1, 4)) for a in "sabc" for b in "abc"}
     counts |= {("a", "won"): 30, ("b", "won"): 9, ("b", "lost"): 40, ("c", "lost"): 50}
@@ -163,6 +164,34 @@ def test_removal_effects_equal_solving_the_chain_without_each_state(spark, max_d
     moves = literal_rows(spark, rows, "source string, target string, count bigint")
     base = reach_probability(counts, "s", "won")
     assert_same_rows(
-        removal_effects(moves, "s", "won", max_dense_states),
+        removal_effects(moves, "s", "won", block_states),
         [(state, base, base - reach_probability(counts, "s", "won", state)) for state in "abcd"],
     )
+
+
+def test_removal_effects_of_more_than_three_thousand_states(spark):
+    draw, size = np.random.default_rng(0), 3100
+    counts = np.zeros((size + 2, size + 2))
+    np.add.at(counts, (np.arange(size).repeat(20), draw.integers(1, size, size * 20)), 1)
+    counts[:size, size:] = draw.integers(1, 3, (size, 2))
+    rows = [(str(a), str(b), int(counts[a, b])) for a, b in zip(*counts.nonzero())]
+    moves = literal_rows(spark, rows, "source string, target string, count bigint")
+    effects = {int(row.state): row for row in removal_effects(moves, "0", str(size)).collect()}
+
+    def success(without: list[int]) -> float:
+        shares = counts[:size] / counts[:size].sum(axis=1, keepdims=True)
+        shares[without] = 0
+        return np.linalg.solve(np.eye(size) - shares[:, :size], shares[:, size])[0]
+
+    assert len(effects) == size - 1
+    for state in (counts[0].nonzero()[0][0], size - 1):
+        assert effects[state].base_probability - effects[state].effect == pytest.approx(
+            success([state]), abs=1e-12
+        )
+
+
+def test_a_chain_with_a_closed_loop_is_refused(spark):
+    rows = [("s", "won", 1), ("s", "a", 1), ("a", "b", 1), ("b", "a", 1)]
+    moves = literal_rows(spark, rows, "source string, target string, count bigint")
+    with pytest.raises(Exception, match="Singular"):
+        removal_effects(moves, "s", "won")
