@@ -1,12 +1,9 @@
-"""Daily opportunity extracts that land as lines of text: validation, quarantine and audit.
+"""Daily opportunity extracts that land as lines of text: validation, quarantine and audit."""
 
-Spark's CSV parser repairs what it can: it pads short lines, skips stray quotes and reads '1,000' or
-'TRUE'. A load that must account for every line needs the strict grammar that is spelled out here.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.sources.csv_grammar import with_typed_fields
 from funnelmill.sources.schemas import OPPORTUNITIES, column_types
 from funnelmill.storage.releases import Release, Releases
 from funnelmill.storage.scratch import pin
@@ -17,41 +14,6 @@ REJECTIONS = ("shape", "type", "required")
 _COLUMNS = column_types(OPPORTUNITIES)
 _REQUIRED = ("opp_id", "_synced_at")
 
-# A field is wholly quoted, with inner quotes doubled, or free of quotes and commas. The quantifiers
-# are possessive so that matching takes linear time and no stack, however long a line is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(_COLUMNS) - 1}}}\z"
-
-# How a value of each type must be written.
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_SPELLINGS = {
-    "int": r"-?[0-9]{1,9}",
-    "decimal(18,2)": r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?",
-    "boolean": r"true|false",
-    "date": _DATE,
-    "timestamp_ntz": _DATE + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
-}
-
-
-def _fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if it has the wrong shape."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
-
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
-    return F.when(line.rlike(_LINE), fields)
-
-
-def _typed(text: Column, kind: str) -> Column:
-    """A field as its column's type; null if it is empty or unfit."""
-    if kind == "string":
-        return F.when(text != "", text)
-    return F.when(text.rlike(rf"\A(?:{_SPELLINGS[kind]})\z"), text.try_cast(kind))
-
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each landed line with its typed values and its `outcome`.
@@ -60,24 +22,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     anything but the right number of well-formed fields, 'type' for a value unfit for its column,
     'required' for a missing id or load time.
     """
-    # Exploding a single element keeps the optimizer from parsing the line again for each column.
-    split = lines.withColumn("_fields", F.explode(F.array(_fields(F.col("csv_line")))))
-    texts = {name: F.get("_fields", index) for index, name in enumerate(_COLUMNS)}
-    typed = split.withColumns({name: _typed(texts[name], kind) for name, kind in _COLUMNS.items()})
-
-    unfit = [
-        (texts[name] != "") & F.col(name).isNull()
-        for name, kind in _COLUMNS.items()
-        if kind != "string"
-    ]
-    outcome = (
-        F.when(F.col("csv_line") == ",".join(_COLUMNS), "header")
-        .when(F.col("_fields").isNull(), "shape")
-        .when(F.greatest(*unfit), "type")
-        .when(F.greatest(*(F.col(name).isNull() for name in _REQUIRED)), "required")
-        .otherwise(ACCEPTED)
+    outcome = F.coalesce(
+        F.when(F.col("csv_line") == ",".join(_COLUMNS), "header"),
+        "fault",
+        F.when(F.greatest(*(F.col(name).isNull() for name in _REQUIRED)), "required"),
+        F.lit(ACCEPTED),
     )
-    return typed.withColumn("outcome", outcome).drop("_fields")
+    typed = with_typed_fields(lines, "csv_line", _COLUMNS)
+    return typed.withColumn("outcome", outcome).drop("fault")
 
 
 def accepted_rows(classified: DataFrame, *extra: str) -> DataFrame:

@@ -1,11 +1,21 @@
 """Reading raw tables from a source folder that holds one `<table>.parquet` for each."""
 
+from contextlib import suppress
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from funnelmill.operators.frames import literal_rows
 from funnelmill.session import run_each
 from funnelmill.sources.schemas import SCHEMAS, WAREHOUSE_TABLES, column_types
 from funnelmill.storage.files import Folder
 
+_FOOTERS_PER_TASK = 200
+
 
 class SchemaMismatch(ValueError):
     """A delivery lacks a declared table or column, or holds a column of another type."""
@@ -16,23 +26,49 @@ def read_raw(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
 
 
+def _one_file_per_schema(spark: SparkSession, files: list[str]) -> list[str]:
+    """Read all footers on the executors. A file that they can't open stands for itself."""
+
+    @F.arrow_udf("string")
+    def footer(uris: pa.Array) -> pa.Array:
+        def columns_of(uri: str) -> str:
+            with suppress(OSError, pa.ArrowException):
+                system, path = FileSystem.from_uri(uri)
+                return repr(list(pq.read_metadata(path, filesystem=system).schema))
+            return uri
+
+        return pa.array(map(columns_of, uris.to_pylist()), pa.string())
+
+    if len(files) < 2:
+        return files
+    listed = literal_rows(spark, [(file,) for file in files], "file string")
+    spread = listed.repartition(len(files) // _FOOTERS_PER_TASK + 1)
+    return sorted(file for _, file in spread.groupBy(footer("file")).agg(F.min("file")).collect())
+
+
 def verify_schemas(spark: SparkSession, source: str) -> None:
     """Raise `SchemaMismatch`, naming every fault, unless the delivery has all declared columns.
 
     Parquet reads a missing column as nulls, which would pass for dirty data. Extra columns are
-    ignored.
+    ignored. Every file is checked, since Spark takes a table's schema from only one.
     """
     folder = Folder(spark, source)
 
     def faults_of(table: str) -> list[str]:
         if not folder.has(f"{table}.parquet"):
             return [f"{table} is missing"]
-        found = dict(spark.read.parquet(f"{source}/{table}.parquet").dtypes)
-        return [
-            f"{table}.{column} should be {declared} but is {found.get(column, 'missing')}"
-            for column, declared in column_types(table).items()
-            if found.get(column) != declared
-        ]
+        path, faults = f"{source}/{table}.parquet", []
+        files = _one_file_per_schema(spark, read_raw(spark, source, table).inputFiles())
+        for file in map(unquote, files):
+            is_inside = not file.endswith(f"/{table}.parquet")
+            reader = spark.read.option("basePath", path) if is_inside else spark.read
+            found = dict(reader.parquet(file).dtypes)
+            faults += [
+                f"{table}.{column} should be {kind} but is {found.get(column, 'missing')} in {file}"
+                for column, kind in column_types(table).items()
+                if found.get(column) != kind
+            ]
+        return faults if files else [f"{table} has no files"]
 
     by_table = run_each(spark, faults_of, WAREHOUSE_TABLES)
     faults = [fault for table_faults in by_table.values() for fault in table_faults]

@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from funnelmill.sources import csv_extracts, landed_lines, schemas
@@ -82,10 +83,10 @@ def test_loading_an_export_gives_back_every_value(spark, export, tmp_path):
 
 
 def test_an_extract_saved_by_a_spreadsheet_loads(spark, tmp_path):
-    content = '\ufeffsegment_raw,segment_canonical\r\n"S, small",SMB\r\n"",Enterprise\r\n'
+    content = '\ufeffsegment_raw,segment_canonical\r\n"S,\r\nsmall",SMB\r\n"",Enterprise\r\n'
     (tmp_path / f"{schemas.SEGMENT_MAP}.csv").write_bytes(content.encode())
     loaded = csv_extracts.read_csv(spark, str(tmp_path), schemas.SEGMENT_MAP)
-    assert_same_rows(loaded, [("S, small", "SMB"), (None, "Enterprise")])
+    assert_same_rows(loaded, [("S,\r\nsmall", "SMB"), (None, "Enterprise")])
 
 
 def test_empty_tables_export_as_headers(spark, empty):
@@ -99,14 +100,45 @@ def test_empty_tables_export_as_headers(spark, empty):
         "hs_contact_id,lifecycle_stage,entered_at\nC1,New\n",
         "hs_contact_id,lifecycle_stage,entered_at\nC1,New,,surplus\n",
         "hs_contact_id,lifecycle_stage,entered_at\nC1,New,2026-02-30 00:00:00\n",
+        "HS_CONTACT_ID,lifecycle_stage,entered_at\nC1,New,\n",
+        'hs_contact_id,lifecycle_stage,entered_at\n"a"b",New,\n',
+        'hs_contact_id,lifecycle_stage,entered_at\nC"1",New,\n',
     ],
 )
 def test_a_wrong_header_or_malformed_row_fails_the_read(spark, tmp_path, content):
     (tmp_path / f"{schemas.LIFECYCLE}.csv").write_text(content)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="Malformed extract"):
         csv_extracts.read_csv(spark, str(tmp_path), schemas.LIFECYCLE).collect()
 
 
+@pytest.mark.parametrize("amount", ["12,50", "1.005", "1e3"])
+def test_an_amount_that_would_change_fails_the_read_whatever_is_selected(spark, tmp_path, amount):
+    header = ",".join(schemas.column_types(schemas.OPPORTUNITIES))
+    line = extract_line(deal("D1", opp_amount=amount))
+    (tmp_path / f"{schemas.OPPORTUNITIES}.csv").write_text(f"{header}\n{line}\n")
+    with pytest.raises(Exception, match="wrong type"):
+        csv_extracts.read_csv(spark, str(tmp_path), schemas.OPPORTUNITIES).count()
+
+
+def test_one_large_file_with_line_breaks_in_its_fields_is_read_in_many_splits(spark, tmp_path):
+    rows = [(f'{n} "' + "a,b\r\n\n" * (n % 40), f"{n}\r") for n in range(300)]
+    with (tmp_path / f"{schemas.SEGMENT_MAP}.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([schemas.column_types(schemas.SEGMENT_MAP), *rows])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    assert_same_rows(csv_extracts.read_csv(session, str(tmp_path), schemas.SEGMENT_MAP), rows)
+
+
+def test_a_column_that_only_a_later_file_lacks_is_noticed(spark, tmp_path):
+    for table in schemas.WAREHOUSE_TABLES:
+        for part in "ab":
+            write_table(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, [])
+    deals = tmp_path / f"{schemas.OPPORTUNITIES}.parquet"
+    pq.write_table(pq.read_table(deals).drop_columns("opp_amount"), deals / "c.parquet")
+    with pytest.raises(SchemaMismatch, match=r"^raw_sf_opportunities.opp_amount [^;]*/c.parquet$"):
+        verify_schemas(spark, str(tmp_path))
+
+
 def test_a_delivery_with_missing_or_mistyped_columns_is_refused(spark, tmp_path):
     for table in set(schemas.WAREHOUSE_TABLES) - {schemas.USERS, schemas.CROSSWALK}:
         write_table(tmp_path / f"{table}.parquet", table, [])
