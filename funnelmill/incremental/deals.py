@@ -10,7 +10,7 @@ from funnelmill.operators.dedupe import keep_first
 from funnelmill.operators.joins import skew_join
 from funnelmill.staging.crm import DEAL_IDENTITY, stage_opportunities
 from funnelmill.storage.derived import Backlog
-from funnelmill.storage.scratch import pin
+from funnelmill.storage.scratch import pinned_briefly
 from funnelmill.storage.tables import Batch, Table
 
 
@@ -34,11 +34,11 @@ class CurrentDeals:
         if self.table.has_applied(batch):
             return
         recency = F.struct("_synced_at", "line_id")
-        offered = pin(keep_first(versions, ["opp_id"], [recency.desc()]))
-        stored = self.table.lookup(offered).select("opp_id", recency.alias("stored"))
         is_newer = F.col("stored").isNull() | (recency > F.col("stored"))
-        newer = offered.join(stored, "opp_id", "left").filter(is_newer).drop("stored")
-        self.table.upsert(newer, batch)
+        with pinned_briefly(keep_first(versions, ["opp_id"], [recency.desc()])) as offered:
+            stored = self.table.lookup(offered).select("opp_id", recency.alias("stored"))
+            newer = offered.join(stored, "opp_id", "left").filter(is_newer).drop("stored")
+            self.table.upsert(newer, batch)
 
 
 class OpportunityFact:
@@ -46,6 +46,12 @@ class OpportunityFact:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, key=["opp_id"])
+        self._members = Table(spark, f"{path}/_members", key=DEAL_IDENTITY)
+
+    def _record_members(self, deals: CurrentDeals) -> None:
+        """List each deal under every group of duplicates that it has ever been in."""
+        if backlog := Backlog(deals.table, self._members):
+            self._members.append(backlog.rows().select(*DEAL_IDENTITY, "opp_id"), backlog.batch)
 
     def catch_up(self, deals: CurrentDeals, accounts: DataFrame, users: DataFrame) -> None:
         """Rewrite the rows that the deals changed since the last call affect; at first, all.
@@ -61,22 +67,27 @@ class OpportunityFact:
         backlog = Backlog(deals.table, self.table)
         if not backlog:
             return
+        self._record_members(deals)
         if not self.table.exists():
             self.table.replace(fact_of(deals.table.read()), backlog.batch)
             return
 
         changed = backlog.rows()
         replaced = deals.table.lookup(changed, backlog.since)
-        groups = pin(changed.unionByName(replaced).select(*DEAL_IDENTITY).distinct())
-
-        def affected(rows: DataFrame) -> DataFrame:
-            return skew_join(rows, groups, DEAL_IDENTITY, "left_semi", nulls_match=True)
-
-        # Only the lowest id of a group can have been in the fact, however many duplicates it has.
-        former_survivors = (
-            deals.table.read(backlog.since, narrow=affected)
-            .groupBy(*DEAL_IDENTITY)
-            .agg(F.min("opp_id").alias("opp_id"))
-        )
-        fresh = fact_of(deals.table.read(narrow=affected))
-        self.table.upsert(fresh, backlog.batch, retire=former_survivors)
+        touched = changed.unionByName(replaced).select(*DEAL_IDENTITY).distinct()
+        with (
+            pinned_briefly(touched) as groups,
+            pinned_briefly(self._members.lookup(groups)) as members,
+        ):
+
+            def affected(rows: DataFrame) -> DataFrame:
+                return skew_join(rows, groups, DEAL_IDENTITY, "left_semi", nulls_match=True)
+
+            # Only the lowest id of a group can have been in the fact, however many it has.
+            former_survivors = (
+                deals.table.read(backlog.since, affected, near=members)
+                .groupBy(*DEAL_IDENTITY)
+                .agg(F.min("opp_id").alias("opp_id"))
+            )
+            fresh = fact_of(deals.table.read(narrow=affected, near=members))
+            self.table.upsert(fresh, backlog.batch, retire=former_survivors)

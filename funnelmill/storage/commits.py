@@ -1,9 +1,12 @@
 """Write first, show later: the commit records behind every stored output.
 
-Data always goes to a new folder under `data/`. It becomes visible when a small numbered record
+Data always goes to a new folder under `_data/`. It becomes visible when a small numbered record
 under `_commits/` names that folder. Readers follow the highest record, so they never see a write
 that is unfinished or was rejected, and a reader in mid-scan keeps the files it started with.
 Nothing is overwritten or deleted. An output has one writer at a time.
+
+Parquet readers pass over names that start with an underscore. One that is pointed at the output's
+own folder finds only a note, and fails with that note's name rather than mix old and new rows.
 """
 
 import json
@@ -13,6 +16,9 @@ from pyspark.sql import SparkSession
 
 from funnelmill.storage.files import Folder
 
+_DATA = "_data"
+_NOTE = "READ_THE_FOLDERS_LISTED_BY_funnelmill_live.txt"
+
 
 class CommitLog:
     """The numbered records of one output. Each lists its data folders under 'folders'."""
@@ -20,7 +26,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self._root = Folder(spark, path)
         self.path = self._root.path
-        self.data_path = f"{self.path}/data"
+        self.data_path = f"{self.path}/{_DATA}"
         names = [name for name in self._root.names_in("_commits") if name.endswith(".json")]
         self._seen = int(names[-1].removesuffix(".json")) if names else 0
 
@@ -51,9 +57,23 @@ class CommitLog:
     def commit(self, version: int, record: dict) -> None:
         """Add a record. Raises `FileExistsError` if another writer has taken that version."""
         self._root.create_text(self._file(version), json.dumps(record))
+        if version == 1:
+            self._root.create_text(_NOTE, "The last record in _commits names the live folders.\n")
+
+    def live_paths(self) -> list[str]:
+        """The folders in which any Parquet reader finds exactly the live rows."""
+        record = self.record()
+        if record.get("upserts"):
+            raise ValueError(f"{self.path} holds superseded rows until it is compacted")
+        folders = [f"{self.data_path}/{folder}" for folder in record["folders"]]
+        return list(record.get("locations", {}).values()) or folders
+
+    def size(self, folder: str) -> int:
+        """The bytes in a data folder."""
+        return self._root.stamp(f"{_DATA}/{folder}")[1]
 
     def unused_paths(self) -> list[str]:
         """Data folders that the latest record doesn't name: superseded, rejected or unfinished."""
         live = set(self.record()["folders"]) if self.version() else set()
-        unused = (name for name in self._root.names_in("data") if name not in live)
+        unused = (name for name in self._root.names_in(_DATA) if name not in live)
         return [f"{self.data_path}/{name}" for name in unused]

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from funnelmill.operators.hot_keys import salted_join
-from funnelmill.storage.scratch import pin
+from funnelmill.storage.scratch import pinned_briefly
 from funnelmill.storage.tables import Batch, Table
 
 _FEED = "upstream"
@@ -41,5 +41,5 @@ def recompute_keys(log: Table, derived: Table, derive: Callable[[DataFrame], Dat
         return
     (key,) = derived.key
     affected = backlog.rows().select(key).distinct()
-    their_rows = pin(salted_join(log.read(), affected, key))
-    derived.upsert(derive(their_rows), backlog.batch, retire=affected)
+    with pinned_briefly(salted_join(log.read(near=affected), affected, key)) as their_rows:
+        derived.upsert(derive(their_rows), backlog.batch, retire=affected)

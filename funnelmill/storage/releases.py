@@ -1,5 +1,6 @@
 """Several datasets that become visible together or not at all."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -21,19 +22,24 @@ class Release:
 
     def write(self, datasets: Mapping[str, DataFrame]) -> None:
         """Add datasets to a release that is not yet published."""
-        run_each(self.spark, lambda name: datasets[name].write.parquet(self._at(name)), datasets)
+
+        def store(name: str) -> None:
+            datasets[name].write.parquet(self.location(name))
+
+        run_each(self.spark, store, datasets)
         self.schemas.update({name: rows.schema.jsonValue() for name, rows in datasets.items()})
 
     def read(self, name: str) -> DataFrame:
         """One dataset as it was written."""
         schema = StructType.fromJson(self.schemas[name])
-        return self.spark.read.schema(schema).parquet(self._at(name))
+        return self.spark.read.schema(schema).parquet(self.location(name))
 
     def read_all(self) -> dict[str, DataFrame]:
         """All datasets by name."""
         return {name: self.read(name) for name in self.schemas}
 
-    def _at(self, name: str) -> str:
+    def location(self, name: str) -> str:
+        """The folder in which any Parquet reader finds exactly this dataset's rows."""
         return f"{self.path}/{name}.parquet"
 
 
@@ -46,14 +52,15 @@ class Releases:
 
     def draft(self, label: dict | None = None) -> Release:
         """An empty release, in a place where readers don't look."""
-        path = f"{self._log.data_path}/{self._log.new_folder()}"
+        path = f"{self._log.data_path}/release-{uuid.uuid4().hex}"
         return Release(self._spark, path, label=label or {})
 
     def publish(self, release: Release) -> None:
         """Make a draft the live release, in one step."""
         folder = release.path.rpartition("/")[2]
         record = {"folders": [folder], "schemas": release.schemas, "label": release.label}
-        self._log.commit(self._log.version() + 1, record)
+        locations = {name: release.location(name) for name in release.schemas}
+        self._log.commit(self._log.version() + 1, record | {"locations": locations})
 
     def has_live(self) -> bool:
         """Whether anything has been published."""

@@ -4,19 +4,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelmill.functions.text import is_one_of
 from funnelmill.operators.frames import stack
 from funnelmill.operators.joins import skew_join
 from funnelmill.storage.commits import CommitLog
 
-# An upsert writes only its own rows, and readers resolve them against the older ones. After this
-# many, the table is written out afresh to keep reading cheap.
-MAX_PENDING_UPSERTS = 32
+# Every write adds a folder, and readers resolve it against the older ones. Beyond this many, the
+# newest folders are merged to keep reading cheap.
+MAX_FOLDERS = 32
 
-_VERSION, _RETIRED = "_version", "_retired"
+# The files of a keyed table are sorted by a hash of the key, so that Parquet can skip the row
+# groups and pages without a wanted hash. Looking for more than a sixteenth of them skips little.
+_HASHES = 1 << 16
+_MAX_WANTED_HASHES = _HASHES // 16
+
+_VERSION, _RETIRED, _HASH = "_version", "_retired", "_hash"
 
 
 class Batch(NamedTuple):
@@ -40,6 +46,7 @@ class _State:
     version: int = 0
     schema: dict | None = None
     key: Sequence[str] = ()
+    found_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
@@ -47,6 +54,14 @@ class _State:
     applied: dict[str, int] = field(default_factory=dict)
     label: dict | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self.schema).names
+
+    @property
+    def hash(self) -> Column:
+        return F.pmod(F.hash(*self.found_by), F.lit(_HASHES))
+
 
 class Table:
     """The table stored at `path`. A write that names a batch is skipped if that batch is applied.
@@ -57,6 +72,7 @@ class Table:
         key: The columns by which `upsert` replaces rows and `lookup` finds them. Nulls equal each
             other, and a key may have several rows.
         partition_by: The columns by which `replace`, or the first write, lays out the files.
+        found_by: The columns by which reads skip to their rows; by default the key.
     """
 
     def __init__(
@@ -65,8 +81,10 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        found_by: Sequence[str] = (),
     ):
         self.key = list(key)
+        self._found_by = list(found_by or key)
         self._spark = spark
         self._log = CommitLog(spark, path)
         self._partition_by = list(partition_by)
@@ -92,33 +110,38 @@ class Table:
         return batch is not None and self.progress(batch.feed) >= batch.number
 
     def read(
-        self, version: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        version: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        near: DataFrame | None = None,
     ) -> DataFrame:
         """The rows now or at an earlier `version`.
 
-        `narrow` drops unwanted rows, each on its own merits. It runs before superseded rows are
-        weeded out, which is the costly part of reading.
+        Args:
+            version: The commit to read, by default the latest.
+            narrow: Drops unwanted rows, each on its own merits. It runs before superseded rows are
+                weeded out, which is the costly part of reading.
+            near: Only the rows with these values of the `found_by` columns are wanted. If they are
+                few, most other rows are not even read. This runs a small job.
         """
         state = _State(**self._log.record(version))
-        rows = self._rows(state, state.folders)
-        if narrow is not None:
-            rows = narrow(rows)
-        if state.upserts:
-            newest = (
-                self._scan(state, state.upserts)
-                .groupBy(*state.key)
-                .agg(F.max(_VERSION).alias("_newest"))
-            )
-            rows = skew_join(rows, newest, state.key, "left", nulls_match=True)
-            rows = rows.filter(f"_newest IS NULL OR _newest = {_VERSION}")
-        return rows.select(*StructType.fromJson(state.schema).names)
+        where = F.lit(True)
+        if near is not None and state.found_by:
+            hashes = near.select(state.hash).distinct().limit(_MAX_WANTED_HASHES + 1).collect()
+            if len(hashes) <= _MAX_WANTED_HASHES:
+                where = is_one_of(_HASH, [row[0] for row in hashes])
+        rows = self._rows(state, state.folders).filter(where)
+        rows = rows if narrow is None else narrow(rows)
+        return self._newest(state, rows, state.upserts, where).select(*state.columns)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows of the keys that occur in `keys`, now or at an earlier `version`."""
         wanted = keys.select(*self.key)
-        return self.read(
-            version, lambda rows: skew_join(rows, wanted, self.key, "left_semi", nulls_match=True)
-        )
+
+        def of_wanted(rows: DataFrame) -> DataFrame:
+            return skew_join(rows, wanted, self.key, "left_semi", nulls_match=True)
+
+        return self.read(version, of_wanted, near=wanted)
 
     def written_since(self, version: int) -> DataFrame:
         """Every row written by the commits after `version`, for tables derived from this one."""
@@ -126,7 +149,7 @@ class Table:
         later = (self._state(number) for number in range(version + 1, state.version + 1))
         folders = [commit.written for commit in later if commit.written]
         rows = self._rows(state, folders) if folders else self._rows(state, state.folders).limit(0)
-        return rows.select(*StructType.fromJson(state.schema).names)
+        return rows.select(*state.columns)
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, label: dict | None = None
@@ -135,8 +158,9 @@ class Table:
         if self.has_applied(batch):
             return
         before, schema = self._state(), rows.schema.jsonValue()
-        fresh = _State(before.version, schema, self.key, self._partition_by, applied=before.applied)
-        folder = self._write(fresh, rows)
+        layout = self.key, self._found_by, self._partition_by
+        fresh = _State(before.version, schema, *layout, applied=before.applied)
+        folder = self._write(fresh, rows, regroup=bool(fresh.found_by))
         self._commit(fresh, batch, folders=[folder], written=folder, label=label)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -149,6 +173,7 @@ class Table:
                 raise ValueError(f"{self._log.path} has upserts that would hide appended rows")
             folder = self._write(state, rows)
             self._commit(state, batch, folders=[*state.folders, folder], written=folder)
+            self._merge_newest()
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, retire: DataFrame | None = None
@@ -166,15 +191,51 @@ class Table:
             folder = self._write(state, rows.withColumn(_VERSION, version))
             folders, upserts = [*state.folders, folder], [*state.upserts, folder]
             self._commit(state, batch, folders=folders, upserts=upserts, written=folder)
-            if len(upserts) >= MAX_PENDING_UPSERTS:
-                self.compact()
+            self._merge_newest()
 
     def compact(self) -> None:
         """Write the current rows out as one folder. Readers see no difference."""
         state = self._state()
-        folder = self._write(state, self.read(state.version))
+        folder = self._write(state, self.read(state.version), regroup=True)
         self._commit(state, None, folders=[folder], upserts=[], written=None)
 
+    def _merge_newest(self) -> None:
+        """Merge the newer half of too many folders, and each older one that is no larger.
+
+        A large folder is thus written again only when as much data has come after it.
+        """
+        state = self._state()
+        if len(state.folders) <= MAX_FOLDERS:
+            return
+        sizes, first = [self._log.size(folder) for folder in state.folders], MAX_FOLDERS // 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        if not first:
+            self.compact()
+            return
+        kept, merged = state.folders[:first], state.folders[first:]
+        upserts = [folder for folder in state.upserts if folder in kept]
+        replacing = [folder for folder in state.upserts if folder in merged]
+        rows = self._newest(state, self._scan(state, merged), replacing, F.lit(True))
+        folder = self._write(state, rows.select(*state.columns, _VERSION, _RETIRED), regroup=True)
+        upserts += [folder] if replacing else []
+        self._commit(state, None, folders=[*kept, folder], upserts=upserts, written=None)
+
+    def _newest(
+        self, state: _State, rows: DataFrame, upserts: Sequence[str], where: Column
+    ) -> DataFrame:
+        """The rows that none of the `upserts` supersedes."""
+        if not upserts:
+            return rows
+        newest = (
+            self._scan(state, upserts)
+            .filter(where)
+            .groupBy(*state.key)
+            .agg(F.max(_VERSION).alias("_newest"))
+        )
+        rows = skew_join(rows, newest, state.key, "left", nulls_match=True)
+        return rows.filter(f"_newest IS NULL OR _newest = {_VERSION}")
+
     def _state(self, version: int | None = None) -> _State:
         return _State(**self._log.record(version)) if self.exists() else _State()
 
@@ -189,14 +250,21 @@ class Table:
 
     def _scan(self, state: _State, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(state.schema).add(_VERSION, "long").add(_RETIRED, "boolean")
-        reader = self._spark.read.schema(schema).option("basePath", self._log.data_path)
+        reader = self._spark.read.schema(schema.add(_HASH, "integer"))
+        reader = reader.option("basePath", self._log.data_path)
         return reader.parquet(*(f"{self._log.data_path}/{folder}" for folder in folders))
 
     def _rows(self, state: _State, folders: Sequence[str]) -> DataFrame:
         stored = self._scan(state, folders)
         return stored.filter(f"{_RETIRED} IS NULL") if state.key else stored
 
-    def _write(self, state: _State, rows: DataFrame) -> str:
+    def _write(self, state: _State, rows: DataFrame, regroup: bool = False) -> str:
+        """Write one more folder. With `regroup`, rows that belong together share a file."""
+        order = list(state.partition_by)
+        if state.found_by:
+            rows, order = rows.withColumn(_HASH, state.hash), [*order, _HASH]
+        rows = rows.hint("rebalance", *order) if regroup else rows
+        rows = rows.sortWithinPartitions(*order) if state.found_by else rows
         folder = self._log.new_folder()
         path = f"{self._log.data_path}/{folder}"
         rows.write.parquet(path, partitionBy=list(state.partition_by) or None)

@@ -2,7 +2,9 @@
 
 import json
 from abc import ABC, abstractmethod
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate as running_totals
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,8 @@ from funnelmill.storage.files import Folder
 from funnelmill.storage.scratch import pinned_briefly
 from funnelmill.storage.tables import Batch, Table
 
+_BROADCAST_IDS = 1_000_000
+
 
 class FeedJob(ABC):
     """A job that folds feeds of raw rows into tables under `destination`.
@@ -94,29 +98,42 @@ class EventLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str, event_id: str, time: str):
-        self.table = Table(spark, path, partition_by=["event_month"])
+        self.table = Table(spark, path, partition_by=["event_month"], found_by=["event_date"])
         self._event_id = event_id
         self._time = time
 
-    def record(self, events: DataFrame, batch: Batch) -> None:
-        """Append the events that aren't stored yet, with their `event_date` and `event_month`."""
-        if self.table.has_applied(batch):
-            return
+    def unseen(self, events: DataFrame) -> DataFrame:
+        """The distinct events that aren't stored, with their `event_date` and `event_month`."""
         dated = events.withColumns(
             {"event_date": day_of(self._time), "event_month": month_of(self._time)}
         )
-        unseen = dated.distinct()
-        if self.table.exists():
-            days = [row.event_date for row in dated.select("event_date").distinct().collect()]
-            stored = self.table.read().filter(
-                is_one_of("event_month", {day.replace(day=1) for day in days})
-                & is_one_of("event_date", days)
-            )
-            # An anti join would be pushed below the distinct, and meet all copies in one task.
-            seen = stored.select(self._event_id, F.lit(True).alias("_is_seen"))
-            unseen = unseen.join(seen, self._event_id, "left").filter("_is_seen IS NULL")
-        in_order = unseen.select(*dated.columns).sortWithinPartitions("event_month", "event_date")
-        self.table.append(in_order, batch)
+        if not self.table.exists():
+            return dated.distinct()
+        # An anti join would be pushed below the distinct, and meet all copies in one task.
+        seen = self._stored_ids(dated).withColumn("_is_seen", F.lit(True))
+        marked = dated.distinct().join(seen, self._event_id, "left")
+        return marked.filter("_is_seen IS NULL").select(*dated.columns)
+
+    def _stored_ids(self, dated: DataFrame) -> DataFrame:
+        """Stored ids, among them all that the batch repeats.
+
+        A few late events can mention weeks of stored ones. So the ids of the batch's thinnest days
+        are broadcast, up to a fixed number, and only their matches leave the scan.
+        """
+        days = sorted(dated.groupBy("event_date").count().collect(), key=lambda day: day["count"])
+        thin = bisect_right(list(running_totals(day["count"] for day in days)), _BROADCAST_IDS)
+        dates = [day.event_date for day in days]
+        is_thin, is_full = (is_one_of("event_date", some) for some in (dates[:thin], dates[thin:]))
+        months = is_one_of("event_month", {day.replace(day=1) for day in dates})
+        stored = self.table.read().filter(months)
+        asked = F.broadcast(dated.filter(is_thin).select(self._event_id))
+        matches = stored.filter(is_thin).join(asked, self._event_id, "left_semi")
+        return stack(rows.select(self._event_id) for rows in (matches, stored.filter(is_full)))
+
+    def record(self, events: DataFrame, batch: Batch) -> None:
+        """Append the events that aren't stored yet."""
+        if not self.table.has_applied(batch):
+            self.table.append(self.unseen(events), batch)
 
 
 def accumulate(table: Table, rows: DataFrame, measures: Sequence[Column], batch: Batch) -> None:

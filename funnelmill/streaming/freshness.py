@@ -30,6 +30,9 @@ class FeedFreshness(FeedJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         if self._statuses.exists():
             known = self._statuses.read()
+            if not self._statuses.progress(batch.feed):
+                # A stream that lost its progress delivers every file again.
+                known = known.withColumn("rows_seen", F.lit(0))
         else:
             nothing_yet = [(name, 0) for name in self.feeds]
             known = literal_rows(self._spark, nothing_yet, "source_name string, rows_seen bigint")

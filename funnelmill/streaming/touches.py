@@ -141,7 +141,9 @@ class TouchSessions(FeedJob):
         super().__init__(spark, destination)
         self._gap_minutes = gap_minutes
         self._counted = _touch_ledger(spark, f"{destination}/counted")
-        self._sessions = self._table("sessions", key=[_CONTACT, "session_start"])
+        self._sessions = self._table(
+            "sessions", key=[_CONTACT, "session_start"], found_by=[_CONTACT]
+        )
 
     def prepare(self, feeds: dict[str, DataFrame]) -> DataFrame:
         identified = feeds[TOUCHES].filter(is_filled(_CONTACT))
@@ -176,7 +178,7 @@ class TouchSessions(FeedJob):
             reached = skew_join(sessions, reach, _CONTACT)
             return reached.filter("session_end >= earliest AND session_start <= latest")
 
-        return self._sessions.read(narrow=nearby)
+        return self._sessions.read(narrow=nearby, near=parts)
 
     def result(self) -> DataFrame:
         sessions = self._sessions.read()

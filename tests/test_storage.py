@@ -11,9 +11,16 @@ from funnelmill.operators.frames import literal_rows
 from funnelmill.storage import tables
 from funnelmill.storage.commits import CommitLog
 from funnelmill.storage.releases import Releases
-from funnelmill.storage.scratch import CHECKPOINT_DIR, pin, pinned_briefly, scratch_path
+from funnelmill.storage.scratch import (
+    CHECKPOINT_DIR,
+    pin,
+    pinned_briefly,
+    pinning_steps,
+    scratch_path,
+)
 from funnelmill.storage.tables import Batch, Table
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 
 @pytest.fixture
@@ -52,7 +59,7 @@ def test_a_failed_write_shows_nothing_and_leaves_its_batch_open(table, rows):
 
 
 def test_pending_upserts_are_compacted_without_showing(spark, table, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     table.replace(rows(("a", 1), ("b", 1)))
     reader_in_mid_scan = table.read()
     table.upsert(rows(("a", 2)), Batch("feed", 1))
@@ -64,6 +71,36 @@ def test_pending_upserts_are_compacted_without_showing(spark, table, rows, tmp_p
     assert len(CommitLog(spark, str(tmp_path)).unused_paths()) == 3
 
 
+def test_small_upserts_are_merged_while_the_large_folder_stays(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
+    base = set(table.read().inputFiles())
+    table.upsert(rows(("1", 1), ("2", 1), ("new", 1)), retire=rows(("3", 0)))
+    table.upsert(rows(("1", 2)), retire=rows(("2", 0)))
+    table.upsert(rows(("3", 3)))
+    files = set(table.read().inputFiles())
+    assert base < files and len({file.rpartition("/")[0] for file in files}) == 2
+    wanted = rows(*((key, 0) for key in ("1", "2", "3", "4", "new")))
+    assert_same_rows(table.lookup(wanted), [("1", 2), ("3", 3), ("4", 0), ("new", 1)])
+
+
+def test_appended_folders_are_merged_and_keep_their_repeats(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
+    table = Table(spark, str(tmp_path), partition_by=["key"])
+    for number in range(7):
+        table.append(rows(("a", 1), ("b", number)))
+    assert len(CommitLog(spark, str(tmp_path)).record()["folders"]) <= 4
+    assert_same_rows(table.read(), [("a", 1)] * 7 + [("b", number) for number in range(7)])
+    assert_same_rows(table.written_since(0), table.read())
+
+
+def test_a_lookup_of_a_few_keys_reads_a_small_part_of_a_large_table(spark, table, rows):
+    table.replace(spark.range(1_000_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    found = table.lookup(rows(("7", 0), ("999999", 0)))
+    assert_same_rows(found, [("7", 7), ("999999", 999_999)])
+    assert measured(found, "Scan parquet", "numOutputRows") < 100_000
+
+
 def test_rows_of_another_shape_are_refused(table, rows):
     table.replace(rows(("a", 1)))
     with pytest.raises(ValueError, match="doesn't fit"):
@@ -117,6 +154,15 @@ def test_a_brief_pin_removes_its_own_copy_and_no_other(rows):
     assert_same_rows(lasting, [("a", 1)])
 
 
+def test_a_loop_keeps_only_its_latest_copy(rows):
+    with pinning_steps() as step:
+        first = step(rows(("a", 1)))
+        second = step(first)
+        old, new = (Path(each.inputFiles()[0].removeprefix("file://")) for each in (first, second))
+        assert new.exists() and not old.exists()
+    assert not new.exists()
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
