@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmill.analysis import deals, leads, timelines
 from funnelmill.functions.numbers import decimals_to_doubles
 from funnelmill.plans.warehouse import Warehouse
+from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.sources.schemas import LIFECYCLE, SCORES, STAGE_HISTORY, TOUCHES
 
 
-def lead_timeline(spark: SparkSession, source: str) -> DataFrame:
+def lead_timeline(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Touches, scores, lifecycle entries and rep activities as one UTC time line per contact."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     return timelines.contact_timelines(
         warehouse[TOUCHES],
         warehouse[SCORES],
@@ -20,92 +21,106 @@ def lead_timeline(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def touch_score_as_of(spark: SparkSession, source: str) -> DataFrame:
+def touch_score_as_of(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each marketing touch with the contact's score at that moment, and whether it was an MQL."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     return timelines.scores_at_touches(
-        warehouse[TOUCHES], warehouse[SCORES], warehouse.settings.mql_score
+        warehouse[TOUCHES], warehouse[SCORES], settings.mql_score
     )
 
 
-def mql_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
+def mql_threshold_sweep(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How MQL volume and lead quality would change with the qualifying score."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     return leads.threshold_sweep(
-        warehouse.lead_outcomes, warehouse.peak_scores, warehouse.settings.mql_score
+        warehouse.lead_outcomes, warehouse.peak_scores, settings.mql_score
     )
 
 
-def mql_restatement(spark: SparkSession, source: str) -> DataFrame:
+def mql_restatement(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How score changes that were loaded late restated each month's MQL count."""
-    warehouse = Warehouse(spark, source)
-    return leads.restatements(warehouse.external_leads, warehouse[SCORES], warehouse.settings)
+    warehouse = Warehouse(spark, source, settings)
+    return leads.restatements(warehouse.external_leads, warehouse[SCORES], settings)
 
 
-def funnel_cube(spark: SparkSession, source: str) -> DataFrame:
+def funnel_cube(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The funnel by every combination of segment, lead source and MQL month, with subtotals."""
-    return leads.funnel_slices(Warehouse(spark, source).lead_outcomes)
+    return leads.funnel_slices(Warehouse(spark, source, settings).lead_outcomes)
 
 
-def ordered_funnel(spark: SparkSession, source: str) -> DataFrame:
+def ordered_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The leads that passed the funnel's stages in order, and the median time of each step."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     return leads.strict_funnel(warehouse.fct_mqls, warehouse[LIFECYCLE])
 
 
-def approx_response_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_response_percentiles(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The estimated median and tail of speed-to-lead per segment and MQL month."""
-    return leads.response_percentiles(Warehouse(spark, source).mql_responses)
+    return leads.response_percentiles(Warehouse(spark, source, settings).mql_responses)
 
 
-def stage_history_coverage(spark: SparkSession, source: str) -> DataFrame:
+def stage_history_coverage(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per deal, whether its stage trail is missing, has gaps or disagrees with its stage."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     return deals.trail_coverage(warehouse.stg_opportunities, warehouse[STAGE_HISTORY])
 
 
-def open_deals_daily(spark: SparkSession, source: str) -> DataFrame:
+def open_deals_daily(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many net-new deals, and how much money, stood in each stage on each day."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     stock = deals.daily_open_deals(
-        warehouse.segmented_deals, warehouse[STAGE_HISTORY], warehouse.settings
+        warehouse.segmented_deals, warehouse[STAGE_HISTORY], settings
     )
     return decimals_to_doubles(stock)
 
 
-def stalled_opportunities(spark: SparkSession, source: str) -> DataFrame:
+def stalled_opportunities(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Open deals unchanged for longer than nine in ten spells of their stage and segment."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     stalled = deals.stalled_deals(
         warehouse.segmented_deals,
         warehouse[STAGE_HISTORY],
         warehouse.fct_stage_velocity,
-        warehouse.settings.anchor,
+        settings.anchor,
     )
     return decimals_to_doubles(stalled)
 
 
-def deal_survival_curve(spark: SparkSession, source: str) -> DataFrame:
+def deal_survival_curve(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How long deals stay open, estimated without leaving out those that still are."""
-    warehouse = Warehouse(spark, source)
-    return deals.survival_curve(warehouse.segmented_deals, warehouse.settings.anchor)
+    warehouse = Warehouse(spark, source, settings)
+    return deals.survival_curve(warehouse.segmented_deals, settings.anchor)
 
 
-def stage_win_probability(spark: SparkSession, source: str) -> DataFrame:
+def stage_win_probability(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The chance that a deal in each stage is won, and the open amount weighted by it."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     return deals.stage_odds(warehouse.segmented_deals, warehouse[STAGE_HISTORY])
 
 
-def rep_scorecard(spark: SparkSession, source: str) -> DataFrame:
+def rep_scorecard(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every rep's response speed, SLA rate, created amount and wins."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     scores = deals.rep_scores(warehouse.dim_users, warehouse.mql_responses, warehouse.deals)
     return decimals_to_doubles(scores)
 
 
-def open_amount_waterfall(spark: SparkSession, source: str) -> DataFrame:
+def open_amount_waterfall(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Month by month, the open net-new amount at the start, created, won, lost and at the end."""
-    warehouse = Warehouse(spark, source)
-    waterfall = deals.amount_waterfall(warehouse.segmented_deals, warehouse.settings.anchor)
+    warehouse = Warehouse(spark, source, settings)
+    waterfall = deals.amount_waterfall(warehouse.segmented_deals, settings.anchor)
     return decimals_to_doubles(waterfall)

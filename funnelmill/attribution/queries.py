@@ -6,55 +6,68 @@ from funnelmill.attribution import credit, data_driven, reach
 from funnelmill.attribution.touches import deal_campaigns
 from funnelmill.functions.numbers import decimals_to_doubles
 from funnelmill.plans.warehouse import Warehouse
+from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.sources.schemas import TOUCHES
 from funnelmill.storage.scratch import scratch_path
 from funnelmill.storage.tables import Table
 
 
-def attribution_touches(spark: SparkSession, source: str) -> DataFrame:
+def attribution_touches(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each net-new deal paired with all marketing touches that preceded it, ranked in time."""
-    return Warehouse(spark, source).result("attribution_touches")
+    return Warehouse(spark, source, settings).result("attribution_touches")
 
 
-def fct_attribution(spark: SparkSession, source: str) -> DataFrame:
+def fct_attribution(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each net-new deal's amount, credited to campaigns by first touch, last touch and linearly."""
-    return Warehouse(spark, source).result("fct_attribution")
+    return Warehouse(spark, source, settings).result("fct_attribution")
 
 
-def attribution_by_campaign(spark: SparkSession, source: str) -> DataFrame:
+def attribution_by_campaign(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Total credit and deals touched per campaign and model, by segment and overall."""
-    return Warehouse(spark, source).result("attribution_by_campaign")
+    return Warehouse(spark, source, settings).result("attribution_by_campaign")
 
 
-def attribution_weighted(spark: SparkSession, source: str) -> DataFrame:
+def attribution_weighted(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Campaign credit under position-based and time-decay weights."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     return credit.weighted_credit(deal_campaigns(warehouse.deals, warehouse.journey_touches))
 
 
-def attribution_coverage(spark: SparkSession, source: str) -> DataFrame:
+def attribution_coverage(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much net-new amount attribution leaves out, and why."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     coverage = credit.credit_coverage(warehouse.segmented_deals, warehouse[TOUCHES])
     return decimals_to_doubles(coverage)
 
 
-def attribution_markov(spark: SparkSession, source: str) -> DataFrame:
+def attribution_markov(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Campaign credit by how far conversion would fall without each campaign."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     return data_driven.markov_credit(warehouse.deals, warehouse[TOUCHES])
 
 
-def attribution_shapley(spark: SparkSession, source: str) -> DataFrame:
+def attribution_shapley(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Campaign credit by exact average marginal contribution over all sets of campaigns."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     return data_driven.shapley_credit(warehouse.deals, warehouse[TOUCHES])
 
 
 def approx_campaign_reach(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimated distinct contacts per campaign, by month and overall, from stored sketches."""
     summaries = Table(spark, destination or scratch_path(spark, "reach"))
-    summaries.replace(reach.monthly_summaries(Warehouse(spark, source)[TOUCHES]))
+    summaries.replace(reach.monthly_summaries(Warehouse(spark, source, settings)[TOUCHES]))
     return reach.campaign_reach(summaries.read())

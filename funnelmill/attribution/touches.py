@@ -3,22 +3,25 @@
 A deal's journey is all of its contact's touches before the day on which the deal was created. It is
 therefore a prefix of that contact's time line, and deals of one contact and day share it. The
 jobs here use that to order and count a contact's touches once, however many deals it has. Their
-`relevant` touches are those that `journey_touches` picks from the log.
+`relevant` touches are those that `journey_touches` picks from the log, and `hot` holds the log's
+hot contacts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import day_of, micros_between
-from funnelmill.operators.hot_keys import salted_join
+from funnelmill.operators.hot_keys import HotKeys
 from funnelmill.operators.joins import skew_join
 from funnelmill.operators.ordered import OrderedGroups, position
 
 CONTACT = "hs_contact_id"
 JOURNEY = [CONTACT, "created_date"]
 
+_CAMPAIGN = (CONTACT, "campaign")
 _TOUCH = ("event_id", "campaign", "event_at_utc")
 _RANKS_PER_BLOCK = 16_384
+_ERA_HALF_LIVES = 512
 _MICROS_PER_DAY = 86_400 * 10**6
 
 
@@ -28,12 +31,12 @@ def attributable_deals(deals: DataFrame) -> DataFrame:
     return net_new.filter(F.col(CONTACT).isNotNull() & F.col("created_date").isNotNull())
 
 
-def journey_touches(deals: DataFrame, touches: DataFrame) -> DataFrame:
+def journey_touches(deals: DataFrame, touches: DataFrame, hot: HotKeys) -> DataFrame:
     """The raw touches that belong to at least one journey, with their `day`."""
     last_cutoff = F.max("created_date").cast("timestamp_ntz").alias("_cutoff")
     cutoffs = attributable_deals(deals).groupBy(CONTACT).agg(last_cutoff)
     return (
-        salted_join(touches.select(CONTACT, *_TOUCH), cutoffs, CONTACT)
+        hot.join(touches.select(CONTACT, *_TOUCH), cutoffs)
         .filter("event_at_utc < _cutoff")
         .drop("_cutoff")
         .withColumn("day", day_of("event_at_utc"))
@@ -44,7 +47,7 @@ def _block_of(rank: str) -> Column:
     return F.expr(f"({rank} - 1) div {_RANKS_PER_BLOCK}")
 
 
-def ranked_touches(deals: DataFrame, relevant: DataFrame) -> DataFrame:
+def ranked_touches(deals: DataFrame, relevant: DataFrame, hot: HotKeys) -> DataFrame:
     """One row per net-new deal and touch in its journey, with the touch's rank and their count.
 
     There is no look-back limit, and a touch that the source repeats counts each time. Deals meet
@@ -53,7 +56,7 @@ def ranked_touches(deals: DataFrame, relevant: DataFrame) -> DataFrame:
     sourced = attributable_deals(deals)
     journeys = sourced.select(*JOURNEY).distinct()
     ranked = (
-        OrderedGroups(relevant, CONTACT)
+        OrderedGroups(relevant, CONTACT, hot)
         .scan(relevant.drop("day"), ["event_at_utc", "event_id"], {"touch_rank": position()})
         .withColumn("_block", _block_of("touch_rank"))
     )
@@ -75,47 +78,84 @@ def ranked_touches(deals: DataFrame, relevant: DataFrame) -> DataFrame:
     )
 
 
+def _campaign_time_lines(sourced: DataFrame, relevant: DataFrame, half_life: float) -> DataFrame:
+    """Per contact and campaign, a row for each `day` with touches and each later day with deals."""
+    place = F.struct("event_at_utc", "event_id")
+    midnight = F.col("day").cast("timestamp_ntz")
+    time_of_day = micros_between(midnight, F.col("event_at_utc")) / _MICROS_PER_DAY
+    daily = F.struct(
+        F.count("*").alias("touches"),
+        F.min(place).alias("first"),
+        F.max(place).alias("last"),
+        F.sum(F.pow(2, time_of_day / half_life)).alias("weight"),
+    )
+    # Both kinds of list are bound by the calendar.
+    touch_days = (
+        relevant.groupBy(*_CAMPAIGN, "day")
+        .agg(daily.alias("daily"))
+        .groupBy(*_CAMPAIGN)
+        .agg(F.collect_list(F.struct("day", "daily")).alias("days"), F.min("day").alias("since"))
+    )
+    deal_days = sourced.groupBy(CONTACT).agg(F.collect_set("created_date").alias("deal_days"))
+    stops = F.transform(
+        F.filter("deal_days", lambda day: day > F.col("since")),
+        lambda day: F.struct(day.alias("day"), F.lit(None).alias("daily")),
+    )
+    return (
+        skew_join(touch_days, deal_days, CONTACT)
+        .repartition(*_CAMPAIGN)
+        .select(*_CAMPAIGN, F.inline(F.concat("days", stops)))
+    )
+
+
+def journey_campaigns(deals: DataFrame, relevant: DataFrame, half_life_days: float) -> DataFrame:
+    """Per journey and campaign: its `touches`, their `first` and `last`, and `decayed` weight.
+
+    These are running totals along each campaign of a contact, read off on the days of its deals. So
+    the work is linear in input and output, and a catch-all contact spreads over its campaigns.
+    """
+    # A weight doubles with each half-life, and is taken from the start of its era to stay finite.
+    half_lives = F.unix_date("day") / half_life_days
+    era = F.floor(half_lives / _ERA_HALF_LIVES)
+    weight = F.col("daily.weight") * F.pow(2, half_lives - era * _ERA_HALF_LIVES)
+    lines = _campaign_time_lines(attributable_deals(deals), relevant, half_life_days)
+    lines = lines.withColumns({"era": era, "weight": weight, "is_touch": F.isnotnull("daily")})
+
+    campaign = Window.partitionBy(*_CAMPAIGN)
+    so_far = campaign.orderBy("era", "day", "is_touch")
+    in_era = Window.partitionBy(*_CAMPAIGN, "era").orderBy("day", "is_touch")
+    last_era = F.sum("weight").over(campaign.orderBy("era").rangeBetween(-1, -1))
+    total = F.sum("weight").over(in_era) + F.coalesce(last_era, F.lit(0.0)) * 0.5**_ERA_HALF_LIVES
+    decayed = F.when(F.col("is_touch"), F.struct("era", total.alias("weight")))
+    return (
+        lines.withColumn("decayed", decayed)
+        .select(
+            *_CAMPAIGN,
+            F.col("day").alias("created_date"),
+            "is_touch",
+            F.sum("daily.touches").over(so_far).alias("touches"),
+            F.min("daily.first").over(so_far).alias("first"),
+            F.max("daily.last").over(so_far).alias("last"),
+            F.max("decayed").over(so_far).alias("decayed"),
+        )
+        .filter("NOT is_touch")
+        .drop("is_touch")
+    )
+
+
 def deal_campaigns(deals: DataFrame, relevant: DataFrame, half_life_days: float = 7) -> DataFrame:
     """One row per net-new deal and campaign in its journey, with all that a credit rule needs.
 
-    Touches are first reduced to one row per contact, campaign and day, so the work for a contact
-    is bound by the calendar, and deals are never paired with single touches.
-
     Returns:
         The deal's columns and: `campaign`; `touches`, the campaign's part of the journey's
         `touch_count`; `is_first` and `is_last`, whether it opened and closed the journey; and
         `decay_share`, its share when a touch's weight halves every `half_life_days` back in time.
     """
-    sourced = attributable_deals(deals)
-    journeys = sourced.select(*JOURNEY).distinct()
-    place = F.struct("event_at_utc", "event_id")
-    midnight = F.col("day").cast("timestamp_ntz")
-    time_of_day = micros_between(midnight, F.col("event_at_utc")) / _MICROS_PER_DAY
-    daily = (
-        relevant.groupBy(CONTACT, "campaign", "day")
-        .agg(
-            F.count("*").alias("touches"),
-            F.min(place).alias("first"),
-            F.max(place).alias("last"),
-            F.sum(F.pow(2, time_of_day / half_life_days)).alias("weight"),
-        )
-    )
-
-    # Weights are taken relative to the journey's last day, so that they can't all underflow.
     journey = Window.partitionBy(*JOURNEY)
-    days_back = F.datediff(F.max("day").over(journey), "day")
+    eras_back = F.max("decayed.era").over(journey) - F.col("decayed.era")
     by_campaign = (
-        daily.repartition(CONTACT)
-        .join(journeys, CONTACT)
-        .filter("day < created_date")
-        .withColumn("weight", F.col("weight") * F.pow(0.5, days_back / half_life_days))
-        .groupBy(*JOURNEY, "campaign")
-        .agg(
-            F.sum("touches").alias("touches"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("weight").alias("weight"),
-        )
+        journey_campaigns(deals, relevant, half_life_days)
+        .withColumn("weight", F.col("decayed.weight") * F.pow(0.5, eras_back * _ERA_HALF_LIVES))
         .select(
             *JOURNEY,
             "campaign",
@@ -126,4 +166,4 @@ def deal_campaigns(deals: DataFrame, relevant: DataFrame, half_life_days: float
             (F.col("weight") / F.sum("weight").over(journey)).alias("decay_share"),
         )
     )
-    return skew_join(sourced, by_campaign, JOURNEY)
+    return skew_join(attributable_deals(deals), by_campaign, JOURNEY)

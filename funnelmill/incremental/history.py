@@ -6,13 +6,14 @@ recompute only the deals that a load mentions.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmill.functions.text import blank_to_null
+from funnelmill.functions.text import blank_to_null, or_false
 from funnelmill.incremental.extracts import as_starting_versions
 from funnelmill.marts.stages import stage_spells
 from funnelmill.operators.dedupe import keep_first
+from funnelmill.operators.joins import skew_join
 from funnelmill.operators.ordered import OrderedGroups, next_row, previous_row
 from funnelmill.storage.derived import recompute_keys
 from funnelmill.storage.tables import Batch, Table
@@ -20,6 +21,8 @@ from funnelmill.vocabulary import WON_STAGE
 
 TRACKED = ("opp_stage_num", "opp_amount", "owner_id", "close_date")
 
+_HISTORY = ("opp_id", "history_id", "changed_at", "to_stage_num", "_synced_at")
+
 
 def tracked_versions(raw_versions: DataFrame) -> DataFrame:
     """Versions of raw deals, reduced to their tracked columns and to when they became valid."""
@@ -54,7 +57,7 @@ class DealSnapshots:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, f"{path}/intervals", key=["opp_id"])
-        self._versions = Table(spark, f"{path}/versions")
+        self._versions = Table(spark, f"{path}/versions", found_by=["opp_id"])
 
     def start_from(self, raw_deals: DataFrame) -> None:
         """Open an interval for each deal as it stands, unless that was done before."""
@@ -71,7 +74,7 @@ class StageSpells:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, f"{path}/spells", key=["opp_id"])
-        self._history = Table(spark, f"{path}/history")
+        self._history = Table(spark, f"{path}/history", found_by=["opp_id"])
 
     def apply_load(self, changes: DataFrame, load: Batch, deals: DataFrame, anchor: date) -> None:
         """Take in a load of raw stage history, and replace the spells of the deals that it names.
@@ -82,11 +85,32 @@ class StageSpells:
             deals: The opportunity fact.
             anchor: The day on which open spells end.
         """
-        self._history.append(
-            changes.select("opp_id", "history_id", "changed_at", "to_stage_num"), load
-        )
+        self._history.append(changes.select(*_HISTORY), load)
         recompute_keys(self._history, self.table, lambda rows: stage_spells(rows, deals, anchor))
 
+    def apply_period(
+        self, history: DataFrame, is_inside: Column, name: str, deals: DataFrame, anchor: date
+    ) -> None:
+        """Take in what is new in one period of load times of the append-only raw `history`.
+
+        The load is numbered by the period's row count, so a period that has grown counts as a later
+        load. That holds only the rows beyond the stored ones, however old their load times.
+        """
+        changes = history.filter(is_inside).select(*_HISTORY)
+        load = Batch(name, changes.count() + 1)
+        if self._history.progress(name):
+            changes = changes.exceptAll(self._history.read().filter(is_inside))
+        self.apply_load(changes, load, deals, anchor)
+
+
+def open_deal_versions(raw_versions: DataFrame) -> DataFrame:
+    """All versions of the deals whose newest version is open and not a test."""
+    recency = F.struct("_synced_at", "line_id")
+    newest = keep_first(raw_versions, ["opp_id"], [recency.desc()])
+    is_over = or_false("is_closed") | or_false(F.col("opp_stage_num") >= WON_STAGE)
+    watched = newest.filter(~is_over & ~or_false("is_test")).select("opp_id")
+    return skew_join(raw_versions, watched, "opp_id", "left_semi")
+
 
 def slippage(intervals: DataFrame) -> DataFrame:
     """Per deal whose close date or amount was revised while it was open, how it has moved.

@@ -17,18 +17,22 @@ from funnelmill.incremental import history
 from funnelmill.incremental.deals import CurrentDeals, OpportunityFact
 from funnelmill.incremental.extracts import as_starting_versions, extract_batches
 from funnelmill.plans.warehouse import Warehouse
+from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.sources.landed_lines import accepted_rows, classify_lines
 from funnelmill.sources.schemas import OPPORTUNITIES, OPPORTUNITY_EXTRACTS, STAGE_HISTORY
 from funnelmill.staging.common import conform_log
 from funnelmill.storage.scratch import pin, scratch_path
-from funnelmill.storage.tables import Batch
 
 
 def opportunity_upsert(
-    spark: SparkSession, source: str, destination: str | None = None, days_per_batch: int = 7
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    days_per_batch: int = 7,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The opportunity table with the landed extracts merged in; the newest version wins."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     deals = CurrentDeals(spark, destination or scratch_path(spark, "deals"))
     deals.start_from(warehouse[OPPORTUNITIES])
     for batch, versions in extract_batches(warehouse[OPPORTUNITY_EXTRACTS], days_per_batch).items():
@@ -37,10 +41,14 @@ def opportunity_upsert(
 
 
 def opportunity_snapshots(
-    spark: SparkSession, source: str, destination: str | None = None, days_per_batch: int = 7
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    days_per_batch: int = 7,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The history of each deal's stage, amount, owner and close date, as validity intervals."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     snapshots = history.DealSnapshots(spark, destination or scratch_path(spark, "snapshots"))
     snapshots.start_from(warehouse[OPPORTUNITIES])
     for batch, versions in extract_batches(warehouse[OPPORTUNITY_EXTRACTS], days_per_batch).items():
@@ -48,20 +56,25 @@ def opportunity_snapshots(
     return decimals_to_doubles(snapshots.table.read())
 
 
-def deal_slippage(spark: SparkSession, source: str) -> DataFrame:
-    """Open deals whose close date or amount the extracts revised: how often, and by how much."""
-    warehouse = Warehouse(spark, source)
+def deal_slippage(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Real deals that are open now, whose close date or amount the extracts revised, and how."""
+    warehouse = Warehouse(spark, source, settings)
     extracted = accepted_rows(classify_lines(warehouse[OPPORTUNITY_EXTRACTS]))
-    versions = as_starting_versions(warehouse[OPPORTUNITIES]).unionByName(extracted)
-    intervals = history.validity_intervals(pin(history.tracked_versions(versions)))
+    versions = as_starting_versions(warehouse[OPPORTUNITIES]).unionByName(pin(extracted))
+    watched = history.tracked_versions(history.open_deal_versions(versions))
+    intervals = history.validity_intervals(pin(watched))
     return decimals_to_doubles(history.slippage(pin(intervals)))
 
 
 def fct_opportunities_incremental(
-    spark: SparkSession, source: str, destination: str | None = None, days_per_batch: int = 7
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    days_per_batch: int = 7,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The stored opportunity fact, brought up to date from the extracts without a rebuild."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     folder = destination or scratch_path(spark, "opportunity-fact")
     deals, fact = CurrentDeals(spark, f"{folder}/deals"), OpportunityFact(spark, f"{folder}/fact")
     deals.start_from(warehouse[OPPORTUNITIES])
@@ -77,18 +90,19 @@ def stage_spells_incremental(
     source: str,
     destination: str | None = None,
     cutoffs: Sequence[date] = (date(2026, 1, 1), date(2026, 3, 1)),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Backfill the stored stage spells load by load, splitting the history's loads at `cutoffs`.
 
-    History that arrives after the backfill goes through `StageSpells.apply_load`.
+    A later run takes in the rows that each load has gained since.
     """
-    warehouse = Warehouse(spark, source).pinned("segmented_deals")
+    warehouse = Warehouse(spark, source, settings).pinned("segmented_deals")
     spells = history.StageSpells(spark, destination or scratch_path(spark, "spells"))
+    deals, anchor = warehouse.segmented_deals, settings.anchor
     synced_at = F.col("_synced_at")
     for start, end in pairwise([None, *cutoffs, None]):
-        load = warehouse[STAGE_HISTORY]
-        load = load.filter(synced_at >= moment(start)) if start else load
-        load = load.filter(synced_at < moment(end)) if end else load
-        name = Batch(f"loaded from {start} until {end}")
-        spells.apply_load(load, name, warehouse.segmented_deals, warehouse.settings.anchor)
+        is_inside = synced_at >= moment(start) if start else F.lit(True)
+        is_inside &= synced_at < moment(end) if end else F.lit(True)
+        name = f"loaded from {start} until {end}"
+        spells.apply_period(warehouse[STAGE_HISTORY], is_inside, name, deals, anchor)
     return spells.table.read()

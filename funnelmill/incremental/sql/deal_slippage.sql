@@ -1,4 +1,4 @@
--- uses: opportunity_snapshots
+-- uses: opportunity_snapshots, newest_deal_versions
 WITH revisions AS (
     SELECT
         later.opp_id, later.valid_from, coalesce(later.close_date - earlier.close_date, 0) AS days,
@@ -6,7 +6,9 @@ WITH revisions AS (
     FROM opportunity_snapshots earlier
     JOIN opportunity_snapshots later
         ON later.opp_id = earlier.opp_id AND later.valid_from = earlier.valid_to
-    WHERE later.opp_stage_num < 5
+    JOIN newest_deal_versions newest ON newest.opp_id = later.opp_id
+    WHERE later.opp_stage_num < 5 AND coalesce(newest.opp_stage_num, 0) < 5
+        AND newest.is_closed IS NOT TRUE AND newest.is_test IS NOT TRUE
 )
 SELECT
     opp_id, count(*) FILTER (days > 0) AS times_pushed, count(*) FILTER (days < 0) AS times_pulled,

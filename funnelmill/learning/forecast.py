@@ -20,7 +20,8 @@ from funnelmill.functions.numbers import money
 from funnelmill.marts.lifecycle import MILESTONES
 from funnelmill.operators.frames import stack, with_all_segment
 from funnelmill.operators.joins import skew_join
-from funnelmill.vocabulary import REPORTING_CURRENCY
+from funnelmill.storage.scratch import pin
+from funnelmill.vocabulary import ALL, REPORTING_CURRENCY
 
 COMPONENTS = ("open_deals", "existing_leads", "new_leads", "deals_without_lead")
 
@@ -128,6 +129,9 @@ def forecast_bookings(
     The range treats wins as a compound Poisson sum and allows for the error of the learned yields;
     it doesn't allow for a change in the business.
 
+    A cell without a past win adds nothing. The overall row says how much lies in such cells:
+    `unpriced_open_amount` of open deals, and `unpriced_count` leads and recent deals without one.
+
     Args:
         deals: The opportunity fact.
         history: The raw stage history.
@@ -164,7 +168,7 @@ def forecast_bookings(
     scales = (
         _exposures(open_deals, all_deals, all_leads, days)
         .groupBy("component", "cell")
-        .agg(now_over_past.alias("scale"))
+        .agg(now_over_past.alias("scale"), F.sum(F.when(~is_past, exposure)).alias("exposure"))
     )
     yields = (
         _wins(open_deals, all_deals, days)
@@ -177,8 +181,15 @@ def forecast_bookings(
     expected = scale * F.col("won")
     # The past periods overlap, so they are given the precision of only one.
     variance = scale * F.col("won_squares") * (1 + scale * past_snapshots)
+    cells = pin(scales.join(yields, ["component", "cell"], "left"))
+    is_open = F.col("component") == "open_deals"
+    unpriced = cells.filter(expected.isNull()).agg(
+        F.lit(ALL).alias("segment"),
+        F.coalesce(F.sum(F.when(is_open, exposure)), F.lit(0.0)).alias("unpriced_open_amount"),
+        F.coalesce(F.sum(F.when(~is_open, exposure)), F.lit(0.0)).alias("unpriced_count"),
+    )
     totals = (
-        with_all_segment(yields.join(scales, ["component", "cell"]), even_if_empty=True)
+        stack([with_all_segment(cells.filter("won IS NOT NULL")), unpriced])
         .groupBy("segment")
         .agg(
             F.lit(start).alias("period_start"),
@@ -189,8 +200,10 @@ def forecast_bookings(
             ),
             F.sum(expected).alias("forecast_amount"),
             (F.sqrt(F.sum(variance)) * NormalDist().inv_cdf((1 + coverage) / 2)).alias("margin"),
+            F.max("unpriced_open_amount").alias("unpriced_open_amount"),
+            F.max("unpriced_count").cast("long").alias("unpriced_count"),
         )
-        .fillna(0.0)
+        .fillna(0.0, [*(f"from_{name}" for name in COMPONENTS), "forecast_amount", "margin"])
     )
     return totals.selectExpr(
         "* EXCEPT (margin)",

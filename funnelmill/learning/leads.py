@@ -1,10 +1,8 @@
 """How likely a lead is to become an opportunity, judged from its first week alone."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import moment, month_start
@@ -18,48 +16,33 @@ OBSERVED_DAYS = 7
 OUTCOME_DAYS = 60
 _TEST_MONTHS = 4
 
-# Only the most common kinds of touch get a feature of their own; all count in the total.
-_NAMED_EVENT_TYPES = 16
-
-
-class Recipe(NamedTuple):
-    """What the features depend on. It is stored with the model, for scoring to build them alike."""
-
-    event_types: Sequence[str]
-    mql_score: int
+_TOP_SCORE, _POINTS_PER_TOKEN, _POINTS_PER_BAND = 100, 4, 10
 
 
 def _training_end(anchor: date) -> Column:
     return moment(month_start(anchor, -_TEST_MONTHS))
 
 
-def choose_recipe(touches: DataFrame, settings: Settings) -> Recipe:
-    """Name the most common kinds of touch of the training period."""
-    common = (
-        touches.filter(F.col("event_at_utc") < _training_end(settings.anchor))
-        .filter(F.col("event_type").isNotNull())
-        .groupBy("event_type")
-        .count()
-        .orderBy(F.desc("count"), "event_type")
-        .limit(_NAMED_EVENT_TYPES)
-    )
-    return Recipe(sorted(row.event_type for row in common.collect()), settings.mql_score)
+def _steps(count: Column, *name: Column | str) -> Column:
+    """One distinct token for each step from 0 up to `count`."""
+    return F.transform(F.sequence(F.lit(0), count), lambda step: F.concat_ws(" ", step, *name))
 
 
-def stored_recipe(model: StoredModel) -> Recipe:
-    """The recipe that a stored model was trained with."""
-    return Recipe(**model.notes()["recipe"])
+def _doublings(count: Column, *name: Column | str) -> Column:
+    """A token for a positive count, and one more for each time that it has doubled."""
+    return _steps(F.length(F.bin(count)) - 1, *name)
 
 
 def first_weeks(
-    leads: DataFrame, touches: DataFrame, scores: DataFrame, recipe: Recipe, anchor: date
+    leads: DataFrame, touches: DataFrame, scores: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Each lead's features a week after its creation, whether it `converted`, and its `split`.
+    """Each lead's `tokens` a week after its creation, whether it `converted`, and its `split`.
 
-    Leads are split by age: 'train' until four months before `anchor`, then 'test' as long as their
-    outcome is known, then 'recent'. Repeated events count once.
+    Leads are split by age: 'train' until four months before the anchor, then 'test' as long as
+    their outcome is known, then 'recent'. Repeated events count once. Tokens describe a lead by its
+    own events alone, and every type of touch has its own.
     """
-    created = F.col("created_at")
+    created, anchor = F.col("created_at"), settings.anchor
     split = (
         F.when(created < _training_end(anchor), "train")
         .when(created < moment(anchor - timedelta(days=OUTCOME_DAYS)), "test")
@@ -77,38 +60,49 @@ def first_weeks(
         )
     )
 
-    def early(log: DataFrame, time: str, *columns: str) -> GroupedData:
+    def early(log: DataFrame, time: str, *columns: str) -> DataFrame:
         cutoffs = labelled.select("hs_contact_id", "cutoff")
         dated = salted_join(log.select("hs_contact_id", time, *columns), cutoffs, "hs_contact_id")
         observed = dated.filter(F.col(time) <= F.col("cutoff")).select("hs_contact_id", *columns)
-        return observed.distinct().groupBy("hs_contact_id")
-
-    engagement = early(touches, "event_at_utc", "event_id", "event_type").agg(
-        F.log1p(F.count("*")).alias("touches"),
-        *(
-            F.log1p(F.count_if(F.col("event_type") == kind)).alias(f"touches_{number}")
-            for number, kind in enumerate(recipe.event_types)
-        ),
+        return observed.distinct()
+
+    of_type = _doublings(F.col("count"), F.lit("of type"), "event_type")
+    of_touches = _doublings(F.sum("count"), F.lit("touches")), F.flatten(F.collect_list(of_type))
+    engagement = (
+        early(touches, "event_at_utc", "event_id", "event_type")
+        .groupBy("hs_contact_id", "event_type")
+        .count()
+        .groupBy("hs_contact_id")
+        .agg(F.concat(*of_touches).alias("engagement"))
     )
-    scoring = early(scores, "changed_at", "score_event_id", "new_score").agg(
-        F.log1p(F.count("*")).alias("score_changes"),
-        (F.max("new_score") / 20).alias("peak_score"),
-        (F.max("new_score") >= recipe.mql_score).cast("double").alias("has_qualified"),
+    peak = F.least(F.greatest(F.max("new_score"), F.lit(0)), F.lit(_TOP_SCORE))
+    of_scores = F.concat(
+        _doublings(F.count("*"), F.lit("score changes")),
+        _steps((peak / _POINTS_PER_BAND).cast("int"), F.lit("band")),
+        F.array_repeat(F.lit("points"), (peak / _POINTS_PER_TOKEN).cast("int")),
+        F.array_repeat(F.lit("qualified"), (peak >= settings.mql_score).cast("int")),
     )
+    changes = early(scores, "changed_at", "score_event_id", "new_score")
+    scoring = changes.groupBy("hs_contact_id").agg(of_scores.alias("scoring"))
+
+    traits = (F.concat_ws(" ", F.lit(name), name) for name in ("segment", "lead_source"))
+    seen = (F.coalesce(name, F.array()) for name in ("engagement", "scoring"))
     return (
-        labelled.drop("cutoff")
-        .join(engagement, "hs_contact_id", "left")
+        labelled.join(engagement, "hs_contact_id", "left")
         .join(scoring, "hs_contact_id", "left")
-        .withColumnRenamed("hs_contact_id", "lead_id")
+        .withColumn("tokens", F.concat(F.array(*traits), *seen))
+        .selectExpr("hs_contact_id AS lead_id", "split", "converted", "tokens")
     )
 
 
-def train_conversion(model: StoredModel, weeks: DataFrame, recipe: Recipe) -> None:
-    """Fit a logistic regression on the first weeks of the 'train' leads, and store it."""
-    features = weeks.drop("lead_id", "split", "converted").columns
+def train_conversion(model: StoredModel, weeks: DataFrame, settings: Settings) -> None:
+    """Fit a logistic regression on the first weeks of the 'train' leads, and store it.
+
+    The model's notes give the `mql_score` with which weeks must be built for scoring.
+    """
     examples = weeks.withColumn("label", F.col("converted").cast("double"))
-    spec = ModelSpec(tuple(features), is_classifier=True)
-    model.train(examples.filter("split = 'train'"), spec, {"recipe": recipe._asdict()})
+    spec = ModelSpec(("tokens",), is_classifier=True, has_tokens=True)
+    model.train(examples.filter("split = 'train'"), spec, {"mql_score": settings.mql_score})
 
 
 def score_conversion(model: StoredModel, weeks: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from funnelmill.learning import deals, leads
 from funnelmill.learning.forecast import forecast_bookings, with_actuals
 from funnelmill.learning.store import StoredModel
 from funnelmill.plans.warehouse import Warehouse
+from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.sources.schemas import SCORES, STAGE_HISTORY, TOUCHES
 from funnelmill.storage.scratch import pin, scratch_path
 
@@ -16,32 +17,33 @@ def _model(spark: SparkSession, destination: str | None) -> StoredModel:
 
 
 def lead_conversion_model(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each lead's chance of becoming an opportunity in 60 days, learned from first weeks."""
-    warehouse, model = Warehouse(spark, source), _model(spark, destination)
-    touches, scores, anchor = warehouse[TOUCHES], warehouse[SCORES], warehouse.settings.anchor
-    recipe = leads.choose_recipe(touches, warehouse.settings)
-    weeks = pin(leads.first_weeks(warehouse.lead_stages, touches, scores, recipe, anchor))
-    leads.train_conversion(model, weeks, recipe)
+    warehouse, model = Warehouse(spark, source, settings), _model(spark, destination)
+    touches, scores = warehouse[TOUCHES], warehouse[SCORES]
+    weeks = pin(leads.first_weeks(warehouse.lead_stages, touches, scores, settings))
+    leads.train_conversion(model, weeks, settings)
     return leads.score_conversion(model, weeks)
 
 
-def deal_win_model(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def deal_win_model(
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each deal's chance of being won, learned from closed deals without looking at stages."""
-    warehouse, model = Warehouse(spark, source), _model(spark, destination)
-    anchor = warehouse.settings.anchor
+    warehouse, model = Warehouse(spark, source, settings), _model(spark, destination)
+    anchor = settings.anchor
     examples = pin(deals.win_examples(warehouse.fct_opportunities, warehouse.dim_accounts, anchor))
     model.train(examples.filter("split = 'train'"), deals.WIN_MODEL)
     return deals.score_wins(model, examples)
 
 
 def deal_amount_imputation(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimated amounts, above all for the deals that lack one and so drop out of every KPI."""
-    warehouse, model = Warehouse(spark, source), _model(spark, destination)
-    staged, anchor = warehouse.stg_opportunities, warehouse.settings.anchor
+    warehouse, model = Warehouse(spark, source, settings), _model(spark, destination)
+    staged, anchor = warehouse.stg_opportunities, settings.anchor
     examples = pin(deals.amount_examples(staged, warehouse.dim_accounts, anchor))
     model.train(examples.filter("split = 'train'"), deals.AMOUNT_MODEL)
     return deals.score_amounts(model, examples)
@@ -52,16 +54,16 @@ def _forecast_inputs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFr
     return facts.segmented_deals, facts[STAGE_HISTORY], facts.lead_stages
 
 
-def bookings_forecast(spark: SparkSession, source: str) -> DataFrame:
+def bookings_forecast(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Next quarter's won amount per segment, by where it will come from, with an 80% range."""
-    warehouse = Warehouse(spark, source)
-    anchor = warehouse.settings.anchor
+    warehouse = Warehouse(spark, source, settings)
+    anchor = settings.anchor
     return forecast_bookings(*_forecast_inputs(warehouse), anchor, month_start(anchor, 3))
 
 
-def bookings_backtest(spark: SparkSession, source: str) -> DataFrame:
+def bookings_backtest(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The forecast that would have been made for last quarter, beside what was really won."""
-    warehouse = Warehouse(spark, source)
-    quarter = month_start(warehouse.settings.anchor, -3), warehouse.settings.anchor
+    warehouse = Warehouse(spark, source, settings)
+    quarter = month_start(settings.anchor, -3), settings.anchor
     governed, history, stages = _forecast_inputs(warehouse)
     return with_actuals(forecast_bookings(governed, history, stages, *quarter), governed, *quarter)

@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +29,21 @@ class ModelSpec:
         is_classifier: Whether `label` is 0 or 1 and the score a probability, or any number.
         shrinkage: The ridge penalty on the summed loss. It is fixed, so it holds back the effect of
             a category with few examples and fades as examples accumulate.
+        has_tokens: Whether `features` is instead one array of texts, each of which is counted.
     """
 
     features: tuple[str, ...]
     is_classifier: bool
     shrinkage: float = 12.0
+    has_tokens: bool = False
+
+    def hasher(self) -> Transformer:
+        """The step that turns the features into a vector."""
+        if self.has_tokens:
+            return HashingTF(inputCol=self.features[0], outputCol="features", numFeatures=_FEATURES)
+        return FeatureHasher(
+            inputCols=list(self.features), outputCol="features", numFeatures=_FEATURES
+        )
 
 
 class StoredModel:
@@ -47,10 +57,10 @@ class StoredModel:
         """Fit `label` on the examples' features, and store the model with `notes` for scoring."""
         # Two nearly weightless examples keep the fit defined with one outcome only, or none.
         prior = literal_rows(self._spark, [(0.0, 0.01), (1.0, 0.01)], "label double, weight double")
+        if spec.has_tokens:
+            prior = prior.withColumn(spec.features[0], F.array())
         labelled = examples.select(*spec.features, "label", F.lit(1.0).alias("weight"))
-        hasher = FeatureHasher(
-            inputCols=list(spec.features), outputCol="features", numFeatures=_FEATURES
-        )
+        hasher = spec.hasher()
         regression = (LogisticRegression if spec.is_classifier else LinearRegression)(
             weightCol="weight",
             regParam=spec.shrinkage / max(examples.count(), 1),

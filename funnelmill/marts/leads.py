@@ -83,7 +83,7 @@ def with_outcome(leads: DataFrame, deals: DataFrame) -> DataFrame:
         "is_closed",
         F.when(F.col("is_won"), F.col("close_date")).alias("won_on"),
     )
-    chosen = keep_first(sourced, ["hs_contact_id"], [preference, "opp_id"])
+    chosen = keep_first(sourced, ["hs_contact_id"], [preference, "opp_id"], for_join=True)
     joined = leads.join(chosen, "hs_contact_id", "left")
     return joined.withColumns({flag: or_false(flag) for flag in ("is_won", "is_closed")})
 

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.plans.warehouse import Warehouse
+from funnelmill.settings import DEFAULTS, Settings
 
 
-def dim_accounts(spark: SparkSession, source: str) -> DataFrame:
+def dim_accounts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accounts, each with the segment that its size label or else its head count gives."""
-    return Warehouse(spark, source).result("dim_accounts")
+    return Warehouse(spark, source, settings).result("dim_accounts")
 
 
-def dim_users(spark: SparkSession, source: str) -> DataFrame:
+def dim_users(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sales reps with their role, segment and time zone."""
-    return Warehouse(spark, source).result("dim_users")
+    return Warehouse(spark, source, settings).result("dim_users")
 
 
-def opportunities_enriched(spark: SparkSession, source: str) -> DataFrame:
+def opportunities_enriched(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every staged deal with its account's segment, its owner's status and its eligibility."""
-    enriched = Warehouse(spark, source).result("opportunities_enriched")
+    enriched = Warehouse(spark, source, settings).result("opportunities_enriched")
     return enriched.select(
         "opp_id",
         "account_id",
@@ -34,71 +37,79 @@ def opportunities_enriched(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def fct_opportunities(spark: SparkSession, source: str) -> DataFrame:
+def fct_opportunities(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The governed opportunity fact behind created amount, win rate and sales cycle."""
-    return Warehouse(spark, source).result("fct_opportunities")
+    return Warehouse(spark, source, settings).result("fct_opportunities")
 
 
-def stage_spells(spark: SparkSession, source: str) -> DataFrame:
+def stage_spells(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stays in a selling stage of every staged deal, even those that the fact leaves out."""
-    return Warehouse(spark, source).result("stage_spells")
+    return Warehouse(spark, source, settings).result("stage_spells")
 
 
-def fct_opportunity_stage(spark: SparkSession, source: str) -> DataFrame:
+def fct_opportunity_stage(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per stay of a governed deal in a selling stage, with its length in days."""
-    return Warehouse(spark, source).result("fct_opportunity_stage")
+    return Warehouse(spark, source, settings).result("fct_opportunity_stage")
 
 
-def fct_stage_velocity(spark: SparkSession, source: str) -> DataFrame:
+def fct_stage_velocity(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Median, mean and 90th-percentile days per selling stage, by segment and overall."""
-    return Warehouse(spark, source).result("fct_stage_velocity")
+    return Warehouse(spark, source, settings).result("fct_stage_velocity")
 
 
-def leads_unified(spark: SparkSession, source: str) -> DataFrame:
+def leads_unified(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each marketing contact with its CRM lead; unmatched contacts are kept and flagged."""
-    return Warehouse(spark, source).result("leads_unified")
+    return Warehouse(spark, source, settings).result("leads_unified")
 
 
-def lifecycle_events(spark: SparkSession, source: str) -> DataFrame:
+def lifecycle_events(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lifecycle log, with recorded MQLs replaced by first crossings of the governed score."""
-    return Warehouse(spark, source).result("lifecycle_events")
+    return Warehouse(spark, source, settings).result("lifecycle_events")
 
 
-def lead_milestones(spark: SparkSession, source: str) -> DataFrame:
+def lead_milestones(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether and when each contact first reached each funnel stage."""
-    return Warehouse(spark, source).result("lead_milestones")
+    return Warehouse(spark, source, settings).result("lead_milestones")
 
 
-def activities_utc(spark: SparkSession, source: str) -> DataFrame:
+def activities_utc(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rep activities, converted from their owner's wall-clock time to UTC."""
-    return Warehouse(spark, source).result("activities_utc")
+    return Warehouse(spark, source, settings).result("activities_utc")
 
 
-def first_activity(spark: SparkSession, source: str) -> DataFrame:
+def first_activity(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each CRM lead's first rep activity, compared in UTC, and who made it."""
-    return Warehouse(spark, source).result("first_activity")
+    return Warehouse(spark, source, settings).result("first_activity")
 
 
-def fct_leads(spark: SparkSession, source: str) -> DataFrame:
+def fct_leads(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The governed lead fact: milestones, deal outcome, response time, SLA and furthest stage."""
-    return Warehouse(spark, source).result("fct_leads")
+    return Warehouse(spark, source, settings).result("fct_leads")
 
 
-def fct_mqls(spark: SparkSession, source: str) -> DataFrame:
+def fct_mqls(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The governed marketing-qualified leads with their monthly cohort."""
-    return Warehouse(spark, source).result("fct_mqls")
+    return Warehouse(spark, source, settings).result("fct_mqls")
 
 
-def fct_funnel_conversion(spark: SparkSession, source: str) -> DataFrame:
+def fct_funnel_conversion(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Leads reaching each funnel stage and step conversion, by segment and overall."""
-    return Warehouse(spark, source).result("fct_funnel_conversion")
+    return Warehouse(spark, source, settings).result("fct_funnel_conversion")
 
 
-def cohort_offsets(spark: SparkSession, source: str) -> DataFrame:
+def cohort_offsets(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per MQL, the calendar months that it took to each later stage."""
-    return Warehouse(spark, source).result("cohort_offsets")
+    return Warehouse(spark, source, settings).result("cohort_offsets")
 
 
-def fct_cohort_progression(spark: SparkSession, source: str) -> DataFrame:
+def fct_cohort_progression(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How far each monthly MQL cohort had come after each of the next six months."""
-    return Warehouse(spark, source).result("fct_cohort_progression")
+    return Warehouse(spark, source, settings).result("fct_cohort_progression")

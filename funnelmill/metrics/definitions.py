@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import time
 from typing import Literal
 
 from pyspark.sql import Column
@@ -9,6 +10,16 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.numbers import money
 from funnelmill.settings import Settings
+from funnelmill.sources.schemas import SYNCED_TABLES
+
+_MARKETING_TABLES = tuple(table for table in SYNCED_TABLES if table.startswith("raw_hs_"))
+_CRM_TABLES = tuple(table for table in SYNCED_TABLES if table.startswith("raw_sf_"))
+
+# What every row of a fact has passed already.
+_FACT_FILTERS = {
+    "leads": ("One contact per email", "No contacts of own staff"),
+    "deals": ("One deal per account, name and day", "No test deals", "Amount is known"),
+}
 
 
 @dataclass(frozen=True)
@@ -29,6 +40,26 @@ class Measure:
     weight: Column | int = 1
 
 
+@dataclass(frozen=True)
+class FreshnessSla:
+    """How often the `sources` of a KPI must be loaded, and `by` which New York time, if any."""
+
+    sources: tuple[str, ...] = _CRM_TABLES
+    period: Literal["Daily", "Weekly"] = "Daily"
+    by: time | None = None
+
+    @property
+    def hours(self) -> int:
+        """How old the last load may be when the KPI is due."""
+        return {"Daily": 24, "Weekly": 168}[self.period]
+
+    def __str__(self) -> str:
+        if self.by is None:
+            return self.period
+        half = "am" if self.by.hour < 12 else "pm"
+        return f"{self.period} by {self.by.hour % 12 or 12}:{self.by.minute:02}{half} ET"
+
+
 @dataclass(frozen=True)
 class Metric:
     """A KPI with its owner and its formula.
@@ -37,6 +68,7 @@ class Metric:
         grain: The calendar period by which the KPI is tracked.
         fact: The fact whose rows it measures.
         dated_by: The column that puts a row in a period.
+        filters: Its own rules for which rows count, in words. Braces name settings.
         is_monthly: Whether the KPI table holds it per month as well as for the whole window.
         is_period_limited: Whether the KPI table counts only months of the reporting period.
     """
@@ -51,9 +83,16 @@ class Metric:
     fact: Literal["leads", "deals"]
     dated_by: str
     measure: Callable[[Settings], Measure]
+    filters: tuple[str, ...] = ()
+    sla: FreshnessSla = FreshnessSla()
     is_monthly: bool = False
     is_period_limited: bool = False
 
+    def inclusion_rules(self, settings: Settings) -> list[str]:
+        """Its own rules under `settings`, followed by those of its fact."""
+        own = (rule.format(**settings.as_record()) for rule in self.filters)
+        return [*own, *_FACT_FILTERS[self.fact]]
+
 
 def _qualified_leads(_: Settings) -> Measure:
     return Measure("count", F.col("mql_at").isNotNull(), F.lit(1))
@@ -98,6 +137,8 @@ _DEFINED = (
         fact="leads",
         dated_by="mql_at",
         measure=_qualified_leads,
+        filters=("Score has reached {mql_score} at some time",),
+        sla=FreshnessSla(_MARKETING_TABLES, by=time(6, 30)),
         is_monthly=True,
     ),
     Metric(
@@ -111,6 +152,7 @@ _DEFINED = (
         fact="leads",
         dated_by="mql_at",
         measure=_step_rate("is_mql", "reached_sal"),
+        sla=FreshnessSla(SYNCED_TABLES),
     ),
     Metric(
         name="speed_to_lead_median_min",
@@ -123,6 +165,7 @@ _DEFINED = (
         fact="leads",
         dated_by="mql_at",
         measure=_median_of("response_minutes"),
+        filters=("Score has reached {mql_score}", "A rep has acted, at a known time"),
     ),
     Metric(
         name="sal_to_sql_rate",
@@ -150,6 +193,14 @@ _DEFINED = (
         fact="deals",
         dated_by="created_date",
         measure=_net_new_amount,
+        filters=(
+            "New business",
+            "Not from a partner",
+            "Positive amount in USD",
+            "At stage 1 or later",
+            "Created in a month that starts from {period_start} to {period_end}",
+        ),
+        sla=FreshnessSla(by=time(5, 30)),
         is_monthly=True,
         is_period_limited=True,
     ),
@@ -176,6 +227,11 @@ _DEFINED = (
         fact="deals",
         dated_by="close_date",
         measure=_won_share,
+        filters=(
+            "Closed",
+            "Amount of at least {win_rate_min_amount}",
+            "Open for at least {win_rate_min_days} days",
+        ),
     ),
     Metric(
         name="avg_sales_cycle_days",
@@ -188,6 +244,8 @@ _DEFINED = (
         fact="deals",
         dated_by="close_date",
         measure=_median_of("sales_cycle_days"),
+        filters=("Won", "Creation and close dates are known"),
+        sla=FreshnessSla(period="Weekly"),
     ),
     Metric(
         name="sla_compliance",
@@ -200,6 +258,7 @@ _DEFINED = (
         fact="leads",
         dated_by="mql_at",
         measure=_answered_in_time,
+        filters=("A rep has acted, at a known time", "Judged by the limit of the lead's segment"),
     ),
 )
 

@@ -28,8 +28,17 @@ class MetricLock:
         self._catalog = Table(spark, path)
 
     def lock(self, catalog: DataFrame) -> None:
-        """Store a catalog, accepting its values as the right ones."""
-        self._catalog.replace(catalog)
+        """Store a catalog, accepting its values as the right ones and recording those before."""
+        previous = catalog.selectExpr("metric_name", "double(NULL) AS previous_value")
+        if self._catalog.exists():
+            previous = self.changes().selectExpr("metric_name", "new_value AS previous_value")
+        self._catalog.replace(catalog.join(previous, "metric_name", "left"))
+
+    def changes(self, version: int | None = None) -> DataFrame:
+        """Each metric's `old_value` and `new_value` at the last locking, or at the n-th."""
+        return self._catalog.read(version).selectExpr(
+            "metric_name", "previous_value AS old_value", "expected_window_value AS new_value"
+        )
 
     def compare(self, overall: DataFrame) -> DataFrame:
         """Each locked value beside that of a fresh run, and whether it `has_drifted`."""

@@ -8,39 +8,50 @@ from pyspark.sql import functions as F
 from funnelmill.functions.numbers import decimals_to_doubles
 from funnelmill.metrics import reconciliation, values
 from funnelmill.metrics.locks import MetricLock
+from funnelmill.metrics.slas import sla_report
 from funnelmill.operators.frames import stack
 from funnelmill.plans.warehouse import Warehouse
-from funnelmill.sources.schemas import OPPORTUNITIES
+from funnelmill.settings import DEFAULTS, Settings
+from funnelmill.sources.schemas import OPPORTUNITIES, SYNCED_TABLES
 from funnelmill.storage.scratch import scratch_path
 
 
-def fct_metric_values(spark: SparkSession, source: str) -> DataFrame:
+def fct_metric_values(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The nine governed KPIs as one long table, by segment and overall."""
-    return Warehouse(spark, source).result("fct_metric_values")
+    return Warehouse(spark, source, settings).result("fct_metric_values")
 
 
-def metrics_at_catalog_grain(spark: SparkSession, source: str) -> DataFrame:
+def metrics_at_catalog_grain(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each KPI as a trend, by the day, week, month or quarter that its definition names."""
-    warehouse = Warehouse(spark, source)
-    return values.metric_trends(warehouse.metric_facts(), warehouse.settings)
+    warehouse = Warehouse(spark, source, settings)
+    return values.metric_trends(warehouse.metric_facts(), settings)
 
 
-def dim_metric_catalog(spark: SparkSession, source: str) -> DataFrame:
+def dim_metric_catalog(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The KPI definitions as a table, each with its owner and the value to lock."""
-    return Warehouse(spark, source).result("dim_metric_catalog")
+    return Warehouse(spark, source, settings).result("dim_metric_catalog")
+
+
+def metric_sla_report(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each KPI's own filters and freshness SLA, and whether its sources were loaded in time."""
+    return sla_report(Warehouse(spark, source, settings).several(SYNCED_TABLES), settings)
 
 
 def metric_lock_check(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Lock the KPIs, then compare a governed run and one at the naive MQL score with the lock."""
     steps = ("fct_opportunities", "stg_contacts", "first_activity")
-    governed = Warehouse(spark, source).pinned(*steps)
+    governed = Warehouse(spark, source, settings).pinned(*steps)
     lock = MetricLock(spark, destination or scratch_path(spark, "lock"))
     lock.lock(governed.dim_metric_catalog)
 
     # The pinned steps don't depend on the MQL score, so the second run shares them.
-    naive = replace(governed.settings, mql_score=governed.settings.naive_mql_score)
+    naive = replace(settings, mql_score=settings.naive_mql_score)
     runs = {
         "governed": governed,
         f"score_{naive.mql_score}": Warehouse(spark, source, naive, governed.several(steps)),
@@ -51,26 +62,34 @@ def metric_lock_check(
     )
 
 
-def team_amount_variants(spark: SparkSession, source: str) -> DataFrame:
+def team_amount_variants(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The created deal amount in the four rival ways in which teams report it."""
-    return Warehouse(spark, source).result("team_amount_variants")
+    return Warehouse(spark, source, settings).result("team_amount_variants")
 
 
-def metric_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def metric_reconciliation(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every team's number beside the governed one, with the gap, its reason and who fixes it."""
-    return Warehouse(spark, source).result("metric_reconciliation")
+    return Warehouse(spark, source, settings).result("metric_reconciliation")
 
 
-def reconciliation_bridge(spark: SparkSession, source: str) -> DataFrame:
+def reconciliation_bridge(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The walk from the sales team's created amount to the governed one, exclusion by exclusion."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     bridge = reconciliation.amount_bridge(
-        warehouse[OPPORTUNITIES], warehouse.stg_opportunities, warehouse.settings
+        warehouse[OPPORTUNITIES], warehouse.stg_opportunities, settings
     )
     return decimals_to_doubles(bridge)
 
 
-def reconciliation_drilldown(spark: SparkSession, source: str) -> DataFrame:
+def reconciliation_drilldown(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The individual deals that make each team's number differ from the governed one."""
-    membership = Warehouse(spark, source).variant_membership
+    membership = Warehouse(spark, source, settings).variant_membership
     return decimals_to_doubles(reconciliation.disputed_deals(membership))

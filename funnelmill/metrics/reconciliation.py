@@ -9,7 +9,7 @@ from funnelmill.functions.numbers import cents, money, rounded_ratio
 from funnelmill.functions.text import or_false
 from funnelmill.marts.opportunities import governed_deals
 from funnelmill.metrics.definitions import METRICS
-from funnelmill.operators.frames import literal_rows, stack
+from funnelmill.operators.frames import stack
 from funnelmill.operators.joins import skew_join
 from funnelmill.settings import Settings
 
@@ -19,6 +19,11 @@ AMOUNT_METRIC, MQL_METRIC = "pipeline_created", "mql_volume"
 # The lead sources that marketing claims as its own.
 MARKETING_SOURCES = ("Inbound", "Event", "Content", "Paid")
 
+_CONTACT = "hs_contact_id"
+
+# What two of the variants also ask of a deal's contact.
+_NEEDED_TRAITS = {"marketing": "is_scored", "data_team": "is_linked"}
+
 
 class Variant(NamedTuple):
     """One team's way of computing a metric. The team that reports it also owns the fix."""
@@ -83,14 +88,8 @@ def _described(variant: Variant, value: Column) -> list[Column]:
     ]
 
 
-def variant_membership(
-    raw_deals: DataFrame,
-    staged_deals: DataFrame,
-    contacts: DataFrame,
-    crosswalk: DataFrame,
-    settings: Settings,
-) -> DataFrame:
-    """Deals with an amount, with one flag per definition that is true if it counts them.
+def _claims(raw_deals: DataFrame, staged_deals: DataFrame, settings: Settings) -> DataFrame:
+    """Deals with an amount and their contact, flagged by each definition that their values meet.
 
     Sales reads raw records and the others read staged ones, so a deal has up to two rows.
     """
@@ -99,90 +98,115 @@ def variant_membership(
         .filter(F.col("opp_amount").isNotNull())
         .select("opp_id", "opp_amount", F.lit(True).alias("sales"))
     )
-
-    contact = F.col("hs_contact_id").alias("source_hs_contact_id")
-    scored = contacts.filter(F.col("hs_lead_score") >= settings.naive_mql_score)
-    linked = crosswalk.filter(~F.col("is_unmatched"))
-    traits = (
-        stack(
-            [
-                scored.select(contact, F.lit(True).alias("is_scored")),
-                linked.select(contact, F.lit(True).alias("is_linked")),
-            ]
-        )
-        .groupBy("source_hs_contact_id")
-        .agg(F.max("is_scored").alias("is_scored"), F.max("is_linked").alias("is_linked"))
-    )
     created, net_new = _in_period("created_date", settings), F.col("is_net_new")
-    from_marketing = F.col("lead_source").isin(*MARKETING_SOURCES) & F.col("is_scored")
-    deals = governed_deals(staged_deals)
-    sourced = skew_join(deals, traits, "source_hs_contact_id", "left", spread_nulls_by="opp_id")
-    others = sourced.select(
+    others = governed_deals(staged_deals).select(
         "opp_id",
         "opp_amount",
-        (created & from_marketing).alias("marketing"),
+        F.col("source_hs_contact_id").alias(_CONTACT),
+        (created & F.col("lead_source").isin(*MARKETING_SOURCES)).alias("marketing"),
         _in_period("close_date", settings).alias("finance"),
-        (created & net_new & F.col("is_linked")).alias("data_team"),
+        (created & net_new).alias("data_team"),
         (_in_period("created_month", settings) & net_new).alias(CANONICAL),
     )
     return stack([sales, others])
 
 
-def amount_variants(membership: DataFrame) -> DataFrame:
-    """The created amount as each of the four teams reports it; null if it counts no deal."""
-    sums = membership.agg(
-        *(
-            F.sum(F.when(F.col(variant.key), money("opp_amount"))).alias(variant.key)
-            for variant in AMOUNT_VARIANTS
-        )
+def _traits(contacts: DataFrame, crosswalk: DataFrame, settings: Settings) -> DataFrame:
+    """Up to two rows per contact, with what the definitions need to know about it."""
+    is_scored = F.col("hs_lead_score") >= settings.naive_mql_score
+    staged = contacts.select(_CONTACT, is_scored.alias("is_scored"), "is_internal")
+    linked = crosswalk.filter("NOT is_unmatched").select(_CONTACT, F.lit(True).alias("is_linked"))
+    return stack([staged, linked])
+
+
+def variant_membership(
+    raw_deals: DataFrame,
+    staged_deals: DataFrame,
+    contacts: DataFrame,
+    crosswalk: DataFrame,
+    settings: Settings,
+) -> DataFrame:
+    """Deals with an amount, up to twice each, with a flag per definition that counts them."""
+    traits = (
+        _traits(contacts, crosswalk, settings)
+        .groupBy(_CONTACT)
+        .agg(*(F.max(trait).alias(trait) for trait in _NEEDED_TRAITS.values()))
     )
-    rows = (F.struct(*_described(variant, F.col(variant.key))) for variant in AMOUNT_VARIANTS)
-    return sums.select(F.inline(F.array(*rows)))
+    claims = _claims(raw_deals, staged_deals, settings)
+    return skew_join(claims, traits, _CONTACT, "left", spread_nulls_by="opp_id").withColumns(
+        {key: F.col(key) & F.col(trait) for key, trait in _NEEDED_TRAITS.items()}
+    )
+
 
+def variant_totals(
+    raw_deals: DataFrame,
+    staged_deals: DataFrame,
+    contacts: DataFrame,
+    crosswalk: DataFrame,
+    settings: Settings,
+    scores: DataFrame | None = None,
+) -> DataFrame:
+    """One row with the amount under each definition and, given `scores`, both counts of MQLs.
 
-def mql_variant(contacts: DataFrame, settings: Settings) -> DataFrame:
-    """The MQL count as the marketing platform reports it."""
-    counts = ~F.col("is_internal") & (F.col("hs_lead_score") >= settings.naive_mql_score)
-    return contacts.agg(*_described(MQL_VARIANT, F.count_if(counts)))
+    Deals and contacts meet in a grouping rather than a join, so each is read once and a catch-all
+    contact's rows are summed before they are shuffled.
+    """
+    amounts = [*(variant.key for variant in AMOUNT_VARIANTS), CANONICAL]
+    parts = [_claims(raw_deals, staged_deals, settings), _traits(contacts, crosswalk, settings)]
+    traits = list(_NEEDED_TRAITS.values())
+    totals = [
+        f"sum({key}) FILTER (WHERE {_NEEDED_TRAITS.get(key, 'true')}) AS {key}" for key in amounts
+    ]
+    if scores is not None:
+        qualifying = scores.filter(F.col("new_score") >= settings.mql_score)
+        parts.append(qualifying.selectExpr(_CONTACT, "changed_at IS NOT NULL AS has_crossed"))
+        traits += ["is_internal", "has_crossed"]
+        totals += [
+            f"count_if(is_scored AND NOT is_internal) AS {MQL_VARIANT.key}",
+            "count_if(has_crossed AND NOT is_internal) AS mqls",
+        ]
+    by_contact = [f"sum(if({key}, opp_amount, NULL)) AS {key}" for key in amounts]
+    by_contact += [f"max({trait}) AS {trait}" for trait in traits]
+    return stack(parts).groupBy(_CONTACT).agg(*map(F.expr, by_contact)).selectExpr(*totals)
+
+
+def amount_variants(totals: DataFrame) -> DataFrame:
+    """The created amount as each of the four teams reports it; null if it counts no deal."""
+    rows = (F.struct(*_described(variant, money(variant.key))) for variant in AMOUNT_VARIANTS)
+    return totals.select(F.inline(F.array(*rows)))
 
 
-def reconcile(amounts: DataFrame, mqls: DataFrame, overall: DataFrame) -> DataFrame:
+def reconcile(totals: DataFrame) -> DataFrame:
     """Each variant, and the governed number itself, with its signed gap to the governed number."""
-    spark = overall.sparkSession
-    metrics = literal_rows(
-        spark,
-        [(name, METRICS[name].label) for name in (AMOUNT_METRIC, MQL_METRIC)],
-        "metric_name string, metric_label string",
-    )
-    variants = stack(
-        frame.withColumn("variant_value", money("variant_value"))
-        for frame in (
-            amounts.withColumn("metric_name", F.lit(AMOUNT_METRIC)),
-            mqls.withColumn("metric_name", F.lit(MQL_METRIC)),
-            metrics.select("metric_name", *_described(GOVERNED, F.lit(None))),
+
+    def row(metric: str, variant: Variant, value: str, governed: str) -> Column:
+        return F.struct(
+            F.lit(metric).alias("metric_name"),
+            F.lit(METRICS[metric].label).alias("metric_label"),
+            *_described(variant, money(value)),
+            money(governed).alias("value"),
         )
+
+    rows = F.array(
+        *(row(AMOUNT_METRIC, each, each.key, CANONICAL) for each in (*AMOUNT_VARIANTS, GOVERNED)),
+        row(MQL_METRIC, MQL_VARIANT, MQL_VARIANT.key, "mqls"),
+        row(MQL_METRIC, GOVERNED, "mqls", "mqls"),
     )
     is_governed = F.col("variant_key") == CANONICAL
     gap = money("variant_value") - money("value")
     relative_gap = rounded_ratio(cents("variant_value") - cents("value"), cents("value"))
-    return (
-        variants.join(metrics, "metric_name")
-        .join(overall, "metric_name", "left")
-        .select(
-            "metric_name",
-            "metric_label",
-            "variant_key",
-            "variant_label",
-            "source_team",
-            F.when(is_governed, money("value"))
-            .otherwise(F.col("variant_value"))
-            .alias("variant_value"),
-            F.col("value").alias("canonical_value"),
-            F.when(is_governed, 0).otherwise(gap).alias("abs_delta"),
-            F.when(is_governed, 0.0).otherwise(relative_gap).alias("pct_delta"),
-            "divergence_reason",
-            "fix_owner",
-        )
+    return totals.select(F.inline(rows)).select(
+        "metric_name",
+        "metric_label",
+        "variant_key",
+        "variant_label",
+        "source_team",
+        "variant_value",
+        F.col("value").cast("double").alias("canonical_value"),
+        F.when(is_governed, 0).otherwise(gap).alias("abs_delta"),
+        F.when(is_governed, 0.0).otherwise(relative_gap).alias("pct_delta"),
+        "divergence_reason",
+        "fix_owner",
     )
 
 

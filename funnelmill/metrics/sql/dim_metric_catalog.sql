@@ -1,19 +1,7 @@
--- uses: metric_wording, overall_metric_values
-WITH governed (metric_name, kpi_number, period_grain, owner) AS (
-    VALUES
-        ('mql_volume', 1, 'daily', 'Marketing Ops'),
-        ('mql_to_sal_rate', 2, 'monthly', 'RevOps'),
-        ('speed_to_lead_median_min', 3, 'daily', 'RevOps'),
-        ('sal_to_sql_rate', 4, 'monthly', 'RevOps'),
-        ('pipeline_created', 5, 'weekly', 'Sales Ops'),
-        ('sql_to_opp_rate', 5, 'monthly', 'RevOps'),
-        ('win_rate', 7, 'quarterly', 'Sales Ops'),
-        ('avg_sales_cycle_days', 8, 'quarterly', 'Sales Ops'),
-        ('sla_compliance', 9, 'weekly', 'RevOps')
-)
+-- uses: metric_terms, metric_wording, overall_metric_values
 SELECT
     metric_name, label, kpi_number, definition, period_grain, owner, source_systems,
-    'Sources no older than 24 hours' AS freshness_sla, value AS expected_window_value
-FROM governed
+    freshness_sla, value AS expected_window_value
+FROM metric_terms
 JOIN metric_wording USING (metric_name)
 JOIN overall_metric_values USING (metric_name)

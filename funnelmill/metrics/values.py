@@ -132,9 +132,8 @@ def overall_values(values: DataFrame) -> DataFrame:
     return headline.select("metric_name", "value")
 
 
-def metric_catalog(overall: DataFrame, settings: Settings) -> DataFrame:
+def metric_catalog(overall: DataFrame) -> DataFrame:
     """The definitions as a table, each with its overall value as the one to expect from now on."""
-    freshness = f"Sources no older than {settings.freshness_error_hours} hours"
     entries = literal_rows(
         overall.sparkSession,
         [
@@ -146,7 +145,7 @@ def metric_catalog(overall: DataFrame, settings: Settings) -> DataFrame:
                 _GRAIN_ADJECTIVES[metric.grain],
                 metric.owner,
                 metric.source_systems,
-                freshness,
+                str(metric.sla),
             )
             for metric in METRICS.values()
         ],

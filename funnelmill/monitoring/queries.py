@@ -4,30 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.monitoring import dominance, loads, profile
 from funnelmill.plans.warehouse import Warehouse
+from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.sources.schemas import EVENT_LOGS
 
 
-def source_freshness(spark: SparkSession, source: str) -> DataFrame:
+def source_freshness(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How recently each source was loaded, against the warning and error limits."""
-    return Warehouse(spark, source).result("source_freshness")
+    return Warehouse(spark, source, settings).result("source_freshness")
 
 
-def source_volume_anomalies(spark: SparkSession, source: str) -> DataFrame:
+def source_volume_anomalies(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each event log's daily volume, flagged where it is far from that of recent weeks."""
-    warehouse = Warehouse(spark, source)
-    return loads.volume_anomalies(warehouse.several(EVENT_LOGS), warehouse.settings)
+    warehouse = Warehouse(spark, source, settings)
+    return loads.volume_anomalies(warehouse.several(EVENT_LOGS), settings)
 
 
-def raw_funnel_profile(spark: SparkSession, source: str) -> DataFrame:
+def raw_funnel_profile(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Table sizes, qualified contacts, deal counts and win rate before any cleaning."""
-    return profile.delivery_profile(Warehouse(spark, source))
+    return profile.delivery_profile(Warehouse(spark, source, settings))
 
 
-def defect_ledger(spark: SparkSession, source: str) -> DataFrame:
+def defect_ledger(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many raw rows each known class of defect affects."""
-    return profile.defect_counts(Warehouse(spark, source))
+    return profile.defect_counts(Warehouse(spark, source, settings))
 
 
-def approx_dominant_keys(spark: SparkSession, source: str) -> DataFrame:
+def approx_dominant_keys(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The contacts, campaigns, reps and accounts that hold more than 1% of a source's rows."""
-    return dominance.dominant_keys(Warehouse(spark, source).several(dominance.WATCHED_COLUMNS))
+    watched = Warehouse(spark, source, settings).several(dominance.WATCHED_COLUMNS)
+    return dominance.dominant_keys(watched)

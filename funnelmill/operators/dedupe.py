@@ -17,12 +17,17 @@ def group_window(
     return hashed, Window.partitionBy("_key_hash", *keys).orderBy(*order)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], for_join: bool = False
+) -> DataFrame:
     """The first row of each group under `order`. Null keys equal each other.
 
     Spark plans this shape as a group limit on both sides of the shuffle: each task sends on one row
-    per key, so a key that holds most of the table never gathers in one place.
+    per key, so a key that holds most of the table never gathers in one place. With `for_join` the
+    sort is slower, but a plain join on `keys` that follows needs no shuffle of this side.
     """
     hashed, group = group_window(rows, keys, order)
+    if for_join:
+        group = Window.partitionBy(*keys).orderBy(*order)
     placed = hashed.withColumn("_place", F.row_number().over(group))
     return placed.filter("_place = 1").drop("_place", "_key_hash")

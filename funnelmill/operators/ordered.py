@@ -101,12 +101,12 @@ class OrderedGroups:
     """The groups of a log under one key, and which of them are too large for one task.
 
     Creating it runs one small job over the key column of `log`. Pass the cheapest frame that holds
-    at least the rows to be scanned, typically the raw table.
+    at least the rows to be scanned, typically the raw table; or pass its `hot` keys if known.
     """
 
-    def __init__(self, log: DataFrame, key: str):
+    def __init__(self, log: DataFrame, key: str, hot: HotKeys | None = None):
         self._key = key
-        self._hot = HotKeys(log, key)
+        self._hot = hot or HotKeys(log, key)
 
     def scan(
         self,

@@ -8,8 +8,9 @@ statements that it builds on in `-- uses:` lines.
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
-from funnelmill.metrics.definitions import METRICS
+from funnelmill.metrics.definitions import METRICS, Metric
 from funnelmill.metrics.reconciliation import AMOUNT_VARIANTS, GOVERNED, MQL_VARIANT
+from funnelmill.settings import DEFAULTS
 
 _USES = "-- uses:"
 
@@ -19,6 +20,11 @@ def _text_table(columns: str, rows: Iterable[Sequence[str]]) -> str:
     return f"SELECT * FROM (VALUES {', '.join(f'({row})' for row in quoted)}) texts ({columns})"
 
 
+def _wording(metric: Metric) -> list[str]:
+    rules = "|".join(metric.inclusion_rules(DEFAULTS))
+    return [metric.name, metric.label, metric.definition, metric.source_systems, rules]
+
+
 def statements_in(folder: Path) -> dict[str, str]:
     """The text of every `.sql` file below `folder`, by name."""
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.rglob("*.sql"))}
@@ -28,8 +34,7 @@ def library_statements() -> dict[str, str]:
     """The library's statements. Descriptions in free wording come from their definitions."""
     return statements_in(Path(__file__).parents[1]) | {
         "metric_wording": _text_table(
-            "metric_name, label, definition, source_systems",
-            [(m.name, m.label, m.definition, m.source_systems) for m in METRICS.values()],
+            "metric_name, label, definition, source_systems, rules", map(_wording, METRICS.values())
         ),
         "variant_wording": _text_table(
             "variant_key, variant_label, divergence_reason",

@@ -12,6 +12,7 @@ from funnelmill.marts import activities, dimensions, funnel, leads, lifecycle, o
 from funnelmill.metrics import reconciliation, values
 from funnelmill.metrics.definitions import METRICS
 from funnelmill.monitoring.loads import freshness
+from funnelmill.operators.hot_keys import HotKeys
 from funnelmill.session import run_each
 from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.sources import schemas
@@ -120,17 +121,14 @@ class Warehouse:
         self.settings = settings
         self._stored = dict(stored or {})
         self._frames = dict(self._stored)
+        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
 
     @classmethod
-    def open(
-        cls,
-        spark: SparkSession,
-        source: str,
-        marts: str,
-        settings: Settings = DEFAULTS,
-    ) -> "Warehouse":
-        """A warehouse whose marts are those that a build stored in the folder `marts`."""
-        return cls(spark, source, settings, stored_marts(spark, marts))
+    def open(cls, spark: SparkSession, source: str, marts: str) -> "Warehouse":
+        """The marts that a build stored in the folder `marts`, under that build's settings."""
+        stored = stored_marts(spark, marts)
+        label = Table(spark, f"{marts}/{MARTS[0]}").label()
+        return cls(spark, source, Settings.from_record(label["settings"]), stored)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in schemas.SCHEMAS:
@@ -154,7 +152,15 @@ class Warehouse:
 
     def using(self, stored: Mapping[str, DataFrame]) -> "Warehouse":
         """This warehouse with the given frames standing in for the relations of those names."""
-        return type(self)(self.spark, self.source, self.settings, {**self._stored, **stored})
+        derived = type(self)(self.spark, self.source, self.settings, {**self._stored, **stored})
+        derived._hot_keys = self._hot_keys
+        return derived
+
+    def hot_keys(self, log: str, key: str) -> HotKeys:
+        """The hot values of a raw table's column, other than null. They are looked for once."""
+        if (log, key) not in self._hot_keys:
+            self._hot_keys[log, key] = HotKeys(self[log].dropna(subset=key), key)
+        return self._hot_keys[log, key]
 
     def pinned(self, *names: str) -> "Warehouse":
         """This warehouse with the named relations computed once, side by side."""
@@ -352,12 +358,14 @@ class Warehouse:
 
     @relation
     def journey_touches(self) -> DataFrame:
-        return touches.journey_touches(self.deals, self[schemas.TOUCHES])
+        hot = self.hot_keys(schemas.TOUCHES, touches.CONTACT)
+        return touches.journey_touches(self.deals, self[schemas.TOUCHES], hot)
 
     @relation
     def attribution_touches(self) -> DataFrame:
         relevant = self.pinned("journey_touches").journey_touches
-        return touches.ranked_touches(self.segmented_deals, relevant)
+        hot = self.hot_keys(schemas.TOUCHES, touches.CONTACT)
+        return touches.ranked_touches(self.segmented_deals, relevant, hot)
 
     @relation
     def fct_attribution(self) -> DataFrame:
@@ -392,29 +400,25 @@ class Warehouse:
 
     @relation
     def dim_metric_catalog(self) -> DataFrame:
-        return values.metric_catalog(self.overall_metrics(), self.settings)
+        return values.metric_catalog(self.overall_metrics())
+
+    def _variant_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, Settings]:
+        deals = self[schemas.OPPORTUNITIES], self.stg_opportunities
+        return *deals, self.stg_contacts, self.stg_crosswalk, self.settings
 
     @relation
     def variant_membership(self) -> DataFrame:
-        return reconciliation.variant_membership(
-            self[schemas.OPPORTUNITIES],
-            self.stg_opportunities,
-            self.stg_contacts,
-            self.stg_crosswalk,
-            self.settings,
-        )
+        return reconciliation.variant_membership(*self._variant_inputs())
 
     @relation
     def team_amount_variants(self) -> DataFrame:
-        return reconciliation.amount_variants(self.variant_membership)
+        totals = reconciliation.variant_totals(*self._variant_inputs())
+        return reconciliation.amount_variants(totals)
 
     @relation
     def metric_reconciliation(self) -> DataFrame:
-        return reconciliation.reconcile(
-            self.team_amount_variants,
-            reconciliation.mql_variant(self.stg_contacts, self.settings),
-            self.overall_metrics([reconciliation.AMOUNT_METRIC, reconciliation.MQL_METRIC]),
-        )
+        totals = reconciliation.variant_totals(*self._variant_inputs(), self[schemas.SCORES])
+        return reconciliation.reconcile(totals)
 
     # Monitoring
 

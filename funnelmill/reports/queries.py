@@ -1,34 +1,47 @@
 """The dashboard's datasets, straight from a source folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelmill.plans.warehouse import Warehouse
 from funnelmill.reports import datasets, pages
+from funnelmill.settings import DEFAULTS, Settings
 
 
-def report_headline_kpis(spark: SparkSession, source: str) -> DataFrame:
+def report_headline_kpis(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Net-new amount, MQL volume, win rate and SLA compliance in one row."""
     metrics = list(pages.HEADLINES.values())
-    return pages.headline_kpis(Warehouse(spark, source).overall_metrics(metrics))
+    return pages.headline_kpis(Warehouse(spark, source, settings).overall_metrics(metrics))
 
 
-def report_cohort_triangle(spark: SparkSession, source: str) -> DataFrame:
+def report_cohort_triangle(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The overall cohort triangle with each cohort's size."""
-    return pages.cohort_triangle(Warehouse(spark, source).fct_cohort_progression)
+    warehouse = Warehouse(spark, source, settings)
+    # The triangle shows no wins, so the deals needn't be read.
+    leads = warehouse.lead_stages.withColumn("won_on", F.lit(None).cast("date"))
+    return pages.cohort_triangle(warehouse.using({"lead_outcomes": leads}).fct_cohort_progression)
 
 
 def report_campaign_ranking(
-    spark: SparkSession, source: str, model: str = "linear", segment: str | None = None
+    spark: SparkSession,
+    source: str,
+    model: str = "linear",
+    segment: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each campaign's credit under the three governed models, ranked under one of them."""
-    by_campaign = Warehouse(spark, source).result("attribution_by_campaign")
+    by_campaign = Warehouse(spark, source, settings).result("attribution_by_campaign")
     return pages.campaign_ranking(by_campaign, model, segment)
 
 
 def report_page_listings(
-    spark: SparkSession, source: str, segment: str = "Enterprise"
+    spark: SparkSession, source: str, segment: str = "Enterprise", settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The ordered listings of the funnel, velocity, reconciliation, catalog and freshness pages."""
-    facts = Warehouse(spark, source).pinned("fct_leads", "fct_opportunities")
+    facts = Warehouse(spark, source, settings).pinned("fct_leads", "fct_opportunities")
     marts = facts.pinned(*datasets.LISTED_MARTS).several(datasets.LISTED_MARTS)
     return datasets.page_listings(marts, segment)

@@ -1,6 +1,7 @@
 """The business parameters of a run."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass, fields
 from datetime import date, datetime, time
 
 
@@ -50,6 +51,17 @@ class Settings:
         if self.cohort_months < 0:
             raise ValueError("cohort_months must not be negative")
 
+    def as_record(self) -> dict:
+        """The settings as plain JSON values."""
+        return json.loads(json.dumps(asdict(self), default=str))
+
+    @classmethod
+    def from_record(cls, record: dict) -> "Settings":
+        """The inverse of `as_record`."""
+        days = (field.name for field in fields(cls) if field.type is date)
+        parsed = {name: date.fromisoformat(record[name]) for name in days}
+        return cls(**record | parsed | {"sla_minutes": tuple(map(tuple, record["sla_minutes"]))})
+
     @property
     def as_of(self) -> datetime:
         """Noon of the anchor day: the moment at which the morning's loads are judged."""

@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.plans.warehouse import Warehouse
+from funnelmill.settings import DEFAULTS, Settings
 
 
-def stg_opportunities(spark: SparkSession, source: str) -> DataFrame:
+def stg_opportunities(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Opportunities without those entered twice, with blanks cleaned and defects flagged."""
-    return Warehouse(spark, source).result("stg_opportunities")
+    return Warehouse(spark, source, settings).result("stg_opportunities")
 
 
-def stg_stage_history(spark: SparkSession, source: str) -> DataFrame:
+def stg_stage_history(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every stage change, flagged if it is stamped after the load that delivered it."""
-    return Warehouse(spark, source).result("stg_stage_history")
+    return Warehouse(spark, source, settings).result("stg_stage_history")
 
 
-def stg_contacts(spark: SparkSession, source: str) -> DataFrame:
+def stg_contacts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One contact per email, with a normalised lead source and segment."""
-    return Warehouse(spark, source).result("stg_contacts")
+    return Warehouse(spark, source, settings).result("stg_contacts")
 
 
-def stg_crosswalk(spark: SparkSession, source: str) -> DataFrame:
+def stg_crosswalk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each contact's CRM lead id, flagged where the matcher found none."""
-    return Warehouse(spark, source).result("stg_crosswalk")
+    return Warehouse(spark, source, settings).result("stg_crosswalk")

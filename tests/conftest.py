@@ -52,6 +52,8 @@ def slicing_spark(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -77,3 +79,9 @@ def empty(tmp_path_factory) -> str:
 def deliver(spark, tmp_path_factory):
     """Makes a warehouse over hand-written rows, given per raw table."""
     return lambda tables: Warehouse(spark, write_delivery(tmp_path_factory.mktemp("rows"), tables))
+
+
+@pytest.fixture
+def result_of(spark, deliver):
+    """Runs a query on hand-written rows, given per raw table."""
+    return lambda query, tables: query(spark, deliver(tables).source)

@@ -76,6 +76,45 @@ def deal(opp_id: str, **changes) -> dict:
     }
 
 
+def contact(contact_id: str, **changes) -> dict:
+    """A raw contact with an email of its own."""
+    return {"hs_contact_id": contact_id, "email": f"{contact_id}@x.test", **changes}
+
+
+def score(contact_id: str, value: int | None, time: str, **changes) -> dict:
+    """A raw change of a contact's score."""
+    row_id = f"{contact_id} {time}"
+    return {
+        "score_event_id": row_id,
+        "hs_contact_id": contact_id,
+        "new_score": value,
+        "changed_at": at(time),
+        **changes,
+    }
+
+
+def change(opp_id: str, stage: int | None, time: str, **changes) -> dict:
+    """A raw change of a deal's stage."""
+    return {
+        "history_id": f"{opp_id} {time}",
+        "opp_id": opp_id,
+        "to_stage_num": stage,
+        "changed_at": at(time),
+        **changes,
+    }
+
+
+def touch(contact_id: str | None, campaign: str | None, time: str, **changes) -> dict:
+    """A raw marketing touch."""
+    row = {"hs_contact_id": contact_id, "campaign": campaign, "event_at_utc": at(time)}
+    return {"event_id": f"{contact_id} {time}", **row, **changes}
+
+
+def entry(contact_id: str, stage: str, time: str | None) -> dict:
+    """A raw entry into a lifecycle stage."""
+    return {"hs_contact_id": contact_id, "lifecycle_stage": stage, "entered_at": time and at(time)}
+
+
 def extract_line(row: Mapping) -> str:
     """A raw opportunity as a line of a daily extract."""
     values = (row.get(name) for name in schemas.column_types(schemas.OPPORTUNITIES))

@@ -9,30 +9,7 @@ from funnelmill.monitoring.loads import judge_freshness
 from funnelmill.operators.frames import literal_rows
 from funnelmill.sources import schemas
 from tests.comparing import assert_same_rows
-from tests.deliveries import at, deal
-
-
-def contact(contact_id: str, **changes) -> dict:
-    return {"hs_contact_id": contact_id, "email": f"{contact_id}@x.test", **changes}
-
-
-def score(contact_id: str, value: int, time: str) -> dict:
-    row_id = f"{contact_id} {time}"
-    return {
-        "score_event_id": row_id,
-        "hs_contact_id": contact_id,
-        "new_score": value,
-        "changed_at": at(time),
-    }
-
-
-def change(opp_id: str, stage: int, time: str) -> dict:
-    return {
-        "history_id": f"{opp_id} {time}",
-        "opp_id": opp_id,
-        "to_stage_num": stage,
-        "changed_at": at(time),
-    }
+from tests.deliveries import at, change, contact, deal, score
 
 
 def test_a_segment_comes_from_the_exact_label_or_else_the_head_count(deliver):

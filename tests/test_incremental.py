@@ -1,6 +1,8 @@
 """Incrementally kept tables equal a fresh computation, whatever the order, replays and stops."""
 
 import shutil
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -11,10 +13,10 @@ from funnelmill.incremental.deals import CurrentDeals, OpportunityFact
 from funnelmill.incremental.extracts import extract_batches
 from funnelmill.incremental.history import DealSnapshots
 from funnelmill.plans.plain_sql import plain_sql
-from funnelmill.sources.schemas import OPPORTUNITIES, OPPORTUNITY_EXTRACTS, SCHEMAS
+from funnelmill.sources.schemas import OPPORTUNITIES, OPPORTUNITY_EXTRACTS, SCHEMAS, STAGE_HISTORY
 from funnelmill.staging.common import conform_log
 from tests.comparing import assert_matches_sql, assert_same_rows, database
-from tests.deliveries import at, deal, extract_line
+from tests.deliveries import at, deal, extract_line, hostile_tables
 from tests.stopping import dies_at_commit
 
 
@@ -80,3 +82,31 @@ def test_spells_are_right_after_a_stop_between_history_and_spells(
         queries.stage_spells_incremental(spark, source, str(tmp_path))
     spells = queries.stage_spells_incremental(spark, source, str(tmp_path))
     assert_matches_sql(spells, plain_sql("fct_opportunity_stage"), source)
+
+
+def test_a_second_run_over_grown_history_takes_in_every_new_row(spark, deliver, hostile, tmp_path):
+    tables = hostile_tables(seed=1)
+    earlier = deliver(tables | {STAGE_HISTORY: tables[STAGE_HISTORY][::2]})
+    queries.stage_spells_incremental(spark, earlier.source, str(tmp_path))
+    spells = queries.stage_spells_incremental(spark, hostile, str(tmp_path))
+    assert_matches_sql(spells, plain_sql("fct_opportunity_stage"), hostile)
+
+
+def test_only_real_deals_that_are_still_open_are_reported_as_slipping(spark, deliver):
+    first, second, hoped = at("2026-04-02 06:00"), at("2026-04-03 06:00"), date(2026, 5, 1)
+    pushed = {"close_date": date(2026, 5, 11), "_synced_at": first}
+    versions = [
+        *(deal(name, **pushed) for name in ("open", "closed", "lost")),
+        deal("test", is_test=True, **pushed),
+        deal("undated", **pushed),
+        deal("open", close_date=date(2026, 5, 8), opp_amount=Decimal(900), _synced_at=second),
+        deal("closed", is_closed=True, _synced_at=second),
+        deal("lost", opp_stage_num=6, _synced_at=second),
+    ]
+    lines = [
+        {"line_id": n, "file_name": "deals.csv", "landed_at": second, "csv_line": extract_line(row)}
+        for n, row in enumerate(versions)
+    ]
+    start = [deal(name, close_date=hoped) for name in ("open", "closed", "lost", "test")]
+    source = deliver({OPPORTUNITIES: [*start, deal("undated")], OPPORTUNITY_EXTRACTS: lines}).source
+    assert_same_rows(queries.deal_slippage(spark, source), [("open", 1, 1, 7, -100.0, second)])

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from funnelmill import Warehouse
 from funnelmill.learning import deals, queries
 from funnelmill.learning.forecast import COMPONENTS, forecast_bookings
-from funnelmill.learning.leads import stored_recipe
 from funnelmill.learning.store import StoredModel
 from funnelmill.plans.plain_sql import plain_sql
-from funnelmill.sources.schemas import STAGE_HISTORY
+from funnelmill.sources.schemas import CONTACTS, LIFECYCLE, OPPORTUNITIES, STAGE_HISTORY, TOUCHES
 from tests.comparing import assert_same_rows, database
+from tests.deliveries import at, contact, deal
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,30 @@ def test_the_conversion_model_outranks_the_score_and_is_calibrated(spark, sample
     test = leads[leads.split == "test"]
     assert area_under_roc(test.probability, test.outcome) > area_under_roc(test.peak, test.outcome)
     assert test.probability.mean() == pytest.approx(test.outcome.mean(), abs=0.04)
-    assert "trial_request" in stored_recipe(StoredModel(spark, str(tmp_path))).event_types
+    assert StoredModel(spark, str(tmp_path)).notes()["mql_score"] == 50
+
+
+def test_all_forty_event_types_count_and_only_a_leads_own_first_week_does(spark, deliver):
+    created, leads = at("2025-06-01"), range(400)
+
+    def touch(event_id: str, lead: str | None, kind: str, time: str) -> dict:
+        row = {"event_id": event_id, "hs_contact_id": lead, "event_type": kind}
+        return row | {"event_at_utc": at(time)}
+
+    def probabilities(touches: list[dict]) -> list[float]:
+        contacts = [contact(str(n), created_at=created) for n in leads]
+        converted = {"lifecycle_stage": "Opportunity", "entered_at": created}
+        entries = [{"hs_contact_id": str(n)} | converted for n in leads[::2]]
+        source = deliver({CONTACTS: contacts, LIFECYCLE: entries, TOUCHES: touches}).source
+        scored = queries.lead_conversion_model(spark, source).collect()
+        return [row.probability for row in sorted(scored, key=lambda row: int(row.lead_id))]
+
+    own = [touch(f"own {n}", str(n), f"type {n % 40}", "2025-06-08") for n in leads]
+    anonymous = [touch(f"none {n}", None, f"other {n % 16}", "2025-06-02") for n in leads]
+    late = [touch(f"late {n}", str(n), f"type {n % 2}", "2025-06-08 00:00:01") for n in leads]
+    found = probabilities(own)
+    assert min(found[::2]) > 0.55 > 0.45 > max(found[1::2])
+    assert probabilities(own + anonymous + late) == pytest.approx(found, abs=1e-9)
 
 
 def test_the_win_model_beats_the_base_rate(spark, large):
@@ -132,3 +155,10 @@ def test_the_forecast_of_an_empty_delivery_is_zero(spark, empty):
     assert_same_rows(
         forecast["segment", "period_end", "forecast_amount"], [("All", date(2026, 6, 30), 0.0)]
     )
+
+
+def test_open_deals_like_none_that_was_ever_won_are_reported_as_unpriced(spark, deliver):
+    source = deliver({OPPORTUNITIES: [deal("D1"), deal("D2")]}).source
+    forecast = queries.bookings_forecast(spark, source)
+    columns = "segment", "forecast_amount", "unpriced_open_amount", "unpriced_count"
+    assert_same_rows(forecast[columns], [("All", 0.0, 2000.0, 2)])

@@ -1,23 +1,24 @@
 """The physical plans have the shapes on which running at scale depends."""
 
-import contextlib
-import io
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill import Warehouse
+from funnelmill.attribution.touches import journey_campaigns
 from funnelmill.operators.hot_keys import HOT_GROUP_ROWS, salted_join
 from funnelmill.operators.joins import skew_join
 from funnelmill.plans.warehouse import MARTS
+from funnelmill.reports.queries import report_cohort_triangle
+from funnelmill.sources import schemas
+from tests.measuring import plan_of
 
 
-def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
+def scans_of(frame: DataFrame) -> Counter:
+    return Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan_of(frame)))
 
 
 @pytest.fixture(scope="module")
@@ -34,9 +35,29 @@ def test_no_mart_needs_python_a_product_or_a_broadcast(warehouse, mart):
 
 
 def test_all_kpis_come_from_one_pass_over_the_lead_logs(warehouse):
-    scanned = re.findall(r"Location: .*/(\w+)\.parquet", plan_of(warehouse.fct_metric_values))
-    for table in ("raw_hs_lead_score_history", "raw_hs_lifecycle_history", "raw_sf_activities"):
-        assert scanned.count(table) == 1
+    scans = scans_of(warehouse.fct_metric_values)
+    assert scans[schemas.SCORES] == scans[schemas.LIFECYCLE] == scans[schemas.ACTIVITIES] == 1
+
+
+def test_the_reconciliation_stages_each_table_once_and_joins_no_two(warehouse):
+    once = dict.fromkeys([schemas.CONTACTS, schemas.CROSSWALK, schemas.SCORES], 1)
+    scans = scans_of(warehouse.metric_reconciliation)
+    assert scans.items() >= (once | {schemas.OPPORTUNITIES: 2}).items()
+    assert plan_of(warehouse.metric_reconciliation, "simple").count("Exchange") <= 7
+
+
+def test_the_cohort_triangle_reads_no_deals(spark, sample):
+    assert schemas.OPPORTUNITIES not in scans_of(report_cohort_triangle(spark, sample))
+
+
+def test_a_leads_deal_is_chosen_and_joined_in_one_shuffle(warehouse):
+    pinned = warehouse.pinned("deals", "lead_stages")
+    assert plan_of(pinned.lead_outcomes, "simple").count("Exchange") == 2
+
+
+def test_a_logs_hot_keys_are_looked_for_once(warehouse):
+    log = schemas.TOUCHES, "hs_contact_id"
+    assert warehouse.using({}).hot_keys(*log) is warehouse.hot_keys(*log)
 
 
 def test_filters_and_projections_reach_the_scan(warehouse):
@@ -88,3 +109,25 @@ def test_the_copies_of_one_row_are_salted_without_any_help_from_adaptive_executi
     parts = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("value")).collect()
     assert max(size for _, size, _ in parts) < 30_000 / 5
     assert sum(total for _, _, total in parts) == 30_000 + sum(range(1, 30_000, 2))
+
+
+def test_a_catch_all_contacts_journeys_are_spread_by_campaign(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    day = "date_add(DATE '2025-01-01', int(id % 300))"
+    deals = session.range(300).selectExpr(
+        "'all' AS source_hs_contact_id", "true AS is_net_new", f"{day} + 1 AS created_date"
+    )
+    touches = session.range(300 * 50).selectExpr(
+        "'all' AS hs_contact_id",
+        "string(id) AS event_id",
+        "string(id div 300) AS campaign",
+        f"{day} AS day",
+        f"cast({day} AS timestamp_ntz) AS event_at_utc",
+    )
+    totals = journey_campaigns(deals, touches, half_life_days=7)
+    parts = totals.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("touches")).collect()
+    assert max(size for _, size, _ in parts) <= 300 * 50 / 5
+    assert sum(total for _, _, total in parts) == 50 * sum(range(301))
+    assert not re.search(r"hashpartitioning\(hs_contact_id#\d+, 16\), REP", plan_of(totals))
