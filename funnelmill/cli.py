@@ -1,20 +1,21 @@
 """The command line: `python -m funnelmill <command>`. It exits with 1 when data fails a check."""
 
 import argparse
-import importlib
-import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.metrics.locks import MetricDrift, MetricLock
-from funnelmill.plans.build import CHECKS_FOLDER, build_and_check
+from funnelmill.plans.build import build_and_check
+from funnelmill.plans.catalog import named_queries, run_query
 from funnelmill.plans.dashboard import refresh_dashboard
-from funnelmill.plans.publish import offer_release
+from funnelmill.plans.impact import MAIN_RESULTS, compare_settings
+from funnelmill.plans.publish import offer_release, release_locked
 from funnelmill.plans.warehouse import MARTS, MixedBuilds, Warehouse
-from funnelmill.quality.gate import ChecksFailed, run_checks
+from funnelmill.quality.gate import ChecksFailed, check_stored_marts, check_stored_structure
 from funnelmill.session import start_session
 from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.sources.csv_extracts import column_profile, export_extracts, load_extracts
@@ -30,22 +31,6 @@ from funnelmill.streaming.touches import CampaignDaily, TouchIngest, TouchSessio
 
 _SHOWN_ROWS = 100
 
-_QUERY_PACKAGES = (
-    "staging",
-    "marts",
-    "attribution",
-    "metrics",
-    "monitoring",
-    "analysis",
-    "identity",
-    "reports",
-    "quality",
-    "sources",
-    "plans",
-    "incremental",
-    "learning",
-)
-
 _SETTING_TYPES = {
     "anchor": date.fromisoformat,
     "period_start": date.fromisoformat,
@@ -54,7 +39,7 @@ _SETTING_TYPES = {
     "naive_mql_score": int,
 }
 
-_STREAMS: dict[str, Callable[[Warehouse, str], FeedJob]] = {
+STREAMS: dict[str, Callable[[Warehouse, str], FeedJob]] = {
     "touch-ingest": lambda static, folder: TouchIngest(static.spark, folder),
     "campaign-daily": lambda static, folder: CampaignDaily(static.spark, folder),
     "touch-sessions": lambda static, folder: TouchSessions(static.spark, folder),
@@ -65,23 +50,12 @@ _STREAMS: dict[str, Callable[[Warehouse, str], FeedJob]] = {
 }
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of the packages' `queries` modules, by name."""
-    modules = (importlib.import_module(f"funnelmill.{name}.queries") for name in _QUERY_PACKAGES)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(**{name: getattr(args, name) for name in _SETTING_TYPES})
+def _settings(args: argparse.Namespace, base: Settings = DEFAULTS) -> Settings:
+    return replace(base, **{name: getattr(args, name) for name in _SETTING_TYPES if name in args})
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -101,25 +75,46 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(export_extracts(spark, tables, args.destination))
 
 
+def _given_lock(spark: SparkSession, args: argparse.Namespace) -> MetricLock | None:
+    return MetricLock(spark, args.lock) if args.lock else None
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build all marts, then check them."""
-    build, checks = build_and_check(_warehouse(spark, args), args.marts, args.resume)
+    warehouse, lock = _warehouse(spark, args), _given_lock(spark, args)
+    build, checks = build_and_check(warehouse, args.marts, args.resume, lock)
     _show(build.inventory())
     checks.raise_on_failure()
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the quality gate on stored marts, without rebuilding them."""
-    stored = Warehouse.open(spark, args.source, args.marts, _settings(args))
-    checks = run_checks(stored, f"{args.marts}/{CHECKS_FOLDER}")
+    """Run the quality gate on stored marts under their own settings, without rebuilding them."""
+    check = check_stored_structure if args.structure else check_stored_marts
+    checks = check(spark, args.source, args.marts)
     _show(checks.summary())
     checks.raise_on_failure()
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Release a copy of the stored marts as a whole, if it passes the gate."""
-    stored = Warehouse.open(spark, args.source, args.marts, _settings(args))
-    offer_release(stored, stored.several(MARTS), args.destination).checks.raise_on_failure()
+    stored, lock = Warehouse.open(spark, args.source, args.marts), _given_lock(spark, args)
+    attempt = offer_release(
+        stored, stored.several(MARTS), args.destination, lock=lock, approved=args.approve
+    )
+    attempt.checks.raise_on_failure()
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build all marts and release them, if their keys are filled and the locked KPIs hold."""
+    lock = MetricLock(spark, args.lock)
+    release_locked(_warehouse(spark, args), args.destination, lock, args.approve)
+
+
+def _impact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store and count the rows that would change under the given settings."""
+    current = Warehouse.open(spark, args.source, args.marts).settings if args.marts else DEFAULTS
+    proposed = _settings(args, current)
+    _show(compare_settings(spark, args.source, current, proposed, args.destination, args.only))
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,13 +134,13 @@ def _verify_lock(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that have landed, or keep running with --every."""
-    job = _STREAMS[args.job](_warehouse(spark, args), args.destination)
+    job = STREAMS[args.job](_warehouse(spark, args), args.destination)
     job.start(args.landing, args.files_per_batch, args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query under the default settings; show its first rows or write all of them."""
-    result = named_queries()[args.name](spark, args.source)
+    """Run a named query under the given settings; show its first rows or write all of them."""
+    result = run_query(spark, args.source, args.name, _settings(args))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -157,6 +152,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     Table(spark, args.table).compact()
 
 
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders in which any Parquet reader finds the live rows of a table or release."""
+    for path in CommitLog(spark, args.output).live_paths():
+        print(path)
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the data folders of a stored table or release that readers no longer see."""
     for path in CommitLog(spark, args.output).unused_paths():
@@ -174,26 +175,36 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(folder)
         for setting, kind in _SETTING_TYPES.items() if has_settings else ():
             flag = "--" + setting.replace("_", "-")
-            options.add_argument(flag, type=kind, default=getattr(DEFAULTS, setting))
+            options.add_argument(flag, type=kind, default=argparse.SUPPRESS)
         return options
 
     command("load", _load, "extracts", "destination")
     command("export", _export, "source", "destination")
     build = command("build", _build, "source", "marts", has_settings=True)
     build.add_argument("--resume", action="store_true", help="keep marts that are complete")
-    command("check", _check, "source", "marts", has_settings=True)
-    command("publish", _publish, "source", "marts", "destination", has_settings=True)
+    check = command("check", _check, "source", "marts")
+    check.add_argument("--structure", action="store_true", help="check grains and keys instead")
+    publish = command("publish", _publish, "source", "marts", "destination")
+    release = command("release", _release, "source", "destination", "lock", has_settings=True)
+    for options in (build, publish):
+        options.add_argument("--lock", help="fail if a KPI has drifted from the lock stored here")
+    for options in (publish, release):
+        options.add_argument("--approve", action="store_true", help="make these KPIs the lock")
+    impact = command("impact", _impact, "source", "destination", has_settings=True)
+    impact.add_argument("--marts", help="start from the settings of this build, not the defaults")
+    impact.add_argument("--only", nargs="+", default=MAIN_RESULTS, help="marts or queries")
     command("dashboard", _dashboard, "marts", "destination")
     command("lock", _lock, "source", "lock", has_settings=True)
     command("verify-lock", _verify_lock, "source", "lock", has_settings=True)
     stream = command("stream", _stream, "source", "landing", "destination", has_settings=True)
-    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="how often to look for files, such as '5 minutes'")
-    query = command("query", _query, "source")
+    query = command("query", _query, "source", has_settings=True)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--output", help="a new folder for the result, as Parquet")
     command("compact", _compact, "table")
+    command("live", _live, "output")
     command("unused", _unused, "output")
     return parser
 

@@ -3,20 +3,20 @@
 import hashlib
 import json
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.metrics.locks import MetricLock
 from funnelmill.operators.frames import sizes
 from funnelmill.plans.warehouse import MARTS, VIEWS, Warehouse
-from funnelmill.quality.gate import CheckRun, run_checks
+from funnelmill.quality.gate import CHECKS_FOLDER, CheckRun, run_checks
+from funnelmill.quality.suite import GATE, locked_values
 from funnelmill.session import run_each
 from funnelmill.sources.raw import delivery_stamp, verify_schemas
 from funnelmill.storage.tables import Table
 
-CHECKS_FOLDER = "quality_checks"
-
 # The marts of one wave are built side by side, from the stored marts of the waves before.
 _WAVES = (
     ("dim_date", "dim_accounts", "dim_users", "source_freshness"),
@@ -65,11 +65,11 @@ class Build:
 def _fingerprint(warehouse: Warehouse) -> str:
     """A digest of all that the marts depend on: the settings and the state of the raw files."""
     inputs = {
-        "settings": asdict(warehouse.settings),
+        "settings": warehouse.settings.as_record(),
         "source": warehouse.source,
         "delivery": delivery_stamp(warehouse.spark, warehouse.source),
     }
-    return hashlib.sha256(json.dumps(inputs, default=str, sort_keys=True).encode()).hexdigest()
+    return hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()
 
 
 def build_marts(
@@ -77,7 +77,7 @@ def build_marts(
 ) -> Build:
     """Store each mart as a table under `destination`, replacing it in full.
 
-    A mart shows only once it is complete, labelled with a fingerprint of the build's inputs.
+    A mart shows only once it is complete, labelled with the build's settings and fingerprint.
 
     Args:
         warehouse: The source folder and the settings to build with.
@@ -89,7 +89,7 @@ def build_marts(
         raise ValueError(f"no such marts: {sorted(unknown)}")
     spark = warehouse.spark
     verify_schemas(spark, warehouse.source)
-    label = {"build": _fingerprint(warehouse)}
+    label = {"build": _fingerprint(warehouse), "settings": warehouse.settings.as_record()}
     tables = {
         mart: Table(spark, f"{destination}/{mart}", partition_by=_PARTITIONS.get(mart, ()))
         for mart in only
@@ -115,13 +115,15 @@ def build_marts(
 
 
 def build_and_check(
-    warehouse: Warehouse, destination: str, resume: bool = False
+    warehouse: Warehouse, destination: str, resume: bool = False, lock: MetricLock | None = None
 ) -> tuple[Build, CheckRun]:
     """Build all marts, expose every layer as views, and run the gate on what was stored.
 
     A failed check doesn't undo the build. It is recorded under `quality_checks`, and the returned
-    run reports it, so that the caller can hold back publication.
+    run reports it, so that the caller can hold back publication. With a `lock`, a KPI that has
+    drifted from it is a failed check too.
     """
     build = build_marts(warehouse, destination, resume)
     build.warehouse.create_views(VIEWS + MARTS)
-    return build, run_checks(build.warehouse, f"{destination}/{CHECKS_FOLDER}")
+    families = GATE | locked_values(lock)
+    return build, run_checks(build.warehouse, f"{destination}/{CHECKS_FOLDER}", families)

@@ -5,12 +5,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from funnelmill.plans.build import CHECKS_FOLDER
-from funnelmill.plans.warehouse import Warehouse
+from funnelmill.metrics.locks import MetricLock
+from funnelmill.plans.build import build_marts
+from funnelmill.plans.warehouse import MARTS, Warehouse
 from funnelmill.quality.checks import Check
-from funnelmill.quality.gate import CheckRun, run_checks
-from funnelmill.quality.suite import GATE
+from funnelmill.quality.gate import CHECKS_FOLDER, CheckRun, run_checks
+from funnelmill.quality.suite import GATE, KEYS_FILLED, locked_values
 from funnelmill.storage.releases import Releases
+from funnelmill.storage.scratch import scratch_path
+
+# What a release to outside readers must pass besides its lock.
+NULL_KEYS = "null_keys"
+RELEASE_CHECKS = {NULL_KEYS: KEYS_FILLED}
 
 
 @dataclass(frozen=True)
@@ -32,6 +38,8 @@ def offer_release(
     destination: str,
     families: Mapping[str, Sequence[Check]] = GATE,
     label: dict | None = None,
+    lock: MetricLock | None = None,
+    approved: bool = False,
 ) -> Attempt:
     """Publish `marts` together at `destination` if, as written, they pass every check.
 
@@ -43,13 +51,35 @@ def offer_release(
         destination: The folder of releases; `Releases(spark, destination).live()` reads it.
         families: The checks to pass.
         label: A description to store with the release.
+        lock: The KPI values that must hold. Each one that has drifted is a violation.
+        approved: Whether the candidate's values are accepted instead. They become the lock if, and
+            only if, the release goes live.
     """
     releases = Releases(warehouse.spark, destination)
     candidate = releases.draft(label)
     candidate.write(marts)
     as_written = warehouse.using(candidate.read_all())
+    families = {**families, **locked_values(None if approved else lock)}
     checks = run_checks(as_written, f"{candidate.path}/{CHECKS_FOLDER}", families)
     attempt = Attempt(sum(checks.failures().values()), checks)
     if attempt.published:
         releases.publish(candidate)
+        if lock and approved:
+            lock.lock(as_written.dim_metric_catalog)
     return attempt
+
+
+def release_locked(
+    warehouse: Warehouse, destination: str, lock: MetricLock, approved: bool = False
+) -> None:
+    """Build all marts and release them together, if their keys are filled and their KPIs hold.
+
+    Other checks don't block this release. A blocked one raises `ChecksFailed`, keeps its evidence
+    beside the candidate, and changes neither the live release nor the lock.
+    """
+    built = build_marts(warehouse, scratch_path(warehouse.spark, "candidate")).warehouse
+    label = {"settings": warehouse.settings.as_record()}
+    attempt = offer_release(
+        built, built.several(MARTS), destination, RELEASE_CHECKS, label, lock, approved
+    )
+    attempt.checks.raise_on_failure()

@@ -1,17 +1,28 @@
 """Whole runs from a source folder, each storing at `destination` or in a new scratch folder."""
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelmill.plans.build import build_and_check, build_marts
-from funnelmill.plans.dashboard import DASHBOARD_MARTS, refresh_dashboard
+from funnelmill.plans.build import build_and_check
+from funnelmill.plans.impact import MAIN_RESULTS, compare_settings
 from funnelmill.plans.warehouse import Warehouse
 from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.storage.scratch import scratch_path
 
 _log = logging.getLogger(__name__)
 
+# The proposal that is tried when none is given: a month earlier, with stricter scores.
+_PROPOSAL = Settings(
+    anchor=date(2026, 3, 1),
+    period_start=date(2025, 10, 1),
+    period_end=date(2026, 2, 28),
+    mql_score=60,
+    naive_mql_score=45,
+)
+
 
 def warehouse_build(
     spark: SparkSession,
@@ -34,11 +45,14 @@ def warehouse_build(
     return build.inventory().select("mart_name", "row_count", "column_count")
 
 
-def dashboard_refresh(
-    spark: SparkSession, source: str, destination: str | None = None
+def settings_impact(
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    settings: Settings = DEFAULTS,
+    proposed: Settings = _PROPOSAL,
+    names: Sequence[str] = MAIN_RESULTS,
 ) -> DataFrame:
-    """Build the marts that the dashboard needs, hand it its data, and list what it received."""
-    folder = destination or scratch_path(spark, "dashboard")
-    needed = ("fct_opportunities", "fct_leads", *DASHBOARD_MARTS)
-    build_marts(Warehouse(spark, source), f"{folder}/marts", resume=True, only=needed)
-    return refresh_dashboard(spark, f"{folder}/marts", f"{folder}/dashboard")
+    """How many rows of each mart and main analysis the `proposed` settings would change."""
+    folder = destination or scratch_path(spark, "impact")
+    return compare_settings(spark, source, settings, proposed, folder, names)

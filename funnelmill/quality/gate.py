@@ -3,16 +3,18 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.operators.frames import stack
 from funnelmill.plans.warehouse import Warehouse
 from funnelmill.quality.checks import Check, evaluate, tally
-from funnelmill.quality.suite import GATE
+from funnelmill.quality.suite import GATE, STRUCTURE
 from funnelmill.session import run_each
 from funnelmill.storage.releases import Release, Releases
 
+CHECKS_FOLDER, STRUCTURE_FOLDER = "quality_checks", "structure_checks"
+
 _RESULTS = "results"
 
 
@@ -74,3 +76,17 @@ def run_checks(
     run.write({_RESULTS: tally(findings)})
     runs.publish(run)
     return CheckRun(run)
+
+
+def check_stored_marts(spark: SparkSession, source: str, marts: str) -> CheckRun:
+    """Run the gate on the marts in a folder, as they are and under the settings of their build.
+
+    Raises `FileNotFoundError` if a mart is missing. The outcome is stored beside the marts.
+    """
+    return run_checks(Warehouse.open(spark, source, marts), f"{marts}/{CHECKS_FOLDER}")
+
+
+def check_stored_structure(spark: SparkSession, source: str, marts: str) -> CheckRun:
+    """Like `check_stored_marts`, for each mart's grain, keys and mandatory columns."""
+    stored = Warehouse.open(spark, source, marts)
+    return run_checks(stored, f"{marts}/{STRUCTURE_FOLDER}", {"structure": STRUCTURE})

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmill.attribution.credit import credit_balance, governed_credit
 from funnelmill.attribution.touches import deal_campaigns
 from funnelmill.functions.numbers import decimals_to_doubles
-from funnelmill.plans.build import CHECKS_FOLDER, build_marts
 from funnelmill.plans.warehouse import Warehouse
 from funnelmill.quality import suite
 from funnelmill.quality.checks import Check
 from funnelmill.quality.gate import run_checks
+from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.storage.scratch import scratch_path
 
 
@@ -27,68 +27,56 @@ def _run(
 
 
 def check_unique_keys(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Repeated single and composite keys in raw tables, staged tables and facts."""
     surplus = "bad_rows - violations AS surplus_rows"
-    return _run(Warehouse(spark, source), suite.UNIQUE_KEYS, destination, surplus)
+    return _run(Warehouse(spark, source, settings), suite.UNIQUE_KEYS, destination, surplus)
 
 
-def check_not_null(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def check_not_null(
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Missing values in the columns that staged tables and marts declare mandatory."""
-    warehouse = Warehouse(spark, source).pinned("fct_leads", "fct_opportunities")
+    warehouse = Warehouse(spark, source, settings).pinned("fct_leads", "fct_opportunities")
     return _run(warehouse, suite.NOT_NULL, destination)
 
 
 def check_accepted_values(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Segments, roles, stages and lead sources outside their declared lists."""
-    return _run(Warehouse(spark, source), suite.ACCEPTED_VALUES, destination, "bad_rows")
+    return _run(Warehouse(spark, source, settings), suite.ACCEPTED_VALUES, destination, "bad_rows")
 
 
 def check_relationships(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Ids that point to no parent row."""
     missing = "bad_values AS missing_parents"
-    return _run(Warehouse(spark, source), suite.RELATIONSHIPS, destination, missing)
+    return _run(Warehouse(spark, source, settings), suite.RELATIONSHIPS, destination, missing)
 
 
-def check_ranges(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def check_ranges(
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Durations and rates out of bounds, and funnel stages that exceed the one before."""
-    return _run(Warehouse(spark, source), suite.RANGES, destination, "min_value", "max_value")
+    warehouse = Warehouse(spark, source, settings)
+    return _run(warehouse, suite.RANGES, destination, "min_value", "max_value")
 
 
 def check_business_rules(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Breaches of the marts' invariants: definitions, cohorts, scores, tests, gaps, freshness."""
-    warehouse = Warehouse(spark, source).pinned("fct_leads", "fct_opportunities")
+    warehouse = Warehouse(spark, source, settings).pinned("fct_leads", "fct_opportunities")
     return _run(warehouse, suite.BUSINESS_RULES, destination)
 
 
-def check_credit_conserved(spark: SparkSession, source: str) -> DataFrame:
+def check_credit_conserved(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per deal and model, whether attribution handed out exactly the deal's amount."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, settings)
     credited = governed_credit(deal_campaigns(warehouse.deals, warehouse.journey_touches))
     return decimals_to_doubles(credit_balance(credited, warehouse.deals))
-
-
-def check_mart_structure(
-    spark: SparkSession, source: str, destination: str | None = None
-) -> DataFrame:
-    """Build the marts, then check that each has its declared grain and mandatory columns."""
-    folder = destination or scratch_path(spark, "marts")
-    build = build_marts(Warehouse(spark, source), folder, resume=True)
-    return _run(build.warehouse, suite.STRUCTURE, f"{folder}/structure_checks")
-
-
-def quality_gate(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Every family of checks on the stored marts, and whether the results may be published.
-
-    Marts that `destination` already holds for this source are checked as they are.
-    """
-    folder = destination or scratch_path(spark, "marts")
-    build = build_marts(Warehouse(spark, source), folder, resume=True)
-    return run_checks(build.warehouse, f"{folder}/{CHECKS_FOLDER}").summary()

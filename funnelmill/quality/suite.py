@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.attribution.credit import GOVERNED_MODELS, credit_balance
+from funnelmill.metrics.locks import MetricLock
 from funnelmill.metrics.reconciliation import CANONICAL
-from funnelmill.plans.warehouse import Warehouse
+from funnelmill.plans.warehouse import MARTS, Warehouse
 from funnelmill.quality.checks import Check, accepted_values, has_parent, in_range, not_null, unique
 from funnelmill.sources import schemas
 from funnelmill.staging.crm import DEAL_IDENTITY
@@ -162,10 +163,26 @@ GRAINS = {
     "source_freshness": ("source_name",),
 }
 
+# The key of each mart. A deal may repeat a spell, so `fct_opportunity_stage` has none.
+MART_KEYS = {mart: key for mart, key in GRAINS.items() if mart in MARTS} | {
+    "fct_opportunities": ("opp_id",),
+    "fct_leads": ("lead_id",),
+}
+
+# A uniqueness check passes over nulls, so keys need a check of their own.
+KEYS_FILLED = (
+    *(not_null(mart, key[0]) for mart, key in MART_KEYS.items() if len(key) == 1),
+    *(not_null(raw, next(iter(schemas.column_types(raw)))) for raw in schemas.WAREHOUSE_TABLES),
+    not_null("stg_contacts", "hs_contact_id"),
+    not_null("leads_unified", "lead_id"),
+    not_null("opportunities_enriched", "opp_id"),
+)
+
 # What follows from how the relations are built. These guard against a change of the code rather
 # than against a bad delivery, so they are run on demand and not by the gate.
 STRUCTURE = (
     *(unique(relation, *key) for relation, key in GRAINS.items()),
+    *KEYS_FILLED,
     not_null("attribution_touches", "touch_rank"),
     not_null("fct_attribution", "attributed_amount"),
     not_null("fct_metric_values", "metric_name"),
@@ -177,3 +194,13 @@ STRUCTURE = (
     accepted_values("source_freshness", "freshness_status", ("Fresh", "Warn", "Stale")),
     in_range("stage_spells", "days_in_stage", low=0),
 )
+
+LOCKED_VALUES = "locked_values"
+
+
+def locked_values(lock: MetricLock | None) -> dict[str, tuple[Check]]:
+    """The family that fails for each KPI which has drifted from `lock`; none without a lock."""
+    if lock is None:
+        return {}
+    drift = Check("drift", lambda marts: lock.compare(marts.overall_metrics()), "has_drifted")
+    return {LOCKED_VALUES: (drift,)}

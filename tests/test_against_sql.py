@@ -2,7 +2,7 @@
 
 import pytest
 
-from funnelmill.cli import named_queries
+from funnelmill.plans.catalog import named_queries
 from funnelmill.plans.plain_sql import library_statements, plain_sql
 from tests.comparing import assert_matches_sql, outcomes_of
 

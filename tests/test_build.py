@@ -15,8 +15,7 @@ from funnelmill.plans.plain_sql import library_statements, plain_sql
 from funnelmill.plans.publish import offer_release
 from funnelmill.plans.warehouse import MARTS, VIEWS, MixedBuilds, stored_marts
 from funnelmill.quality import suite
-from funnelmill.quality.gate import ChecksFailed, run_checks
-from funnelmill.quality.queries import check_mart_structure
+from funnelmill.quality.gate import ChecksFailed, check_stored_structure, run_checks
 from funnelmill.reports import pages
 from funnelmill.storage.releases import Releases
 from funnelmill.storage.tables import Table
@@ -109,11 +108,32 @@ def test_rules_that_correct_marts_always_pass_do_fail_on_tampered_ones(stored, t
 
 
 def test_every_mart_has_its_declared_structure(spark, hostile, marts, resumed):
-    results = check_mart_structure(spark, hostile, marts).collect()
+    results = check_stored_structure(spark, hostile, marts).results().collect()
     assert len(results) == len(suite.STRUCTURE)
     assert [row for row in results if row.violations or not row.rows_checked] == []
 
 
+def test_a_null_key_is_a_violation(stored, tmp_path):
+    keys = {"dim_accounts": "account_id", "dim_users": "user_id", "fct_mqls": "mql_event_id"}
+    nothing = F.lit(None).cast("string")
+    keyless = stored.using({mart: stored[mart].withColumn(keys[mart], nothing) for mart in keys})
+    assert run_checks(keyless, str(tmp_path), {"keys": suite.STRUCTURE}).failures() == {
+        f"keys: {mart}.{key}": stored[mart].count() for mart, key in keys.items()
+    }
+
+
+def test_a_plain_reader_gets_the_live_rows_or_an_error_but_never_two_builds(
+    spark, hostile, tmp_path, capsys
+):
+    for _ in range(2):
+        built = build_marts(Warehouse(spark, hostile), str(tmp_path), only=["dim_users"])
+    with pytest.raises(Exception, match="funnelmill_live"):
+        spark.read.parquet(f"{tmp_path}/dim_users").count()
+    assert cli.main(["live", f"{tmp_path}/dim_users"], spark) == 0
+    live = capsys.readouterr().out.strip()
+    assert_same_rows(spark.read.parquet(live), built.warehouse.dim_users)
+
+
 def test_a_release_that_fails_or_dies_leaves_the_last_good_one_live(spark, stored, tmp_path):
     def offer(number: int, checks, **changes):
         candidate = stored.several(["fct_opportunities", "fct_leads"]) | changes

@@ -2,12 +2,15 @@
 
 from datetime import date
 
+import duckdb
 import pytest
 
-from funnelmill import cli
-from funnelmill.plans.warehouse import MARTS
+from funnelmill import Settings, cli
+from funnelmill.metrics.locks import MetricLock
+from funnelmill.plans.warehouse import MARTS, Warehouse
 from funnelmill.sources import schemas
 from funnelmill.storage.releases import Releases
+from funnelmill.storage.tables import Table
 from funnelmill.streaming.leads import MqlDetection
 from tests.comparing import assert_same_rows
 from tests.deliveries import at, deal, write_delivery, write_table
@@ -90,6 +93,53 @@ def test_a_changed_threshold_breaks_the_lock_until_it_is_locked_anew(run, source
     assert len(capsys.readouterr().out.splitlines()) == 1
 
 
+def test_checks_use_the_settings_of_the_build_and_leave_its_marts_alone(
+    spark, run, tmp_path, capsys
+):
+    # The lead has fallen to 45, which breaks the rule on MQL scores at 50 but not at 40.
+    fallen = [CLEAN[schemas.CONTACTS][0] | {"hs_lead_score": 45}]
+    source = write_delivery(tmp_path / "source", CLEAN | {schemas.CONTACTS: fallen})
+    marts, lock = tmp_path / "marts", tmp_path / "lock"
+    assert run("check", source, marts) == 1
+    assert run("lock", source, lock, "--mql-score", 60) == 0
+    capsys.readouterr()
+    assert run("build", source, marts, "--mql-score", 40, "--lock", lock) == 1
+    assert "ChecksFailed: locked_values: drift" in capsys.readouterr().err
+    assert run("check", source, marts) == run("check", source, marts, "--structure") == 0
+    assert run("publish", source, marts, tmp_path / "releases", "--lock", lock) == 1
+    assert not Releases(spark, str(tmp_path / "releases")).has_live()
+    assert {Table(spark, f"{marts}/{mart}").version() for mart in MARTS} == {1}
+    assert Warehouse.open(spark, source, str(marts)).settings == Settings(mql_score=40)
+
+
+def test_a_drifted_release_goes_live_only_once_it_is_approved(spark, run, source, tmp_path, capsys):
+    release = "release", source, tmp_path / "releases", tmp_path / "lock"
+
+    def live_mqls() -> int:
+        assert run("live", tmp_path / "releases") == 0
+        (folder,) = (path for path in capsys.readouterr().out.splitlines() if "fct_mqls" in path)
+        return len(duckdb.read_parquet(f"{folder}/*.parquet"))
+
+    def locked_mqls() -> tuple:
+        changes = MetricLock(spark, str(tmp_path / "lock")).changes()
+        return changes.filter("metric_name = 'mql_volume'").first()[1:]
+
+    assert run(*release, "--approve") == 0
+    assert run(*release, "--mql-score", 60) == 1
+    assert (live_mqls(), locked_mqls()) == (1, (None, 1.0))
+    assert run(*release, "--mql-score", 60, "--approve") == 0
+    assert (live_mqls(), locked_mqls()) == (0, (1.0, 0.0))
+
+
+def test_a_query_runs_as_of_the_given_anchor(spark, run, sample, tmp_path):
+    output = tmp_path / "stalled"
+    query = "query", sample, "stalled_opportunities", "--output", output
+    assert run(*query, "--anchor", "2026-06-01") == 0
+    stalled = spark.read.parquet(str(output))
+    as_of = stalled.selectExpr("date_add(date(last_changed_at), int(days_idle))").distinct()
+    assert_same_rows(as_of, [(date(2026, 6, 1),)])
+
+
 def test_a_stream_takes_in_the_files_that_have_landed(spark, run, source, tmp_path):
     landing, tables = tmp_path / "landing", tmp_path / "tables"
     write_table(landing / schemas.SCORES / "1.parquet", schemas.SCORES, CLEAN[schemas.SCORES])

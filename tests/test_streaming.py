@@ -7,13 +7,17 @@ from datetime import timedelta
 import pytest
 
 from funnelmill import Warehouse
+from funnelmill.cli import STREAMS
 from funnelmill.sources import schemas
+from funnelmill.storage.tables import Batch
 from funnelmill.streaming.deals import CurrentStage
+from funnelmill.streaming.feeds import EventLedger
 from funnelmill.streaming.freshness import FeedFreshness
 from funnelmill.streaming.leads import MqlDetection, SpeedToLead
 from funnelmill.streaming.touches import CampaignDaily, TouchIngest, TouchSessions
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, outcomes_of
 from tests.deliveries import at, hostile_tables, write_table
+from tests.measuring import measured
 from tests.stopping import dies_at_commit
 
 TABLES = hostile_tables(seed=1)
@@ -60,6 +64,18 @@ def test_each_touch_lands_once(spark, run_with_a_stop):
     assert_same_rows(landed["event_id", "destination", "synced_at"], expected)
 
 
+def test_late_events_of_many_days_shuffle_none_of_the_stored_ones(slicing_spark, tmp_path):
+    def events(*numbers: int):
+        time = "TIMESTAMP_NTZ '2026-01-01' + make_dt_interval(int(id % 60)) AS time"
+        return slicing_spark.range(*numbers).selectExpr("string(id) AS event_id", time)
+
+    ledger = EventLedger(slicing_spark, str(tmp_path), "event_id", "time")
+    ledger.record(events(100_000), Batch("feed"))
+    unseen = ledger.unseen(events(99_950, 100_050))
+    assert sorted(int(row.event_id) for row in unseen.collect()) == list(range(100_000, 100_050))
+    assert measured(unseen, "Exchange", "shuffleRecordsWritten") < 500
+
+
 def test_daily_counts_include_late_touches_once(spark, run_with_a_stop):
     days = grouped(
         schemas.TOUCHES, "event_at_utc", lambda row: (row["event_at_utc"].date(), row["campaign"])
@@ -113,15 +129,29 @@ def test_a_late_touch_exactly_one_gap_from_two_sessions_joins_them(spark, tmp_pa
     assert_same_rows(land("10:30", "09:45"), [("09:45", 4), ("11:30:01", 1)])
 
 
-def test_a_job_that_lost_its_progress_reads_all_again_and_counts_each_touch_once(spark, tmp_path):
-    first, moved = tmp_path / "first", tmp_path / "moved"
-    touches = TABLES[schemas.TOUCHES]
-    write_table(tmp_path / schemas.TOUCHES / "1.parquet", schemas.TOUCHES, touches[:500])
-    CampaignDaily(spark, str(first)).catch_up(str(tmp_path))
-    shutil.copytree(first, moved, ignore=shutil.ignore_patterns("progress"))
-    write_table(tmp_path / schemas.TOUCHES / "2.parquet", schemas.TOUCHES, touches[500:])
-    days = CampaignDaily(spark, str(moved)).catch_up(str(tmp_path)).collect()
-    assert sum(day.touches for day in days) == len({row["event_id"] for row in touches})
+@pytest.fixture(scope="module")
+def lost_progress(spark, hostile, tmp_path_factory):
+    """Per job, whether a copy without its saved progress ends up like the job that kept it."""
+
+    def compare(name: str) -> None:
+        folder = tmp_path_factory.mktemp(name)
+        kept = STREAMS[name](Warehouse(spark, hostile), str(folder / "kept"))
+        for number in range(2):
+            for feed in kept.feeds:
+                write_table(folder / feed / f"{number}.parquet", feed, TABLES[feed][number::2])
+            if number:
+                progress = shutil.ignore_patterns("progress")
+                shutil.copytree(folder / "kept", folder / "lost", ignore=progress)
+            expected = kept.catch_up(str(folder))
+        lost = STREAMS[name](Warehouse(spark, hostile), str(folder / "lost"))
+        assert_same_rows(lost.catch_up(str(folder)), expected)
+
+    return outcomes_of(compare, STREAMS)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_job_that_lost_its_progress_reads_all_again_and_counts_nothing_twice(lost_progress, name):
+    lost_progress[name].result()
 
 
 def test_a_crossing_is_the_earliest_whenever_it_arrives(spark, run_with_a_stop):
