@@ -12,6 +12,7 @@ from funnelmill.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
     "INTEGER": "int",
     "BIGINT": "bigint",
     "DOUBLE": "double",
