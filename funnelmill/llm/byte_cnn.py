@@ -1,8 +1,8 @@
 """A small convolutional network over bytes, in NumPy.
 
 A text is covered by overlapping chunks. Learned filters slide over each chunk's byte embeddings and
-are max-pooled; a hidden layer turns that into the chunk's logit. The mean logit of all chunks gives
-the text's probability.
+are max-pooled. A hidden layer turns the maxima, and how steady they are along the chunk, into a
+logit. The mean logit of all chunks gives the text's probability.
 """
 
 import math
@@ -21,9 +21,10 @@ STRIDE = 96
 CHUNK = STRIDE + WIDTH - 1
 
 _PADDING = 256
+_QUARTERS, _STEADINESS_SCALE = 4, 40
 _CHUNKS_AT_ONCE = 128
 _TEXTS_PER_CLASS, _CHUNKS_PER_TEXT, _CUT_SHARE = 16, 4, 0.15
-_LEARNING_RATE, _WEIGHT_DECAY = 0.02, 0.02
+_LEARNING_RATE, _WEIGHT_DECAY = 0.02, 0.1
 
 
 class Weights(NamedTuple):
@@ -39,7 +40,7 @@ class Weights(NamedTuple):
 
 def initial_weights(random: np.random.Generator) -> Weights:
     """Random weights that give every text the probability one half."""
-    shapes = (WIDTH * EMBEDDING, FILTERS), (FILTERS, HIDDEN)
+    shapes = (WIDTH * EMBEDDING, FILTERS), (FILTERS + 1, HIDDEN)
     layers = [random.normal(0, shape[0] ** -0.5, shape) for shape in shapes]
     embedding = random.normal(0, 0.3, (_PADDING + 1, EMBEDDING))
     weights = embedding, *layers, np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)
@@ -57,15 +58,26 @@ def _chunks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return np.where(places < ends[:, None], symbols, np.int64(_PADDING))
 
 
+def _pool(maxima: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    """Per chunk, each filter's maximum over the quarters, and how often two in a row are equal.
+
+    Maxima recur just where text repeats itself, which no filter of a few bytes could tell.
+    """
+    is_text = chunks[:, 2 * STRIDE // _QUARTERS :: STRIDE // _QUARTERS] != _PADDING
+    recurring = (np.abs(np.diff(maxima, axis=1)) < 1e-4).mean(axis=2) * is_text
+    steadiness = _STEADINESS_SCALE * recurring.sum(axis=1) / np.maximum(is_text.sum(axis=1), 1)
+    return np.column_stack([maxima.max(axis=1), steadiness.astype(maxima.dtype)])
+
+
 def _pooled(weights: Weights, chunks: np.ndarray) -> np.ndarray:
-    """Each filter's strongest response in each chunk."""
+    """The pooled responses of the filters to each chunk."""
     embedded = weights.embedding.take(chunks, axis=0)
     strongest = np.full((len(chunks) * STRIDE // WIDTH, FILTERS), -np.inf, embedded.dtype)
     # The windows that start a filter's width apart adjoin, so they form a matrix as they lie.
     for phase in range(WIDTH):
         windows = embedded[:, phase : phase + STRIDE].reshape(-1, WIDTH * EMBEDDING)
         np.maximum(strongest, windows @ weights.filters, out=strongest)
-    return strongest.reshape(len(chunks), -1, FILTERS).max(axis=1)
+    return _pool(strongest.reshape(len(chunks), _QUARTERS, -1, FILTERS).max(axis=2), chunks)
 
 
 def _hidden(weights: Weights, pooled: np.ndarray) -> np.ndarray:
@@ -79,7 +91,7 @@ def probabilities(weights: Weights, texts: pa.BinaryArray) -> np.ndarray:
     counts = -(-last_starts // STRIDE) + 1
     owners = owners_of(counts)
     starts = offsets[owners] + np.minimum(places_in(counts) * STRIDE, last_starts[owners])
-    pooled = np.empty((len(owners), FILTERS))
+    pooled = np.empty((len(owners), len(weights.hidden)))
     for first in range(0, len(owners), _CHUNKS_AT_ONCE):
         some = slice(first, first + _CHUNKS_AT_ONCE)
         pooled[some] = _pooled(weights, _chunks(data, starts[some], offsets[owners[some] + 1]))
@@ -97,13 +109,14 @@ def loss_and_gradients(
     peaks = responses.reshape(FILTERS, len(chunks), STRIDE).argmax(axis=2).T
     rows = np.arange(len(chunks))[:, None]
     seen = windows[rows, peaks]
-    pooled = np.einsum("cfw,wf->cf", seen, weights.filters)
+    quarters = responses.reshape(FILTERS, len(chunks), _QUARTERS, -1)
+    pooled = _pool(quarters.max(axis=3).transpose(1, 2, 0), chunks)
     hidden = _hidden(weights, pooled)
     logits = (hidden @ weights.output).reshape(len(labels), -1).mean(axis=1) + weights.bias
 
     by_logit = np.repeat(_sigmoid(logits) - labels, len(chunks) // len(labels)) / len(chunks)
     by_hidden = np.outer(by_logit, weights.output) * (1 - hidden**2)
-    by_pooled = by_hidden @ weights.hidden.T
+    by_pooled = by_hidden @ weights.hidden[:FILTERS].T
     by_symbol = (by_pooled[:, :, None] * weights.filters.T).reshape(-1, EMBEDDING)
     symbols = sliding_window_view(chunks, WIDTH, axis=1)[rows, peaks].ravel()
     gradients = Weights(

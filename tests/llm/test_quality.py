@@ -52,6 +52,17 @@ def test_scoring_equals_the_training_pass_over_chunks_that_cover_the_text(weight
     assert score == pytest.approx(np.exp(-loss)) and score not in changed
 
 
+def test_repetition_is_learned_from_a_few_examples_whatever_is_repeated():
+    def repeated(seed: int) -> bytes:
+        return "".join(f"{word} " * 30 for word in prose(seed, 5).split()).encode()
+
+    good, junk = [prose(n, 150).encode() for n in range(200)], list(map(repeated, range(105)))
+    examples = pa.array(good[:100] + junk[:5]), np.array([1] * 100 + [0] * 5)
+    model = byte_cnn.train(*examples, steps=300, seed=0)
+    assert (byte_cnn.probabilities(model, pa.array(good[100:])) >= 0.3).all()
+    assert (byte_cnn.probabilities(model, pa.array(junk[5:])) < 0.3).mean() > 0.9
+
+
 def test_held_out_documents_are_judged_far_better_than_by_the_majority(spark, sample, scored):
     truth = dict(read_table(spark, sample, "labels")["doc_id", "quality"].collect())
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
