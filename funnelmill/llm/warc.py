@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from funnelmill.llm import warc_format
 from funnelmill.llm.frames import each_part, parts_for, settle, utf8
 from funnelmill.llm.warc_format import REFERS_TO, RESPONSE, REVISIT, TYPE
+from funnelmill.operators.dedupe import keep_first
 from funnelmill.operators.joins import skew_join
 from funnelmill.storage.files import Folder
 
@@ -150,7 +151,10 @@ def write_archives(
     )
 
     spark = pages.sparkSession
-    total = captures.agg(F.sum("size")).first()[0] or 0
+    total, repeated = captures.selectExpr("sum(size)", "max(size * (count - 1))").fillna(0).first()
+    if repeated > archive_bytes:
+        # The writer skips the chunks of repeated rows, but this many would swamp it.
+        chunks = keep_first(chunks, ["capture", "chunk_no"], ["copy"])
     archives = max(math.ceil(total / archive_bytes), spark.sparkContext.defaultParallelism)
     prefix = f"{Folder(spark, destination).uri}/pages-{uuid.uuid4().hex[:12]}"
 

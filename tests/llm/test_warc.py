@@ -106,6 +106,13 @@ def test_small_payloads_can_be_exempt_and_no_pages_give_no_archives(spark, tmp_p
     assert index_of(warc.write_archives(pages(spark, []), str(tmp_path), DATE)) == []
 
 
+def test_a_row_that_repeats_beyond_one_archive_is_stored_once_and_spread(spark, tmp_path):
+    rows = [(1, "a", "x" * 1000)] * 300
+    written = warc.write_archives(pages(spark, rows), str(tmp_path), DATE, archive_bytes=100)
+    assert max(row.records for row in written.collect()) < 100
+    assert sorted(row[3] for row in index_of(written)) == ["response"] + ["revisit"] * 299
+
+
 def test_a_huge_record_is_written_and_read_in_little_memory(tmp_path):
     chunks, path = [bytes(range(256)) * 256] * 800, tmp_path / "huge.warc.gz"
     digest = hashlib.sha1(b"".join(chunks)).digest()
