@@ -25,6 +25,9 @@ from funnelmill.llm.shingles import shingle_profiles
 from funnelmill.operators.dedupe import keep_first
 from funnelmill.operators.joins import skew_join
 
+# Every search looks at all members of its cell once, so their number is bounded besides their size.
+_CELL_ROWS = 512
+
 
 def _parity_bitmaps(sets: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
     """Bitmaps that differ in no more bits than their sets do in tokens (Sandes et al., 2020)."""
@@ -112,8 +115,9 @@ def _prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _in_batches(rows: DataFrame, key: str, cell_tokens: int) -> tuple[DataFrame, DataFrame]:
-    """`rows` with a `batch` that bounds the weight of each key, and each key's every `batch`."""
-    counts = rows.groupBy(key).agg(parts_for(F.sum("weight"), cell_tokens).alias("batches"))
+    """`rows` with a `batch` that bounds the work for each key, and each key's every `batch`."""
+    needed = parts_for(F.sum("weight"), cell_tokens), parts_for(F.count("*"), _CELL_ROWS)
+    counts = rows.groupBy(key).agg(F.greatest(*needed).alias("batches"))
     dealt = skew_join(rows, counts, key).withColumn("batch", F.pmod(F.hash("node"), "batches"))
     return dealt, counts.select(key, each_part("batches").alias("batch"))
 
@@ -135,25 +139,29 @@ def _away_seats(postings: DataFrame, homes: DataFrame, cell_tokens: int) -> Data
     the nodes outside it travel, and a large group of near copies stays where it is.
     """
     held = postings.select("token", "node", "weight", "is_core").join(homes, "node")
-    spots = settle(
-        held.groupBy("token", F.col("cell").alias("there"), F.col("label").alias("theirs")).agg(
+    groups = settle(
+        held.groupBy("token", "cell", "label").agg(
             F.count("*").alias("holders"), F.bool_or("is_core").alias("has_core")
         )
     )
-    disputed = (
-        spots.groupBy("token", "theirs")
-        .agg(F.sum("holders").alias("size"), F.min("there").alias("a"), F.max("there").alias("b"))
+    disputed = settle(
+        groups.groupBy("token", "label")
+        .agg(F.sum("holders").alias("size"), F.min("cell").alias("a"), F.max("cell").alias("b"))
         .groupBy("token")
         .agg(
-            F.max_by("theirs", "size").alias("largest"),
+            F.max_by("label", "size").alias("largest"),
             ((F.count("*") > 1) & (F.min("a") != F.max("b"))).alias("is_disputed"),
         )
         .filter("is_disputed")
     )
-    outsiders = skew_join(held, settle(disputed), "token").filter("label != largest")
+    spots = groups.groupBy("token", F.col("cell").alias("there")).agg(
+        F.when(F.count("*") == 1, F.min("label")).alias("sole_label"),
+        F.bool_or("has_core").alias("has_core"),
+    )
+    outsiders = skew_join(held, disputed, "token").filter("label != largest")
     visits = (
         skew_join(outsiders, spots, "token")
-        .filter("there != cell AND theirs != label AND (is_core OR has_core)")
+        .filter("there != cell AND NOT sole_label <=> label AND (is_core OR has_core)")
         .select(F.col("there").alias("cell"), "node", "label", "weight")
         .distinct()
     )
