@@ -11,6 +11,7 @@ The inverted index is cut into *cells* of bounded size, each built and searched
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,14 @@ from funnelmill.operators.joins import skew_join
 _CELL_ROWS = 512
 
 
+class _Search(NamedTuple):
+    """The options of `jaccard_components` that steer the search."""
+
+    threshold: Fraction
+    cell_tokens: int
+    count_links: bool
+
+
 def _parity_bitmaps(sets: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
     """Bitmaps that differ in no more bits than their sets do in tokens (Sandes et al., 2020)."""
     words = int(counts.mean()) // 32 + 1
@@ -39,40 +48,44 @@ def _parity_bitmaps(sets: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
     return bitmaps.reshape(-1, words)
 
 
-def _search_cell(rows: pa.Table, threshold: Fraction) -> pa.Table:
+def _search_cell(rows: pa.Table, search: _Search) -> pa.Table:
     """Let each query search the members. Rows get an equal `joined` label if they are connected."""
     rows = rows.sort_by([("is_member", "ascending"), ("node", "ascending")])
     sets = [tokens.values.to_numpy() for tokens in rows["tokens"]]
-    counts = np.array([len(tokens) for tokens in sets])
-    sizes, labels = rows["n_shingles"].to_numpy(), rows["label"].to_numpy().copy()
+    counts, links = np.array([len(tokens) for tokens in sets]), np.zeros(len(sets), np.int64)
+    nodes, sizes, copies = (rows[name].to_numpy() for name in ("node", "n_shingles", "copies"))
+    labels = rows["label"].to_numpy().copy()
+    # Unless links are counted, a query passes over the members that it is connected to by then.
+    groups = nodes if search.count_links else labels
     members = slice(np.count_nonzero(~rows["is_member"].to_numpy()), None)
     if sets[members]:
         lists, bitmaps = InvertedLists(sets[members]), _parity_bitmaps(sets, counts)
-        share = threshold / (1 + threshold)
+        share = search.threshold / (1 + search.threshold)
         for query in np.flatnonzero(rows["is_query"].to_numpy()):
-            wanted = labels[members] != labels[query]
+            wanted = groups[members] != groups[query]
             if not wanted.any():
                 continue
             required = -(-(sizes[members] + sizes[query]) * share.numerator // share.denominator)
             differing = np.bitwise_count(bitmaps[members] ^ bitmaps[query]).sum(axis=1, dtype=int)
             wanted &= counts[members] + counts[query] - differing >= 2 * required
             for found in lists.search(sets[query], required, wanted):
+                links[query] += copies[members][found]
                 # The label of the earliest row wins, so an anchor names its group in every cell.
                 both = (labels == labels[query]) | (labels == labels[members][found])
                 labels[both] = labels[both.argmax()]
-                wanted &= ~both[members]
+                wanted &= groups[members] != groups[query]
     result = rows.select(["cell", "node", "is_member", "label"])
-    return result.append_column("joined", pa.array(labels))
+    return result.append_column("joined", pa.array(labels)).append_column("links", pa.array(links))
 
 
-def _search(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _search_cells(seats: DataFrame, sets: DataFrame, search: _Search) -> DataFrame:
     """Run one search per (`cell`, `batch`) of `seats`."""
     return settle(
-        skew_join(seats, sets.select("node", "n_shingles", "tokens"), "node")
+        skew_join(seats, sets.select("node", "n_shingles", "copies", "tokens"), "node")
         .groupBy("cell", "batch")
         .applyInArrow(
-            per_group(_search_cell, threshold),
-            "cell long, node long, is_member boolean, label long, joined long",
+            per_group(_search_cell, search),
+            "cell long, node long, is_member boolean, label long, joined long, links long",
         )
     )
 
@@ -132,18 +145,12 @@ def _home_seats(postings: DataFrame, cell_tokens: int) -> DataFrame:
     return _seats(members.withColumns(seat), visitors.withColumns(seat), members_query=True)
 
 
-def _away_seats(postings: DataFrame, homes: DataFrame, cell_tokens: int) -> DataFrame:
-    """Send nodes to the other cells in which they may have a link that would join something new.
+def _outsiders(held: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings through which a node may have a link that would join something new.
 
     One end of such a link lies outside the largest group that holds their common token. So only
-    the nodes outside it travel, and a large group of near copies stays where it is.
+    the nodes outside it need travel, and a large group of near copies stays where it is.
     """
-    held = postings.select("token", "node", "weight", "is_core").join(homes, "node")
-    groups = settle(
-        held.groupBy("token", "cell", "label").agg(
-            F.count("*").alias("holders"), F.bool_or("is_core").alias("has_core")
-        )
-    )
     disputed = settle(
         groups.groupBy("token", "label")
         .agg(F.sum("holders").alias("size"), F.min("cell").alias("a"), F.max("cell").alias("b"))
@@ -154,32 +161,67 @@ def _away_seats(postings: DataFrame, homes: DataFrame, cell_tokens: int) -> Data
         )
         .filter("is_disputed")
     )
+    return skew_join(held, disputed, "token").filter("label != largest")
+
+
+def _away_seats(postings: DataFrame, homes: DataFrame, search: _Search) -> DataFrame:
+    """Send nodes, once each, to the other cells that hold one of their prefix tokens."""
+    held = postings.select("token", "node", "weight", "is_core").join(homes, "node")
+    groups = settle(
+        held.groupBy("token", "cell", "label").agg(
+            F.count("*").alias("holders"), F.bool_or("is_core").alias("has_core")
+        )
+    )
     spots = groups.groupBy("token", F.col("cell").alias("there")).agg(
         F.when(F.count("*") == 1, F.min("label")).alias("sole_label"),
         F.bool_or("has_core").alias("has_core"),
     )
-    outsiders = skew_join(held, disputed, "token").filter("label != largest")
+    if search.count_links:
+        routes = skew_join(held, spots, "token")
+    else:
+        routes = skew_join(_outsiders(held, groups), spots, "token")
+        routes = routes.filter("NOT sole_label <=> label")
     visits = (
-        skew_join(outsiders, spots, "token")
-        .filter("there != cell AND NOT sole_label <=> label AND (is_core OR has_core)")
+        routes.filter("there != cell AND (is_core OR has_core)")
         .select(F.col("there").alias("cell"), "node", "label", "weight")
         .distinct()
     )
-    visitors, batches = _in_batches(settle(visits), "cell", cell_tokens)
+    visitors, batches = _in_batches(settle(visits), "cell", search.cell_tokens)
     return _seats(homes.join(batches, "cell"), visitors, members_query=False)
 
 
-def _links(sets: DataFrame, threshold: Fraction, cell_tokens: int) -> DataFrame:
-    """Edges (`a`, `b`) that connect the nodes just as all similar pairs would."""
-    postings = _prefix_postings(sets, threshold)
-    at_home = _search(_home_seats(postings, cell_tokens), sets, threshold)
-    homes = at_home.filter("is_member").select("node", "cell", F.col("joined").alias("label"))
-    away = _search(_away_seats(postings, homes, cell_tokens), sets, threshold)
-    return at_home.union(away).selectExpr("label AS a", "joined AS b").filter("a != b")
+def _verdicts(may_link: DataFrame, search: _Search) -> DataFrame:
+    """The `component_id` of each `digest` and, if links are counted, its `n_links`."""
+    distinct = keep_first(may_link, ["digest"], [F.asc_nulls_last("doc_id")])
+    if search.count_links:
+        copies = may_link.groupBy("digest").agg(F.count("*").alias("copies"))
+        distinct = distinct.join(copies, "digest")
+    else:
+        distinct = distinct.withColumn("copies", F.lit(1))
+    sets = with_row_ids(distinct.withColumnRenamed("doc_id", "first_id"), "node")
+
+    postings = _prefix_postings(sets, search.threshold)
+    at_home = _search_cells(_home_seats(postings, search.cell_tokens), sets, search)
+    members = at_home.filter("is_member")
+    homes = members.select("node", "cell", F.col("joined").alias("label"))
+    away = _search_cells(_away_seats(postings, homes, search), sets, search)
+
+    edges = at_home.union(away).selectExpr("label AS a", "joined AS b").filter("a != b")
+    verdicts = component_ids(sets.select("node", "digest", "first_id", "copies"), edges)
+    if not search.count_links:
+        return verdicts.select("digest", "component_id")
+    found = members.union(away).groupBy("node").agg(F.sum("links").alias("links"))
+    return verdicts.join(found, "node", "left").selectExpr(
+        "digest", "component_id", "copies - 1 + coalesce(links, 0) AS n_links"
+    )
 
 
 def jaccard_components(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, cell_tokens: int = 500_000
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    cell_tokens: int = 500_000,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, and `component_id`, the smallest id reachable by links.
 
@@ -197,18 +239,18 @@ def jaccard_components(
         words: The words per shingle.
         threshold: The least similarity of a link, above 0 and at most 1.
         cell_tokens: About how many shingles one task indexes, and how many it searches for.
+        count_links: Whether to add `n_links`, the other rows linked directly. Groups need only one
+            link per member, whereas this finds every link between distinct sets.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("need at least one word per shingle, and a threshold in (0, 1]")
     least = Fraction(threshold).limit_denominator(1_000_000)
     profiles = settle(shingle_profiles(docs, words, least))
-    may_link = profiles.filter("tokens IS NOT NULL").withColumnRenamed("doc_id", "first_id")
-    sets = with_row_ids(keep_first(may_link, ["digest"], [F.asc_nulls_last("first_id")]), "node")
-    groups = component_ids(
-        sets.select("node", "digest", "first_id"), _links(sets, least, cell_tokens)
-    )
-    return skew_join(profiles, groups.select("digest", "component_id"), "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    search = _Search(least, cell_tokens, count_links)
+    verdicts = _verdicts(profiles.filter("tokens IS NOT NULL"), search)
+    links = ["coalesce(n_links, 0) AS n_links"] if count_links else []
+    return skew_join(profiles, verdicts, "digest", "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", *links
     )
 
 

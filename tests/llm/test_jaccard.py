@@ -53,19 +53,21 @@ def test_divide_skip_finds_just_the_sets_with_enough_overlap(probe_cost, members
 
 
 @pytest.mark.parametrize(
-    ("words", "threshold", "cell_tokens"), [(4, "0.85", 600), (5, "0.8", 500_000), (1, "0.5", 900)]
+    ("words", "threshold", "cell_tokens", "count_links"),
+    [(4, "0.85", 600, False), (1, "0.5", 900, False), (5, "0.8", 2000, True)],
 )
-def test_groups_equal_those_of_all_pairs(spark, words, threshold, cell_tokens):
+def test_groups_equal_those_of_all_pairs(spark, words, threshold, cell_tokens, count_links):
     rows, least = hard_corpus(), Fraction(threshold)
     ids, sets = [doc_id for doc_id, _ in rows], [shingles_of(text, words) for _, text in rows]
 
     def links(a: int, b: int) -> bool:
         return len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]) > 0
 
-    groups = linked_rows(ids, links)
+    verdicts = zip(ids, map(len, sets), linked_rows(ids, links))
+    docs = documents(spark, rows)
     assert_same_rows(
-        jaccard_components(documents(spark, rows), words, float(threshold), cell_tokens),
-        [(i, len(shingles), first) for i, shingles, (_, first) in zip(ids, sets, groups)],
+        jaccard_components(docs, words, float(threshold), cell_tokens, count_links),
+        [(i, size, first, count)[: 3 + count_links] for i, size, (count, first) in verdicts],
     )
 
 
