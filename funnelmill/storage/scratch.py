@@ -40,18 +40,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_workspace(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _written(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def pin(frame: DataFrame) -> DataFrame:
+def pin(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `frame` once, into the shared folder, and return it without its lineage.
 
     Unlike a cache, the copy survives lost executors. Being Parquet, it also lets later steps read
     only the columns they need, and tells the planner its true size.
     """
-    return _written(frame, scratch_path(frame.sparkSession, "pinned"))
+    return _written(frame, scratch_path(frame.sparkSession, "pinned"), compression)
 
 
 @contextmanager
