@@ -36,7 +36,7 @@ def per_group(function: Callable[..., pa.Table], *settings) -> Callable[[pa.Tabl
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Like `pin`, but also frees the shuffle files behind the copy, which nothing can need again.
+    """Like `pin`, but compact, and it frees the shuffle files behind the copy.
 
     Spark would keep them until its next garbage collection, and they can be as large as the corpus.
     """
@@ -44,7 +44,7 @@ def settle(frame: DataFrame) -> DataFrame:
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return pin(frame)
+        return pin(frame, compression="zstd")
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)
 
