@@ -32,8 +32,8 @@ def deal_win_model(
 ) -> DataFrame:
     """Each deal's chance of being won, learned from closed deals without looking at stages."""
     warehouse, model = Warehouse(spark, source, settings), _model(spark, destination)
-    anchor = settings.anchor
-    examples = pin(deals.win_examples(warehouse.fct_opportunities, warehouse.dim_accounts, anchor))
+    governed, anchor = warehouse.fct_opportunities, settings.anchor
+    examples = pin(deals.win_examples(governed, warehouse.dim_accounts, anchor))
     model.train(examples.filter("split = 'train'"), deals.WIN_MODEL)
     return deals.score_wins(model, examples)
 

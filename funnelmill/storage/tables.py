@@ -60,7 +60,9 @@ class _State:
 
     @property
     def hash(self) -> Column:
-        return F.pmod(F.hash(*self.found_by), F.lit(_HASHES))
+        stored = StructType.fromJson(self.schema)
+        values = (F.col(name).try_cast(stored[name].dataType) for name in self.found_by)
+        return F.pmod(F.hash(*values), F.lit(_HASHES))
 
 
 class Table:

@@ -15,8 +15,8 @@ from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.sources.schemas import ACTIVITIES, SCORES, USERS
 from funnelmill.staging.crm import stage_activities
 from funnelmill.storage.derived import Backlog
-from funnelmill.storage.scratch import pin, pinned_briefly
-from funnelmill.storage.tables import Batch
+from funnelmill.storage.scratch import pinned_briefly, scratch_path
+from funnelmill.storage.tables import Batch, Table
 from funnelmill.streaming.feeds import FeedJob, accumulate
 
 
@@ -58,7 +58,12 @@ class SpeedToLead(FeedJob):
         self._settings = warehouse.settings
         self._users = warehouse[USERS]
         linked = with_crm_id(warehouse.external_leads, warehouse.stg_crosswalk)
-        self._leads = pin(linked.select("lead_id", "sf_lead_id", "segment"))
+        self._leads, self._crm_leads = (
+            Table(self._spark, scratch_path(self._spark, "leads"), found_by=[column])
+            for column in ("lead_id", "sf_lead_id")
+        )
+        self._leads.replace(linked.select("lead_id", "sf_lead_id", "segment"))
+        self._crm_leads.replace(self._leads.read().drop("segment").dropna())
         self._firsts = self._table("firsts", key=["lead_id"])
         self._statuses = self._table("statuses", key=["lead_id"])
 
@@ -76,7 +81,7 @@ class SpeedToLead(FeedJob):
         with pinned_briefly(rows.groupBy("lead_id", "sf_lead_id").agg(*earliest)) as arrived:
             crossings = arrived.filter(F.col("mql_at").isNotNull())
             answers = arrived.filter(F.col("first_activity_at_utc").isNotNull()).drop("lead_id")
-            answered = skew_join(self._leads.drop("segment"), answers, "sf_lead_id")
+            answered = skew_join(self._crm_leads.read(near=answers), answers, "sf_lead_id")
             accumulate(self._firsts, crossings.unionByName(answered), earliest, batch)
 
         if backlog := Backlog(self._firsts, self._statuses):
@@ -85,7 +90,8 @@ class SpeedToLead(FeedJob):
             self._statuses.upsert(self._judge(changed), backlog.batch)
 
     def _judge(self, firsts: DataFrame) -> DataFrame:
-        mqls = firsts.filter(F.col("mql_at").isNotNull()).join(self._leads, "lead_id")
+        qualified = firsts.filter(F.col("mql_at").isNotNull())
+        mqls = qualified.join(self._leads.read(near=qualified), "lead_id")
         status = (
             F.when(F.col("sf_lead_id").isNull(), "unmatched")
             .when(F.col("met_sla").isNull(), "waiting")

@@ -101,6 +101,11 @@ def test_a_lookup_of_a_few_keys_reads_a_small_part_of_a_large_table(spark, table
     assert measured(found, "Scan parquet", "numOutputRows") < 100_000
 
 
+def test_a_key_is_found_by_a_value_of_a_narrower_type(spark, table):
+    table.replace(spark.range(10).toDF("key"))
+    assert_same_rows(table.lookup(literal_rows(spark, [(7,)], "key int")), [(7,)])
+
+
 def test_rows_of_another_shape_are_refused(table, rows):
     table.replace(rows(("a", 1)))
     with pytest.raises(ValueError, match="doesn't fit"):
