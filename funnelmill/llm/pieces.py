@@ -2,56 +2,69 @@
 
 import struct
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from funnelmill.llm.arrays import offsets_of, owners_of, places_in, portions, unflatten
-from funnelmill.llm.frames import utf8
+from funnelmill.llm.arrays import hash_each, offsets_of
+from funnelmill.llm.frames import each_part, parts_for, utf8
+from funnelmill.llm.lookups import Request, look_up_globally
 
 _ID_BYTES = 4
-_PORTION_BYTES = 2 << 20
-_REMEMBERED_WORDS = 600_000
-
-
-def _packed_ids(tokenizer: Tokenizer, text: bytes) -> bytes:
-    texts = [text.decode(errors="replace")]
-    ids = tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class _WordIds(dict):
-    """The packed ids of the words that a task has seen; it starts afresh when it is full."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        ids = self[word] = _packed_ids(self._tokenizer, word)
-        return ids
-
-
-def _cut(doc_ids: pa.Array, encoded: list[bytes], capacity: int) -> pa.RecordBatch:
-    totals = np.array([len(ids) // _ID_BYTES for ids in encoded])
-    counts = -(-totals // capacity)
-    owners, numbers = owners_of(counts), places_in(counts)
-    lengths = np.minimum(totals[owners] - numbers * capacity, capacity)
-    data = np.frombuffer(b"".join(encoded), np.uint8)
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(owners),
-            "piece": numbers.astype(np.int32),
-            "start": numbers * capacity,
-            "length": lengths,
-            "ids": unflatten(data, offsets_of(lengths) * _ID_BYTES),
-        }
-    )
+_BLOCK_BYTES = _BUCKET_BYTES = 16 << 20
+
+
+class _Encoder:
+    """Gives the ids of each text as little-endian integers. Equal texts are encoded once."""
+
+    def __init__(self, definition: Broadcast):
+        self._definition = definition
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_buffer(self._definition.value)
+
+    def _packed_ids(self, text: bytes) -> bytes:
+        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __call__(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        distinct = texts.dictionary_encode()
+        encoded = pa.array(map(self._packed_ids, distinct.dictionary.to_pylist()), pa.binary())
+        return encoded.take(distinct.indices)
+
+
+def _words(texts: pa.BinaryArray) -> Request:
+    split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+    words = split.flatten().view(pa.binary()).dictionary_encode()
+    layout = [words.indices.to_numpy(), split.value_lengths().to_numpy()]
+    return Request(words.dictionary, hash_each(words.dictionary.to_pylist()), layout)
+
+
+def _joined(layout: list[np.ndarray], word_ids: pa.BinaryArray) -> dict[str, pa.Array]:
+    slots, counts = layout
+    of_text = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), word_ids.take(slots))
+    return {"ids": pc.binary_join(of_text, b"")}
+
+
+def _tokenised(docs: DataFrame, encode: _Encoder, by_word: bool) -> DataFrame:
+    """`doc_id` and the `ids` of each whole text."""
+    if by_word:
+        steps = _words, lambda words, *_: encode(words), _joined
+        return look_up_globally(docs, *steps, "ids binary", _BLOCK_BYTES, _BUCKET_BYTES)
+
+    @F.arrow_udf("binary")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(encode, batches)
+
+    return docs.select(F.col("doc_id").cast("long"), ids(utf8("text")).alias("ids"))
 
 
 def cut_into_pieces(
@@ -73,28 +86,21 @@ def cut_into_pieces(
         tokenizer_file: A tokenizer in the JSON format of the `tokenizers` library.
         capacity: The number of tokens in a sequence.
         end_id: The token that closes a document.
-        by_word: Whether the tokenizer drops white space and never looks across it. Words can then
-            be tokenised alone and remembered, which gives the same ids several times faster.
+        by_word: Whether the tokenizer drops white space and never looks across it. Each distinct
+            word of the corpus is then tokenised once, which gives the same ids many times faster.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
-    end = struct.pack("<I", end_id)
-
-    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_buffer(definition.value)
-        word_ids = _WordIds(tokenizer)
-
-        def ids_of(text: bytes) -> bytes:
-            if by_word:
-                return b"".join(map(word_ids.__getitem__, text.split()))
-            return _packed_ids(tokenizer, text)
-
-        for batch in batches:
-            start = 0
-            for texts in portions(batch["text"], _PORTION_BYTES):
-                encoded = [ids_of(text) + end for text in texts.to_pylist()]
-                yield _cut(batch["doc_id"].slice(start, len(texts)), encoded, capacity)
-                start += len(texts)
-
-    return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(
-        tokenise, "doc_id long, piece int, start long, length long, ids binary"
+    piece_bytes, size = capacity * _ID_BYTES, F.octet_length("ids")
+    return (
+        _tokenised(docs, _Encoder(definition), by_word)
+        .withColumn("ids", F.concat("ids", F.lit(struct.pack("<I", end_id))))
+        .withColumn("piece", each_part(parts_for(size, piece_bytes)))
+        .withColumn("ids", F.substring("ids", F.col("piece") * piece_bytes + 1, piece_bytes))
+        .select(
+            "doc_id",
+            "piece",
+            (F.col("piece").cast("long") * capacity).alias("start"),
+            (size / _ID_BYTES).cast("long").alias("length"),
+            "ids",
+        )
     )
