@@ -222,6 +222,7 @@ def jaccard_components(
     threshold: float = 0.8,
     cell_tokens: int = 500_000,
     count_links: bool = False,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, and `component_id`, the smallest id reachable by links.
 
@@ -241,11 +242,12 @@ def jaccard_components(
         cell_tokens: About how many shingles one task indexes, and how many it searches for.
         count_links: Whether to add `n_links`, the other rows linked directly. Groups need only one
             link per member, whereas this finds every link between distinct sets.
+        block_bytes: The text whose shingles a task counts at a time; see `lookups`.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("need at least one word per shingle, and a threshold in (0, 1]")
     least = Fraction(threshold).limit_denominator(1_000_000)
-    profiles = settle(shingle_profiles(docs, words, least))
+    profiles = settle(shingle_profiles(docs, words, least, block_bytes))
     search = _Search(least, cell_tokens, count_links)
     verdicts = _verdicts(profiles.filter("tokens IS NOT NULL"), search)
     links = ["coalesce(n_links, 0) AS n_links"] if count_links else []
@@ -254,17 +256,18 @@ def jaccard_components(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of `docs` per group of `jaccard_components`: the one with the smallest `doc_id`.
 
     All columns are kept. Every row without words stays. Repeated rows are a group like any other,
-    rows that share an id are judged each by its own text, and a null id comes last.
+    rows that share an id are judged each by its own text, and a null id comes last. The `options`
+    are those of the join.
     """
     rows = docs.select(
         F.struct("*").alias("doc"), "doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text"
     )
     # The join runs on a hash of id and text, which is never null and tells such rows apart.
-    verdicts = jaccard_components(rows.selectExpr("row_key AS doc_id", "text"), words, threshold)
+    verdicts = jaccard_components(rows.selectExpr("row_key AS doc_id", "text"), **options)
     counted = verdicts.groupBy(verdicts.columns).count().withColumnRenamed("doc_id", "row_key")
     judged = skew_join(rows.select("row_key", "doc_id"), counted, "row_key")
     firsts = settle(keep_first(judged, ["component_id"], [F.asc_nulls_last("doc_id"), "row_key"]))

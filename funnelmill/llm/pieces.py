@@ -18,7 +18,6 @@ from funnelmill.llm.frames import each_part, parts_for, utf8
 from funnelmill.llm.lookups import Request, look_up_globally
 
 _ID_BYTES = 4
-_BLOCK_BYTES = _BUCKET_BYTES = 16 << 20
 
 
 class _Encoder:
@@ -54,11 +53,11 @@ def _joined(layout: list[np.ndarray], word_ids: pa.BinaryArray) -> dict[str, pa.
     return {"ids": pc.binary_join(of_text, b"")}
 
 
-def _tokenised(docs: DataFrame, encode: _Encoder, by_word: bool) -> DataFrame:
+def _tokenised(docs: DataFrame, encode: _Encoder, by_word: bool, block_bytes: int) -> DataFrame:
     """`doc_id` and the `ids` of each whole text."""
     if by_word:
         steps = _words, lambda words, *_: encode(words), _joined
-        return look_up_globally(docs, *steps, "ids binary", _BLOCK_BYTES, _BUCKET_BYTES)
+        return look_up_globally(docs, *steps, "ids binary", block_bytes, block_bytes)
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -73,6 +72,7 @@ def cut_into_pieces(
     capacity: int = 2048,
     end_id: int = 0,
     by_word: bool = False,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """The tokens of every `text`, followed by `end_id`, in pieces of at most `capacity`.
 
@@ -88,11 +88,12 @@ def cut_into_pieces(
         end_id: The token that closes a document.
         by_word: Whether the tokenizer drops white space and never looks across it. Each distinct
             word of the corpus is then tokenised once, which gives the same ids many times faster.
+        block_bytes: With `by_word`, the text that a task takes at a time; see `lookups`.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
     piece_bytes, size = capacity * _ID_BYTES, F.octet_length("ids")
     return (
-        _tokenised(docs, _Encoder(definition), by_word)
+        _tokenised(docs, _Encoder(definition), by_word, block_bytes)
         .withColumn("ids", F.concat("ids", F.lit(struct.pack("<I", end_id))))
         .withColumn("piece", each_part(parts_for(size, piece_bytes)))
         .withColumn("ids", F.substring("ids", F.col("piece") * piece_bytes + 1, piece_bytes))

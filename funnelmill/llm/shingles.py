@@ -96,17 +96,13 @@ def _profiles(layout: list[np.ndarray], answers: pa.BinaryArray, least_share: Fr
 
 
 def shingle_profiles(
-    docs: DataFrame,
-    words: int,
-    least_share: Fraction,
-    block_bytes: int = 4 << 20,
-    bucket_bytes: int = 8 << 20,
+    docs: DataFrame, words: int, least_share: Fraction, block_bytes: int
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, a `digest` of its set, and its shared shingles as `tokens`.
 
     Shingles are counted over all documents. Tokens ascend from rare to frequent, in one order for
     the whole corpus. They are null if they make up less than `least_share` of the set, because no
-    other set can then be that similar to it. `lookups` describes the two sizes.
+    other set can then be that similar to it. `lookups` describes `block_bytes`.
     """
     return look_up_globally(
         docs,
@@ -115,5 +111,5 @@ def shingle_profiles(
         assemble=lambda layout, answers: _profiles(layout, answers, least_share),
         schema="n_shingles long, digest binary, tokens array<long>",
         block_bytes=block_bytes,
-        bucket_bytes=bucket_bytes,
+        bucket_bytes=2 * block_bytes,
     )

@@ -73,7 +73,7 @@ def test_groups_equal_those_of_all_pairs(spark, words, threshold, cell_tokens, c
 
 def test_shingles_are_counted_across_blocks_and_buckets(spark):
     rows = [(n, prose(n % 40, 50)) for n in range(60)]
-    profiles = shingle_profiles(documents(spark, rows), 4, Fraction(1), 1000, 1000).collect()
+    profiles = shingle_profiles(documents(spark, rows), 4, Fraction(1), 500).collect()
     tokens = {row.doc_id: row.tokens for row in profiles}
     assert all(len(tokens[n]) == 47 and tokens[n] == tokens[n + 40] for n in range(20))
     assert all(tokens[n] is None for n in range(20, 40))
