@@ -2,7 +2,7 @@
 
 import base64
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, count
@@ -23,7 +23,7 @@ from funnelmill.llm.lookups import Request, look_up_globally
 # The pre-token pattern of the public 50k vocabularies: contractions, letters, digits, signs, space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_ROWS_DECODED_AT_ONCE = 256
+_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -85,11 +85,15 @@ class _WordEncoder:
         return unflatten(ids, offsets * ids.itemsize).take(words.indices)
 
 
-def _reassemble(layout: list[np.ndarray], words: pa.BinaryArray, id_type: np.dtype) -> pa.ListArray:
+def _reassemble(layout: list[np.ndarray], words: pa.Array, id_type: np.dtype) -> pa.ChunkedArray:
     slots, word_counts = layout
-    data, offsets = flatten(words.take(slots))
-    cuts = offsets[offsets_of(word_counts)] // id_type.itemsize
-    return pa.ListArray.from_arrays(cuts.astype(np.int32), data.view(id_type).astype(np.int32))
+    starts, lists = offsets_of(word_counts), []
+    for row in range(0, len(word_counts), _ROWS_AT_ONCE):
+        edges = starts[row : row + _ROWS_AT_ONCE + 1]
+        data, offsets = flatten(words.take(slots[edges[0] : edges[-1]]))
+        cuts = (offsets[edges - edges[0]] // id_type.itemsize).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(cuts, data.view(id_type).astype(np.int32)))
+    return pa.chunked_array(lists)
 
 
 def encode(
@@ -138,10 +142,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     table = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_bytes)
 
     @F.arrow_udf("binary")
-    def decoded(ids: pa.Array) -> pa.Array:
-        starts = range(0, len(ids), _ROWS_DECODED_AT_ONCE)
-        return pa.concat_arrays(
-            [_join_tokens(ids.slice(at, _ROWS_DECODED_AT_ONCE), table.value) for at in starts]
-        )
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            for start in range(0, len(ids), _ROWS_AT_ONCE):
+                yield _join_tokens(ids.slice(start, _ROWS_AT_ONCE), table.value)
 
     return encoded.withColumn("decoded", decoded("ids"))

@@ -122,6 +122,7 @@ def look_up_globally(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(_blocks(batches, block_bytes)):
             yield from _parcels(block["doc_id"].to_pylist(), ask(block["text"]), buckets, number)
+        pa.default_memory_pool().release_unused()
 
     def reply(requests: pa.Table) -> pa.Table:
         keys, cuts = _unpack(requests)
