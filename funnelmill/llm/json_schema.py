@@ -1,7 +1,7 @@
 """Checking JSON values against a schema with Spark's own expressions."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,10 +26,32 @@ _KEYWORDS = {
 # The first character of a JSON text tells its type; any other starts a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+# How a value of each JSON type is read.
+_READ_AS = {
+    "number": "double",
+    "string": "string",
+    "array": "array<variant>",
+    "object": "map<string, variant>",
+}
+
+
+def _given(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often it is used."""
+    return F.transform(F.array(value), body)[0]
 
-def _type_of(value: Column) -> Column:
+
+def _views(value: Column) -> Column:
+    """A variant, its JSON `kind`, and the value as each of `_READ_AS`: null unless of that kind."""
     types = F.create_map(*(F.lit(part) for entry in _TYPES.items() for part in entry))
-    return F.coalesce(types[F.substring(F.to_json(value), 1, 1)], F.lit("number"))
+
+    def of_kind(kind: Column) -> Column:
+        read = (
+            F.when(kind == name, F.try_variant_get(value, "$", as_type)).alias(name)
+            for name, as_type in _READ_AS.items()
+        )
+        return F.struct(value.alias("value"), kind.alias("kind"), *read)
+
+    return _given(F.coalesce(types[F.substring(F.to_json(value), 1, 1)], F.lit("number")), of_kind)
 
 
 def violations(value: Column, schema: Mapping, path: Column) -> Column:
@@ -40,16 +62,11 @@ def violations(value: Column, schema: Mapping, path: Column) -> Column:
     """
     if unknown := schema.keys() - _KEYWORDS - _ANNOTATIONS:
         raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
-    kind = _type_of(value)
-    number, text, items, fields = (
-        F.when(kind == name, F.try_variant_get(value, "$", as_type))
-        for name, as_type in (
-            ("number", "double"),
-            ("string", "string"),
-            ("array", "array<variant>"),
-            ("object", "map<string, variant>"),
-        )
-    )
+    return _given(_given(value, _views), lambda views: _violations(views, schema, path))
+
+
+def _violations(views: Column, schema: Mapping, path: Column) -> Column:
+    value, kind, number, text, items, fields = (views[n] for n in ("value", "kind", *_READ_AS))
     found = []
 
     def at(step: Column | str) -> Column:
