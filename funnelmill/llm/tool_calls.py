@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.llm.frames import settle
+from funnelmill.llm.frames import settle, with_row_ids
 from funnelmill.llm.json_schema import violations
 from funnelmill.operators.frames import stack
 from funnelmill.operators.joins import skew_join
@@ -172,20 +172,29 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
         .agg(F.count("*").alias("copies"))
         .withColumn("message", F.xxhash64(*content))
     )
-    events = settle(stack([_text_events(distinct), _call_events(distinct, tools)]))
-    is_plain = F.col("kind") == MESSAGE
-    columns = ["conv_id", "anchor", "place", "kind", "call_id", "json", "copies", "problems"]
+    events = with_row_ids(stack([_text_events(distinct), _call_events(distinct, tools)]), "event")
+
+    # Events are linked and numbered without their JSON, which then needs only one shuffle.
+    slim, is_plain = events.drop("json"), F.col("kind") == MESSAGE
+    columns = ["event", "conv_id", "anchor", "place", "kind", "call_id", "copies", "problems"]
     anchored = stack(
         [
-            events.filter(is_plain).withColumn("anchor", F.col("place")).select(*columns),
-            _linked(events.filter(~is_plain)).select(*columns),
+            slim.filter(is_plain).withColumn("anchor", F.col("place")).select(*columns),
+            _linked(slim.filter(~is_plain)).select(*columns),
         ]
     )
     ordered = OrderedGroups(events, "conv_id").scan(
         anchored, ["anchor", "kind", "place"], {"number": position()}
     )
-    return ordered.select(
-        "conv_id", (F.col("number") - 1).alias("position"), "place.turn", *columns[3:]
+    return ordered.join(events.select("event", "json"), "event").selectExpr(
+        "conv_id",
+        "number - 1 AS position",
+        "place.turn",
+        "kind",
+        "call_id",
+        "json",
+        "copies",
+        "problems",
     )
 
 
