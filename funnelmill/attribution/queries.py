@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.attribution import credit, data_driven, reach
-from funnelmill.attribution.touches import deal_campaigns
 from funnelmill.functions.numbers import decimals_to_doubles
 from funnelmill.plans.warehouse import Warehouse
 from funnelmill.settings import DEFAULTS, Settings
@@ -36,7 +35,7 @@ def attribution_weighted(
 ) -> DataFrame:
     """Campaign credit under position-based and time-decay weights."""
     warehouse = Warehouse(spark, source, settings)
-    return credit.weighted_credit(deal_campaigns(warehouse.deals, warehouse.journey_touches))
+    return credit.weighted_credit(warehouse.deal_campaigns)
 
 
 def attribution_coverage(

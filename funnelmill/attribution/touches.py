@@ -3,14 +3,15 @@
 A deal's journey is all of its contact's touches before the day on which the deal was created. It is
 therefore a prefix of that contact's time line, and deals of one contact and day share it. The
 jobs here use that to order and count a contact's touches once, however many deals it has. Their
-`relevant` touches are those that `journey_touches` picks from the log, and `hot` holds the log's
-hot contacts.
+`ends` come from `journey_ends`, their `relevant` touches are those that `journey_touches` picks
+from the log, and `hot` holds the log's hot contacts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import day_of, micros_between
+from funnelmill.operators.frames import stack
 from funnelmill.operators.hot_keys import HotKeys
 from funnelmill.operators.joins import skew_join
 from funnelmill.operators.ordered import OrderedGroups, position
@@ -31,10 +32,15 @@ def attributable_deals(deals: DataFrame) -> DataFrame:
     return net_new.filter(F.col(CONTACT).isNotNull() & F.col("created_date").isNotNull())
 
 
-def journey_touches(deals: DataFrame, touches: DataFrame, hot: HotKeys) -> DataFrame:
+def journey_ends(deals: DataFrame) -> DataFrame:
+    """Per contact, the `deal_days` on which its journeys end. The calendar bounds their number."""
+    deal_days = F.collect_set("created_date").alias("deal_days")
+    return attributable_deals(deals).groupBy(CONTACT).agg(deal_days)
+
+
+def journey_touches(ends: DataFrame, touches: DataFrame, hot: HotKeys) -> DataFrame:
     """The raw touches that belong to at least one journey, with their `day`."""
-    last_cutoff = F.max("created_date").cast("timestamp_ntz").alias("_cutoff")
-    cutoffs = attributable_deals(deals).groupBy(CONTACT).agg(last_cutoff)
+    cutoffs = ends.select(CONTACT, F.array_max("deal_days").cast("timestamp_ntz").alias("_cutoff"))
     return (
         hot.join(touches.select(CONTACT, *_TOUCH), cutoffs)
         .filter("event_at_utc < _cutoff")
@@ -47,28 +53,34 @@ def _block_of(rank: str) -> Column:
     return F.expr(f"({rank} - 1) div {_RANKS_PER_BLOCK}")
 
 
-def ranked_touches(deals: DataFrame, relevant: DataFrame, hot: HotKeys) -> DataFrame:
+def _journey_lengths(ends: DataFrame, relevant: DataFrame) -> DataFrame:
+    """The `touch_count` of each journey that has touches: a running total over a contact's days."""
+    daily = relevant.groupBy(CONTACT, "day").count()
+    stops = ends.select(CONTACT, F.explode("deal_days").alias("day"))
+    earlier = Window.partitionBy(CONTACT).orderBy("day", F.asc_nulls_first("count"))
+    return (
+        stack([daily, stops])
+        .withColumn("touch_count", F.sum("count").over(earlier))
+        .filter("count IS NULL AND touch_count > 0")
+        .selectExpr(CONTACT, "day AS created_date", "touch_count")
+    )
+
+
+def ranked_touches(
+    deals: DataFrame, ends: DataFrame, relevant: DataFrame, hot: HotKeys
+) -> DataFrame:
     """One row per net-new deal and touch in its journey, with the touch's rank and their count.
 
     There is no look-back limit, and a touch that the source repeats counts each time. Deals meet
     touches on (contact, block of ranks), so a catch-all contact's rows spread over many tasks.
     """
-    sourced = attributable_deals(deals)
-    journeys = sourced.select(*JOURNEY).distinct()
     ranked = (
         OrderedGroups(relevant, CONTACT, hot)
         .scan(relevant.drop("day"), ["event_at_utc", "event_id"], {"touch_rank": position()})
         .withColumn("_block", _block_of("touch_rank"))
     )
-    lengths = (
-        relevant.groupBy(CONTACT, "day")
-        .count()
-        .join(journeys, CONTACT)
-        .filter("day < created_date")
-        .groupBy(*JOURNEY)
-        .agg(F.sum("count").alias("touch_count"))
-    )
-    deal_blocks = skew_join(sourced, lengths, JOURNEY).withColumn(
+    lengths = _journey_lengths(ends, relevant)
+    deal_blocks = skew_join(attributable_deals(deals), lengths, JOURNEY).withColumn(
         "_block", F.explode(F.sequence(F.lit(0), _block_of("touch_count")))
     )
     return (
@@ -78,7 +90,7 @@ def ranked_touches(deals: DataFrame, relevant: DataFrame, hot: HotKeys) -> DataF
     )
 
 
-def _campaign_time_lines(sourced: DataFrame, relevant: DataFrame, half_life: float) -> DataFrame:
+def _campaign_time_lines(ends: DataFrame, relevant: DataFrame, half_life: float) -> DataFrame:
     """Per contact and campaign, a row for each `day` with touches and each later day with deals."""
     place = F.struct("event_at_utc", "event_id")
     midnight = F.col("day").cast("timestamp_ntz")
@@ -89,26 +101,26 @@ def _campaign_time_lines(sourced: DataFrame, relevant: DataFrame, half_life: flo
         F.max(place).alias("last"),
         F.sum(F.pow(2, time_of_day / half_life)).alias("weight"),
     )
-    # Both kinds of list are bound by the calendar.
+    # Spark sorts to find the least struct, which a leading hash makes fast. The calendar bounds
+    # each list of days.
     touch_days = (
-        relevant.groupBy(*_CAMPAIGN, "day")
+        relevant.groupBy(F.hash(*_CAMPAIGN, "day"), *_CAMPAIGN, "day")
         .agg(daily.alias("daily"))
         .groupBy(*_CAMPAIGN)
         .agg(F.collect_list(F.struct("day", "daily")).alias("days"), F.min("day").alias("since"))
     )
-    deal_days = sourced.groupBy(CONTACT).agg(F.collect_set("created_date").alias("deal_days"))
     stops = F.transform(
         F.filter("deal_days", lambda day: day > F.col("since")),
         lambda day: F.struct(day.alias("day"), F.lit(None).alias("daily")),
     )
     return (
-        skew_join(touch_days, deal_days, CONTACT)
+        skew_join(touch_days, ends, CONTACT)
         .repartition(*_CAMPAIGN)
         .select(*_CAMPAIGN, F.inline(F.concat("days", stops)))
     )
 
 
-def journey_campaigns(deals: DataFrame, relevant: DataFrame, half_life_days: float) -> DataFrame:
+def journey_campaigns(ends: DataFrame, relevant: DataFrame, half_life_days: float) -> DataFrame:
     """Per journey and campaign: its `touches`, their `first` and `last`, and `decayed` weight.
 
     These are running totals along each campaign of a contact, read off on the days of its deals. So
@@ -118,7 +130,7 @@ def journey_campaigns(deals: DataFrame, relevant: DataFrame, half_life_days: flo
     half_lives = F.unix_date("day") / half_life_days
     era = F.floor(half_lives / _ERA_HALF_LIVES)
     weight = F.col("daily.weight") * F.pow(2, half_lives - era * _ERA_HALF_LIVES)
-    lines = _campaign_time_lines(attributable_deals(deals), relevant, half_life_days)
+    lines = _campaign_time_lines(ends, relevant, half_life_days)
     lines = lines.withColumns({"era": era, "weight": weight, "is_touch": F.isnotnull("daily")})
 
     campaign = Window.partitionBy(*_CAMPAIGN)
@@ -143,7 +155,9 @@ def journey_campaigns(deals: DataFrame, relevant: DataFrame, half_life_days: flo
     )
 
 
-def deal_campaigns(deals: DataFrame, relevant: DataFrame, half_life_days: float = 7) -> DataFrame:
+def deal_campaigns(
+    deals: DataFrame, ends: DataFrame, relevant: DataFrame, half_life_days: float = 7
+) -> DataFrame:
     """One row per net-new deal and campaign in its journey, with all that a credit rule needs.
 
     Returns:
@@ -154,7 +168,7 @@ def deal_campaigns(deals: DataFrame, relevant: DataFrame, half_life_days: float
     journey = Window.partitionBy(*JOURNEY)
     eras_back = F.max("decayed.era").over(journey) - F.col("decayed.era")
     by_campaign = (
-        journey_campaigns(deals, relevant, half_life_days)
+        journey_campaigns(ends, relevant, half_life_days)
         .withColumn("weight", F.col("decayed.weight") * F.pow(0.5, eras_back * _ERA_HALF_LIVES))
         .select(
             *JOURNEY,

@@ -356,21 +356,30 @@ class Warehouse:
 
     # Attribution
 
+    @relation
+    def journey_ends(self) -> DataFrame:
+        return touches.journey_ends(self.deals)
+
     @relation
     def journey_touches(self) -> DataFrame:
         hot = self.hot_keys(schemas.TOUCHES, touches.CONTACT)
-        return touches.journey_touches(self.deals, self[schemas.TOUCHES], hot)
+        return touches.journey_touches(self.journey_ends, self[schemas.TOUCHES], hot)
 
     @relation
     def attribution_touches(self) -> DataFrame:
         relevant = self.pinned("journey_touches").journey_touches
         hot = self.hot_keys(schemas.TOUCHES, touches.CONTACT)
-        return touches.ranked_touches(self.segmented_deals, relevant, hot)
+        return touches.ranked_touches(self.segmented_deals, self.journey_ends, relevant, hot)
+
+    @relation
+    def deal_campaigns(self) -> DataFrame:
+        """Each net-new deal's campaigns, for credit rules that don't need the deal's segment."""
+        return touches.deal_campaigns(self.deals, self.journey_ends, self.journey_touches)
 
     @relation
     def fct_attribution(self) -> DataFrame:
-        campaigns = touches.deal_campaigns(self.segmented_deals, self.journey_touches)
-        return credit.attribution_fact(campaigns)
+        journeys = self.journey_ends, self.journey_touches
+        return credit.attribution_fact(touches.deal_campaigns(self.segmented_deals, *journeys))
 
     @relation
     def attribution_by_campaign(self) -> DataFrame:

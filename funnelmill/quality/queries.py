@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.attribution.credit import credit_balance, governed_credit
-from funnelmill.attribution.touches import deal_campaigns
 from funnelmill.functions.numbers import decimals_to_doubles
 from funnelmill.plans.warehouse import Warehouse
 from funnelmill.quality import suite
@@ -78,5 +77,5 @@ def check_credit_conserved(
 ) -> DataFrame:
     """Per deal and model, whether attribution handed out exactly the deal's amount."""
     warehouse = Warehouse(spark, source, settings)
-    credited = governed_credit(deal_campaigns(warehouse.deals, warehouse.journey_touches))
+    credited = governed_credit(warehouse.deal_campaigns)
     return decimals_to_doubles(credit_balance(credited, warehouse.deals))

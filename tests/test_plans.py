@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill import Warehouse
-from funnelmill.attribution.touches import journey_campaigns
+from funnelmill.attribution.touches import journey_campaigns, journey_ends
 from funnelmill.operators.hot_keys import HOT_GROUP_ROWS, salted_join
 from funnelmill.operators.joins import skew_join
 from funnelmill.plans.warehouse import MARTS
@@ -55,6 +55,16 @@ def test_a_leads_deal_is_chosen_and_joined_in_one_shuffle(warehouse):
     assert plan_of(pinned.lead_outcomes, "simple").count("Exchange") == 2
 
 
+def test_attribution_looks_up_each_deals_segment_once(warehouse):
+    for mart in ("fct_attribution", "attribution_touches"):
+        assert scans_of(warehouse[mart])[schemas.ACCOUNTS] == 1
+
+
+def test_journeys_are_counted_without_pairing_touch_days_with_deal_days(warehouse):
+    ranked = warehouse.pinned("segmented_deals").attribution_touches
+    assert plan_of(ranked, "simple").count("Join ") == 2
+
+
 def test_a_logs_hot_keys_are_looked_for_once(warehouse):
     log = schemas.TOUCHES, "hs_contact_id"
     assert warehouse.using({}).hot_keys(*log) is warehouse.hot_keys(*log)
@@ -126,7 +136,7 @@ def test_a_catch_all_contacts_journeys_are_spread_by_campaign(spark):
         f"{day} AS day",
         f"cast({day} AS timestamp_ntz) AS event_at_utc",
     )
-    totals = journey_campaigns(deals, touches, half_life_days=7)
+    totals = journey_campaigns(journey_ends(deals), touches, half_life_days=7)
     parts = totals.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("touches")).collect()
     assert max(size for _, size, _ in parts) <= 300 * 50 / 5
     assert sum(total for _, _, total in parts) == 50 * sum(range(301))
