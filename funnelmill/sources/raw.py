@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from funnelmill.operators.frames import literal_rows
 from funnelmill.session import run_each
 from funnelmill.sources.schemas import SCHEMAS, WAREHOUSE_TABLES, column_types
-from funnelmill.storage.files import Folder
+from funnelmill.storage.files import Folder, each_for_arrow
 
 _FOOTERS_PER_TASK = 200
 
@@ -43,7 +43,8 @@ def _one_file_per_schema(spark: SparkSession, files: list[str]) -> list[str]:
         return files
     listed = literal_rows(spark, [(file,) for file in files], "file string")
     spread = listed.repartition(len(files) // _FOOTERS_PER_TASK + 1)
-    return sorted(file for _, file in spread.groupBy(footer("file")).agg(F.min("file")).collect())
+    firsts = spread.groupBy(footer(each_for_arrow("file"))).agg(F.min("file"))
+    return sorted(file for _, file in firsts.collect())
 
 
 def verify_schemas(spark: SparkSession, source: str) -> None:

@@ -1,10 +1,25 @@
 """The few file operations that DataFrames lack, on any file system that the session can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# The schemes under which Hadoop knows S3.
+_HADOOP_S3 = "^s3[an]:"
+
+
+def for_arrow(uri: str) -> str:
+    """A URI of Spark's as PyArrow spells it, for a task that opens the file itself."""
+    return re.sub(_HADOOP_S3, "s3:", uri)
+
+
+def each_for_arrow(uris: str) -> Column:
+    """Like `for_arrow`, for a column of URIs."""
+    return F.regexp_replace(uris, _HADOOP_S3, "s3:")
 
 
 class Folder:

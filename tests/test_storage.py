@@ -10,6 +10,7 @@ from funnelmill import cli
 from funnelmill.operators.frames import literal_rows
 from funnelmill.storage import tables
 from funnelmill.storage.commits import CommitLog
+from funnelmill.storage.files import each_for_arrow, for_arrow
 from funnelmill.storage.releases import Releases
 from funnelmill.storage.scratch import (
     CHECKPOINT_DIR,
@@ -172,3 +173,16 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
+def test_only_hadoops_names_for_s3_are_respelt_for_arrow(spark):
+    # The locations are made up for the test.
+    spellings = {
+        "s3a://bucket/s3a:b": "s3://bucket/s3a:b",
+        "s3n://bucket/a": "s3://bucket/a",
+        "hdfs://node/s3a:b": "hdfs://node/s3a:b",
+        "file:/a%20b": "file:/a%20b",
+    }
+    assert {uri: for_arrow(uri) for uri in spellings} == spellings
+    listed = literal_rows(spark, zip(spellings), "uri string")
+    assert_same_rows(listed.select("uri", each_for_arrow("uri")), spellings.items())
