@@ -1,7 +1,7 @@
 """Web archives as a table of chunks, so that no task ever holds a whole record.
 
 Executors open the archives themselves through PyArrow, which reaches local disks, HDFS and the
-common object stores.
+common object stores. It takes credentials from the executor's environment, not from the session.
 """
 
 import gzip
@@ -25,7 +25,7 @@ from funnelmill.llm.frames import each_part, parts_for, settle, utf8
 from funnelmill.llm.warc_format import REFERS_TO, RESPONSE, REVISIT, TYPE
 from funnelmill.operators.dedupe import keep_first
 from funnelmill.operators.joins import skew_join
-from funnelmill.storage.files import Folder
+from funnelmill.storage.files import Folder, each_for_arrow, for_arrow
 
 # The profile that the standard names for a revisit of an identical payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -157,13 +157,14 @@ def write_archives(
         chunks = keep_first(chunks, ["capture", "chunk_no"], ["copy"])
     archives = max(math.ceil(total / archive_bytes), spark.sparkContext.defaultParallelism)
     prefix = f"{Folder(spark, destination).uri}/pages-{uuid.uuid4().hex[:12]}"
+    opened_as = for_arrow(prefix)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _rows(batches)
         if first := next(rows, None):
-            archive = f"{prefix}-{TaskContext.get().partitionId():06}.warc.gz"
-            records = _write_archive(chain([first], rows), archive, level)
-            yield pa.record_batch({"archive": [archive], "records": [records]})
+            suffix = f"-{TaskContext.get().partitionId():06}.warc.gz"
+            records = _write_archive(chain([first], rows), opened_as + suffix, level)
+            yield pa.record_batch({"archive": [prefix + suffix], "records": [records]})
 
     return settle(
         _heads(captures, captured_at, revisit_from)
@@ -175,13 +176,13 @@ def write_archives(
     )
 
 
-def _read_archive(uri: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def _read_archive(archive: str, uri: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     system, path = FileSystem.from_uri(uri)
     with system.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as file:
         stream = io.BufferedReader(gzip.open(file) if path.endswith(".gz") else file, _BUFFER_BYTES)
         rows, held = [], 0
         for chunk in warc_format.read_chunks(stream, chunk_bytes):
-            rows.append((uri, *chunk))
+            rows.append((archive, *chunk))
             held += len(chunk.data) + _BYTES_PER_ROW
             if held >= _BATCH_BYTES:
                 yield pa.record_batch(list(zip(*rows)), _CHUNKS)
@@ -203,11 +204,12 @@ def read_archives(archives: DataFrame, chunk_bytes: int = 64 << 10) -> DataFrame
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri in batch["archive"].to_pylist():
-                yield from _read_archive(uri, chunk_bytes)
+            for file in batch.to_pylist():
+                yield from _read_archive(file["archive"], file["uri"], chunk_bytes)
 
     listed = archives.select("archive").dropna().distinct()
-    return listed.repartition(max(listed.count(), 1)).mapInArrow(read, from_arrow_schema(_CHUNKS))
+    files = listed.withColumn("uri", each_for_arrow("archive")).repartition(max(listed.count(), 1))
+    return files.mapInArrow(read, from_arrow_schema(_CHUNKS))
 
 
 def index_records(chunks: DataFrame) -> DataFrame:
