@@ -28,6 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -1,10 +1,13 @@
-"""Making a job die between two of its commits."""
+"""Making a job die between two of its commits, or lose what its executors hold."""
 
+import threading
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import SparkSession
 
 from funnelmill.storage.commits import CommitLog
 
@@ -22,3 +25,34 @@ def dies_at_commit(number: int) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(CommitLog, "commit", commit_or_die)
         yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession, first_pause: float = 1.0) -> Iterator[None]:
+    """Keeps taking all shuffle output from the enclosed jobs, as the loss of an executor does.
+
+    The pauses between losses grow, so that the jobs end on any machine. Fails unless a stage did
+    have to run again.
+    """
+    status, is_over = spark.sparkContext.statusTracker(), threading.Event()
+    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+
+    def disturb() -> int:
+        pause, stages, retried = first_pause, set(), set()
+        while not is_over.is_set():
+            if not is_over.wait(pause):
+                outputs.removeOutputsOnExecutor("driver")
+            jobs = filter(None, map(status.getJobInfo, status.getActiveJobsIds()))
+            stages.update(stage for job in jobs for stage in job.stageIds)
+            known = filter(None, map(status.getStageInfo, stages - retried))
+            retried.update(stage.stageId for stage in list(known) if stage.currentAttemptId)
+            pause *= 1.1
+        return len(retried)
+
+    with ThreadPoolExecutor(1) as pool:
+        retries = pool.submit(disturb)
+        try:
+            yield
+        finally:
+            is_over.set()
+    assert retries.result(), "no stage ran again"
