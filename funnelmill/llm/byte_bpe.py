@@ -1,10 +1,11 @@
 """Byte-level BPE that encodes each distinct word of a corpus once."""
 
 import base64
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import chain, count
 from pathlib import Path
 
@@ -25,6 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _ROWS_AT_ONCE = 256
 
+# A code point that no version of Unicode will assign.
+_NONCHARACTER = "\uffff"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -51,13 +55,36 @@ class Vocabulary:
         return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
-def _pre_tokens(texts: pa.BinaryArray, pattern: str) -> Request:
+@cache
+def _newer_characters() -> str:
+    """The characters that `regex` knows and tiktoken, with its older Unicode tables, doesn't."""
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    known = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", every)
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
+    return sieve.decode(sieve.encode_ordinary(known))
+
+
+def _words_of_each(texts: pa.BinaryArray, pattern: str, newer: str) -> Iterator[list[str]]:
+    """The matches in each text, where the `newer` characters are neither letters nor digits."""
+    splitter, hidden = regex.compile(pattern), dict.fromkeys(map(ord, newer), _NONCHARACTER)
+    has_newer = pc.match_substring_regex(
+        texts.cast(pa.binary()).view(pa.string()), f"[{newer}{_NONCHARACTER}]"
+    )
+    for encoded, needs_hiding in zip(texts.to_pylist(), has_newer.to_pylist()):
+        text = encoded.decode(errors="replace")
+        if needs_hiding:
+            yield [text[slice(*word.span())] for word in splitter.finditer(text.translate(hidden))]
+        else:
+            yield splitter.findall(text)
+
+
+def _pre_tokens(texts: pa.BinaryArray, pattern: str, newer: str) -> Request:
     """The distinct words of a block, and for each position of each text which word is there."""
-    find_words = regex.compile(pattern).findall
     slot_of = defaultdict(count().__next__)
     slots = [
-        np.fromiter(map(slot_of.__getitem__, find_words(text.decode(errors="replace"))), np.uint32)
-        for text in texts.to_pylist()
+        np.fromiter(map(slot_of.__getitem__, of_text), np.uint32)
+        for of_text in _words_of_each(texts, pattern, newer)
     ]
     words = [word.encode() for word in slot_of]
     layout = [np.concatenate(slots), np.array([len(of_text) for of_text in slots])]
@@ -106,16 +133,17 @@ def encode(
 
     Texts are cut into pre-tokens with their positions. Equal pre-tokens of the whole corpus meet in
     a shuffle, where each is encoded once. The ids are joined back and reassembled by position.
-    `lookups` describes that shuffle and its two sizes.
+    `lookups` describes that shuffle and its two sizes. The ids are those that tiktoken gives, so a
+    character that is too new for it counts as a sign.
 
     A null or empty text has no ids, and a text of any length is encoded whole. Rows are not matched
     by id, so null and repeated ids pass through. Other columns are ignored; no rows give no rows.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
-    pattern, id_type = vocabulary.pattern, vocabulary.id_type
+    pattern, id_type, newer = vocabulary.pattern, vocabulary.id_type, _newer_characters()
     return look_up_globally(
         docs,
-        ask=lambda texts: _pre_tokens(texts, pattern),
+        ask=lambda texts: _pre_tokens(texts, pattern, newer),
         answer=_WordEncoder(ranks, id_type),
         assemble=lambda layout, words: {"ids": _reassemble(layout, words, id_type)},
         schema="ids array<int>",

@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from funnelmill.llm.arrays import hash_each
@@ -41,6 +43,15 @@ def test_ids_equal_those_of_a_plain_encoder_and_decode_to_the_text(spark, vocabu
     )
 
 
+def test_every_character_is_cut_as_by_a_plain_encoder(spark, vocabulary, plain_ids):
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    # The apostrophe joins a sign before it, and opens a contraction after a letter or a digit.
+    probes = [f"{each}'s " for each in regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", every)]
+    rows = [(start, "".join(probes[start : start + 500])) for start in range(0, len(probes), 500)]
+    found = dict(encode(documents(spark, rows), vocabulary).collect())
+    assert [start for start, text in rows if found[start] != plain_ids(text)] == []
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_any_word_is_encoded(spark, vocabulary, rows):
     found = decode(encode(documents(spark, rows), vocabulary), vocabulary)
