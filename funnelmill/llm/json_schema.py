@@ -2,22 +2,35 @@
 
 import json
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 _KEYWORDS = {
+    "$ref",
+    "$defs",
+    "definitions",
+    "allOf",
+    "anyOf",
+    "oneOf",
+    "not",
     "type",
     "enum",
+    "const",
     "minimum",
     "maximum",
+    "exclusiveMinimum",
+    "exclusiveMaximum",
     "minLength",
     "maxLength",
     "pattern",
     "items",
     "minItems",
     "maxItems",
+    "uniqueItems",
     "properties",
     "required",
     "additionalProperties",
@@ -35,6 +48,25 @@ _READ_AS = {
 }
 
 
+class _Scope(NamedTuple):
+    """The whole schema, and the `$ref` pointers that were followed to reach a part of it."""
+
+    root: Mapping
+    followed: tuple[str, ...] = ()
+
+    def follow(self, pointer: str) -> tuple[Mapping | bool, "_Scope"]:
+        if pointer in self.followed:
+            raise ValueError(f"the schema {pointer} contains itself")
+        document, *steps = unquote(pointer).split("/")
+        target = self.root if document == "#" else None
+        for step in steps:
+            name = step.replace("~1", "/").replace("~0", "~")
+            target = target.get(name) if isinstance(target, Mapping) else None
+        if target is None:
+            raise ValueError(f"{pointer} names no definition of this schema")
+        return target, _Scope(self.root, (*self.followed, pointer))
+
+
 def _given(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often it is used."""
     return F.transform(F.array(value), body)[0]
@@ -58,14 +90,21 @@ def violations(value: Column, schema: Mapping, path: Column) -> Column:
     """Every way in which a variant breaks a JSON Schema, as an array of 'path: keyword'.
 
     An SQL null stands for an absent value and breaks nothing. A keyword that isn't supported raises
-    `ValueError`, since ignoring it would let bad values pass.
+    `ValueError`, since ignoring it would let bad values pass. So does a `$ref` that leads out of
+    the schema or back to itself, which no expression of fixed depth could check.
     """
-    if unknown := schema.keys() - _KEYWORDS - _ANNOTATIONS:
-        raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
-    return _given(_given(value, _views), lambda views: _violations(views, schema, path))
+    return _checked(value, schema, _Scope(schema), path)
+
 
+def _checked(value: Column, schema: Mapping | bool, scope: _Scope, path: Column) -> Column:
+    return _given(_given(value, _views), lambda views: _violations(views, schema, scope, path))
 
-def _violations(views: Column, schema: Mapping, path: Column) -> Column:
+
+def _violations(views: Column, schema: Mapping | bool, scope: _Scope, path: Column) -> Column:
+    if isinstance(schema, bool):
+        schema = {} if schema else {"not": {}}
+    if unknown := schema.keys() - _KEYWORDS - _ANNOTATIONS:
+        raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
     value, kind, number, text, items, fields = (views[n] for n in ("value", "kind", *_READ_AS))
     found = []
 
@@ -75,13 +114,32 @@ def _violations(views: Column, schema: Mapping, path: Column) -> Column:
     def report(keyword: str, is_broken: Column, where: Column = path) -> None:
         found.append(F.when(is_broken, F.array(F.concat(where, F.lit(f": {keyword}")))))
 
+    def count_met(options: list) -> Column:
+        is_met = (F.size(_violations(views, option, scope, path)) == 0 for option in options)
+        return sum((each.cast("int") for each in is_met), F.lit(0))
+
+    def is_among(choices: list) -> Column:
+        spelt = [F.to_json(F.parse_json(F.lit(json.dumps(each)))) for each in choices]
+        return F.to_json(value).isin(spelt)
+
+    if "$ref" in schema:
+        found.append(_violations(views, *scope.follow(schema["$ref"]), path))
+    found += [_violations(views, part, scope, path) for part in schema.get("allOf", ())]
+    if "anyOf" in schema:
+        report("anyOf", count_met(schema["anyOf"]) == 0)
+    if "oneOf" in schema:
+        report("oneOf", count_met(schema["oneOf"]) != 1)
+    if "not" in schema:
+        report("not", count_met([schema["not"]]) == 1)
+
     if "type" in schema:
         names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         is_integer = F.lit("integer" in names) & (kind == "number") & (number == F.rint(number))
         report("type", ~(kind.isin(names) | is_integer))
     if "enum" in schema:
-        choices = [F.to_json(F.parse_json(F.lit(json.dumps(each)))) for each in schema["enum"]]
-        report("enum", ~F.to_json(value).isin(choices))
+        report("enum", ~is_among(schema["enum"]))
+    if "const" in schema:
+        report("const", ~is_among([schema["const"]]))
     if "pattern" in schema:
         report("pattern", ~text.rlike(schema["pattern"]))
     for measure, low, high in (
@@ -93,20 +151,27 @@ def _violations(views: Column, schema: Mapping, path: Column) -> Column:
             report(low, measure < schema[low])
         if high in schema:
             report(high, measure > schema[high])
-
+    if "exclusiveMinimum" in schema:
+        report("exclusiveMinimum", number <= schema["exclusiveMinimum"])
+    if "exclusiveMaximum" in schema:
+        report("exclusiveMaximum", number >= schema["exclusiveMaximum"])
+
+    if schema.get("uniqueItems"):
+        distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+        report("uniqueItems", F.array_size(distinct) < F.array_size(items))
     if "items" in schema:
-        each = F.transform(items, lambda item, place: violations(item, schema["items"], at(place)))
+        each = F.transform(items, lambda item, n: _checked(item, schema["items"], scope, at(n)))
         found.append(F.flatten(each))
     for name in schema.get("required", ()):
         report("required", ~F.map_contains_key(fields, name), at(name))
     declared = schema.get("properties", {})
-    found += [violations(fields[name], inner, at(name)) for name, inner in declared.items()]
+    found += [_checked(fields[name], inner, scope, at(name)) for name, inner in declared.items()]
     if (others := schema.get("additionalProperties", True)) is not True:
 
         def of_other(name: Column) -> Column:
             if others is False:
                 return F.array(F.concat(at(name), F.lit(": additionalProperties")))
-            return violations(fields[name], others, at(name))
+            return _checked(fields[name], others, scope, at(name))
 
         names = F.filter(F.map_keys(fields), lambda name: ~name.isin(list(declared)))
         found.append(F.flatten(F.transform(names, of_other)))

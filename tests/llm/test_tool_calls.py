@@ -195,5 +195,5 @@ def test_every_schema_keyword_is_enforced(spark):
     texts = literal_rows(spark, [(text,) for text in cases], "text string")
     found = texts.select("text", violations(F.parse_json("text"), SCHEMA, F.lit("$")))
     assert dict(found.collect()) == cases
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.parse_json("text"), {"oneOf": []}, F.lit("$"))
+    with pytest.raises(ValueError, match="patternProperties"):
+        violations(F.parse_json("text"), {"patternProperties": {}}, F.lit("$"))
