@@ -3,7 +3,7 @@
 import base64
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache, cached_property
 from itertools import chain, count
@@ -25,6 +25,7 @@ from funnelmill.llm.lookups import Request, look_up_globally
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ROWS_AT_ONCE = 256
+_BLOCK_BYTES = _BUCKET_BYTES = 16 << 20
 
 # A code point that no version of Unicode will assign.
 _NONCHARACTER = "\uffff"
@@ -71,8 +72,8 @@ def _words_of_each(texts: pa.BinaryArray, pattern: str, newer: str) -> Iterator[
     has_newer = pc.match_substring_regex(
         texts.cast(pa.binary()).view(pa.string()), f"[{newer}{_NONCHARACTER}]"
     )
-    for encoded, needs_hiding in zip(texts.to_pylist(), has_newer.to_pylist()):
-        text = encoded.decode(errors="replace")
+    for encoded, needs_hiding in zip(texts, has_newer.to_pylist()):
+        text = encoded.as_py().decode(errors="replace")
         if needs_hiding:
             yield [text[slice(*word.span())] for word in splitter.finditer(text.translate(hidden))]
         else:
@@ -123,11 +124,33 @@ def _reassemble(layout: list[np.ndarray], words: pa.Array, id_type: np.dtype) ->
     return pa.chunked_array(lists)
 
 
+def _encode_into(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    columns: Callable[[pa.ChunkedArray], dict[str, pa.ChunkedArray]],
+    schema: str,
+    block_bytes: int,
+    bucket_bytes: int,
+) -> DataFrame:
+    """`doc_id`, and the `columns` that are made of each block's ids."""
+    ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
+    pattern, id_type, newer = vocabulary.pattern, vocabulary.id_type, _newer_characters()
+    return look_up_globally(
+        docs,
+        ask=lambda texts: _pre_tokens(texts, pattern, newer),
+        answer=_WordEncoder(ranks, id_type),
+        assemble=lambda layout, words: columns(_reassemble(layout, words, id_type)),
+        schema=schema,
+        block_bytes=block_bytes,
+        bucket_bytes=bucket_bytes,
+    )
+
+
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
-    block_bytes: int = 16 << 20,
-    bucket_bytes: int = 16 << 20,
+    block_bytes: int = _BLOCK_BYTES,
+    bucket_bytes: int = _BUCKET_BYTES,
 ) -> DataFrame:
     """`doc_id` and the token `ids` of every row's `text`, without special tokens.
 
@@ -139,17 +162,8 @@ def encode(
     A null or empty text has no ids, and a text of any length is encoded whole. Rows are not matched
     by id, so null and repeated ids pass through. Other columns are ignored; no rows give no rows.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
-    pattern, id_type, newer = vocabulary.pattern, vocabulary.id_type, _newer_characters()
-    return look_up_globally(
-        docs,
-        ask=lambda texts: _pre_tokens(texts, pattern, newer),
-        answer=_WordEncoder(ranks, id_type),
-        assemble=lambda layout, words: {"ids": _reassemble(layout, words, id_type)},
-        schema="ids array<int>",
-        block_bytes=block_bytes,
-        bucket_bytes=bucket_bytes,
-    )
+    sizes = block_bytes, bucket_bytes
+    return _encode_into(docs, vocabulary, lambda ids: {"ids": ids}, "ids array<int>", *sizes)
 
 
 def _join_tokens(ids: pa.ListArray, token_bytes: pa.BinaryArray) -> pa.BinaryArray:
@@ -176,3 +190,24 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield _join_tokens(ids.slice(start, _ROWS_AT_ONCE), table.value)
 
     return encoded.withColumn("decoded", decoded("ids"))
+
+
+def round_trip(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    block_bytes: int = _BLOCK_BYTES,
+    bucket_bytes: int = _BUCKET_BYTES,
+) -> DataFrame:
+    """The rows of `decode(encode(docs))`, for checking that a corpus survives tokenising.
+
+    The ids are decoded where they are reassembled. Chaining the two operators would instead keep a
+    second Python worker, and a second copy of the ids, in every task.
+    """
+    table = docs.sparkSession.sparkContext.broadcast(vocabulary.token_bytes)
+
+    def with_decoded(ids: pa.ChunkedArray) -> dict[str, pa.ChunkedArray]:
+        decoded = [_join_tokens(some, table.value) for some in ids.chunks]
+        return {"ids": ids, "decoded": pa.chunked_array(decoded)}
+
+    schema = "ids array<int>, decoded binary"
+    return _encode_into(docs, vocabulary, with_decoded, schema, block_bytes, bucket_bytes)

@@ -131,8 +131,7 @@ def document_tokens(
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
     ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
     vocabulary = byte_bpe.Vocabulary.from_file(ranks)
-    encoded = byte_bpe.encode(read_table(spark, source, "documents"), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(read_table(spark, source, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

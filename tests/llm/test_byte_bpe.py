@@ -10,7 +10,7 @@ import regex
 import tiktoken
 
 from funnelmill.llm.arrays import hash_each
-from funnelmill.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode
+from funnelmill.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode, round_trip
 from funnelmill.llm.lookups import Request, look_up_globally
 from funnelmill.llm.queries import document_tokens
 from funnelmill.operators.frames import literal_rows
@@ -58,6 +58,14 @@ def test_a_corpus_without_any_word_is_encoded(spark, vocabulary, rows):
     assert_same_rows(found, [(doc_id, [], b"") for doc_id, _ in rows])
 
 
+@pytest.mark.parametrize("rows", [[], [*odd_rows(), *((n, prose(n, 5)) for n in range(2000))]])
+def test_a_round_trip_equals_the_two_operators_and_needs_no_second_worker(spark, vocabulary, rows):
+    docs = documents(spark, rows).coalesce(2)
+    found = round_trip(docs, vocabulary)
+    assert_same_rows(found, decode(encode(docs, vocabulary), vocabulary))
+    assert "ArrowEvalPython" not in plan_of(found)
+
+
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     a, b = vocabulary.ranks[b"a"], vocabulary.ranks[b"\xff"]
     cases = [([a, b], b"a\xff"), (None, None), ([a, None], None), ([-1], None), ([10**6], None)]
