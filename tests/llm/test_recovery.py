@@ -1,10 +1,12 @@
 """Losing shuffle output in the middle of a run changes no row of any result."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from funnelmill.llm import queries
 from funnelmill.llm.simhash import link_fingerprints, simhash
+from funnelmill.llm.tool_calls import CALLS, format_chats
 from funnelmill.session import run_each
 from tests.comparing import assert_same_rows
 from tests.stopping import losing_shuffles
@@ -15,8 +17,19 @@ def fingerprint_links(spark, source):
     return link_fingerprints(docs.select("doc_id", simhash("text").alias("fingerprint")))
 
 
+def formatted_chats(spark, source):
+    turns = queries.read_table(spark, source, "conversations")
+    # Made up for the test: every turn calls a tool, which answers with the turn's text.
+    call_id = F.col("turn").cast("string")
+    calls = F.array(F.struct(call_id, F.lit("echo"), F.lit("{}"), F.array())).cast(CALLS)
+    results = turns.withColumns({"role": F.lit("tool"), "tool_call_id": call_id})
+    messages = turns.withColumn("tool_calls", calls).unionByName(results, allowMissingColumns=True)
+    return format_chats(messages, {"echo": {}})
+
+
 JOBS = (
     corpus_pipeline.run,
+    formatted_chats,
     fingerprint_links,
     queries.embedding_duplicates,
     queries.archived_pages,
