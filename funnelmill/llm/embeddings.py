@@ -11,31 +11,30 @@ from funnelmill.llm.kmeans import Cells, assign_cells, unit_rows
 from funnelmill.llm.linking import link_in_cells
 
 
-def _share_any(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """For each pair of a left and a right list, whether they have a value in common."""
-    common = np.intersect1d(left.flatten(), right.flatten())
+def _holds(lists: pa.ListArray, wanted: np.ndarray) -> np.ndarray:
+    """For each pair of a list and a wanted value, whether the list holds the value."""
+    distinct, slots = np.unique(wanted, return_inverse=True)
+    values, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    matrix, held = np.zeros((len(lists), len(distinct)), bool), np.isin(values, distinct)
+    matrix[owners[held], np.searchsorted(distinct, values[held])] = True
+    return matrix[:, slots]
 
-    def holdings(lists: pa.ListArray) -> np.ndarray:
-        values, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-        matrix, held = np.zeros((len(lists), len(common)), np.float32), np.isin(values, common)
-        matrix[owners[held], np.searchsorted(common, values[held])] = 1
-        return matrix
 
-    return holdings(left) @ holdings(right).T > 0
+def _close(_: pa.Scalar, hosts: pa.StructArray, others: pa.StructArray, threshold: float):
+    """The pairs that reach the threshold. Two that visit each other link in the earlier home."""
+    close = unit_rows(hosts.field("item")) @ unit_rows(others.field("item")).T >= threshold
+    return close & ~_holds(hosts.field("earlier"), others.field("home").to_numpy())
 
 
-def _close(_: pa.Scalar, left: pa.StructArray, right: pa.StructArray, threshold: float):
-    """The pairs that reach the threshold, and for which this is the first cell in common."""
-    close = unit_rows(left.field("item")) @ unit_rows(right.field("item")).T >= threshold
-    return close & ~_share_any(left.field("earlier"), right.field("earlier"))
-
-
-def _in_cells(nodes: DataFrame, cells: Cells) -> DataFrame:
+def _in_cells(nodes: DataFrame, cells: Cells, threshold: float) -> DataFrame:
+    home = F.max(F.when(~F.col("is_guest"), F.col("cell"))).alias("home")
     joined = F.sort_array(F.collect_set("cell")).alias("cells")
+    is_guest = F.col("cell") != F.col("home")
+    earlier = F.slice("cells", 1, F.when(is_guest, 0).otherwise(F.col("before"))).alias("earlier")
     return (
-        nodes.join(assign_cells(nodes, cells).groupBy("node").agg(joined), "node")
+        nodes.join(assign_cells(nodes, cells, threshold).groupBy("node").agg(home, joined), "node")
         .select("*", F.posexplode("cells").alias("before", "cell"))
-        .select(*nodes.columns, "cell", F.slice("cells", 1, F.col("before")).alias("earlier"))
+        .select(*nodes.columns, "cell", "home", is_guest.alias("is_guest"), earlier)
     )
 
 
@@ -44,9 +43,9 @@ def dedupe_embeddings(
 ) -> DataFrame:
     """Link the vectors whose cosine reaches `threshold`, and keep one of each connected group.
 
-    Spherical k-means assigns the vectors to overlapping cells, and matrix products compare each
-    cell block by block in double precision. So no link is false, and one is missed only if its ends
-    share no cell.
+    Spherical k-means gives each vector a home cell, and it visits every other cell whose border is
+    near enough to hide a link. Matrix products compare each cell block by block in double
+    precision. So no link is false and none is missed; the cells only decide how much work is saved.
 
     The result has one row per row: `vec_id`, `n_links` (the other rows linked directly),
     `component_id` (the smallest id reachable) and `kept` (whether that is its own). A vector that
@@ -66,7 +65,7 @@ def dedupe_embeddings(
     linked = link_in_cells(
         vectors.select(F.col("vec_id").alias("id"), item),
         identity=F.array(F.xxhash64("item"), F.xxhash64(F.lit(1), "item")),
-        place=partial(_in_cells, cells=cells),
+        place=partial(_in_cells, cells=cells, threshold=threshold),
         compare=partial(_close, threshold=threshold),
         block_rows=block_rows,
     )

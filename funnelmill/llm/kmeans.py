@@ -14,6 +14,7 @@ from funnelmill.operators.joins import skew_join
 
 _ROWS_ASSIGNED_AT_ONCE = 4096
 _CROWDING = 8
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -25,17 +26,12 @@ class Cells:
         fan_out: The most centroids of one split.
         sample_rows: The most vectors of a cell to which its centroids are fitted. All are assigned.
         iterations: The rounds of Lloyd's algorithm.
-        probes: The most cells that a vector joins at one split.
-        margin: It joins only those whose cosine is this close to that of its nearest centroid.
-            More probes and a wider margin find more of the pairs that straddle a border.
     """
 
     rows: int = 256
     fan_out: int = 256
     sample_rows: int = 16_384
     iterations: int = 10
-    probes: int = 3
-    margin: float = 0.15
 
 
 def unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -56,62 +52,86 @@ def spherical_kmeans(points: np.ndarray, count: int, iterations: int) -> np.ndar
     return centroids
 
 
-def _fit(sample: pa.Table, cells: Cells) -> pa.Table:
+def _fit(sample: pa.Table, cells: Cells, threshold: float) -> pa.Table:
     points = unit_rows(sample.sort_by("draw")["item"][: cells.sample_rows].combine_chunks())
     count = min(math.ceil(sample["size"][0].as_py() / cells.rows), cells.fan_out)
     centroids = spherical_kmeans(points.astype(np.float32), count, cells.iterations)
+    # Centroids this close divide a group of near copies, which would all visit each other's cells.
+    centroids = centroids[~np.triu(centroids @ centroids.T >= threshold, 1).any(axis=0)]
     return sample.select(["cell", "parts"])[:1].append_column("centroids", [[centroids.tobytes()]])
 
 
-def _assign(members: pa.Table, fitted: pa.Table, cells: Cells) -> pa.Table:
+def _assign(members: pa.Table, fitted: pa.Table, threshold: float) -> pa.Table:
+    """Each member in its nearest `child`, and as a guest wherever a link could else be missed.
+
+    Two linked hosts of different children lie on either side of the plane halfway between their
+    centroids, so one of them is within half a link's angle of it, and visits the other. A guest is
+    never visited, so it must cross every such plane within the whole angle.
+    """
+    placed = members.select(["node", "cell", "size"])
     if not len(members):
-        return members.append_column("child", pa.array([], pa.int64()))
+        placed = placed.append_column("child", pa.array([], pa.int64()))
+        return placed.append_column("is_guest", members["is_guest"])
     points = unit_rows(members["item"].combine_chunks())
     centroids = np.frombuffer(fitted["centroids"][0].as_py(), np.float32)
-    cosines = points @ centroids.reshape(-1, points.shape[1]).T
-    nearest = np.argsort(-cosines, axis=1)[:, : cells.probes]
-    best = np.take_along_axis(cosines, nearest, axis=1)
-    rows, ranks = np.nonzero(best >= best[:, :1] - cells.margin)
-    return members.take(rows).append_column("child", pa.array(nearest[rows, ranks]))
-
-
-def _split(members: DataFrame, cells: Cells) -> DataFrame:
+    centroids = centroids.astype(np.float64).reshape(-1, points.shape[1])
+    squares = (centroids**2).sum(axis=1)
+    apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * centroids @ centroids.T, 0))
+    cosines = points @ centroids.T
+    nearest, behind = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True) - cosines
+    was_guest, angle = members["is_guest"].to_numpy(), math.acos(np.clip(threshold, -1, 1))
+    reach = np.sin(np.where(was_guest, min(angle, math.pi / 2), angle / 2))
+    rows, children = np.nonzero(behind <= reach[:, None] * apart[nearest] + _ROUNDING)
+    placed = placed.take(rows).append_column("child", pa.array(children))
+    return placed.append_column("is_guest", pa.array(was_guest[rows] | (children != nearest[rows])))
+
+
+def _split(members: DataFrame, cells: Cells, threshold: float) -> DataFrame:
     """Fit each cell's centroids, and repeat each member for every `child` cell that it joins."""
-    parts = parts_for(F.col("size"), _ROWS_ASSIGNED_AT_ONCE)
-    drawn = members.withColumns({"draw": F.xxhash64("cell", "item"), "parts": parts})
     fitted = (
-        drawn.filter(F.pmod("draw", "size") < cells.sample_rows)
+        members.filter("NOT is_guest")
+        .withColumn("draw", F.xxhash64("cell", "item"))
+        .filter(F.pmod("draw", "size") < cells.sample_rows)
         .groupBy("cell")
-        .applyInArrow(per_group(_fit, cells), "cell long, parts int, centroids binary")
+        .applyInArrow(per_group(_fit, cells, threshold), "cell long, parts int, centroids binary")
         .withColumn("part", each_part("parts"))
     )
-    parted = drawn.withColumn("part", F.pmod(F.hash("node"), "parts"))
-    schema = parted.withColumn("child", F.lit(0).cast("long")).schema.toNullable()
+    parted = members.withColumn("part", F.pmod(F.hash("node"), "parts"))
     together = parted.groupBy("cell", "part").cogroup(fitted.groupBy("cell", "part"))
-    return together.applyInArrow(lambda left, right: _assign(left, right, cells), schema)
+    return together.applyInArrow(
+        lambda left, right: _assign(left, right, threshold),
+        "node long, cell long, size long, child long, is_guest boolean",
+    )
+
 
+def assign_cells(vectors: DataFrame, cells: Cells, threshold: float) -> DataFrame:
+    """One row (`node`, `cell`, `is_guest`) for each cell that the vector `item` of a node joins.
 
-def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
-    """One row (`node`, `cell`) for each cell that the vector `item` of a node joins.
+    A vector is a host of exactly one cell, and a guest of any number. Of two vectors whose cosine
+    reaches `threshold`, at least one joins the cell that the other hosts.
 
-    The vectors of one length start in one cell. A crowded cell is split again unless it holds most
-    of its parent, which shows that its members lie too close together to be divided.
+    The vectors of one length start in one cell. A cell crowded with hosts is split again unless it
+    holds most of its parent's, which shows that they lie too close together to be divided.
     """
     members = vectors.selectExpr(
-        "node", "item", "bigint(size(item)) AS cell", "bigint(NULL) AS parent_size"
+        "node", "bigint(size(item)) AS cell", "false AS is_guest", "bigint(NULL) AS parent_size"
     )
     size, parent_size = F.col("size"), F.col("parent_size")
     is_due = parent_size.isNull() | (size > _CROWDING * cells.rows) & (size < 0.75 * parent_size)
     leaves = []
     while True:
-        sizes = members.groupBy("cell", "parent_size").agg(F.count("*").alias("size"))
-        due = settle(sizes.filter(is_due).select("cell", "size"))
+        sizes = members.groupBy("cell", "parent_size").agg(
+            F.count_if(~F.col("is_guest")).alias("size"),
+            parts_for(F.count("*"), _ROWS_ASSIGNED_AT_ONCE).alias("parts"),
+        )
+        due = settle(sizes.filter(is_due).drop("parent_size"))
+        members = members.drop("parent_size")
         if due.isEmpty():
-            return stack([*leaves, members.select("node", "cell")])
-        leaves.append(skew_join(members.select("node", "cell"), due, "cell", "left_anti"))
-        children = _split(skew_join(members.drop("parent_size"), due, "cell"), cells)
+            return stack([*leaves, members])
+        leaves.append(skew_join(members, due, "cell", "left_anti"))
+        crowded = skew_join(members, due, "cell").join(vectors.select("node", "item"), "node")
         members = settle(
-            children.selectExpr(
-                "node", "item", "xxhash64(cell, child) AS cell", "size AS parent_size"
+            _split(crowded, cells, threshold).selectExpr(
+                "node", "xxhash64(cell, child) AS cell", "is_guest", "size AS parent_size"
             )
         )

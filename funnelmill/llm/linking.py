@@ -51,15 +51,28 @@ def _link_tile(tile: pa.StructScalar, compare: Comparison) -> np.ndarray:
 
 
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
-    """One row per pair of blocks of a cell, so that no task holds more than two blocks."""
-    sizes = placed.groupBy("cell").count().filter("count > 1")
-    shared = skew_join(
-        placed, sizes.select("cell", parts_for(F.col("count"), block_rows).alias("blocks")), "cell"
+    """One row per pair of blocks of a cell, so that no task holds more than two blocks.
+
+    Guests have blocks of their own, numbered after those of the hosts and paired only with them.
+    """
+    is_guest = F.col("is_guest") if "is_guest" in placed.columns else F.lit(False)
+    sizes = (
+        placed.groupBy("cell")
+        .agg(F.count_if(~is_guest).alias("hosts"), F.count_if(is_guest).alias("guests"))
+        .filter("hosts > 0 AND hosts + guests > 1")
+        .select(
+            "cell",
+            parts_for(F.col("hosts"), block_rows).alias("blocks"),
+            F.ceil(F.col("guests") / block_rows).cast("int").alias("guest_blocks"),
+        )
     )
-    fields = [name for name in placed.columns if name not in ("cell", "node")]
+    blocks, guest_blocks, draw = F.col("blocks"), F.col("guest_blocks"), F.hash("node")
+    block = F.when(is_guest, blocks + F.pmod(draw, guest_blocks)).otherwise(F.pmod(draw, blocks))
+    fields = [name for name in placed.columns if name not in ("cell", "node", "is_guest")]
     return (
-        shared.withColumn("block", F.pmod(F.hash("node"), "blocks"))
-        .withColumn("other", each_part("blocks"))
+        skew_join(placed, sizes, "cell")
+        .withColumn("block", block)
+        .withColumn("other", each_part(F.when(is_guest, blocks).otherwise(blocks + guest_blocks)))
         .groupBy(
             "cell",
             F.least("block", "other").alias("low"),
@@ -84,6 +97,7 @@ def link_in_cells(
         rows: An `id`, and an `item` that is null for rows which link with nothing.
         identity: A short value that is equal just for equal items.
         place: Repeats each (`node`, `copies`, `item`) for each `cell` in which it is compared.
+            Members that it marks with `is_guest` meet only unmarked ones, as the right side.
         compare: Must link a pair in only one of the cells that it shares.
         block_rows: About how many members of a cell form a block.
     """

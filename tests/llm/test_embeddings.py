@@ -1,6 +1,7 @@
-"""Cells find nearly all close pairs and no others, and each pair counts once."""
+"""Cells find all close pairs and no others, and each pair counts once."""
 
 import numpy as np
+import pytest
 
 from funnelmill.llm.embeddings import dedupe_embeddings
 from funnelmill.llm.kmeans import Cells, assign_cells
@@ -27,7 +28,7 @@ def test_pairs_just_over_the_threshold_are_recalled_and_those_under_it_never_lin
     rows = list(enumerate(np.vstack([points, partners]).tolist()))
     found = dedupe_embeddings(vectors(spark, rows), cells=Cells(rows=16)).collect()
     dropped = [row for row in found if not row.kept]
-    assert len(found) == 3000 and len(dropped) >= 950
+    assert len(found) == 3000 and len(dropped) == 1000
     assert all(row.component_id == row.vec_id - 1500 < 1000 for row in dropped)
     assert sum(row.n_links for row in found) == 2 * len(dropped)
 
@@ -39,17 +40,35 @@ def test_a_crowd_of_near_and_exact_copies_is_counted_exactly_block_by_block(spar
     ids = draw.permutation(len(points)).tolist()
     cosines = unit(points) @ unit(points).T
     expected = linked_rows(ids, lambda a, b: cosines[a, b] >= 0.95)
-    # With three of four cells each, any two vectors meet, and most of them several times.
-    cells = Cells(rows=64, fan_out=4, margin=2)
+    cells = Cells(rows=64, fan_out=4)
     found = dedupe_embeddings(vectors(spark, zip(ids, points.tolist())), 0.95, cells, block_rows=40)
     assert_same_rows(found, [(i, n, first, i == first) for i, (n, first) in zip(ids, expected)])
 
 
+def assert_all_links_are_counted(spark, points: np.ndarray, threshold: float, cells: Cells):
+    found = dedupe_embeddings(vectors(spark, enumerate(points.tolist())), threshold, cells)
+    links = (unit(points) @ unit(points).T >= threshold).sum(axis=1) - 1
+    assert dict(found["vec_id", "n_links"].collect()) == dict(enumerate(links.tolist()))
+
+
+@pytest.mark.parametrize("noise", [0.1, 0.25])
+def test_a_group_as_large_as_dozens_of_cells_keeps_all_its_links(spark, noise):
+    draw = np.random.default_rng(3)
+    points = np.vstack([1 + draw.normal(0, noise, (800, 64)), draw.normal(size=(800, 64))])
+    assert_all_links_are_counted(spark, points, 0.95, Cells(rows=16))
+
+
+@pytest.mark.parametrize("threshold", [0.95, 0.7])
+def test_links_across_the_borders_of_several_levels_count_once(spark, threshold):
+    points = np.random.default_rng(4).normal(size=(2000, 5))
+    assert_all_links_are_counted(spark, points, threshold, Cells(rows=8, fan_out=12))
+
+
 def test_crowded_cells_are_split_until_they_are_small(spark):
     points = np.random.default_rng(2).normal(size=(2000, 8)).tolist()
     nodes = literal_rows(spark, enumerate(points), "node long, item array<double>")
-    cells = assign_cells(nodes, Cells(rows=16, fan_out=6, sample_rows=300, probes=1))
-    sizes = [size for _, size in cells.groupBy("cell").count().collect()]
+    cells = assign_cells(nodes, Cells(rows=16, fan_out=6, sample_rows=300), 0.95)
+    sizes = [size for _, size in cells.filter("NOT is_guest").groupBy("cell").count().collect()]
     assert sum(sizes) == 2000 and max(sizes) <= 128
 
 
