@@ -16,6 +16,7 @@ BITS = 64
 
 _PORTION_BYTES = 256 << 10
 _HEAVIEST_WORD = 12
+_BUCKET_ROWS = 2048
 
 # For each value of a byte, the vote of each of its bits, lowest first.
 _VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") * 2.0 - 1
@@ -83,6 +84,14 @@ def table_masks(radius: int, blocks: int) -> np.ndarray:
     return np.array(list(map(sum, combinations(masks, blocks - radius))), np.uint64).view(np.int64)
 
 
+def blocks_for(radius: int, rows: int) -> int:
+    """The fewest blocks, and so the fewest tables, that keep the buckets of `rows` rows small."""
+    blocks = radius + 1
+    while blocks < BITS and rows > _BUCKET_ROWS * 2 ** (BITS * (blocks - radius) / blocks):
+        blocks += 1
+    return blocks
+
+
 def _in_tables(nodes: DataFrame, masks: np.ndarray) -> DataFrame:
     tables = F.posexplode(F.lit(masks.tolist()).cast("array<long>")).alias("table", "mask")
     leading = F.col("item").bitwiseAND(F.col("mask")).alias("leading")

@@ -8,7 +8,7 @@ from statistics import fmean
 import pytest
 import xxhash
 
-from funnelmill.llm.simhash import as_hex, likeness, link_fingerprints, simhash
+from funnelmill.llm.simhash import as_hex, blocks_for, likeness, link_fingerprints, simhash
 from funnelmill.operators.frames import literal_rows
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, edited, linked_rows, odd_rows, prose, with_clashes
@@ -73,6 +73,10 @@ def test_links_equal_those_of_all_pairs(spark, radius, blocks, block_rows):
     )
 
 
+def test_more_rows_get_more_blocks():
+    assert [blocks_for(6, rows) for rows in (0, 10**6, 10**7, 10**9)] == [7, 7, 8, 9]
+
+
 def test_no_rows_give_no_rows_and_too_few_blocks_are_refused(spark):
     nothing = documents(spark, []).withColumn("fingerprint", simhash("text"))
     assert link_fingerprints(nothing).collect() == []
