@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files of events arrive.
 
 The sources deliver rows weeks late and more than once, and no row may be dropped for that. So there
-is no watermark, and no state store that would have to grow without one: what a job must remember
-lives in its tables, next to the number of the last micro-batch that each reflects.
+is no watermark. The jobs keyed by contact or deal keep their state in Spark's state store, which is
+saved with their progress. Each table holds the number of the last micro-batch that it reflects.
 """

@@ -4,43 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.sources.schemas import STAGE_HISTORY
-from funnelmill.storage.derived import Backlog
 from funnelmill.storage.tables import Batch
-from funnelmill.streaming.feeds import EventLedger, FeedJob, accumulate
+from funnelmill.streaming.feeds import StatefulJob
 
 
-class CurrentStage(FeedJob):
+class CurrentStage(StatefulJob):
     """Keeps each deal's current stage. A late change counts, but never displaces a later one."""
 
     feeds = (STAGE_HISTORY,)
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self._counted = EventLedger(spark, f"{destination}/counted", "history_id", "changed_at")
         self._stages = self._table("stages", key=["opp_id"])
 
     def prepare(self, feeds: dict[str, DataFrame]) -> DataFrame:
         changes = feeds[STAGE_HISTORY].filter(F.col("to_stage_num").isNotNull())
-        return changes.select("history_id", "opp_id", "to_stage_num", "changed_at")
+        last = F.max(F.struct("changed_at", "history_id", "to_stage_num"))
+        return (
+            changes.select("history_id", "opp_id", "to_stage_num", "changed_at")
+            .dropDuplicates(["history_id"])
+            .groupBy("opp_id")
+            .agg(
+                last["to_stage_num"].alias("stage_num"),
+                last["changed_at"].alias("stage_since"),
+                F.min("changed_at").alias("first_changed_at"),
+                F.count("*").alias("changes"),
+            )
+        )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._counted.record(rows, batch)
-        if backlog := Backlog(self._counted.table, self._stages):
-            changes = backlog.rows().selectExpr(
-                "opp_id",
-                "to_stage_num AS stage_num",
-                "changed_at AS stage_since",
-                "history_id",
-                "changed_at AS first_changed_at",
-                "1L AS changes",
-            )
-            last = F.max(F.struct("stage_since", "history_id", "stage_num"))
-            measures = [
-                *(last[name].alias(name) for name in ("stage_num", "stage_since", "history_id")),
-                F.min("first_changed_at").alias("first_changed_at"),
-                F.sum("changes").alias("changes"),
-            ]
-            accumulate(self._stages, changes, measures, backlog.batch)
+        self._stages.upsert(rows, batch)
 
     def result(self) -> DataFrame:
-        return self._stages.read().drop("history_id")
+        return self._stages.read()

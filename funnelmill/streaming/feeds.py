@@ -41,7 +41,7 @@ class FeedJob(ABC):
 
     @abstractmethod
     def prepare(self, feeds: dict[str, DataFrame]) -> DataFrame:
-        """The stateless part of the job: one stream of the rows that `apply` needs."""
+        """The streaming part of the job: one stream of the rows that `apply` needs."""
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -67,6 +67,7 @@ class FeedJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(self._apply_micro_batch)
+            .outputMode("update")
             .option("checkpointLocation", f"{self._destination}/progress")
             .trigger(**trigger)
             .start()
@@ -90,6 +91,19 @@ class FeedJob(ABC):
         self.apply(rows, Batch(f"stream {json.loads(identity)['id']}", number + 1))
 
 
+class StatefulJob(FeedJob):
+    """A job whose `prepare` aggregates or drops duplicates, so that `apply` gets only what changed.
+
+    Spark saves that state with the progress. If both are lost, the job builds them again from the
+    landed files, which must therefore be kept.
+    """
+
+    def _apply_micro_batch(self, rows: DataFrame, number: int) -> None:
+        # The state advances only if the batch is read in full, even one that the tables skip.
+        with pinned_briefly(rows) as changed:
+            super()._apply_micro_batch(changed, number)
+
+
 class EventLedger:
     """An append-only table that holds each event once, however late or often it is delivered.
 

@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 from funnelmill.functions.text import is_filled
 from funnelmill.marts.activities import activities_in_utc
 from funnelmill.marts.leads import judge_response, with_crm_id
-from funnelmill.operators.joins import skew_join
 from funnelmill.plans.warehouse import Warehouse
 from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.sources.schemas import ACTIVITIES, SCORES, USERS
 from funnelmill.staging.crm import stage_activities
-from funnelmill.storage.derived import Backlog
-from funnelmill.storage.scratch import pinned_briefly, scratch_path
+from funnelmill.storage.scratch import scratch_path
 from funnelmill.storage.tables import Batch, Table
-from funnelmill.streaming.feeds import FeedJob, accumulate
+from funnelmill.streaming.feeds import StatefulJob
 
 
-class MqlDetection(FeedJob):
+class MqlDetection(StatefulJob):
     """Keeps each contact's first crossing of the MQL score; a late row can move it earlier."""
 
     feeds = (SCORES,)
@@ -32,20 +30,21 @@ class MqlDetection(FeedJob):
 
     def prepare(self, feeds: dict[str, DataFrame]) -> DataFrame:
         qualifying = feeds[SCORES].filter(F.col("new_score") >= self._settings.mql_score)
-        return qualifying.selectExpr(
-            "hs_contact_id", "changed_at AS mql_at", "score_event_id", "new_score AS score_at_mql"
+        earliest = F.min(F.struct("changed_at", "score_event_id", "new_score"))
+        return qualifying.groupBy("hs_contact_id").agg(
+            earliest["changed_at"].alias("mql_at"),
+            earliest["score_event_id"].alias("score_event_id"),
+            earliest["new_score"].alias("score_at_mql"),
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        columns = ("mql_at", "score_event_id", "score_at_mql")
-        earliest = F.min(F.struct(*columns))
-        accumulate(self._crossings, rows, [earliest[name].alias(name) for name in columns], batch)
+        self._crossings.upsert(rows, batch)
 
     def result(self) -> DataFrame:
         return self._crossings.read()
 
 
-class SpeedToLead(FeedJob):
+class SpeedToLead(StatefulJob):
     """Keeps each MQL's response time and SLA status, whichever of its two sides arrives first.
 
     Contacts, the crosswalk and the reps are read from `warehouse` once, when the job is created.
@@ -58,13 +57,8 @@ class SpeedToLead(FeedJob):
         self._settings = warehouse.settings
         self._users = warehouse[USERS]
         linked = with_crm_id(warehouse.external_leads, warehouse.stg_crosswalk)
-        self._leads, self._crm_leads = (
-            Table(self._spark, scratch_path(self._spark, "leads"), found_by=[column])
-            for column in ("lead_id", "sf_lead_id")
-        )
+        self._leads = Table(self._spark, scratch_path(self._spark, "leads"), found_by=["lead_id"])
         self._leads.replace(linked.select("lead_id", "sf_lead_id", "segment"))
-        self._crm_leads.replace(self._leads.read().drop("segment").dropna())
-        self._firsts = self._table("firsts", key=["lead_id"])
         self._statuses = self._table("statuses", key=["lead_id"])
 
     def prepare(self, feeds: dict[str, DataFrame]) -> DataFrame:
@@ -74,20 +68,13 @@ class SpeedToLead(FeedJob):
         activities = activities_in_utc(worked, self._users).selectExpr(
             "lead_id AS sf_lead_id", "activity_at_utc AS first_activity_at_utc"
         )
-        return crossings.unionByName(activities, allowMissingColumns=True)
+        answers = activities.join(self._leads.read().drop("segment"), "sf_lead_id")
+        earliest = [F.min(time).alias(time) for time in ("mql_at", "first_activity_at_utc")]
+        both = crossings.unionByName(answers, allowMissingColumns=True)
+        return both.groupBy("lead_id").agg(*earliest)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        earliest = [F.min(time).alias(time) for time in ("mql_at", "first_activity_at_utc")]
-        with pinned_briefly(rows.groupBy("lead_id", "sf_lead_id").agg(*earliest)) as arrived:
-            crossings = arrived.filter(F.col("mql_at").isNotNull())
-            answers = arrived.filter(F.col("first_activity_at_utc").isNotNull()).drop("lead_id")
-            answered = skew_join(self._crm_leads.read(near=answers), answers, "sf_lead_id")
-            accumulate(self._firsts, crossings.unionByName(answered), earliest, batch)
-
-        if backlog := Backlog(self._firsts, self._statuses):
-            # Both times only ever fall, so the lowest ones in the backlog are the current ones.
-            changed = backlog.rows().groupBy("lead_id").agg(*earliest)
-            self._statuses.upsert(self._judge(changed), backlog.batch)
+        self._statuses.upsert(self._judge(rows), batch)
 
     def _judge(self, firsts: DataFrame) -> DataFrame:
         qualified = firsts.filter(F.col("mql_at").isNotNull())

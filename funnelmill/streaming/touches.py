@@ -13,7 +13,7 @@ from funnelmill.staging.common import conform_log
 from funnelmill.storage.derived import Backlog
 from funnelmill.storage.scratch import pinned_briefly
 from funnelmill.storage.tables import Batch
-from funnelmill.streaming.feeds import EventLedger, FeedJob, accumulate
+from funnelmill.streaming.feeds import EventLedger, FeedJob, StatefulJob, accumulate
 
 _CONTACT = "hs_contact_id"
 
@@ -132,7 +132,7 @@ def merge_sessions(parts: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-class TouchSessions(FeedJob):
+class TouchSessions(StatefulJob):
     """Keeps each contact's visits. A late touch can extend a stored session or join two."""
 
     feeds = (TOUCHES,)
@@ -140,31 +140,30 @@ class TouchSessions(FeedJob):
     def __init__(self, spark: SparkSession, destination: str, gap_minutes: int = 30):
         super().__init__(spark, destination)
         self._gap_minutes = gap_minutes
-        self._counted = _touch_ledger(spark, f"{destination}/counted")
         self._sessions = self._table(
             "sessions", key=[_CONTACT, "session_start"], found_by=[_CONTACT]
         )
 
     def prepare(self, feeds: dict[str, DataFrame]) -> DataFrame:
         identified = feeds[TOUCHES].filter(is_filled(_CONTACT))
-        return identified.select("event_id", _CONTACT, "event_at_utc", "campaign")
+        touches = identified.select("event_id", _CONTACT, "event_at_utc", "campaign")
+        return touches.dropDuplicates(["event_id"]).selectExpr(
+            _CONTACT,
+            "event_at_utc AS session_start",
+            "event_at_utc AS session_end",
+            "1L AS touches",
+            "struct(event_at_utc, event_id, campaign) AS entry",
+        )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._counted.record(rows, batch)
-        if backlog := Backlog(self._counted.table, self._sessions):
-            parts = backlog.rows().selectExpr(
-                _CONTACT,
-                "event_at_utc AS session_start",
-                "event_at_utc AS session_end",
-                "1L AS touches",
-                "struct(event_at_utc, event_id, campaign) AS entry",
-            )
-            if not self._sessions.exists():
-                self._sessions.replace(merge_sessions(parts, self._gap_minutes), backlog.batch)
-                return
-            with pinned_briefly(self._stored_near(parts)) as reopened:
-                merged = merge_sessions(parts.unionByName(reopened), self._gap_minutes)
-                self._sessions.upsert(merged, backlog.batch, retire=reopened)
+        if not self._sessions.progress(batch.feed):
+            # A stream that lost its progress delivers every touch again.
+            self._sessions.replace(merge_sessions(rows, self._gap_minutes), batch)
+        elif not self._sessions.has_applied(batch):
+            # Spark's session windows have no update mode, so stored sessions are reopened here.
+            with pinned_briefly(self._stored_near(rows)) as reopened:
+                merged = merge_sessions(rows.unionByName(reopened), self._gap_minutes)
+                self._sessions.upsert(merged, batch, retire=reopened)
 
     def _stored_near(self, parts: DataFrame) -> DataFrame:
         """The stored sessions within a gap of the time that each contact's new touches span."""

@@ -104,7 +104,7 @@ def test_sessions_equal_those_of_the_ordered_log(spark, run_with_a_stop):
                 session = [contact, time, time, 0, row["campaign"]]
                 expected.append(session)
             session[2:4] = time, session[3] + 1
-    assert_same_rows(run_with_a_stop(lambda folder: TouchSessions(spark, folder), 2), expected)
+    assert_same_rows(run_with_a_stop(lambda folder: TouchSessions(spark, folder), 1), expected)
 
 
 def test_a_late_touch_exactly_one_gap_from_two_sessions_joins_them(spark, tmp_path):
@@ -154,6 +154,29 @@ def test_a_job_that_lost_its_progress_reads_all_again_and_counts_nothing_twice(l
     lost_progress[name].result()
 
 
+@pytest.mark.parametrize("kind", [TouchSessions, MqlDetection, SpeedToLead, CurrentStage])
+def test_the_state_survives_a_batch_that_the_table_has_already(spark, hostile, tmp_path, kind):
+    source = Warehouse(spark, hostile) if kind is SpeedToLead else spark
+    job = kind(source, str(tmp_path / "job"))
+
+    def land(number: int) -> None:
+        for feed in job.feeds:
+            write_table(tmp_path / feed / f"{number}.parquet", feed, TABLES[feed][number::2])
+
+    def apply_and_die(rows, batch: Batch) -> None:
+        kind.apply(job, rows, batch)
+        raise RuntimeError("power cut")
+
+    land(0)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(job, "apply", apply_and_die)
+        job.catch_up(str(tmp_path))
+    land(1)
+    expected = kind(source, str(tmp_path / "unbroken")).catch_up(str(tmp_path))
+    assert_same_rows(job.catch_up(str(tmp_path)), expected)
+    assert spark.read.format("statestore").load(str(tmp_path / "job" / "progress")).count()
+
+
 def test_a_crossing_is_the_earliest_whenever_it_arrives(spark, run_with_a_stop):
     expected = []
     logs = grouped(schemas.SCORES, "changed_at", lambda row: row["hs_contact_id"])
@@ -167,7 +190,7 @@ def test_a_crossing_is_the_earliest_whenever_it_arrives(spark, run_with_a_stop):
 
 def test_live_response_times_equal_those_of_the_lead_fact(spark, hostile, run_with_a_stop):
     warehouse = Warehouse(spark, hostile)
-    statuses = run_with_a_stop(lambda folder: SpeedToLead(warehouse, folder), 2)
+    statuses = run_with_a_stop(lambda folder: SpeedToLead(warehouse, folder), 1)
     by_sla = {None: "waiting", True: "met", False: "missed"}
     expected = [
         (
@@ -186,7 +209,7 @@ def test_a_late_change_counts_without_displacing_the_current_stage(spark, run_wi
         if moves := [row for row in rows if row["to_stage_num"] is not None]:
             stage, since = moves[-1]["to_stage_num"], moves[-1]["changed_at"]
             expected.append((opp_id, stage, since, moves[0]["changed_at"], len(moves)))
-    assert_same_rows(run_with_a_stop(lambda folder: CurrentStage(spark, folder), 2), expected)
+    assert_same_rows(run_with_a_stop(lambda folder: CurrentStage(spark, folder), 1), expected)
 
 
 def test_live_freshness_equals_that_of_a_full_scan(spark, hostile, run_with_a_stop):
