@@ -1,5 +1,7 @@
 """Removing near duplicates by the cosine of their embeddings (Abbas et al., SemDeDup, 2023)."""
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -7,35 +9,114 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.llm.arrays import run_starts
+from funnelmill.llm.frames import parts_for, settle
 from funnelmill.llm.kmeans import Cells, assign_cells, unit_rows
-from funnelmill.llm.linking import link_in_cells
+from funnelmill.llm.linking import Links, link_in_tiles, stars_of
+from funnelmill.operators.joins import skew_join
 
+# A bundle holds about this many blocks, or this many components if that is less.
+_BUNDLE_BLOCKS = 16
+_BUNDLE_COMPONENTS = 1 << 21
 
-def _holds(lists: pa.ListArray, wanted: np.ndarray) -> np.ndarray:
-    """For each pair of a list and a wanted value, whether the list holds the value."""
-    distinct, slots = np.unique(wanted, return_inverse=True)
-    values, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-    matrix, held = np.zeros((len(lists), len(distinct)), bool), np.isin(values, distinct)
-    matrix[owners[held], np.searchsorted(distinct, values[held])] = True
-    return matrix[:, slots]
+# Bounds are taken in single precision, and widened by far more than that can be off.
+_SLACK = 1e-3
 
 
-def _close(_: pa.Scalar, hosts: pa.StructArray, others: pa.StructArray, threshold: float):
-    """The pairs that reach the threshold. Two that visit each other link in the earlier home."""
-    close = unit_rows(hosts.field("item")) @ unit_rows(others.field("item")).T >= threshold
-    return close & ~_holds(hosts.field("earlier"), others.field("home").to_numpy())
+def _bundle_pairs(nodes: DataFrame, cells: Cells, threshold: float, block_rows: int) -> DataFrame:
+    """Each pair of bundles of cells. Bundles are stored once, and paired as they are read."""
+    homes = assign_cells(nodes, cells, threshold, guests=False).select("node", "cell")
+    cut = homes.groupBy("cell").agg(parts_for(F.count("*"), block_rows).alias("blocks"))
+    block = F.xxhash64("cell", F.pmod(F.hash("node"), "blocks")).alias("block")
+    blocks = skew_join(homes, cut, "cell").select("node", block)
+
+    sized, count = nodes.withColumn("length", F.size("item")), F.count("*")
+    needed = F.greatest(
+        parts_for(count, _BUNDLE_BLOCKS * block_rows),
+        parts_for(count * F.col("length"), _BUNDLE_COMPONENTS),
+    )
+    members = F.sort_array(F.collect_list(F.struct("block", "node", "copies", "item")))
+    bundles = settle(
+        sized.join(blocks, "node")
+        .join(F.broadcast(sized.groupBy("length").agg(needed.alias("bundles"))), "length")
+        .withColumn("bundle", F.pmod("block", "bundles"))
+        .repartition("length", "bundle")
+        .groupBy("length", "bundle")
+        .agg(members.alias("members"))
+    )
+    others = bundles.toDF("other_length", "other_bundle", "others").hint("shuffle_replicate_nl")
+    return bundles.join(others, F.expr("length = other_length AND bundle <= other_bundle"))
+
+
+class _Bundle:
+    """The unit vectors of a bundle, in blocks that each lie within one cell."""
+
+    def __init__(self, members: pa.StructArray):
+        is_start = run_starts(members.field("block").to_numpy())
+        self.block = np.cumsum(is_start) - 1
+        self.offsets = np.append(np.flatnonzero(is_start), len(members))
+        self.points = unit_rows(members.field("item"))
+        self.rough = self.points.astype(np.float32)
+        sums = np.array([part.sum(axis=0) for part in np.split(self.rough, self.offsets[1:-1])])
+        self.centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), _SLACK)
+        self.at_home = np.einsum("ij,ij->i", self.rough, self.centroids[self.block])
+        # The first components and the length of the rest: no product of these is under the cosine.
+        head, rest = np.hsplit(self.rough, [3 * self.rough.shape[1] // 8])
+        self.outlines = np.column_stack([head, np.sqrt(np.einsum("ij,ij->i", rest, rest))])
+
+    def guests_from(self, other: "_Bundle", threshold: float) -> np.ndarray:
+        """Per block here and vector of `other`, whether the vector visits the block.
+
+        Two linked vectors are at most a chord apart. So one of them is beyond, or within half a
+        chord of, the plane halfway between the centroids of their blocks.
+        """
+        half_chord = math.sqrt(max(1 - threshold, 0) / 2)
+        apart = np.array([np.linalg.norm(other.centroids - own, axis=1) for own in self.centroids])
+        behind = other.at_home - self.centroids @ other.rough.T
+        return behind <= np.repeat(half_chord * apart + _SLACK, np.diff(other.offsets), axis=1)
+
+    def links_with(self, other: "_Bundle", visits: np.ndarray, threshold: float) -> Iterator[Links]:
+        """Block by block, the hosts here and their guests from `other` that reach the threshold."""
+        for start, end, is_guest in zip(self.offsets, self.offsets[1:], visits):
+            visiting = np.flatnonzero(is_guest)
+            at_once = max(1, _BUNDLE_COMPONENTS // 2 // (end - start))
+            for first in range(0, len(visiting), at_once):
+                guests = visiting[first : first + at_once]
+                bounds = self.outlines[start:end] @ other.outlines[guests].T
+                guests = guests[bounds.max(axis=0) >= threshold - _SLACK]
+                a, b = np.nonzero(self.points[start:end] @ other.points[guests].T >= threshold)
+                if len(a):
+                    yield start + a, guests[b]
+
+
+def _links_within(bundle: _Bundle, threshold: float) -> Iterator[Links]:
+    """Two vectors that visit each other link in the block of the earlier one."""
+    visits = bundle.guests_from(bundle, threshold)
+    for a, b in bundle.links_with(bundle, visits, threshold):
+        counts = (a < b) | (a > b) & ~visits[bundle.block[b], a]
+        yield a[counts], b[counts]
+
+
+def _links_between(left: _Bundle, right: _Bundle, threshold: float) -> Iterator[Links]:
+    """Two vectors that visit each other link on the left, whose places come first."""
+    to_left = left.guests_from(right, threshold)
+    for a, b in left.links_with(right, to_left, threshold):
+        yield a, len(left.points) + b
+    for b, a in right.links_with(left, right.guests_from(left, threshold), threshold):
+        counts = ~to_left[left.block[a], b]
+        yield a[counts], len(left.points) + b[counts]
 
 
-def _in_cells(nodes: DataFrame, cells: Cells, threshold: float) -> DataFrame:
-    home = F.max(F.when(~F.col("is_guest"), F.col("cell"))).alias("home")
-    joined = F.sort_array(F.collect_set("cell")).alias("cells")
-    is_guest = F.col("cell") != F.col("home")
-    earlier = F.slice("cells", 1, F.when(is_guest, 0).otherwise(F.col("before"))).alias("earlier")
-    return (
-        nodes.join(assign_cells(nodes, cells, threshold).groupBy("node").agg(home, joined), "node")
-        .select("*", F.posexplode("cells").alias("before", "cell"))
-        .select(*nodes.columns, "cell", "home", is_guest.alias("is_guest"), earlier)
+def _link_bundles(pair: pa.StructScalar, threshold: float) -> np.ndarray:
+    if pair["bundle"] == pair["other_bundle"]:
+        sides, links_of = [pair["members"].values], _links_within
+    else:
+        sides, links_of = [pair["members"].values, pair["others"].values], _links_between
+    nodes, copies = (
+        np.concatenate([side.field(name).to_numpy() for side in sides])
+        for name in ("node", "copies")
     )
+    return stars_of(nodes, copies, links_of(*map(_Bundle, sides), threshold))
 
 
 def dedupe_embeddings(
@@ -46,6 +127,7 @@ def dedupe_embeddings(
     Spherical k-means gives each vector a home cell, and it visits every other cell whose border is
     near enough to hide a link. Matrix products compare each cell block by block in double
     precision. So no link is false and none is missed; the cells only decide how much work is saved.
+    Visits are worked out in the task that compares them, so disk use is in proportion to the input.
 
     The result has one row per row: `vec_id`, `n_links` (the other rows linked directly),
     `component_id` (the smallest id reachable) and `kept` (whether that is its own). A vector that
@@ -62,12 +144,11 @@ def dedupe_embeddings(
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     is_usable = is_finite & F.exists("embedding", lambda value: value != 0)
     item = F.when(is_usable, F.col("embedding")).alias("item")
-    linked = link_in_cells(
+    linked = link_in_tiles(
         vectors.select(F.col("vec_id").alias("id"), item),
         identity=F.array(F.xxhash64("item"), F.xxhash64(F.lit(1), "item")),
-        place=partial(_in_cells, cells=cells, threshold=threshold),
-        compare=partial(_close, threshold=threshold),
-        block_rows=block_rows,
+        tiles_of=partial(_bundle_pairs, cells=cells, threshold=threshold, block_rows=block_rows),
+        link_tile=partial(_link_bundles, threshold=threshold),
     )
     return linked.selectExpr(
         "id AS vec_id", "n_links", "component_id", "coalesce(id = component_id, false) AS kept"

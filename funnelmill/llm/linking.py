@@ -1,6 +1,7 @@
 """From cells of possibly similar items to link counts and groups of near duplicates."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ from funnelmill.operators.joins import skew_join
 # Given a cell and two blocks of its members, which pairs of them link in that cell.
 Comparison = Callable[[pa.Scalar, pa.StructArray, pa.StructArray], np.ndarray]
 
+# The places of both ends of some links.
+Links = tuple[np.ndarray, np.ndarray]
+
 
 def component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """`nodes` with the `component_id` of each `node`: the smallest `first_id` that it can reach."""
@@ -35,8 +39,16 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
+def stars_of(nodes: np.ndarray, copies: np.ndarray, links: Iterable[Links]) -> np.ndarray:
+    """Rows of (node, links gained, hub). Links leave a task as such stars, never as pairs."""
+    gained, roots = np.zeros(len(nodes)), np.arange(len(nodes))
+    for a, b in links:
+        gained += np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
+        roots = _roots(len(nodes), roots[a], roots[b])[roots]
+    return np.column_stack([nodes, gained.astype(np.int64), nodes[roots]])[gained > 0]
+
+
 def _link_tile(tile: pa.StructScalar, compare: Comparison) -> np.ndarray:
-    """Rows of (node, links gained, hub). A tile's links leave it as stars, never as pairs."""
     members = tile["members"].values
     nodes, copies, blocks = (members.field(name).to_numpy() for name in ("node", "copies", "block"))
     left, right = (np.flatnonzero(blocks == tile[side].as_py()) for side in ("low", "high"))
@@ -44,35 +56,22 @@ def _link_tile(tile: pa.StructScalar, compare: Comparison) -> np.ndarray:
         return np.empty((0, 3), np.int64)
     linked = compare(tile["cell"], members.take(left), members.take(right))
     a, b = np.nonzero(np.triu(linked, 1) if tile["low"] == tile["high"] else linked)
-    a, b = left[a], right[b]
-    gained = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
-    hubs = nodes[_roots(len(nodes), a, b)]
-    return np.column_stack([nodes, gained.astype(np.int64), hubs])[gained > 0]
+    return stars_of(nodes, copies, [(left[a], right[b])])
 
 
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
-    """One row per pair of blocks of a cell, so that no task holds more than two blocks.
-
-    Guests have blocks of their own, numbered after those of the hosts and paired only with them.
-    """
-    is_guest = F.col("is_guest") if "is_guest" in placed.columns else F.lit(False)
+    """One row per pair of blocks of a cell, so that no task holds more than two blocks."""
     sizes = (
         placed.groupBy("cell")
-        .agg(F.count_if(~is_guest).alias("hosts"), F.count_if(is_guest).alias("guests"))
-        .filter("hosts > 0 AND hosts + guests > 1")
-        .select(
-            "cell",
-            parts_for(F.col("hosts"), block_rows).alias("blocks"),
-            F.ceil(F.col("guests") / block_rows).cast("int").alias("guest_blocks"),
-        )
+        .count()
+        .filter("count > 1")
+        .select("cell", parts_for(F.col("count"), block_rows).alias("blocks"))
     )
-    blocks, guest_blocks, draw = F.col("blocks"), F.col("guest_blocks"), F.hash("node")
-    block = F.when(is_guest, blocks + F.pmod(draw, guest_blocks)).otherwise(F.pmod(draw, blocks))
-    fields = [name for name in placed.columns if name not in ("cell", "node", "is_guest")]
+    fields = [name for name in placed.columns if name not in ("cell", "node")]
     return (
         skew_join(placed, sizes, "cell")
-        .withColumn("block", block)
-        .withColumn("other", each_part(F.when(is_guest, blocks).otherwise(blocks + guest_blocks)))
+        .withColumn("block", F.pmod(F.hash("node"), "blocks"))
+        .withColumn("other", each_part("blocks"))
         .groupBy(
             "cell",
             F.least("block", "other").alias("low"),
@@ -97,10 +96,27 @@ def link_in_cells(
         rows: An `id`, and an `item` that is null for rows which link with nothing.
         identity: A short value that is equal just for equal items.
         place: Repeats each (`node`, `copies`, `item`) for each `cell` in which it is compared.
-            Members that it marks with `is_guest` meet only unmarked ones, as the right side.
         compare: Must link a pair in only one of the cells that it shares.
         block_rows: About how many members of a cell form a block.
     """
+    link_tile = partial(_link_tile, compare=compare)
+    return link_in_tiles(rows, identity, lambda nodes: _tiles(place(nodes), block_rows), link_tile)
+
+
+def link_in_tiles(
+    rows: DataFrame,
+    identity: Column,
+    tiles_of: Callable[[DataFrame], DataFrame],
+    link_tile: Callable[[pa.StructScalar], np.ndarray],
+) -> DataFrame:
+    """Like `link_in_cells`, for any division of the comparisons into tiles.
+
+    Args:
+        rows: An `id`, and an `item` that is null for rows which link with nothing.
+        identity: A short value that is equal just for equal items.
+        tiles_of: Turns the rows of (`node`, `copies`, `item`) into one row per tile.
+        link_tile: Gives `stars_of` a tile's links. Must link a pair in only one tile.
+    """
     keyed = rows.withColumn("identity", F.when(F.col("item").isNotNull(), identity))
     distinct = (
         keyed.filter("identity IS NOT NULL")
@@ -115,10 +131,10 @@ def link_in_cells(
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.concatenate([_link_tile(tile, compare) for tile in batch.to_struct_array()])
+            found = np.concatenate([link_tile(tile) for tile in batch.to_struct_array()])
             yield pa.record_batch(list(found.T), ["a", "gained", "b"])
 
-    tiles = _tiles(place(nodes.select("node", "copies", "item")), block_rows)
+    tiles = tiles_of(nodes.select("node", "copies", "item"))
     stars = settle(tiles.mapInArrow(link, "a long, gained long, b long"))
     gained = stars.groupBy(F.col("a").alias("node")).agg(F.sum("gained").alias("gained"))
     verdicts = (

@@ -9,6 +9,7 @@ from funnelmill.llm.queries import embedding_duplicates
 from funnelmill.operators.frames import literal_rows
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import linked_rows, with_clashes
+from tests.measuring import work_of
 
 
 def vectors(spark, rows):
@@ -64,6 +65,24 @@ def test_links_across_the_borders_of_several_levels_count_once(spark, threshold)
     assert_all_links_are_counted(spark, points, threshold, Cells(rows=8, fan_out=12))
 
 
+@pytest.mark.parametrize("threshold", [0.95, -0.2])
+def test_links_between_many_bundles_count_once(spark, threshold):
+    points = np.random.default_rng(5).normal(size=(600, 6))
+    cosines, ids = unit(points) @ unit(points).T, list(range(600))
+    expected = linked_rows(ids, lambda a, b: cosines[a, b] >= threshold)
+    rows = vectors(spark, enumerate(points.tolist()))
+    found = dedupe_embeddings(rows, threshold, Cells(rows=8), block_rows=8)
+    assert_same_rows(found, [(i, n, first, i == first) for i, (n, first) in zip(ids, expected)])
+
+
+def test_evenly_spread_vectors_are_not_shuffled_to_each_cell_that_they_visit(spark):
+    points = np.random.default_rng(6).normal(size=(4000, 64))
+    rows = vectors(spark, enumerate(points.tolist()))
+    with work_of(spark) as work:
+        assert dedupe_embeddings(rows, cells=Cells(rows=16)).filter("kept").count() == 4000
+    assert points.nbytes < work.shuffled_bytes < 10 * points.nbytes
+
+
 def test_crowded_cells_are_split_until_they_are_small(spark):
     points = np.random.default_rng(2).normal(size=(2000, 8)).tolist()
     nodes = literal_rows(spark, enumerate(points), "node long, item array<double>")

@@ -2,8 +2,11 @@
 
 import contextlib
 import io
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
@@ -26,3 +29,31 @@ def measured(frame: DataFrame, operator: str, metric: str) -> int:
         return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
 
     return total(frame._jdf.queryExecution().executedPlan())
+
+
+@dataclass
+class Work:
+    """Totals over the stages of some jobs."""
+
+    shuffled_bytes: int = 0
+    shuffled_rows: int = 0
+    read_rows: int = 0
+
+
+@contextlib.contextmanager
+def work_of(spark: SparkSession) -> Iterator[Work]:
+    """What the jobs of the block did, filled in once it ends."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Work()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {stage for job in jobs for stage in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work.shuffled_bytes += stage.shuffleWriteBytes()
+        work.shuffled_rows += stage.shuffleWriteRecords()
+        work.read_rows += stage.inputRecords()
