@@ -75,6 +75,8 @@ class Table:
             other, and a key may have several rows.
         partition_by: The columns by which `replace`, or the first write, lays out the files.
         found_by: The columns by which reads skip to their rows; by default the key.
+        retires_all: Whether each `upsert` lists in `retire` every stored key that it replaces.
+            Reads are then checked against those keys alone, not against all that were added.
     """
 
     def __init__(
@@ -84,12 +86,14 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         found_by: Sequence[str] = (),
+        retires_all: bool = False,
     ):
         self.key = list(key)
         self._found_by = list(found_by or key)
         self._spark = spark
         self._log = CommitLog(spark, path)
         self._partition_by = list(partition_by)
+        self._retires_all = retires_all
 
     def version(self) -> int:
         """The number of commits so far."""
@@ -231,12 +235,12 @@ class Table:
             return rows
         newest = (
             self._scan(state, upserts)
-            .filter(where)
+            .filter(where & F.col(_RETIRED) if self._retires_all else where)
             .groupBy(*state.key)
             .agg(F.max(_VERSION).alias("_newest"))
         )
         rows = skew_join(rows, newest, state.key, "left", nulls_match=True)
-        return rows.filter(f"_newest IS NULL OR _newest = {_VERSION}")
+        return rows.filter(f"_newest IS NULL OR _newest <= {_VERSION}")
 
     def _state(self, version: int | None = None) -> _State:
         return _State(**self._log.record(version)) if self.exists() else _State()

@@ -1,6 +1,7 @@
 """What all streaming jobs share: reading feeds, resuming, and counting each row once."""
 
 import json
+import threading
 from abc import ABC, abstractmethod
 from bisect import bisect_right
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelmill.functions.dates import day_of, month_of
 from funnelmill.functions.text import is_one_of
 from funnelmill.operators.frames import stack
+from funnelmill.session import STATE_CONF, configured
 from funnelmill.sources.schemas import SCHEMAS
 from funnelmill.storage.files import Folder
 from funnelmill.storage.scratch import pinned_briefly
@@ -21,6 +23,8 @@ from funnelmill.storage.tables import Batch, Table
 
 _BROADCAST_IDS = 1_000_000
 
+_starting = threading.Lock()
+
 
 class FeedJob(ABC):
     """A job that folds feeds of raw rows into tables under `destination`.
@@ -95,9 +99,19 @@ class StatefulJob(FeedJob):
     """A job whose `prepare` aggregates or drops duplicates, so that `apply` gets only what changed.
 
     Spark saves that state with the progress. If both are lost, the job builds them again from the
-    landed files, which must therefore be kept.
+    landed files, which must therefore be kept. The state is held on disk, in RocksDB, unless the
+    session or the saved progress names another store.
     """
 
+    def start(
+        self, landing: str, files_per_batch: int | None = None, every: str | None = None
+    ) -> StreamingQuery:
+        conf = self._spark.conf
+        with _starting:
+            unset = {key: value for key, value in STATE_CONF.items() if not conf.get(key, None)}
+            with configured(self._spark, unset):
+                return super().start(landing, files_per_batch, every)
+
     def _apply_micro_batch(self, rows: DataFrame, number: int) -> None:
         # The state advances only if the batch is read in full, even one that the tables skip.
         with pinned_briefly(rows) as changed:

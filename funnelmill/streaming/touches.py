@@ -1,11 +1,15 @@
 """Jobs on the live feed of marketing touches."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import time_bucket
-from funnelmill.functions.text import is_filled
+from funnelmill.functions.text import is_filled, is_one_of
 from funnelmill.operators.frames import stack
+from funnelmill.operators.hot_keys import HotKeys
 from funnelmill.operators.joins import skew_join
 from funnelmill.session import run_each
 from funnelmill.sources.schemas import TOUCHES
@@ -108,8 +112,8 @@ def merge_sessions(parts: DataFrame, gap_minutes: int) -> DataFrame:
     """Join the parts of each contact's sessions that are no more than `gap_minutes` apart.
 
     A part is a single touch or an earlier session. Parts that start in the same gap-wide slot of
-    the clock always belong together and are combined first. That leaves a contact at most one row
-    per slot, so even a catch-all contact's window is bound by the calendar.
+    the clock always belong together. Those of a catch-all contact are combined first, which leaves
+    it at most one row per slot, so that its window is bound by the calendar.
     """
     measures = (
         F.min("session_start").alias("session_start"),
@@ -117,18 +121,24 @@ def merge_sessions(parts: DataFrame, gap_minutes: int) -> DataFrame:
         F.sum("touches").alias("touches"),
         F.min("entry").alias("entry"),
     )
-    slot = time_bucket(F.col("session_start"), gap_minutes * 60)
-    slots = parts.groupBy(slot.alias("slot"), _CONTACT).agg(*measures)
-
-    so_far = Window.partitionBy(_CONTACT).orderBy("slot")
+    if hot := HotKeys(parts.dropna(subset=_CONTACT), _CONTACT).sizes:
+        is_hot = F.coalesce(is_one_of(_CONTACT, list(hot)), F.lit(False))
+        slot = time_bucket(F.col("session_start"), gap_minutes * 60)
+        slots = parts.filter(is_hot).groupBy(slot.alias("slot"), _CONTACT).agg(*measures)
+        parts = stack([parts.filter(~is_hot), slots.drop("slot")])
+
+    # Ids tend to share their first bytes, so a leading hash makes both sorts fast.
+    so_far = Window.partitionBy("draw", _CONTACT).orderBy("session_start")
     last_seen = F.max("session_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     is_after_gap = F.col("session_start") > last_seen + F.expr(f"INTERVAL {gap_minutes} MINUTES")
     return (
-        slots.withColumn("is_after_gap", is_after_gap)
+        parts.repartition(_CONTACT)
+        .withColumn("draw", F.xxhash64(_CONTACT))
+        .withColumn("is_after_gap", is_after_gap)
         .withColumn("session", F.count_if("is_after_gap").over(so_far))
-        .groupBy(_CONTACT, "session")
+        .groupBy("draw", _CONTACT, "session")
         .agg(*measures)
-        .drop("session")
+        .drop("draw", "session")
     )
 
 
@@ -141,7 +151,7 @@ class TouchSessions(StatefulJob):
         super().__init__(spark, destination)
         self._gap_minutes = gap_minutes
         self._sessions = self._table(
-            "sessions", key=[_CONTACT, "session_start"], found_by=[_CONTACT]
+            "sessions", key=[_CONTACT, "session_start"], found_by=[_CONTACT], retires_all=True
         )
 
     def prepare(self, feeds: dict[str, DataFrame]) -> DataFrame:
@@ -161,19 +171,31 @@ class TouchSessions(StatefulJob):
             self._sessions.replace(merge_sessions(rows, self._gap_minutes), batch)
         elif not self._sessions.has_applied(batch):
             # Spark's session windows have no update mode, so stored sessions are reopened here.
-            with pinned_briefly(self._stored_near(rows)) as reopened:
+            with ExitStack() as held:
+
+                def pin(frame: DataFrame) -> DataFrame:
+                    return held.enter_context(pinned_briefly(frame))
+
+                reopened = pin(self._stored_near(rows, pin))
                 merged = merge_sessions(rows.unionByName(reopened), self._gap_minutes)
                 self._sessions.upsert(merged, batch, retire=reopened)
 
-    def _stored_near(self, parts: DataFrame) -> DataFrame:
-        """The stored sessions within a gap of the time that each contact's new touches span."""
+    def _stored_near(self, parts: DataFrame, pin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The stored sessions within a gap of the time that each contact's late touches span.
+
+        A touch is late unless it comes more than a gap after every stored session.
+        """
         gap = F.expr(f"INTERVAL {self._gap_minutes} MINUTES")
-        reach = parts.groupBy(_CONTACT).agg(
+        span = (
             (F.min("session_start") - gap).alias("earliest"),
             (F.max("session_end") + gap).alias("latest"),
         )
 
         def nearby(sessions: DataFrame) -> DataFrame:
+            horizon = sessions.agg((F.max("session_end") + gap).alias("horizon"))
+            late = F.broadcast(horizon).join(parts, F.expr("session_start <= horizon"))
+            # Pinned, they have a known size, so a few are looked up without shuffling the table.
+            reach = pin(late.groupBy(_CONTACT).agg(*span))
             reached = skew_join(sessions, reach, _CONTACT)
             return reached.filter("session_end >= earliest AND session_start <= latest")
 

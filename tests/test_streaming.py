@@ -8,7 +8,9 @@ import pytest
 
 from funnelmill import Warehouse
 from funnelmill.cli import STREAMS
+from funnelmill.session import STATE_CONF
 from funnelmill.sources import schemas
+from funnelmill.storage.scratch import pin
 from funnelmill.storage.tables import Batch
 from funnelmill.streaming.deals import CurrentStage
 from funnelmill.streaming.feeds import EventLedger
@@ -17,7 +19,7 @@ from funnelmill.streaming.leads import MqlDetection, SpeedToLead
 from funnelmill.streaming.touches import CampaignDaily, TouchIngest, TouchSessions
 from tests.comparing import assert_same_rows, outcomes_of
 from tests.deliveries import at, hostile_tables, write_table
-from tests.measuring import measured
+from tests.measuring import measured, work_of
 from tests.stopping import dies_at_commit
 
 TABLES = hostile_tables(seed=1)
@@ -129,6 +131,47 @@ def test_a_late_touch_exactly_one_gap_from_two_sessions_joins_them(spark, tmp_pa
     assert_same_rows(land("10:30", "09:45"), [("09:45", 4), ("11:30:01", 1)])
 
 
+def test_state_stays_off_the_heap_in_a_session_without_settings(spark, tmp_path):
+    session = spark.newSession()
+    for key in STATE_CONF:
+        session.conf.unset(key)
+    write_table(tmp_path / schemas.TOUCHES / "0.parquet", schemas.TOUCHES, TABLES[schemas.TOUCHES])
+    stream = TouchSessions(session, str(tmp_path / "job")).start(str(tmp_path))
+    stream.awaitTermination()
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert not any(session.conf.get(key, None) for key in STATE_CONF)
+
+
+def test_touches_in_time_are_shuffled_once_and_the_stored_sessions_not_at_all(spark, tmp_path):
+    def touches(day: int):
+        time = f"TIMESTAMP_NTZ '2026-01-0{day}'"
+        parts = spark.range(20_000).selectExpr(
+            "string(id) AS hs_contact_id",
+            f"{time} AS session_start",
+            f"{time} AS session_end",
+            "1L AS touches",
+            f"struct({time} AS event_at_utc, string(id) AS event_id, 'mail' AS campaign) AS entry",
+        )
+        return pin(parts)
+
+    job = TouchSessions(spark, str(tmp_path))
+    job.apply(touches(1), Batch("feed", 1))
+    job.apply(touches(2), Batch("feed", 2))
+    with work_of(spark) as work:
+        job.apply(touches(3), Batch("feed", 3))
+    assert job.result().count() == 60_000 and work.shuffled_rows < 60_000
+
+
+def test_a_catch_all_contact_has_the_same_sessions_when_it_is_spread(
+    spark, slicing_spark, tmp_path
+):
+    for number in range(2):
+        rows = TABLES[schemas.TOUCHES][number::2]
+        write_table(tmp_path / schemas.TOUCHES / f"{number}.parquet", schemas.TOUCHES, rows)
+    spread = TouchSessions(slicing_spark, str(tmp_path / "spread")).catch_up(str(tmp_path), 1)
+    assert_same_rows(spread, TouchSessions(spark, str(tmp_path / "plain")).catch_up(str(tmp_path)))
+
+
 @pytest.fixture(scope="module")
 def lost_progress(spark, hostile, tmp_path_factory):
     """Per job, whether a copy without its saved progress ends up like the job that kept it."""
