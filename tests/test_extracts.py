@@ -14,6 +14,7 @@ from funnelmill.sources.raw import SchemaMismatch, verify_schemas
 from funnelmill.storage.releases import Releases
 from tests.comparing import assert_same_rows
 from tests.deliveries import LOADED_AT, deal, extract_line, hostile_tables, write_table
+from tests.measuring import work_of
 
 TABLES = hostile_tables(seed=1)
 
@@ -82,6 +83,25 @@ def test_loading_an_export_gives_back_every_value(spark, export, tmp_path):
     assert_same_rows(csv_extracts.column_profile(load.read_all()), profile)
 
 
+def test_records_of_one_line_are_not_shuffled_and_may_look_like_the_header(spark, tmp_path):
+    header = ("segment_raw", "segment_canonical")
+    rows = [header, *((f"label {number}", "SMB") for number in range(5000)), header]
+    lines = "".join(f"{raw},{canonical}\n" for raw, canonical in [header, *rows])
+    (tmp_path / f"{schemas.SEGMENT_MAP}.csv").write_text(lines)
+    with work_of(spark) as work:
+        assert_same_rows(csv_extracts.read_csv(spark, str(tmp_path), schemas.SEGMENT_MAP), rows)
+    assert work.shuffled_rows < 50
+
+
+def test_close_times_are_counted_exactly_without_a_shuffled_row_each(spark):
+    step = "make_dt_interval(0, 0, 0, id div 2 / 2)"
+    times = spark.range(-40_000, 40_000).selectExpr(f"TIMESTAMP_NTZ '1970-01-01' + {step} AS time")
+    with work_of(spark) as work:
+        profile = csv_extracts.column_profile({"log": times}).collect()
+    assert_same_rows(profile, [("log", "time", 80_000, 0, times.distinct().count(), None)])
+    assert work.shuffled_rows < 1000
+
+
 def test_an_extract_saved_by_a_spreadsheet_loads(spark, tmp_path):
     content = '\ufeffsegment_raw,segment_canonical\r\n"S,\r\nsmall",SMB\r\n"",Enterprise\r\n'
     (tmp_path / f"{schemas.SEGMENT_MAP}.csv").write_bytes(content.encode())
