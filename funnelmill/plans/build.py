@@ -2,10 +2,10 @@
 
 import hashlib
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.metrics.locks import MetricLock
@@ -14,7 +14,8 @@ from funnelmill.plans.warehouse import MARTS, VIEWS, Warehouse
 from funnelmill.quality.gate import CHECKS_FOLDER, CheckRun, run_checks
 from funnelmill.quality.suite import GATE, locked_values
 from funnelmill.session import run_each
-from funnelmill.sources.raw import delivery_stamp, verify_schemas
+from funnelmill.settings import Settings
+from funnelmill.sources.raw import delivery_stamp, tasks_sized_for, verify_schemas
 from funnelmill.storage.tables import Table
 
 # The marts of one wave are built side by side, from the stored marts of the waves before.
@@ -72,6 +73,23 @@ def _fingerprint(warehouse: Warehouse) -> str:
     return hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()
 
 
+def warehouses_under(
+    spark: SparkSession, source: str, settings: Iterable[Settings], marts: Collection[str] = MARTS
+) -> dict[Settings, Warehouse]:
+    """A warehouse for each of `settings`, from which to build `marts`.
+
+    They share the costly steps that take no settings, which are computed here, once.
+    """
+    steps = [*_SHARED_STEPS, "first_activity"] if "fct_leads" in marts else [*_SHARED_STEPS]
+    verify_schemas(spark, source)
+    with tasks_sized_for(spark, source):
+        common = Warehouse(spark, source).pinned(*steps)
+        if _TOUCH_MARTS & set(marts):
+            common = common.pinned("journey_touches")
+            steps.append("journey_touches")
+    return {each: Warehouse(spark, source, each, common.several(steps)) for each in settings}
+
+
 def build_marts(
     warehouse: Warehouse, destination: str, resume: bool = False, only: Collection[str] = MARTS
 ) -> Build:
@@ -96,8 +114,6 @@ def build_marts(
     }
     complete = {mart for mart, table in tables.items() if resume and table.label() == label}
     warehouse = warehouse.using({mart: tables[mart].read() for mart in complete})
-    if len(tables) - len(complete) > 1:
-        warehouse = warehouse.pinned(*_SHARED_STEPS)
 
     def store(mart: str) -> DataFrame:
         rows = warehouse.result(mart)
@@ -106,11 +122,14 @@ def build_marts(
         tables[mart].replace(rows, label=label)
         return tables[mart].read()
 
-    for wave in _WAVES:
-        missing = [mart for mart in wave if mart in tables and mart not in complete]
-        if _TOUCH_MARTS <= set(missing):
-            warehouse = warehouse.pinned("journey_touches")
-        warehouse = warehouse.using(run_each(spark, store, missing))
+    with tasks_sized_for(spark, warehouse.source):
+        if len(tables) - len(complete) > 1:
+            warehouse = warehouse.pinned(*_SHARED_STEPS)
+        for wave in _WAVES:
+            missing = [mart for mart in wave if mart in tables and mart not in complete]
+            if _TOUCH_MARTS <= set(missing):
+                warehouse = warehouse.pinned("journey_touches")
+            warehouse = warehouse.using(run_each(spark, store, missing))
     return Build(warehouse, {mart: "reused" if mart in complete else "built" for mart in tables})
 
 

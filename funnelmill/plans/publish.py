@@ -11,6 +11,7 @@ from funnelmill.plans.warehouse import MARTS, Warehouse
 from funnelmill.quality.checks import Check
 from funnelmill.quality.gate import CHECKS_FOLDER, CheckRun, run_checks
 from funnelmill.quality.suite import GATE, KEYS_FILLED, locked_values
+from funnelmill.sources.raw import tasks_sized_for
 from funnelmill.storage.releases import Releases
 from funnelmill.storage.scratch import scratch_path
 
@@ -57,7 +58,8 @@ def offer_release(
     """
     releases = Releases(warehouse.spark, destination)
     candidate = releases.draft(label)
-    candidate.write(marts)
+    with tasks_sized_for(warehouse.spark, warehouse.source):
+        candidate.write(marts)
     as_written = warehouse.using(candidate.read_all())
     families = {**families, **locked_values(None if approved else lock)}
     checks = run_checks(as_written, f"{candidate.path}/{CHECKS_FOLDER}", families)

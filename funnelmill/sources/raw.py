@@ -1,6 +1,6 @@
 """Reading raw tables from a source folder that holds one `<table>.parquet` for each."""
 
-from contextlib import suppress
+from contextlib import AbstractContextManager, suppress
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.operators.frames import literal_rows
-from funnelmill.session import run_each
+from funnelmill.session import TASK_BYTES, run_each, small_tasks
 from funnelmill.sources.schemas import SCHEMAS, WAREHOUSE_TABLES, column_types
 from funnelmill.storage.files import Folder, each_for_arrow
 
@@ -81,3 +81,10 @@ def delivery_stamp(spark: SparkSession, source: str) -> dict[str, list[int]]:
     """A value that changes when the files of any raw table do."""
     folder = Folder(spark, source)
     return {table: folder.stamp(f"{table}.parquet") for table in WAREHOUSE_TABLES}
+
+
+def tasks_sized_for(spark: SparkSession, source: str) -> AbstractContextManager[None]:
+    """`small_tasks`, with as many shuffle partitions as the size of the delivery calls for."""
+    folder, names = Folder(spark, source), (f"{table}.parquet" for table in WAREHOUSE_TABLES)
+    size = sum(folder.stamp(name)[1] for name in names if folder.has(name))
+    return small_tasks(spark, size // TASK_BYTES)

@@ -9,7 +9,7 @@ from funnelmill import Settings, Warehouse, cli
 from funnelmill.metrics.locks import MetricDrift, MetricLock
 from funnelmill.metrics.queries import metric_lock_check
 from funnelmill.operators.frames import literal_rows
-from funnelmill.plans.build import build_and_check, build_marts
+from funnelmill.plans.build import build_and_check, build_marts, warehouses_under
 from funnelmill.plans.dashboard import refresh_dashboard
 from funnelmill.plans.plain_sql import library_statements, plain_sql
 from funnelmill.plans.publish import offer_release
@@ -17,6 +17,7 @@ from funnelmill.plans.warehouse import MARTS, VIEWS, MixedBuilds, stored_marts
 from funnelmill.quality import suite
 from funnelmill.quality.gate import ChecksFailed, check_stored_structure, run_checks
 from funnelmill.reports import pages
+from funnelmill.sources import schemas
 from funnelmill.storage.releases import Releases
 from funnelmill.storage.tables import Table
 from tests.comparing import assert_matches_sql, assert_same_rows, database
@@ -72,6 +73,15 @@ def test_other_settings_reuse_nothing_and_mixed_marts_are_refused(spark, hostile
         stored_marts(spark, folder, dimensions)
 
 
+def test_builds_under_two_settings_share_the_steps_that_take_none(spark, hostile):
+    both = warehouses_under(spark, hostile, [Settings(), Settings(mql_score=40)])
+    shared = (schemas.CONTACTS, schemas.OPPORTUNITIES, schemas.ACTIVITIES, schemas.TOUCHES)
+    for settings, warehouse in both.items():
+        for mart in ("fct_leads", "fct_attribution"):
+            assert not any(raw in file for raw in shared for file in warehouse[mart].inputFiles())
+            assert_same_rows(warehouse[mart], Warehouse(spark, hostile, settings)[mart])
+
+
 def test_failed_checks_are_reported_with_their_rows(resumed):
     checks = resumed[1]
     with pytest.raises(ChecksFailed, match="check_business_rules: source_recency"):
