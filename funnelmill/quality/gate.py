@@ -11,6 +11,7 @@ from funnelmill.plans.warehouse import Warehouse
 from funnelmill.quality.checks import Check, evaluate, tally
 from funnelmill.quality.suite import GATE, STRUCTURE
 from funnelmill.session import run_each
+from funnelmill.sources.raw import tasks_sized_for
 from funnelmill.storage.releases import Release, Releases
 
 CHECKS_FOLDER, STRUCTURE_FOLDER = "quality_checks", "structure_checks"
@@ -83,7 +84,10 @@ def check_stored_marts(spark: SparkSession, source: str, marts: str) -> CheckRun
 
     Raises `FileNotFoundError` if a mart is missing. The outcome is stored beside the marts.
     """
-    return run_checks(Warehouse.open(spark, source, marts), f"{marts}/{CHECKS_FOLDER}")
+    with tasks_sized_for(spark, source):
+        # Four families read the staged deals.
+        stored = Warehouse.open(spark, source, marts).pinned("stg_opportunities")
+    return run_checks(stored, f"{marts}/{CHECKS_FOLDER}")
 
 
 def check_stored_structure(spark: SparkSession, source: str, marts: str) -> CheckRun:

@@ -10,6 +10,7 @@ from funnelmill.plans.warehouse import MARTS, Warehouse
 from funnelmill.quality.checks import Check, accepted_values, has_parent, in_range, not_null, unique
 from funnelmill.sources import schemas
 from funnelmill.staging.crm import DEAL_IDENTITY
+from funnelmill.storage.scratch import pin
 from funnelmill.vocabulary import DEAL_STAGES, LEAD_SOURCES, LIFECYCLE_STAGES, ROLES, SEGMENTS
 
 UNIQUE_KEYS = (
@@ -88,14 +89,19 @@ def _mqls_with_scores(warehouse: Warehouse) -> DataFrame:
     return scored.withColumn("mql_score", F.lit(warehouse.settings.mql_score))
 
 
+def _with_flag(fact: DataFrame, raw: DataFrame, key: str, flag: str) -> DataFrame:
+    """Pinned, the flagged keys have a known size, so a few don't make the wide fact shuffle."""
+    return fact.join(pin(raw.filter(flag).select(key, flag)), key, "left")
+
+
 def _deals_with_raw_flag(warehouse: Warehouse) -> DataFrame:
-    tests = warehouse[schemas.OPPORTUNITIES].filter("is_test").select("opp_id", "is_test")
-    return warehouse.fct_opportunities.join(tests, "opp_id", "left")
+    deals = warehouse[schemas.OPPORTUNITIES]
+    return _with_flag(warehouse.fct_opportunities, deals, "opp_id", "is_test")
 
 
 def _leads_with_raw_flag(warehouse: Warehouse) -> DataFrame:
-    staff = warehouse[schemas.CONTACTS].filter("is_internal").select("hs_contact_id", "is_internal")
-    return warehouse.fct_leads.join(staff, "hs_contact_id", "left")
+    contacts = warehouse[schemas.CONTACTS]
+    return _with_flag(warehouse.fct_leads, contacts, "hs_contact_id", "is_internal")
 
 
 def _credit_balances(warehouse: Warehouse) -> DataFrame:

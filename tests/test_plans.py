@@ -12,6 +12,7 @@ from funnelmill.attribution.touches import journey_campaigns, journey_ends
 from funnelmill.operators.hot_keys import HOT_GROUP_ROWS, salted_join
 from funnelmill.operators.joins import skew_join
 from funnelmill.plans.warehouse import MARTS
+from funnelmill.quality.suite import NO_TEST_RECORDS
 from funnelmill.reports.queries import report_cohort_triangle
 from funnelmill.sources import schemas
 from tests.measuring import plan_of
@@ -65,6 +66,15 @@ def test_journeys_are_counted_without_pairing_touch_days_with_deal_days(warehous
     assert plan_of(ranked, "simple").count("Join ") == 2
 
 
+def test_a_few_test_records_are_looked_up_without_shuffling_the_facts(spark, sample):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    raw = Warehouse(session, sample)
+    facts = {"fct_opportunities": raw[schemas.OPPORTUNITIES], "fct_leads": raw[schemas.CONTACTS]}
+    for check in NO_TEST_RECORDS:
+        assert "hashpartitioning" not in plan_of(check.checked_rows(raw.using(facts)))
+
+
 def test_a_logs_hot_keys_are_looked_for_once(warehouse):
     log = schemas.TOUCHES, "hs_contact_id"
     assert warehouse.using({}).hot_keys(*log) is warehouse.hot_keys(*log)
