@@ -72,9 +72,10 @@ def run_checks(
     def check(family: str) -> None:
         run.write({family: evaluate(families[family], warehouse)})
 
-    run_each(warehouse.spark, check, families)
-    findings = stack(run.read(family).withColumn("family", F.lit(family)) for family in families)
-    run.write({_RESULTS: tally(findings)})
+    with tasks_sized_for(warehouse.spark, warehouse.source):
+        run_each(warehouse.spark, check, families)
+        findings = (run.read(family).withColumn("family", F.lit(family)) for family in families)
+        run.write({_RESULTS: tally(stack(findings))})
     runs.publish(run)
     return CheckRun(run)
 

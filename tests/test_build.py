@@ -15,6 +15,7 @@ from funnelmill.plans.plain_sql import library_statements, plain_sql
 from funnelmill.plans.publish import offer_release
 from funnelmill.plans.warehouse import MARTS, VIEWS, MixedBuilds, stored_marts
 from funnelmill.quality import suite
+from funnelmill.quality.checks import Check
 from funnelmill.quality.gate import ChecksFailed, check_stored_structure, run_checks
 from funnelmill.reports import pages
 from funnelmill.sources import schemas
@@ -123,6 +124,18 @@ def test_every_mart_has_its_declared_structure(spark, hostile, marts, resumed):
     assert [row for row in results if row.violations or not row.rows_checked] == []
 
 
+def test_checks_read_a_large_table_in_small_tasks(spark, hostile, tmp_path):
+    session, log = spark.newSession(), str(tmp_path / "log")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.range(0, 5_000_000, numPartitions=10).selectExpr("xxhash64(id) key").write.parquet(log)
+
+    def tasks(_: Warehouse):
+        return session.read.parquet(log).groupBy(F.spark_partition_id().alias("task")).count()
+
+    small = {"sizes": [Check("rows_of_a_task", tasks, "count > 2500000")]}
+    assert run_checks(Warehouse(session, hostile), str(tmp_path / "run"), small).failures() == {}
+
+
 def test_a_null_key_is_a_violation(stored, tmp_path):
     keys = {"dim_accounts": "account_id", "dim_users": "user_id", "fct_mqls": "mql_event_id"}
     nothing = F.lit(None).cast("string")
