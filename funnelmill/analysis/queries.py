@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.analysis import deals, leads, timelines
 from funnelmill.functions.numbers import decimals_to_doubles
+from funnelmill.plans import analyses
 from funnelmill.plans.warehouse import Warehouse
 from funnelmill.settings import DEFAULTS, Settings
 from funnelmill.sources.schemas import LIFECYCLE, SCORES, STAGE_HISTORY, TOUCHES
@@ -47,7 +48,7 @@ def mql_restatement(spark: SparkSession, source: str, settings: Settings = DEFAU
 
 def funnel_cube(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The funnel by every combination of segment, lead source and MQL month, with subtotals."""
-    return leads.funnel_slices(Warehouse(spark, source, settings).lead_outcomes)
+    return analyses.funnel_cube(Warehouse(spark, source, settings))
 
 
 def ordered_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,25 +74,14 @@ def stage_history_coverage(
 
 def open_deals_daily(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many net-new deals, and how much money, stood in each stage on each day."""
-    warehouse = Warehouse(spark, source, settings)
-    stock = deals.daily_open_deals(
-        warehouse.segmented_deals, warehouse[STAGE_HISTORY], settings
-    )
-    return decimals_to_doubles(stock)
+    return analyses.open_deals_daily(Warehouse(spark, source, settings))
 
 
 def stalled_opportunities(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Open deals unchanged for longer than nine in ten spells of their stage and segment."""
-    warehouse = Warehouse(spark, source, settings)
-    stalled = deals.stalled_deals(
-        warehouse.segmented_deals,
-        warehouse[STAGE_HISTORY],
-        warehouse.fct_stage_velocity,
-        settings.anchor,
-    )
-    return decimals_to_doubles(stalled)
+    return analyses.stalled_opportunities(Warehouse(spark, source, settings))
 
 
 def deal_survival_curve(

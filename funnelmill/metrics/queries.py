@@ -10,9 +10,10 @@ from funnelmill.metrics import reconciliation, values
 from funnelmill.metrics.locks import MetricLock
 from funnelmill.metrics.slas import sla_report
 from funnelmill.operators.frames import stack
+from funnelmill.plans import analyses
 from funnelmill.plans.warehouse import Warehouse
 from funnelmill.settings import DEFAULTS, Settings
-from funnelmill.sources.schemas import OPPORTUNITIES, SYNCED_TABLES
+from funnelmill.sources.schemas import SYNCED_TABLES
 from funnelmill.storage.scratch import scratch_path
 
 
@@ -80,11 +81,7 @@ def reconciliation_bridge(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The walk from the sales team's created amount to the governed one, exclusion by exclusion."""
-    warehouse = Warehouse(spark, source, settings)
-    bridge = reconciliation.amount_bridge(
-        warehouse[OPPORTUNITIES], warehouse.stg_opportunities, settings
-    )
-    return decimals_to_doubles(bridge)
+    return analyses.reconciliation_bridge(Warehouse(spark, source, settings))
 
 
 def reconciliation_drilldown(

@@ -16,11 +16,20 @@ def row_differences(before: DataFrame, after: DataFrame, key: Sequence[str] = ()
     Values are compared exactly, and nulls equal each other. Rows are matched on the unique `key`.
     Without one they are matched on all columns, and repeats are paired one to one.
     """
-    matched_on = F.struct(*(key or before.columns)).alias("key")
+    row, is_after = F.struct(*before.columns), F.col("_is_after")
     sides = stack(
-        rows.select(matched_on, F.struct(*before.columns).alias(side))
-        for side, rows in (("before", before), ("after", after))
+        rows.select(*before.columns, F.lit(side).alias("_is_after"))
+        for side, rows in ((False, before), (True, after))
     )
+    is_on = {"before": ~is_after, "after": is_after}
+    if key:
+        # Unique rows don't fold before a shuffle. A leading hash makes the sort after it fast.
+        matched = sides.repartition(*key).groupBy(F.xxhash64(*key), *key)
+        values = {side: F.first(F.when(is_on[side], row), ignorenulls=True) for side in is_on}
+    else:
+        matched = sides.groupBy(row.alias("_row"))
+        values = {side: F.when(F.bool_or(is_on[side]), row) for side in is_on}
+    values["surplus"] = F.count_if(is_after) - F.count_if(~is_after)
     surplus = F.col("surplus")
     change = (
         F.when(surplus < 0, "removed")
@@ -28,11 +37,8 @@ def row_differences(before: DataFrame, after: DataFrame, key: Sequence[str] = ()
         .when(F.col("before") != F.col("after"), "changed")
     )
     return (
-        sides.groupBy("key")
-        .agg(
-            (F.count("after") - F.count("before")).alias("surplus"),
-            *(F.first(side, ignorenulls=True).alias(side) for side in ("before", "after")),
-        )
+        matched.agg(F.struct(*(value.alias(name) for name, value in values.items())).alias("_pair"))
+        .select("_pair.*")
         .select(
             change.alias("change"),
             F.greatest(F.abs(surplus), F.lit(1)).alias("rows"),

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from funnelmill.operators.differences import CHANGES, row_differences
 from funnelmill.operators.frames import sizes, stack
-from funnelmill.plans.build import build_marts
+from funnelmill.plans import analyses
+from funnelmill.plans.build import build_marts, warehouses_under
 from funnelmill.plans.catalog import run_query
 from funnelmill.plans.warehouse import MARTS, Warehouse
 from funnelmill.quality.suite import MART_KEYS
 from funnelmill.session import run_each
 from funnelmill.settings import Settings
+from funnelmill.sources.raw import tasks_sized_for
 from funnelmill.storage.releases import Releases
 from funnelmill.storage.scratch import pin, scratch_path
 
@@ -30,8 +32,11 @@ def _results(warehouse: Warehouse, names: Sequence[str]) -> dict[str, DataFrame]
     spark = warehouse.spark
     marts = [name for name in names if name in MARTS]
     built = build_marts(warehouse, scratch_path(spark, "trial"), only=marts).warehouse
+    with_leads = warehouse.using(built.several({"fct_leads"} & set(marts)))
 
     def computed(name: str) -> DataFrame:
+        if name in _ANALYSIS_KEYS:
+            return pin(getattr(analyses, name)(with_leads))
         return pin(run_query(spark, warehouse.source, name, warehouse.settings))
 
     return built.several(marts) | run_each(spark, computed, set(names) - set(marts))
@@ -50,15 +55,15 @@ def compare_settings(
     The differing rows are published at `destination`, one dataset per name, each with its values
     before and after. A result whose key isn't known here is matched on all of its columns.
     """
-    runs = run_each(
-        spark, lambda each: _results(Warehouse(spark, source, each), names), {current, proposed}
-    )
-    before, after, keys = runs[current], runs[proposed], MART_KEYS | _ANALYSIS_KEYS
     releases = Releases(spark, destination)
     release = releases.draft({"current": current.as_record(), "proposed": proposed.as_record()})
-    release.write(
-        {name: row_differences(before[name], after[name], keys.get(name, ())) for name in names}
-    )
+    with tasks_sized_for(spark, source):
+        unbuilt = warehouses_under(spark, source, {current, proposed}, names)
+        runs = run_each(spark, lambda each: _results(unbuilt[each], names), unbuilt)
+        before, after, keys = runs[current], runs[proposed], MART_KEYS | _ANALYSIS_KEYS
+        release.write(
+            {name: row_differences(before[name], after[name], keys.get(name, ())) for name in names}
+        )
     releases.publish(release)
 
     changes = (

@@ -12,6 +12,7 @@ from funnelmill.plans.plain_sql import library_statements, plain_sql
 from funnelmill.plans.queries import settings_impact
 from funnelmill.storage.releases import Releases
 from tests.comparing import assert_same_rows, database
+from tests.measuring import measured
 
 PROPOSED_LITERALS = {
     "2026-04-01": "2026-03-01",
@@ -40,6 +41,14 @@ def test_rows_are_matched_on_their_key_or_else_paired_one_to_one(spark):
     assert_same_rows(differences(same * 3, same + same[1:] * 2), [("removed", 2, same[0], same[0])])
 
 
+def test_compared_rows_are_shuffled_with_each_value_once(spark):
+    rows = spark.range(1000).selectExpr("id", "id + 1 AS a", "id + 2 AS b", "id + 3 AS c")
+    for key in (["id"], []):
+        found = row_differences(rows, rows, key)
+        assert found.collect() == []
+        assert 0 < measured(found, "Exchange", "dataSize") < 2000 * 96
+
+
 def test_every_result_changes_just_as_its_sql_does(spark, hostile):
     proposed = {
         name: re.sub("|".join(PROPOSED_LITERALS), lambda old: PROPOSED_LITERALS[old[0]], text)
