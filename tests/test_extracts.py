@@ -109,6 +109,26 @@ def test_an_extract_saved_by_a_spreadsheet_loads(spark, tmp_path):
     assert_same_rows(loaded, [("S,\r\nsmall", "SMB"), (None, "Enterprise")])
 
 
+def test_an_export_shuffles_its_rows_only_to_sort_them(spark, tmp_path):
+    rows = spark.range(25_000).selectExpr("string(id) AS segment_raw", "'SMB' AS segment_canonical")
+    with work_of(spark) as work:
+        manifest = csv_extracts.export_extracts(spark, {schemas.SEGMENT_MAP: rows}, str(tmp_path))
+    assert manifest.first()[2:] == (25_000, "0", "9999", 0)
+    assert 25_000 <= work.shuffled_rows < 26_000
+
+
+def test_disorder_is_found_within_batches_and_at_the_seams_of_batches_and_files(spark, tmp_path):
+    session, folder = spark.newSession(), tmp_path / f"{schemas.LIFECYCLE}.csv"
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    folder.mkdir()
+    for name, keys in (("a", [",x", "b,y", "b,x", "a,z", "é,"]), ("b", ["z,x", "z,x", "z,"])):
+        lines = ["hs_contact_id,lifecycle_stage,entered_at", *(f"{key}," for key in keys)]
+        (folder / f"{name}.csv").write_text("\n".join(lines), encoding="utf-8")
+    found = csv_extracts._read_back(session, str(tmp_path), [schemas.LIFECYCLE])
+    assert found.first()[2:] == (8, None, "z", 4)
+
+
 def test_empty_tables_export_as_headers(spark, empty):
     assert {row[2:] for row in raw_extract_export(spark, empty).collect()} == {(0, None, None, 0)}
 
