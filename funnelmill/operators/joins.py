@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BITMAP_WORDS = 1 << 19
+
 
 def skew_join(
     left: DataFrame,
@@ -44,3 +46,16 @@ def skew_join(
         conditions.append(f"{salt} = int(`{alias}` IS NULL)")
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*aliases.values())
+
+
+def may_match(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All `rows` whose `key` is in `wanted`, and a few others, picked without shuffling them.
+
+    Only a bitmap of the wanted keys' hashes is broadcast. Its size is bounded: the more keys there
+    are, the more other rows pass. The key must have the same type on both sides.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 6), {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -8,14 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelmill.attribution.touches import CONTACT, attributable_deals
 from funnelmill.metrics.locks import MetricLock
 from funnelmill.operators.frames import sizes
+from funnelmill.operators.joins import may_match
 from funnelmill.plans.warehouse import MARTS, VIEWS, Warehouse
 from funnelmill.quality.gate import CHECKS_FOLDER, CheckRun, run_checks
 from funnelmill.quality.suite import GATE, locked_values
 from funnelmill.session import run_each
 from funnelmill.settings import Settings
 from funnelmill.sources.raw import delivery_stamp, tasks_sized_for, verify_schemas
+from funnelmill.sources.schemas import TOUCHES
 from funnelmill.storage.tables import Table
 
 # The marts of one wave are built side by side, from the stored marts of the waves before.
@@ -73,6 +76,15 @@ def _fingerprint(warehouse: Warehouse) -> str:
     return hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()
 
 
+def _with_journeys(warehouse: Warehouse) -> Warehouse:
+    """Pin `journey_touches`. Most contacts have no deal, and their touches needn't be shuffled."""
+    # Hot keys are remembered, and must be those of the whole log.
+    warehouse.hot_keys(TOUCHES, CONTACT)
+    touches = may_match(warehouse[TOUCHES], attributable_deals(warehouse.deals), CONTACT)
+    narrowed = warehouse.using({TOUCHES: touches}).pinned("journey_touches")
+    return warehouse.using(narrowed.several(["journey_touches"]))
+
+
 def warehouses_under(
     spark: SparkSession, source: str, settings: Iterable[Settings], marts: Collection[str] = MARTS
 ) -> dict[Settings, Warehouse]:
@@ -85,7 +97,7 @@ def warehouses_under(
     with tasks_sized_for(spark, source):
         common = Warehouse(spark, source).pinned(*steps)
         if _TOUCH_MARTS & set(marts):
-            common = common.pinned("journey_touches")
+            common = _with_journeys(common)
             steps.append("journey_touches")
     return {each: Warehouse(spark, source, each, common.several(steps)) for each in settings}
 
@@ -128,7 +140,7 @@ def build_marts(
         for wave in _WAVES:
             missing = [mart for mart in wave if mart in tables and mart not in complete]
             if _TOUCH_MARTS <= set(missing):
-                warehouse = warehouse.pinned("journey_touches")
+                warehouse = _with_journeys(warehouse)
             warehouse = warehouse.using(run_each(spark, store, missing))
     return Build(warehouse, {mart: "reused" if mart in complete else "built" for mart in tables})
 

@@ -22,6 +22,7 @@ from funnelmill.sources import schemas
 from funnelmill.storage.releases import Releases
 from funnelmill.storage.tables import Table
 from tests.comparing import assert_matches_sql, assert_same_rows, database
+from tests.measuring import work_of
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,28 @@ def test_builds_under_two_settings_share_the_steps_that_take_none(spark, hostile
             assert_same_rows(warehouse[mart], Warehouse(spark, hostile, settings)[mart])
 
 
+def with_idle_visitors(warehouse: Warehouse, count: int) -> Warehouse:
+    """The warehouse with more touches, each by a contact that has no deal."""
+    idle = warehouse.spark.range(count).selectExpr(
+        "'idle ' || id AS event_id",
+        "'idle ' || id AS hs_contact_id",
+        "TIMESTAMP_NTZ '2025-01-01' AS event_at_utc",
+    )
+    touches = warehouse[schemas.TOUCHES].unionByName(idle, allowMissingColumns=True)
+    return warehouse.using({schemas.TOUCHES: touches})
+
+
+def test_a_build_shuffles_no_touches_of_contacts_without_deals(spark, hostile, tmp_path):
+    session, both = spark.newSession(), ["attribution_touches", "fct_attribution"]
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse = with_idle_visitors(Warehouse(session, hostile), 200_000)
+    with work_of(session) as work:
+        built = build_marts(warehouse, str(tmp_path), only=both).warehouse
+    assert 0 < work.shuffled_rows < 100_000
+    for mart in both:
+        assert_matches_sql(built[mart], plain_sql(mart), hostile)
+
+
 def test_failed_checks_are_reported_with_their_rows(resumed):
     checks = resumed[1]
     with pytest.raises(ChecksFailed, match="check_business_rules: source_recency"):
