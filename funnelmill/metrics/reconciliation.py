@@ -24,6 +24,12 @@ _CONTACT = "hs_contact_id"
 # What two of the variants also ask of a deal's contact.
 _NEEDED_TRAITS = {"marketing": "is_scored", "data_team": "is_linked"}
 
+# An amount's cents in two parts. Their sums are exact, and much cheaper than those of decimals.
+_CENT_PARTS = {
+    "billions": "bigint(opp_amount * 100) div 1000000000",
+    "rest": "bigint(opp_amount * 100) % 1000000000",
+}
+
 
 class Variant(NamedTuple):
     """One team's way of computing a metric. The team that reports it also owns the fix."""
@@ -151,12 +157,16 @@ def variant_totals(
     Deals and contacts meet in a grouping rather than a join, so each is read once and a catch-all
     contact's rows are summed before they are shuffled.
     """
+
+    def total(key: str) -> str:
+        counted = f"FILTER (WHERE {_NEEDED_TRAITS.get(key, 'true')})"
+        billions, rest = (f"sum({key}_{part}) {counted}" for part in _CENT_PARTS)
+        return f"{billions} * 10000000BD + {rest} * 0.01BD AS {key}"
+
     amounts = [*(variant.key for variant in AMOUNT_VARIANTS), CANONICAL]
     parts = [_claims(raw_deals, staged_deals, settings), _traits(contacts, crosswalk, settings)]
     traits = list(_NEEDED_TRAITS.values())
-    totals = [
-        f"sum({key}) FILTER (WHERE {_NEEDED_TRAITS.get(key, 'true')}) AS {key}" for key in amounts
-    ]
+    totals = [total(key) for key in amounts]
     if scores is not None:
         qualifying = scores.filter(F.col("new_score") >= settings.mql_score)
         parts.append(qualifying.selectExpr(_CONTACT, "changed_at IS NOT NULL AS has_crossed"))
@@ -165,7 +175,11 @@ def variant_totals(
             f"count_if(is_scored AND NOT is_internal) AS {MQL_VARIANT.key}",
             "count_if(has_crossed AND NOT is_internal) AS mqls",
         ]
-    by_contact = [f"sum(if({key}, opp_amount, NULL)) AS {key}" for key in amounts]
+    by_contact = [
+        f"sum({value}) FILTER (WHERE {key}) AS {key}_{part}"
+        for key in amounts
+        for part, value in _CENT_PARTS.items()
+    ]
     by_contact += [f"max({trait}) AS {trait}" for trait in traits]
     return stack(parts).groupBy(_CONTACT).agg(*map(F.expr, by_contact)).selectExpr(*totals)
 

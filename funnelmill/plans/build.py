@@ -21,6 +21,8 @@ from funnelmill.sources.raw import delivery_stamp, tasks_sized_for, verify_schem
 from funnelmill.sources.schemas import TOUCHES
 from funnelmill.storage.tables import Table
 
+STEPS_FOLDER = "_steps"
+
 # The marts of one wave are built side by side, from the stored marts of the waves before.
 _WAVES = (
     ("dim_date", "dim_accounts", "dim_users", "source_freshness"),
@@ -43,6 +45,9 @@ _SHARED_STEPS = ("stg_opportunities", "stg_contacts")
 # Both need the same small part of the touch log, by far the largest table.
 _TOUCH_MARTS = {"attribution_touches", "fct_attribution"}
 
+# Both come from the same totals over all contacts.
+_VARIANT_MARTS = {"team_amount_variants", "metric_reconciliation"}
+
 # Reports read these facts a few months at a time.
 _PARTITIONS = {"fct_opportunities": ["created_month"], "fct_mqls": ["cohort_month"]}
 
@@ -76,6 +81,11 @@ def _fingerprint(warehouse: Warehouse) -> str:
     return hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()
 
 
+def _steps_for(marts: Collection[str]) -> list[str]:
+    """The costly steps behind `marts` that take no settings and are read more than once."""
+    return [*_SHARED_STEPS, "first_activity"] if "fct_leads" in marts else [*_SHARED_STEPS]
+
+
 def _with_journeys(warehouse: Warehouse) -> Warehouse:
     """Pin `journey_touches`. Most contacts have no deal, and their touches needn't be shuffled."""
     # Hot keys are remembered, and must be those of the whole log.
@@ -92,7 +102,7 @@ def warehouses_under(
 
     They share the costly steps that take no settings, which are computed here, once.
     """
-    steps = [*_SHARED_STEPS, "first_activity"] if "fct_leads" in marts else [*_SHARED_STEPS]
+    steps = _steps_for(marts)
     verify_schemas(spark, source)
     with tasks_sized_for(spark, source):
         common = Warehouse(spark, source).pinned(*steps)
@@ -107,12 +117,13 @@ def build_marts(
 ) -> Build:
     """Store each mart as a table under `destination`, replacing it in full.
 
-    A mart shows only once it is complete, labelled with the build's settings and fingerprint.
+    A mart shows only once it is complete, labelled with the build's settings and fingerprint. The
+    steps that marts and checks share are stored likewise under `_steps`, for a restart to reuse.
 
     Args:
         warehouse: The source folder and the settings to build with.
         destination: The folder that holds one table per mart.
-        resume: Whether to keep the marts that are already complete for the same inputs.
+        resume: Whether to keep the marts and steps that are already complete for the same inputs.
         only: The marts to store, by default all.
     """
     if unknown := set(only) - set(MARTS):
@@ -134,9 +145,17 @@ def build_marts(
         tables[mart].replace(rows, label=label)
         return tables[mart].read()
 
+    def keep(step: str, rows: DataFrame) -> DataFrame:
+        table = Table(spark, f"{destination}/{STEPS_FOLDER}/{step}")
+        if not (resume and table.label() == label):
+            table.replace(rows, label=label)
+        return table.read()
+
     with tasks_sized_for(spark, warehouse.source):
         if len(tables) - len(complete) > 1:
-            warehouse = warehouse.pinned(*_SHARED_STEPS)
+            warehouse = warehouse.pinned(*_steps_for(tables), keep=keep)
+        if _VARIANT_MARTS <= tables.keys() - complete:
+            warehouse = warehouse.pinned("variant_totals")
         for wave in _WAVES:
             missing = [mart for mart in wave if mart in tables and mart not in complete]
             if _TOUCH_MARTS <= set(missing):

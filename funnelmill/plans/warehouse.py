@@ -162,10 +162,15 @@ class Warehouse:
             self._hot_keys[log, key] = HotKeys(self[log].dropna(subset=key), key)
         return self._hot_keys[log, key]
 
-    def pinned(self, *names: str) -> "Warehouse":
-        """This warehouse with the named relations computed once, side by side."""
+    def pinned(
+        self, *names: str, keep: Callable[[str, DataFrame], DataFrame] = lambda _, rows: pin(rows)
+    ) -> "Warehouse":
+        """This warehouse with the named relations computed once, side by side.
+
+        `keep` turns a relation's name and rows into the stored copy, by default a scratch one.
+        """
         missing = [name for name in names if name not in self._stored]
-        return self.using(run_each(self.spark, lambda name: pin(self[name]), missing))
+        return self.using(run_each(self.spark, lambda name: keep(name, self[name]), missing))
 
     def create_views(self, names: Iterable[str] = VIEWS + MARTS) -> None:
         """Let Spark SQL in this session use the named relations."""
@@ -419,15 +424,20 @@ class Warehouse:
     def variant_membership(self) -> DataFrame:
         return reconciliation.variant_membership(*self._variant_inputs())
 
+    @relation
+    def variant_totals(self) -> DataFrame:
+        return reconciliation.variant_totals(*self._variant_inputs(), self[schemas.SCORES])
+
     @relation
     def team_amount_variants(self) -> DataFrame:
+        if "variant_totals" in self._stored:
+            return reconciliation.amount_variants(self.variant_totals)
         totals = reconciliation.variant_totals(*self._variant_inputs())
         return reconciliation.amount_variants(totals)
 
     @relation
     def metric_reconciliation(self) -> DataFrame:
-        totals = reconciliation.variant_totals(*self._variant_inputs(), self[schemas.SCORES])
-        return reconciliation.reconcile(totals)
+        return reconciliation.reconcile(self.variant_totals)
 
     # Monitoring
 

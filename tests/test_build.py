@@ -1,6 +1,7 @@
 """Building, resuming, checking, publishing and handing over the marts."""
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,48 @@ def test_other_settings_reuse_nothing_and_mixed_marts_are_refused(spark, hostile
         stored_marts(spark, folder, dimensions)
 
 
+def test_only_a_restart_with_the_same_inputs_reuses_the_staged_steps(spark, hostile, tmp_path):
+    steps = ("stg_contacts", "stg_opportunities", "first_activity")
+
+    def files_after(only: list[str], resume: bool, **settings) -> list[set[str]]:
+        warehouse = Warehouse(spark, hostile, Settings(**settings))
+        built = build_marts(warehouse, str(tmp_path), resume, only).warehouse
+        return [set(built[step].inputFiles()) for step in steps]
+
+    dimensions = ["dim_accounts", "dim_users"]
+    first = files_after(["fct_leads", "dim_date"], resume=False)
+    assert files_after(["fct_leads", *dimensions], resume=True) == first
+    assert not any(hostile in file for files in first for file in files)
+    afresh = files_after(dimensions, resume=False)
+    other = files_after(dimensions, resume=True, mql_score=60)
+    assert all(afresh[n].isdisjoint(first[n] | other[n]) for n in (0, 1))
+
+
+def test_a_build_totals_the_variants_once_for_both_of_their_marts(spark, hostile, tmp_path):
+    warehouse = Warehouse(spark, hostile).pinned("stg_contacts", "stg_opportunities")
+    both = ["metric_reconciliation", "team_amount_variants"]
+    with work_of(spark) as for_one:
+        build_marts(warehouse, str(tmp_path / "one"), only=both[:1])
+    with work_of(spark) as for_both:
+        built = build_marts(warehouse, str(tmp_path / "both"), only=both).warehouse
+    assert 0 < for_both.shuffled_rows <= for_one.shuffled_rows
+    for mart in both:
+        assert_matches_sql(built[mart], plain_sql(mart), hostile)
+
+
+@pytest.mark.parametrize("amount", ["9999999999999999.99", "-10000000.01"])
+def test_variant_totals_are_exact_for_any_amount(spark, hostile, amount):
+    warehouse = Warehouse(spark, hostile)
+
+    def sales_total(each: str) -> Decimal:
+        value = F.lit(each).cast("decimal(18,2)")
+        deals = warehouse[schemas.OPPORTUNITIES].withColumn("opp_amount", value)
+        return warehouse.using({schemas.OPPORTUNITIES: deals}).team_amount_variants.first()[-1]
+
+    counted = sales_total("1")
+    assert counted > 10 and sales_total(amount) == counted * Decimal(amount)
+
+
 def test_builds_under_two_settings_share_the_steps_that_take_none(spark, hostile):
     both = warehouses_under(spark, hostile, [Settings(), Settings(mql_score=40)])
     shared = (schemas.CONTACTS, schemas.OPPORTUNITIES, schemas.ACTIVITIES, schemas.TOUCHES)

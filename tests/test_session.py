@@ -3,10 +3,12 @@
 import pytest
 
 from funnelmill.session import TASK_BYTES, small_tasks
+from tests.measuring import plan_of
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 ADVISED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+HASH_JOINS = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def test_tasks_only_shrink_and_the_last_block_restores_the_session(spark):
@@ -20,3 +22,21 @@ def test_tasks_only_shrink_and_the_last_block_restores_the_session(spark):
         assert [int(session.conf.get(key)) for key in (SPLIT, ADVISED)] == [TASK_BYTES, 20 << 10]
         raise RuntimeError("lost")
     assert session.conf.getAll == before
+
+
+def test_small_partitions_are_joined_without_sorting_unless_the_session_forbids_it(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def joins_by_hash() -> bool:
+        with small_tasks(session):
+            keys = session.range(100).selectExpr("string(id) AS key")
+            joined = keys.join(keys, "key")
+            assert len(joined.collect()) == 100
+            return "ShuffledHashJoin" in plan_of(joined, "simple")
+
+    session.conf.unset(HASH_JOINS)
+    assert joins_by_hash()
+    assert session.conf.get(HASH_JOINS, None) is None
+    session.conf.set(HASH_JOINS, "0")
+    assert not joins_by_hash()
